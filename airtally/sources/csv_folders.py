@@ -1,0 +1,47 @@
+"""Folders of CSV part files, in the dialect that notebooks expect: quotes doubled, text as is."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
+
+from airtally.operators import columns
+from airtally.schemas import TEXT, TEXTS, TIME, struct
+
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _of_type(schema: StructType, kind: DataType) -> list[str]:
+    return [f.name for f in schema if f.dataType.simpleString() == kind.simpleString()]
+
+
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Overwrite `path`, with times as UTC text and lists as JSON. Rows keep their order."""
+    text = columns.format_timestamps(df, _of_type(df.schema, TIME))
+    text = columns.format_tag_lists(text, _of_type(df.schema, TEXTS))
+    writer = text.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.options(**_DIALECT).partitionBy(*partition_by).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What `write_csv` wrote for `schema`, with times and lists still as text.
+
+    CSV cannot tell empty text from null, so both come back as null.
+    """
+    as_written = {f.name: TEXT if f.dataType in (TIME, TEXTS) else f.dataType for f in schema}
+    reader = spark.read.schema(struct(**as_written))
+    return reader.options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What `write_csv` wrote, typed as `schema` again."""
+    rows = columns.parse_timestamps(read_csv_text(spark, path, schema), _of_type(schema, TIME))
+    return columns.parse_json_lists(rows, _of_type(schema, TEXTS))
