@@ -13,7 +13,8 @@ _DURATION = r"\A(?=\d)(?:(\d+)h)?(?:(\d+)m)?(?:(\d+)s)?\z"
 
 # Repetitions are possessive: Java then matches them in a loop, and a long value cannot overflow
 # the stack.
-_CSV_CELL = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+_UNCLOSED_CELL = r'"[^"]*+(?:""[^"]*+)*+'
+_CELL = rf'{_UNCLOSED_CELL}"|[^",]*+'
 _HEX = "[0-9a-fA-F]"
 _ESCAPE = rf"""\\(?:[\\/'"bfnrt]|x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}})"""
 _STRING = rf"""(?:'(?:[^'\\]++|{_ESCAPE})*+'|"(?:[^"\\]++|{_ESCAPE})*+")"""
@@ -80,7 +81,7 @@ def split_csv(record: Column) -> Column:
 
     `from_csv` would guess its way past broken quotes and hide how many cells there were.
     """
-    leading = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_CELL), 1)
+    leading = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"), 1)
 
     def if_whole(cells: Column) -> Column:
         return F.when(F.octet_length(F.array_join(cells, ",")) == F.octet_length(record), cells)
@@ -88,6 +89,11 @@ def split_csv(record: Column) -> Column:
     return let(leading, if_whole)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line is the sound beginning of a CSV record that goes on after the line break."""
+    return line.rlike(rf"\A(?:(?:{_CELL}),)*+{_UNCLOSED_CELL}\z")
+
+
 def cell_text(cell: Column) -> Column:
     """What a cell of `split_csv` says: outer quotes gone, doubled ones halved, null if empty."""
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))

@@ -5,18 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.config import COHORTS
+from airtally.config import COHORTS, VIDEO_FOLDER
 from airtally.jobs.reporting import quarantine, report
 from airtally.operators.curation import dataset_summary, dedup_streams, duplicate_count
 from airtally.operators.ordering import chronological
 from airtally.operators.relational import last_per_key, total
 from airtally.schemas import FULL_VIDEO
 from airtally.sources import day_files
+from airtally.sources.csv_records import read_csv_records
+from airtally.sources.files import Location
 from airtally.sources.inputs import read_for_parsing
 from airtally.sources.stored import save_result
 from airtally.sources.tables import curated_stream_table, curated_video_table
 
 
+def index_day_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Turn the collectors' folders of CSV files into the input table `day_file_records`."""
+    root = Location(spark, data_dir)
+    folders = [root / name for name in (*COHORTS, VIDEO_FOLDER)]
+    if not (paths := [folder.path for folder in folders if folder.exists()]):
+        raise FileNotFoundError(f"{data_dir} has no folder of day files")
+    return save_result(read_csv_records(spark, paths), output_dir, "day_file_records.parquet")
+
+
 def load_stream_records(
     spark: SparkSession, data_dir: str, output_dir: str, cohorts: Sequence[str] = COHORTS
 ) -> DataFrame:

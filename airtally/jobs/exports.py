@@ -1,34 +1,35 @@
 """CSV copies of the curated tables, under `csv/`, for people who work in notebooks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airtally.operators.curation import dedup_streams, dedup_videos
 from airtally.operators.profiles import build_profiles
 from airtally.schemas import ENDED_STREAM, PROFILE, TEXT, VIDEO, struct
-from airtally.sources.csv_folders import read_csv, write_csv
+from airtally.sources.curated import read_curated, write_curated
 from airtally.sources.inputs import read_table
 
-EXPORTED_STREAM = struct(ENDED_STREAM, cohort=TEXT)
+
+def _export(rows: DataFrame, schema: StructType, path: str, *partition_by: str) -> DataFrame:
+    write_curated(rows.select(*schema.names), path, "csv", partition_by)
+    return read_curated(rows.sparkSession, path, schema, "csv")
 
 
 def export_streams(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Export one folder of streams per cohort, in order of start, and read it back."""
-    streams = dedup_streams(read_table(spark, data_dir, "ended_streams"), EXPORTED_STREAM.names)
-    ordered = streams.select(*EXPORTED_STREAM.names).orderBy("cohort", "started_at", "id")
-    write_csv(ordered, f"{output_dir}/csv/streams", partition_by=["cohort"])
-    return read_csv(spark, f"{output_dir}/csv/streams", EXPORTED_STREAM)
+    schema = struct(ENDED_STREAM, cohort=TEXT)
+    streams = dedup_streams(read_table(spark, data_dir, "ended_streams"), schema.names)
+    ordered = streams.orderBy("cohort", "started_at", "id")
+    return _export(ordered, schema, f"{output_dir}/csv/streams", "cohort")
 
 
 def export_videos(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Export each video's most viewed state, in order of creation, and read it back."""
     videos = dedup_videos(read_table(spark, data_dir, "video_snapshots"), VIDEO.names)
-    write_csv(videos.select(*VIDEO.names).orderBy("created_at", "id"), f"{output_dir}/csv/videos")
-    return read_csv(spark, f"{output_dir}/csv/videos", VIDEO)
+    return _export(videos.orderBy("created_at", "id"), VIDEO, f"{output_dir}/csv/videos")
 
 
 def export_profiles(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Export accounts paired with their channel tags, and read them back."""
     accounts, channels = (read_table(spark, data_dir, name) for name in ("accounts", "channels"))
-    profiles = build_profiles(accounts, channels).select(*PROFILE.names)
-    write_csv(profiles, f"{output_dir}/csv/profiles")
-    return read_csv(spark, f"{output_dir}/csv/profiles", PROFILE)
+    return _export(build_profiles(accounts, channels), PROFILE, f"{output_dir}/csv/profiles")

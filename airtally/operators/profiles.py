@@ -31,6 +31,15 @@ def build_profiles(users: DataFrame, channels: DataFrame) -> DataFrame:
     return paired.withColumn("side", side.otherwise("channel")).drop("_user", "_channel")
 
 
+def self_described(profiles: DataFrame, word: str = TAG_WORD) -> DataFrame:
+    """The profiles that are `channel_tagged` with `word`, `described` with it, or both."""
+    flags = {
+        "channel_tagged": has_tag_word("_channel_tags", word),
+        "described": mentions("description", word),
+    }
+    return profiles.withColumns(flags).where(F.col("channel_tagged") | F.col("described"))
+
+
 def profile_tag_report(profiles: DataFrame, word: str = TAG_WORD) -> DataFrame:
     """Two rows from one pass: the shares of profiles with `word` as a tag and in their text."""
     counts = profiles.agg(

@@ -74,7 +74,8 @@ def frequent_tags(sightings: DataFrame, min_share: float = 0.005) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Combining no sketches is an error; a constant group is simply absent without any.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )

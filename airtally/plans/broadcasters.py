@@ -10,12 +10,21 @@ from airtally.models.segments import segment_broadcasters
 from airtally.operators import collection, names, profiles
 from airtally.plans.common import known_videos, recorded_streams, result_of
 from airtally.schemas import ACCOUNT
+from airtally.sources import lookup_pages
 from airtally.sources.inputs import read_table
-from airtally.sources.lookup_pages import parse_lookup_pages
 
 _PROFILE_TEXTS = ("id", "side", "login", "display_name", "description")
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup_pages.parse_lookup_pages(read_table(spark, data_dir, "lookup_pages"))
+
+
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    accounts, channels = (read_table(spark, data_dir, name) for name in ("accounts", "channels"))
+    return profiles.build_profiles(accounts, channels)
+
+
 def distinct_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broadcaster ever recorded, in either cohort, whether imported yet or not."""
     return result_of(work_lists.list_broadcasters, spark, data_dir)
@@ -28,8 +37,18 @@ def lookup_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unanswered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a lookup asked for in vain, telling failed requests from vanished accounts."""
-    responses = parse_lookup_pages(read_table(spark, data_dir, "lookup_pages"))
-    return collection.unanswered_lookups(responses)
+    return collection.unanswered_lookups(_responses(spark, data_dir))
+
+
+def flatten_user_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account record that a user lookup returned, with the request that brought it."""
+    return lookup_pages.flatten_user_pages(_responses(spark, data_dir))
+
+
+def flatten_channel_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel record that a channel lookup returned, with the request that brought it."""
+    channels = lookup_pages.flatten_channel_pages(_responses(spark, data_dir))
+    return channels.withColumn("tags", join_tags("tags"))
 
 
 def build_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +74,14 @@ def export_profiles_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_tag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of profiles that have the tag word as a channel tag and in their description."""
-    accounts, channels = (read_table(spark, data_dir, name) for name in ("accounts", "channels"))
-    return profiles.profile_tag_report(profiles.build_profiles(accounts, channels))
+    return profiles.profile_tag_report(_profiles(spark, data_dir))
+
+
+def self_described_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles behind those shares, with where each one uses the tag word."""
+    return profiles.self_described(_profiles(spark, data_dir)).select(
+        "id", "side", "login", "channel_tagged", "described"
+    )
 
 
 def broadcaster_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

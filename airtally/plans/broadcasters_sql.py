@@ -51,6 +51,18 @@ SELECT endpoint, id, count(DISTINCT request_id) AS requests,
 FROM asked ANTI JOIN answered USING (endpoint, id) WHERE id IS NOT NULL GROUP BY endpoint, id
 """
 
+FLATTEN_USER_PAGES = f"""
+WITH {LOOKUPS}
+SELECT * FROM user_items
+"""
+
+FLATTEN_CHANNEL_PAGES = f"""
+WITH {LOOKUPS}
+SELECT request_id, fetched_at, item_no, id AS broadcaster_id, login AS broadcaster_login,
+       broadcaster_name, {joined("tags")} AS tags
+FROM channel_items
+"""
+
 BUILD_PROFILE_TABLE = f"""
 WITH {LOOKUPS}
 SELECT id,
@@ -93,6 +105,12 @@ SELECT *, matches / nullif(profiles, 0) AS share,
 FROM counts
 """
 
+SELF_DESCRIBED_PROFILES = f"""
+WITH {PROFILES}
+SELECT id, side, login, {has_word("tags")} AS channel_tagged, {_DESCRIBED} AS described
+FROM profiles WHERE channel_tagged OR described
+"""
+
 BROADCASTER_SCORECARD = f"""
 WITH {STREAMS}, {VIDEOS},
 activity AS (

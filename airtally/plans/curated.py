@@ -7,7 +7,7 @@ from airtally.jobs import consolidate, endings, exports, merge, refresh
 from airtally.operators import curation
 from airtally.operators.columns import join_tag_lists
 from airtally.operators.ordering import chronological
-from airtally.plans.common import known_videos, result_of
+from airtally.plans.common import known_videos, recorded_streams, result_of
 from airtally.schemas import ENDED_AT, ENDED_STREAM
 from airtally.sources.day_files import audit_day_files
 from airtally.sources.inputs import read_for_parsing, read_table
@@ -72,6 +72,16 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and time range of each cohort's streams and of the videos, without writing them."""
+    streams = recorded_streams(spark, data_dir, "user_id", cohort=None)
+    videos = known_videos(spark, data_dir, "user_id", "created_at")
+    return curation.by_dataset(
+        curation.dataset_summary(streams, "started_at", by=["cohort"]),
+        videos=curation.dataset_summary(videos, "created_at"),
+    )
+
+
 def refresh_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the curated stream, video and profile tables, and summarise what was written."""
     return result_of(refresh.refresh_curated_tables, spark, data_dir)
@@ -104,3 +114,8 @@ def export_streams_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         format_timestamp("started_at").alias("started_text"),
         format_timestamp(ENDED_AT).alias("ended_text"),
     )
+
+
+def export_videos_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated videos as they read back from their CSV export."""
+    return result_of(exports.export_videos, spark, data_dir)

@@ -99,14 +99,19 @@ SELECT 'videos', (SELECT count(*) FROM video_snapshots), count(*), count(DISTINC
 FROM video_rows
 """
 
-REFRESH_CURATED_TABLES = f"""
-WITH {STREAMS}, {VIDEOS}, {PROFILES}
+DATASET_SUMMARY = f"""
+WITH {STREAMS}, {VIDEOS}
 SELECT 'streams_' || cohort AS dataset, count(*) AS row_count,
        count(DISTINCT user_id) AS broadcasters,
        min(started_at) AS first_at, max(started_at) AS last_at
 FROM all_streams GROUP BY cohort
 UNION ALL
 SELECT 'videos', count(*), count(DISTINCT user_id), min(created_at), max(created_at) FROM videos
+"""
+
+REFRESH_CURATED_TABLES = f"""
+WITH {PROFILES}
+SELECT * FROM ({DATASET_SUMMARY})
 UNION ALL
 SELECT 'profiles', count(*), count(DISTINCT id), NULL, NULL FROM profiles
 """
@@ -153,3 +158,12 @@ SELECT cohort, id, game_id, nullif(title, '') AS title, is_mature, {joined("tags
        strftime(_custom_ended_at, '%Y-%m-%dT%H:%M:%SZ') AS ended_text
 FROM all_streams
 """
+
+EXPORT_VIDEOS_CSV = f"""
+WITH {VIDEOS}
+SELECT id, stream_id, user_id, nullif(user_login, '') AS user_login,
+       nullif(user_name, '') AS user_name, nullif(title, '') AS title,
+       date_trunc('second', created_at) AS created_at, view_count, nullif(type, '') AS type,
+       nullif(duration, '') AS duration
+FROM videos
+"""

@@ -23,6 +23,14 @@ def daily_video_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flatten_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The videos of each day's first complete fetch of anyone asked for, without publishing them."""
+    pages = read_for_parsing(spark, data_dir, "video_pages")
+    fields = ["id", "stream_id", "user_name", "title", "created_at", "view_count", "type", "duration"]
+    videos = video_pages.flatten_video_pages(pages, fields).dropna(subset=["id"])
+    return videos.select("snapshot_date", "user_id", "page_no", "item_no", "fetched_at", *fields)
+
+
 def video_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every attempt to fetch a broadcaster's videos went, and which one of a day is kept."""
     return _attempts(spark, data_dir).select(*video_pages.ATTEMPT, "pages", "outcome", "videos", "kept")

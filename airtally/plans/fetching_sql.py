@@ -18,6 +18,11 @@ SELECT * EXCLUDE (fetched_at, user_name),
 FROM fetched WHERE id IS NOT NULL AND user_id IN (SELECT user_id FROM ended_streams)
 """
 
+FLATTEN_VIDEO_PAGES = f"""
+WITH {VIDEO_PAGES}
+SELECT * FROM fetched WHERE id IS NOT NULL
+"""
+
 VIDEO_FETCH_OUTCOMES = f"""
 WITH {VIDEO_PAGES}
 SELECT j.user_id, j.snapshot_date, j.attempt, pages, outcome,

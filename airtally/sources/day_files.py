@@ -6,7 +6,7 @@ own header says where its fields are, so any mix of layouts is read in one pass.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -15,6 +15,8 @@ from airtally.functions import parsing
 from airtally.functions.binding import pinned
 from airtally.operators.relational import join_measured_lookup, total
 from airtally.schemas import BOOLEAN, ENDED_STREAM, FULL_VIDEO, LONG, TEXTS, TIME, struct
+from airtally.sources.csv_records import read_csv_records
+from airtally.workspace import materialize
 
 FILE = ["folder", "file_name"]
 RECORD_ORDER = ["file_name", "record_no"]
@@ -109,6 +111,11 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return problems.select(*FILE, "record_no", "problem", "csv_text")
 
 
+def read_daily_csv(spark: SparkSession, folder: str, fields: StructType) -> DataFrame:
+    """The accepted records of the CSV files in one folder on disk, typed as `fields`."""
+    return accepted(parse_day_files(materialize(read_csv_records(spark, [folder])), fields))
+
+
 def audit_day_files(records: DataFrame) -> DataFrame:
     """Per CSV file: the width of its header, its unreadable records and its surplus ids."""
     problem, rows = F.col("problem"), F.col("count")

@@ -38,7 +38,9 @@ def _envelope(item: T.DataType, paged: bool) -> Column:
     def if_sound(parsed: Column) -> Column:
         present = [parsed.page[name].isNotNull() for name in page.names]
         is_last = F.size(parsed.page.pagination) == 0 if paged else F.lit(True)
-        content = F.struct(parsed.page.data.alias("data"), is_last.alias("is_last"))
+        if "page_no" in key:
+        pages = pages.withColumn("stretch", F.floor(F.col("page_no") / PAGES_PER_STRETCH))
+    content = F.struct(parsed.page.data.alias("data"), is_last.alias("is_last"))
         return F.when(reduce(and_, present, parsed.closed & parsed.corrupt.isNull()), content)
 
     return let(frame, if_sound)
@@ -70,7 +72,7 @@ def item_fields(parsed: DataFrame) -> list[str]:
 
 
 def distinct_pages(pages: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each page once, however often it was delivered.
+    """Each page once, however often it was delivered, with the `stretch` of pages that it is in.
 
     The page travels as one struct, which Spark does not prune. All readers of the result therefore
     share one shuffle, and with it one parse of the bodies.
@@ -80,10 +82,6 @@ def distinct_pages(pages: DataFrame, key: Sequence[str]) -> DataFrame:
     return keyed.groupBy(*key).agg(F.first(content).alias("_page")).select(*key, "_page.*")
 
 
-def _stretch() -> Column:
-    return F.floor(F.col("page_no") / PAGES_PER_STRETCH)
-
-
 def summarize_fetches(pages: DataFrame, fetch: Sequence[str], *measures: Column) -> DataFrame:
     """Per fetch of distinct `pages`: whether all are `sound`, and whether it `finished`."""
     return pages.groupBy(*fetch).agg(
@@ -91,7 +89,7 @@ def summarize_fetches(pages: DataFrame, fetch: Sequence[str], *measures: Column)
         F.bool_and(F.col("items").isNotNull()).alias("sound"),
         F.bool_or(F.col("is_last").eqNullSafe(True)).alias("finished"),
         F.max("fetched_at").alias("finished_at"),
-        F.collect_set(_stretch()).alias("stretches"),
+        F.collect_set("stretch").alias("stretches"),
         *measures,
     )
 
@@ -102,7 +100,7 @@ def pages_of(pages: DataFrame, summaries: DataFrame, fetch: Sequence[str]) -> Da
     The join key includes a stretch of page numbers, which spreads a huge fetch over many tasks.
     """
     wanted = summaries.select(*fetch, "finished_at", F.explode("stretches").alias("stretch"))
-    return pages.withColumn("stretch", _stretch()).join(wanted, [*fetch, "stretch"]).drop("stretch")
+    return pages.join(wanted, [*fetch, "stretch"])
 
 
 def explode_items(pages: DataFrame, keep: Sequence[Column | str], fields: T.StructType) -> DataFrame:

@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from airtally.schemas import INPUT_TABLES
 from airtally.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import AwkwardTables
+from tests.rows import land
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +31,22 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables, one subfolder per size."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    tables = AwkwardTables(seed=1)
+    drawn = {name: tables.build(name) for name in INPUT_TABLES}
+    return land(tmp_path_factory.mktemp("awkward"), **drawn)
+
+
+@pytest.fixture
+def cluster_plans(spark):
+    """Treat small tables like large ones: keep them in several partitions and broadcast nothing."""
+    changes = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, changes):
+        yield

@@ -1,10 +1,11 @@
-"""Reading results back and comparing them."""
+"""Reading results back, comparing them, and stopping jobs midway."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -59,12 +60,41 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: Path) -> None:
+def assert_matches_sql(result: DataFrame, name: str, data_dir: Path, ignoring: str = "") -> None:
     """Check the columns of `result` that the query `name` has against its SQL statement."""
-    columns, expected = run_sql(STATEMENTS[name], data_dir)
+    sql = f"SELECT * EXCLUDE ({ignoring}) FROM ({STATEMENTS[name]})" if ignoring else STATEMENTS[name]
+    columns, expected = run_sql(sql, data_dir)
     assert_same_rows(rows_of(result, *columns), expected)
 
 
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as adaptive execution ran it."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
+class Stop(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Raise `Stop` in place of those calls of a method whose arguments satisfy `when`."""
+    original = getattr(owner, method)
+
+    def guarded(*args, **options):
+        if when(*args):
+            raise Stop
+        return original(*args, **options)
+
+    with patch.object(owner, method, guarded):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changes}

@@ -2,7 +2,14 @@
 
 import pytest
 
-from tests.support import QUERIES, STATEMENTS, assert_same_rows, rows_of, run_sql
+from airtally.schemas import INPUT_TABLES
+from tests.rows import land
+from tests.support import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, rows_of, run_sql
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return land(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUT_TABLES})
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -13,3 +20,18 @@ def test_on_the_sample_tables(spark, data_root, name):
     assert result.columns == columns
     assert expected, "the sample tables should exercise every query"
     assert_same_rows(rows_of(result), expected)
+
+
+@pytest.mark.usefixtures("cluster_plans")
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in STATEMENTS:
+        assert_matches_sql(result, name, empty_dir)
+    else:
+        assert rows_of(result) == []
