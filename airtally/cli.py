@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,7 @@ from airtally.jobs import (
     consolidate,
     endings,
     exports,
+    imports,
     merge,
     profiles,
     refresh,
@@ -28,9 +29,9 @@ from airtally.sources.inputs import stream_table
 from airtally.streaming import collector, curation, monitoring, sessions, watermarked
 
 BATCH_JOBS = {
-    "index-day-files": consolidate.index_day_files,
-    "import-stream-files": consolidate.import_stream_files,
-    "import-stream-pages": endings.import_stream_pages,
+    "import-day-files": imports.import_day_files,
+    "import-lookups": imports.import_lookups,
+    "import-stream-pages": imports.import_stream_pages,
     "consolidate-streams": consolidate.consolidate_stream_files,
     "consolidate-videos": consolidate.consolidate_video_files,
     "refresh": refresh.refresh_curated_tables,
@@ -65,7 +66,13 @@ STREAMING_JOBS = {
     "archive-links": (curation.link_archives, ["ended_streams", "video_snapshots"]),
 }
 
-# A job offers those of these options that it has as parameters, directly or within its rules.
+
+def utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text.replace("Z", "+00:00"))
+    return time if time.tzinfo else time.replace(tzinfo=timezone.utc)
+
+
+# A command offers those of these options that it has as parameters, directly or within its rules.
 OPTIONS = {
     "tag_id": {"help": "the platform's id of the tag"},
     "word": {"help": "the tag as a word, in any case"},
@@ -76,9 +83,12 @@ OPTIONS = {
     "cohorts": {"nargs": "+", "help": "the cohorts to rebuild"},
     "min_duration_s": {"type": int, "help": "ignore archives of at most this many seconds"},
     "day": {"type": date.fromisoformat, "help": "the snapshot to fold in, by default the newest"},
+    "after": {"type": utc_time, "help": "only streams that started after this time"},
+    "before": {"type": utc_time, "help": "only streams that started before this time"},
+    "step_s": {"type": int, "help": "the seconds in a bucket"},
     "size": {"type": int, "help": "ids per lookup request"},
     "late_polls": {"type": int, "help": "polls to wait for late sightings"},
-    "every": {"help": "keep running, with a batch every '2 minutes', say; else stop once caught up"},
+    "every": {"help": "an interval like '2 minutes'; without one, stop once caught up"},
 }
 _RULES = [field.name for field in dataclasses.fields(Rules)]
 

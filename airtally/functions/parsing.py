@@ -1,7 +1,5 @@
 """Strict readers for values held as text. Malformed text gives null, never an error."""
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from airtally.functions.binding import let
 from airtally.functions.times import HOUR_S, MINUTE_S
 
 _TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
-_DURATION = r"\A(?=\d)(?:(\d+)h)?(?:(\d+)m)?(?:(\d+)s)?\z"
+_DURATION = r"\A(?=\d)(?:\d++h)?(?:\d++m)?(?:\d++s)?\z"
 
 # Repetitions are possessive: Java then matches them in a loop, and a long value cannot overflow
 # the stack.
@@ -43,12 +41,11 @@ def parse_boolean(text: Column) -> Column:
 
 def parse_duration(text: Column) -> Column:
     """The seconds in a duration like 3h8m33s, in which one or two units may be left out."""
-
-    def unit(group: int, seconds: int) -> Column:
-        digits = F.concat(F.lit("0"), F.regexp_extract(text, _DURATION, group))
-        return F.try_multiply(digits.try_cast("long"), F.lit(seconds))
-
-    total = reduce(F.try_add, [unit(1, HOUR_S), unit(2, MINUTE_S), unit(3, 1)])
+    total, rest = F.lit(0), text
+    for unit, seconds in (("h", HOUR_S), ("m", MINUTE_S), ("s", 1)):
+        amount = F.when(text.contains(unit), F.substring_index(rest, unit, 1).try_cast("long"))
+        total = F.try_add(total, F.try_multiply(amount.otherwise(0), F.lit(seconds)))
+        rest = F.substring_index(rest, unit, -1)
     return F.when(text.rlike(_DURATION), total)
 
 

@@ -12,7 +12,13 @@ def has_tag_id(tag_ids: Column | str = "tag_ids", tag_id: str = TAG_ID) -> Colum
 
 def has_tag_word(tags: Column | str = "tags", word: str = TAG_WORD) -> Column:
     """Whether some whole, untrimmed tag is `word` in any case."""
-    return F.coalesce(F.exists(tags, lambda tag: F.upper(tag) == word.upper()), F.lit(False))
+    wanted = word.upper()
+
+    def matches(tag: Column) -> Column:
+        # Upper-casing never shortens a text, so the length rules out most tags at less cost.
+        return (F.length(tag) <= len(wanted)) & (F.upper(tag) == wanted)
+
+    return F.coalesce(F.exists(tags, matches), F.lit(False))
 
 
 def is_tagged(tag_id: str = TAG_ID, word: str = TAG_WORD) -> Column:

@@ -40,6 +40,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(epoch_day(time).cast("int"))
 
 
+def utc_midnight(day: Column | str) -> Column:
+    """The instant at which the date `day` begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_S)
+
+
 def utc_week(time: Column | str) -> Column:
     """The date of the Monday on or before `time`."""
     day = utc_date(time)

@@ -1,49 +1,21 @@
-"""From the collectors' daily CSV files to typed and curated tables."""
+"""From the records of the collectors' daily CSV files to curated tables."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.config import COHORTS, VIDEO_FOLDER
-from airtally.jobs.reporting import quarantine, report
-from airtally.operators.curation import dataset_summary, dedup_streams, duplicate_count
+from airtally.config import COHORTS
+from airtally.jobs.imports import load_stream_records, load_video_records
+from airtally.jobs.reporting import report
+from airtally.operators.curation import dedup_streams, summary_measures
 from airtally.operators.ordering import chronological
-from airtally.operators.relational import last_per_key, total
+from airtally.operators.relational import last_per_key, total, union_by_name
 from airtally.schemas import FULL_VIDEO
-from airtally.sources import day_files
-from airtally.sources.csv_records import read_csv_records
-from airtally.sources.files import Location
-from airtally.sources.inputs import read_for_parsing
-from airtally.sources.stored import save_result
+from airtally.sources.day_files import RECORD_ORDER
 from airtally.sources.tables import curated_stream_table, curated_video_table
 
 
-def index_day_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Turn the collectors' folders of CSV files into the input table `day_file_records`."""
-    root = Location(spark, data_dir)
-    folders = [root / name for name in (*COHORTS, VIDEO_FOLDER)]
-    if not (paths := [folder.path for folder in folders if folder.exists()]):
-        raise FileNotFoundError(f"{data_dir} has no folder of day files")
-    return save_result(read_csv_records(spark, paths), output_dir, "day_file_records.parquet")
-
-
-def load_stream_records(
-    spark: SparkSession, data_dir: str, output_dir: str, cohorts: Sequence[str] = COHORTS
-) -> DataFrame:
-    """The accepted records of the stream day files. The others go to quarantine."""
-    records = read_for_parsing(spark, data_dir, "day_file_records")
-    parsed = day_files.parse_stream_files(records, cohorts)
-    quarantine(day_files.rejected(parsed), output_dir, "stream_records")
-    return day_files.accepted(parsed)
-
-
-def import_stream_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Import the stream day files, in any mix of layouts, as one typed table. Repeats stay."""
-    records = load_stream_records(spark, data_dir, output_dir)
-    return save_result(records, output_dir, "stream_records")
-
-
 def consolidate_stream_files(
     spark: SparkSession, data_dir: str, output_dir: str, cohorts: Sequence[str] = COHORTS
 ) -> DataFrame:
@@ -52,7 +24,7 @@ def consolidate_stream_files(
     Returns the streams, numbered in order of start within their cohort.
     """
     records = load_stream_records(spark, data_dir, output_dir, cohorts)
-    latest = dedup_streams(records, ties=day_files.RECORD_ORDER)
+    latest = dedup_streams(records, ties=RECORD_ORDER)
     streams = chronological(latest, "started_at", within=["cohort"])
     table = curated_stream_table(spark, output_dir)
     table.overwrite(streams, where=F.col("cohort").isin(*cohorts), check_key=True)
@@ -65,23 +37,22 @@ def consolidate_video_files(spark: SparkSession, data_dir: str, output_dir: str)
 
     Returns the videos, numbered in order of creation.
     """
-    parsed = day_files.parse_video_files(read_for_parsing(spark, data_dir, "day_file_records"))
-    quarantine(day_files.rejected(parsed), output_dir, "video_records")
-    state = [*FULL_VIDEO.names, "extra_fields"]
-    states = last_per_key(day_files.accepted(parsed), state, day_files.RECORD_ORDER)
-    most_viewed = last_per_key(
-        states, ["id"], ["view_count", *day_files.RECORD_ORDER], source_rows=F.count("*")
-    )
+    records = load_video_records(spark, data_dir, output_dir)
+    states = last_per_key(records, [*FULL_VIDEO.names, "extra_fields"], RECORD_ORDER)
+    order = ["view_count", *RECORD_ORDER]
+    most_viewed = last_per_key(states, ["id"], order, source_rows=F.count("*"))
     videos = chronological(most_viewed, "created_at")
     table = curated_video_table(spark, output_dir)
     table.overwrite(videos, check_key=True)
-    labelled = [rows.withColumn("dataset", F.lit("videos")) for rows in (videos, table.read())]
-    report(_summary(*labelled, "created_at", "dataset"), output_dir, "video_files")
+    report(_summary(videos, table.read(), "created_at"), output_dir, "video_files")
     return videos
 
 
-def _summary(chosen: DataFrame, stored: DataFrame, time_col: str, by: str) -> DataFrame:
+def _summary(chosen: DataFrame, stored: DataFrame, time_col: str, *by: str) -> DataFrame:
     """The surplus rows behind `chosen`, those left in `stored`, and the latter's size and range."""
-    before = chosen.groupBy(by).agg(total(F.col("source_rows") - 1).alias("surplus_before"))
-    after = duplicate_count(stored, by=[by]).select(by, F.col("surplus").alias("surplus_after"))
-    return before.join(after, by).join(dataset_summary(stored, time_col, [by]), by)
+    both = union_by_name(chosen.select(*by, "source_rows"), stored)
+    return both.groupBy(*by).agg(
+        total(F.col("source_rows") - 1).alias("surplus_before"),
+        (F.count("id") - F.count_distinct("id")).alias("surplus_after"),
+        *summary_measures(time_col),
+    )

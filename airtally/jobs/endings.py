@@ -1,4 +1,4 @@
-"""Batch jobs on polls and on the records of ended streams."""
+"""Batch jobs that file the records of ended streams by cohort and day."""
 
 from datetime import date, timedelta
 
@@ -7,25 +7,12 @@ from pyspark.sql import functions as F
 
 from airtally.config import Rules
 from airtally.functions.times import utc_date
-from airtally.jobs.reporting import quarantine
 from airtally.operators.filters import filter_tagged
 from airtally.operators.sessions import detect_ended_batch
 from airtally.schemas import DATE, ENDED_AT, ENDED_STREAM, TEXT, struct
-from airtally.sources import stream_pages
-from airtally.sources.inputs import read_for_parsing, read_table
-from airtally.sources.stored import StoredTable, save_result
+from airtally.sources.inputs import read_table
+from airtally.sources.stored import StoredTable
 from airtally.sources.tables import ending_table
-from airtally.workspace import materialize
-
-
-def import_stream_pages(
-    spark: SparkSession, data_dir: str, output_dir: str, rules: Rules = Rules()
-) -> DataFrame:
-    """Turn landed pages into a table of listings, and set aside those of incomplete fetches."""
-    pages = read_for_parsing(spark, data_dir, "stream_pages")
-    parsed = materialize(stream_pages.parse_stream_pages(pages, rules, tagged_only=False))
-    quarantine(stream_pages.incomplete_pages(parsed), output_dir, "stream_pages")
-    return save_result(stream_pages.listings(parsed), output_dir, "listings")
 
 
 def backfill_endings(
@@ -58,6 +45,7 @@ def daily_stream_table(spark: SparkSession, output_dir: str) -> StoredTable:
         struct(ENDED_STREAM, file_day=DATE, cohort=TEXT, end_day=DATE, delivery=TEXT),
         partition_by=("cohort", "end_day", "delivery"),
         defaults={"end_day": utc_date(ENDED_AT)},
+        salts=1,
     )
 
 

@@ -9,8 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.jobs.consolidate import load_stream_records
-from airtally.jobs.profiles import load_lookups
+from airtally.jobs.imports import load_lookups, load_stream_records
 from airtally.operators.curation import VIDEO_PRECEDENCE, dedup_streams, dedup_videos
 from airtally.schemas import ENDED_AT
 from airtally.sources.day_files import RECORD_ORDER
@@ -38,7 +37,8 @@ def upsert_videos(
     spark: SparkSession, data_dir: str, output_dir: str, day: date | None = None
 ) -> DataFrame:
     """Fold the snapshot of `day`, by default the newest, into the curated videos."""
-    snapshots, snapshot_date = read_table(spark, data_dir, "video_snapshots"), F.col("snapshot_date")
+    snapshots = read_table(spark, data_dir, "video_snapshots")
+    snapshot_date = F.col("snapshot_date")
     day = day or snapshots.agg(F.max(snapshot_date)).first()[0]
     table = curated_video_table(spark, output_dir)
     if not table.exists():

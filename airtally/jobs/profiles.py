@@ -2,20 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.jobs.reporting import quarantine
+from airtally.jobs.imports import load_lookups
 from airtally.operators.curation import distinct_broadcasters
 from airtally.operators.profiles import build_profiles
 from airtally.sources import lookup_pages
 from airtally.sources.inputs import read_table
 from airtally.sources.tables import profile_table
-from airtally.workspace import materialize
-
-
-def load_lookups(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """The parsed lookup responses. The failed ones are also put in quarantine."""
-    parsed = materialize(lookup_pages.parse_lookup_pages(read_table(spark, data_dir, "lookup_pages")))
-    quarantine(lookup_pages.failed_responses(parsed), output_dir, "lookup_responses")
-    return parsed
 
 
 def rebuild_profiles(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

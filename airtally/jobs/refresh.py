@@ -6,11 +6,11 @@ already carry its stamp, so it only does what is missing, and new input rebuilds
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import MIN_DURATION_S, NEW_COHORT
-from airtally.jobs.consolidate import load_stream_records
+from airtally.jobs.imports import load_stream_records
 from airtally.jobs.reporting import log
 from airtally.operators import archives, curation
 from airtally.operators.filters import select_cohort
@@ -22,12 +22,14 @@ from airtally.sources.stored import StoredTable
 from airtally.sources.video_pages import flatten_video_pages
 
 
-def _rebuilt(table: StoredTable, stamp: str, build: Callable[[], DataFrame], **how) -> DataFrame:
+def _rebuilt(
+    table: StoredTable, stamp: str, build: Callable[[], DataFrame], where: Column | None = None
+) -> DataFrame:
     """Overwrite `table` with `build()` unless it carries `stamp`, and read it back."""
     if table.stamp() == stamp:
         log.info("%s is up to date", table.name)
     else:
-        table.overwrite(build(), check_key=True, **how)
+        table.overwrite(build(), where, check_key=True)
         table.set_stamp(stamp)
     return table.read()
 

@@ -8,6 +8,6 @@ from airtally.sources.stored import save_result
 
 
 def sketch_active_broadcasters(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Store one sketch per cohort and day, and estimate the active broadcasters from those alone."""
+    """Store one sketch per cohort and day, and estimate the active broadcasters from those."""
     sketches = broadcaster_sketches(read_table(spark, data_dir, "ended_streams"))
     return active_broadcasters(save_result(sketches, output_dir, "broadcaster_sketches"))

@@ -11,20 +11,13 @@ from airtally.jobs.work_lists import save_work_list
 from airtally.operators.collection import pending_broadcasters
 from airtally.operators.curation import distinct_broadcasters
 from airtally.operators.relational import union_by_name
-from airtally.schemas import DATE, FULL_VIDEO, TIME, struct
+from airtally.schemas import FULL_VIDEO
 from airtally.sources.inputs import read_for_parsing, read_table
-from airtally.sources.stored import StoredTable
+from airtally.sources.tables import snapshot_table
 from airtally.sources.video_pages import judge_attempts, kept_videos, parse_video_pages
 from airtally.workspace import materialize
 
 
-def snapshot_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The published days. The folder can serve as the input table `video_snapshots`."""
-    schema = struct(FULL_VIDEO, fetched_at=TIME, snapshot_date=DATE)
-    name = "video_snapshots.parquet"
-    return StoredTable(spark, output_dir, name, schema, partition_by=("snapshot_date",))
-
-
 def write_daily_snapshot(videos: DataFrame, output_dir: str, days: Sequence[date]) -> None:
     """Publish each of `days` whole or not at all. A day already published is left as it is."""
     table = snapshot_table(videos.sparkSession, output_dir)
@@ -40,9 +33,8 @@ def take_video_snapshots(spark: SparkSession, data_dir: str, output_dir: str) ->
     broadcasters = distinct_broadcasters(read_table(spark, data_dir, "ended_streams"))
     raw_pages = read_for_parsing(spark, data_dir, "video_pages")
     pages = materialize(parse_video_pages(raw_pages, FULL_VIDEO.names))
-    pending = save_work_list(
-        pending_broadcasters(broadcasters, judge_attempts(pages)), output_dir, "pending_broadcasters"
-    )
+    unfinished = pending_broadcasters(broadcasters, judge_attempts(pages))
+    pending = save_work_list(unfinished, output_dir, "pending_broadcasters")
     videos = materialize(kept_videos(pages, broadcasters).dropna(subset=["id"]))
     progress = union_by_name(
         pages.select("snapshot_date"),

@@ -33,11 +33,8 @@ def contrast_traits(streams: DataFrame, tag_id: str = TAG_ID, word: str = TAG_WO
     traits say little (Monroe, Colaresi and Quinn, "Fightin' Words", 2008). A broadcaster's streams
     on one side share a single vote, or the habits of one busy account would pass for a difference.
     """
-    sided = materialize(
-        filter_tagged(streams, tag_id, word).select(
-            "user_id", has_tag_id(tag_id=tag_id).alias("with_id"), stream_traits(word).alias("traits")
-        )
-    )
+    side, traits = has_tag_id(tag_id=tag_id).alias("with_id"), stream_traits(word).alias("traits")
+    sided = materialize(filter_tagged(streams, tag_id, word).select("user_id", side, traits))
     voters = sided.groupBy("user_id", "with_id").agg((1 / F.count("*")).alias("vote"))
     with_id = F.col("with_id")
     word_voters, id_voters = voters.agg(F.count_if(~with_id), F.count_if(with_id)).first()

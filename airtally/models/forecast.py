@@ -19,7 +19,7 @@ def forecast_hourly_starts(streams: DataFrame) -> DataFrame:
     of the week's 168 hours.
     """
     hour, actual, test_from = F.col("hour"), F.col("actual"), F.col("test_from")
-    starts = streams.groupBy(epoch_hour("started_at").alias("hour")).agg(F.count("*").alias("actual"))
+    starts = streams.groupBy(epoch_hour("started_at")).count().toDF("hour", "actual")
     extent = streams.agg(
         epoch_hour(F.min("started_at")).alias("train_from"),
         ((epoch_day(F.max("started_at")) - TEST_DAYS) * 24).alias("test_from"),
@@ -46,5 +46,6 @@ def forecast_hourly_starts(streams: DataFrame) -> DataFrame:
         .fillna({"baseline": 0.0})
         .withColumn("forecast", baseline * weekday_total(actual) / weekday_total(baseline))
         .where(hour >= test_from)
-        .select(F.timestamp_seconds(hour * HOUR_S).alias("hour_start"), actual, baseline, "forecast")
+        .withColumn("hour_start", F.timestamp_seconds(hour * HOUR_S))
+        .select("hour_start", actual, baseline, "forecast")
     )

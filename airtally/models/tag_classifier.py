@@ -34,9 +34,11 @@ def score_streams(streams: DataFrame) -> DataFrame:
     """Every stream's chance of its `label`, by logistic regression on those not `held_out`."""
     game = labelled("game", F.array(F.coalesce("game_name", F.lit(""))))
     terms = streams.withColumn("terms", F.concat(words("title"), game))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True
+    )
     examples = materialize(hashing.transform(terms).select("id", "label", "held_out", "features"))
-    training = examples.where(~F.col("held_out")).withColumn("target", F.col("label").cast("double"))
+    training = examples.where(~F.col("held_out")).withColumn("target", F.col("label").cast("int"))
     size, tagged = training.agg(F.count("*"), F.count_if("label")).first()
     if tagged in (0, size):
         return examples.drop("features").withColumn("score", F.lit((tagged + 1) / (size + 2)))
@@ -47,5 +49,5 @@ def score_streams(streams: DataFrame) -> DataFrame:
         maxIter=30,
         tol=1e-3,
     )
-    scored = regression.fit(training).transform(examples)
-    return scored.select("id", "label", "held_out", vector_to_array("probability")[1].alias("score"))
+    score = vector_to_array("probability")[1].alias("score")
+    return regression.fit(training).transform(examples).select("id", "label", "held_out", score)

@@ -45,7 +45,9 @@ def relevant_archives(videos: DataFrame, streams: DataFrame) -> DataFrame:
 
 def match_videos_to_streams(videos: DataFrame, streams: DataFrame, *details: str) -> DataFrame:
     """Add `matched`, and the `details` of the stream that a video archives, whoever owns it."""
-    recorded = streams.select(F.col("id").alias("stream_id"), F.lit(True).alias("matched"), *details)
+    recorded = streams.select(
+        F.col("id").alias("stream_id"), F.lit(True).alias("matched"), *details
+    )
     return join_lookup(videos, recorded, "stream_id", "left").fillna({"matched": False})
 
 
@@ -59,7 +61,7 @@ def broadcaster_tag_share(
     long_enough = filter_min_duration(relevant_archives(videos, streams), min_duration_s)
     names = [name for name in NAMES if name in videos.columns]
     counted = (
-        match_videos_to_streams(long_enough, streams)
+        match_videos_to_streams(long_enough.dropna(subset=["user_id"]), streams)
         .groupBy("user_id")
         .agg(
             F.min(F.struct("created_at", "id", *names)).alias("earliest"),
@@ -115,8 +117,10 @@ def end_time_error(streams: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per stream, the seconds from its last sighting to the latest end that an archive gives."""
     length = F.try_multiply("duration_s", F.lit(MICROS))
     end = F.timestamp_micros(F.try_add(F.unix_micros("created_at"), length))
+    # Snapshots repeat an archive day after day, so its text is only parsed once they are merged.
+    states = filter_archives(snapshots).select("stream_id", "created_at", "duration").distinct()
     archive_ends = (
-        parse_durations(filter_archives(snapshots))
+        parse_durations(states)
         .groupBy(F.col("stream_id").alias("id"))
         .agg(F.max(end).alias("archive_ended_at"))
     )

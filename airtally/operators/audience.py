@@ -9,6 +9,7 @@ from airtally.functions.times import MICROS, MINUTE_S, seconds_between, utc_hour
 from airtally.operators.ordering import number_rows
 from airtally.operators.relational import total
 from airtally.operators.sessions import one_per_poll
+from airtally.workspace import materialize
 
 LATE_AFTER_S = 10 * MINUTE_S
 
@@ -87,14 +88,16 @@ def poll_outages(polls: DataFrame, sightings: DataFrame, gap_s: int = MIN_DURATI
         F.col("poll_seq").alias("next_poll_seq"),
         F.col("polled_at").alias("resumed_at"),
     )
-    outages = (
+    outages = materialize(
         numbered.join(following, "position")
         .withColumn("gap_s", seconds_between("polled_at", "resumed_at"))
         .where(F.col("gap_s") > gap_s)
         .select("poll_seq", "next_poll_seq", "polled_at", "gap_s")
     )
+    # There is at most one outage per `gap_s` of recording. As literals they reach the scan.
+    before_outages = [row.poll_seq for row in outages.collect()]
     live = (
-        sightings.join(outages, "poll_seq", "left_semi")
+        sightings.where(F.col("poll_seq").isin(before_outages))
         .groupBy("poll_seq")
         .agg(F.count_distinct("id").alias("live_before"))
     )

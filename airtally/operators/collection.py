@@ -11,23 +11,20 @@ from airtally.operators.relational import total
 from airtally.operators.sessions import last_before_gap
 
 
-def poll_log(complete_fetches: DataFrame) -> DataFrame:
+def poll_log(fetches: DataFrame) -> DataFrame:
     """Per poll with a complete fetch: the pages read and the tagged streams listed."""
-    return complete_fetches.groupBy("poll_seq").agg(
-        F.sum("pages").alias("pages"), total("listed").alias("tagged")
-    )
+    polls = fetches.where("complete").groupBy("poll_seq")
+    return polls.agg(F.sum("pages").alias("pages"), total("listed").alias("tagged"))
 
 
-def poll_stats(
-    complete_fetches: DataFrame, sightings: DataFrame, misses: int = MISS_LIMIT
-) -> DataFrame:
+def poll_stats(fetches: DataFrame, sightings: DataFrame, misses: int = MISS_LIMIT) -> DataFrame:
     """`poll_log`, with the number of streams that each poll declares `ended`."""
     ended = (
         last_before_gap(sightings.select("id", "poll_seq"), misses, order=())
         .groupBy((F.col("poll_seq") + misses).alias("poll_seq"))
         .agg(F.count("*").alias("ended"))
     )
-    return poll_log(complete_fetches).join(ended, "poll_seq", "left").fillna({"ended": 0})
+    return poll_log(fetches).join(ended, "poll_seq", "left").fillna({"ended": 0})
 
 
 def pending_broadcasters(broadcasters: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -93,7 +90,7 @@ def batch_ids(broadcasters: DataFrame, size: int = LOOKUP_BATCH_SIZE) -> DataFra
 
 
 def unanswered_lookups(responses: DataFrame) -> DataFrame:
-    """Ids that an endpoint was asked for and never returned: 'absent' from an answer, or 'failed'."""
+    """Ids that an endpoint was asked for in vain: 'absent' from an answer, or else 'failed'."""
 
     def ids(texts: Column) -> Column:
         return F.array_distinct(F.array_compact(F.transform(texts, parse_integer)))

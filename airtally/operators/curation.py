@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.config import NEW_COHORT, OLD_COHORT
@@ -59,17 +59,22 @@ def duplicate_count(df: DataFrame, key: str = "id", by: Sequence[str] = ()) -> D
     )
 
 
-def dataset_summary(
-    df: DataFrame, time_col: str | None, by: Sequence[str] = (), owner: str = "user_id"
-) -> DataFrame:
-    """Rows, distinct broadcasters and the range of `time_col`, if the table has one."""
+def summary_measures(time_col: str | None, owner: str = "user_id") -> list[Column]:
+    """Aggregates for the rows, distinct broadcasters and range of `time_col`, if there is one."""
     time = F.col(time_col) if time_col else F.lit(None).cast("timestamp")
-    return df.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
+    return [
+        F.count("id").alias("row_count"),
         F.count_distinct(owner).alias("broadcasters"),
         F.min(time).alias("first_at"),
         F.max(time).alias("last_at"),
-    )
+    ]
+
+
+def dataset_summary(
+    df: DataFrame, time_col: str | None, by: Sequence[str] = (), owner: str = "user_id"
+) -> DataFrame:
+    """`summary_measures` of a whole table, or of each of its groups `by`."""
+    return df.groupBy(*by).agg(*summary_measures(time_col, owner))
 
 
 def by_dataset(per_cohort: DataFrame, **others: DataFrame) -> DataFrame:

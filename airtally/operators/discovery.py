@@ -7,8 +7,13 @@ from airtally.functions.times import utc_week
 from airtally.operators.ordering import number_rows, running_totals
 
 
+def _datable(streams: DataFrame) -> DataFrame:
+    """A damaged record that lacks its broadcaster or its start discovers nobody."""
+    return streams.dropna(subset=["user_id", "started_at"])
+
+
 def first_seen(streams: DataFrame) -> DataFrame:
-    return streams.groupBy("user_id").agg(F.min("started_at").alias("first_started_at"))
+    return _datable(streams).groupBy("user_id").agg(F.min("started_at").alias("first_started_at"))
 
 
 def discovery_over_time(streams: DataFrame) -> DataFrame:
@@ -19,7 +24,8 @@ def discovery_over_time(streams: DataFrame) -> DataFrame:
 def discovery_curve(streams: DataFrame) -> DataFrame:
     """Per stream, in its cohort's order of start: the streams and the broadcasters so far."""
     debuts = (
-        streams.groupBy("cohort", "user_id")
+        _datable(streams)
+        .groupBy("cohort", "user_id")
         .agg(F.min(F.struct("started_at", "id")).alias("debut"))
         .select("cohort", "debut.id", F.lit(True).alias("is_debut"))
     )
@@ -31,7 +37,7 @@ def discovery_curve(streams: DataFrame) -> DataFrame:
     return running_totals(
         marked,
         within=["cohort"],
-        order=["started_at", "id"],
+        order=[F.asc_nulls_last("started_at"), "id"],
         streams=F.lit(1),
         broadcasters=F.col("is_debut").cast("int"),
     )

@@ -1,14 +1,11 @@
 """Graph algorithms as joins and aggregations. No step gathers the neighbours of a node."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.config import TAG_WORD
-from airtally.operators.relational import join_lookup
-from airtally.workspace import materialize
-
-EDGES_PER_SALT = 50_000
-STEPS_PER_CHECKPOINT = 4
+from airtally.operators.relational import fits_broadcast, join_lookup
+from airtally.workspace import cached, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,61 +51,46 @@ def tag_affinity(
     """Each broadcaster's PageRank `score` on the graph of users and tags, restarting at `word`.
 
     All score starts on the tag `word`. The graph is bipartite, so the users' final scores depend
-    on the tags' one iteration earlier, those on the users' before that, and so on. Only that one
-    side is computed in each iteration.
+    on the tags' one iteration earlier, those on the users' before that, and so on. Each pass over
+    the links therefore makes two iterations, from tags to users and back.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
-    links = materialize(links)
-    with_degrees = links
-    for side in ("user_id", "tag"):
-        degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_degree"))
-        with_degrees = join_lookup(with_degrees, degrees, side)
-    edges = materialize(with_degrees)
     is_word = F.col("tag") == word.upper()
-    source = materialize(edges.where(is_word).select("tag", "tag_degree").distinct())
-    restart = source.withColumn("score", F.lit(1 - damping))
-    leaving = {side: _outgoing(edges, side) for side in ("tag", "user_id")}
-    try:
-        # With an even count, the first iteration that matters leaves only the restart on the tags.
-        scores = source.withColumn("score", F.lit(1.0)) if iterations % 2 else restart
-        steps = iterations if iterations % 2 else iterations - 1
-        for step in range(1, steps + 1):
-            origin, target = ("tag", "user_id") if step % 2 else ("user_id", "tag")
-            received = _spread(scores, leaving[origin], origin, target, damping)
-            if target == "tag":
-                received = received.unionByName(restart)
-            scores = received.groupBy(target, f"{target}_degree").agg(F.sum("score").alias("score"))
-            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                scores = materialize(scores)
-    finally:
-        for cached in leaving.values():
-            cached.unpersist()
-    users = links.groupBy("user_id").agg(F.bool_or(is_word).alias("uses_word"))
-    ranked = users.join(scores, "user_id", "left").fillna({"score": 0.0})
-    return ranked.select("user_id", "score", "uses_word")
-
-
-def _salts(side: str) -> Column:
-    """Into how many parts a node's edges are split: more than one only for a hub."""
-    return F.ceil(F.col(f"{side}_degree") / EDGES_PER_SALT)
-
-
-def _outgoing(edges: DataFrame, origin: str) -> DataFrame:
-    """The edges, cached by salted origin, so that iterations only move scores."""
-    salt = F.pmod(F.xxhash64("user_id", "tag"), _salts(origin))
-    salted = edges.withColumn("salt", salt).drop(f"{origin}_degree")
-    return salted.repartition(origin, "salt").persist()
-
-
-def _spread(
-    scores: DataFrame, edges: DataFrame, origin: str, target: str, damping: float
-) -> DataFrame:
-    """What each edge carries when every node splits its damped score among its neighbours."""
-    shares = scores.select(
-        origin,
-        F.explode(F.sequence(F.lit(0), _salts(origin) - 1)).alias("salt"),
-        (damping * F.col("score") / F.col(f"{origin}_degree")).alias("score"),
-    )
-    carried = edges.join(shares.hint("shuffle_hash"), [origin, "salt"])
-    return carried.select(target, f"{target}_degree", "score")
+    on_word, restart = is_word.cast("double"), 1 - damping
+
+    def tag_shares(edges: DataFrame, score: Column) -> DataFrame:
+        """Per tag, the `share` of its `score` that goes to each of its users."""
+        share = damping * score / F.count("*")
+        return materialize(edges.groupBy("tag").agg(share.alias("share")))
+
+    links = materialize(links)
+    # With an even count, the chain begins after the first iteration, when only the restart is left.
+    tags = tag_shares(links, on_word if iterations % 2 else restart * on_word)
+    few_tags = fits_broadcast(tags)
+    score_users = _score_users_in_place if few_tags else _score_users_by_shuffle
+    with cached(links.repartition("user_id") if few_tags else links) as edges:
+        for _ in range((iterations - 1) // 2):
+            received = F.sum(damping * F.col("score") / F.col("degree"))
+            tags = tag_shares(score_users(edges, tags), received + restart * on_word)
+        users = score_users(edges, tags).groupBy("user_id")
+        return materialize(
+            users.agg(F.max("score").alias("score"), F.bool_or(is_word).alias("uses_word"))
+        )
+
+
+def _score_users_in_place(edges: DataFrame, tags: DataFrame) -> DataFrame:
+    """Add its user's `score` and `degree` to each edge, without moving edges that lie by user.
+
+    This is for tags few enough to broadcast, which also bounds the edges of any one user.
+    """
+    user = Window.partitionBy("user_id")
+    measures = {"score": F.sum("share").over(user), "degree": F.count("*").over(user)}
+    return edges.join(F.broadcast(tags), "tag").withColumns(measures)
+
+
+def _score_users_by_shuffle(edges: DataFrame, tags: DataFrame) -> DataFrame:
+    """The same for any number of tags."""
+    by_user = join_lookup(edges, tags, "tag").groupBy("user_id")
+    users = by_user.agg(F.sum("share").alias("score"), F.count("*").alias("degree"))
+    return join_lookup(edges, users, "user_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airtally.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+ROWS_PER_BLOCK = 128
 
 
 def last_per_key(
@@ -48,24 +49,46 @@ def join_lookup(
     return facts.join(lookup.hint("rebalance"), on, how)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether `df`, measured as JSON text, is small enough to send to every executor."""
+    (size,) = df.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return size <= BROADCAST_LIMIT_BYTES
+
+
 def join_measured_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+    facts: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Like `join_lookup`, for facts so wide that it pays to measure the lookup beforehand.
 
     Adaptive execution has shuffled the facts by the time it learns that it need not have.
     """
     lookup = materialize(lookup)
-    (size,) = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if size <= limit_bytes:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
     return join_lookup(facts, lookup, on, how)
 
 
+def join_in_blocks(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many join whose output is spread over tasks even where one key makes most of it.
+
+    Adaptive execution goes by the size of a join's input, so it misses such a key. Here the right
+    rows of a large key are dealt into blocks, and its left rows are sent to each block.
+    """
+    blocks = F.coalesce("_blocks", F.lit(1))
+    large_keys = (
+        right.groupBy(key)
+        .agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("_blocks"))
+        .where(F.col("_blocks") > 1)
+    )
+    dealt = join_lookup(right, large_keys, key, "left").select(
+        *right.columns, F.pmod(F.xxhash64(*right.columns), blocks).alias("_block")
+    )
+    repeated = join_lookup(left, large_keys, key, "left").select(
+        *left.columns, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_block")
+    )
+    return repeated.join(dealt.hint("merge"), [key, "_block"]).drop("_block")
+
+
 def union_by_name(*dfs: DataFrame) -> DataFrame:
     """All rows of all inputs, aligned by column name. A column that an input lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

@@ -45,7 +45,8 @@ DURATION_GRIDS = (
 
 def regular_grid(bounds: DataFrame, last_slot: Column) -> DataFrame:
     """Each row of `bounds` once per `slot` from 0 to `last_slot`; not at all if that is below 0."""
-    return bounds.where(last_slot >= 0).withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot)))
+    slots = F.explode(F.sequence(F.lit(0), last_slot))
+    return bounds.where(last_slot >= 0).withColumn("slot", slots)
 
 
 def covering_weight(spans: DataFrame, grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -216,6 +216,7 @@ def miss_limit_sensitivity(sightings: DataFrame, polls: DataFrame, up_to: int =
         .groupBy("miss_limit")
         .agg(F.count("*").alias("endings"), F.count_if("returns").alias("premature"))
     )
-    limits = polls.sparkSession.range(1, up_to + 1).select(F.col("id").cast("int")).toDF("miss_limit")
+    every_limit = F.col("id").cast("int").alias("miss_limit")
+    limits = polls.sparkSession.range(1, up_to + 1).select(every_limit)
     filled = limits.join(counts, "miss_limit", "left").fillna(0)
     return filled.withColumn("premature_share", F.try_divide("premature", "endings"))

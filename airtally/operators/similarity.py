@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from airtally.functions.binding import pinned
 from airtally.functions.tags import tag_set
-from airtally.operators.relational import join_lookup
+from airtally.operators.relational import join_in_blocks, join_lookup
 from airtally.workspace import materialize
 
 SIGNATURE_WIDTH = 3
 # Beyond this size a set has too many combinations, and its rare tags are selective one by one.
 MAX_SIZE_FOR_COMBINATIONS = 20
-MEMBERS_PER_SALT = 256
 
 
 def similar_channels(
@@ -32,22 +31,18 @@ def similar_channels(
     """
     if not 0 < threshold <= 1 or min_tags < 1:
         raise ValueError("threshold must lie in (0, 1] and min_tags must be at least 1")
-    members = materialize(
-        channels.select("broadcaster_id", pinned(F.sort_array(tag_set())).alias("tags"))
-        .where(F.size("tags") >= min_tags)
-    )
-    sets = materialize(_rarest_first(members.groupBy("tags").agg(F.count("*").alias("members"))))
-    width = min(SIGNATURE_WIDTH, ceil(threshold * min_tags))
-    shared = F.size(F.array_intersect("tags_a", "tags_b"))
-    union = F.size("tags_a") + F.size("tags_b") - F.col("shared")
-    matches = (
-        _candidates(sets, threshold, width)
-        .withColumn("shared", shared)
-        .where(F.col("shared") >= _at_least(union, threshold))
-        .withColumn("similarity", F.col("shared") / union)
-        .distinct()
+    described = channels.select("broadcaster_id", pinned(F.sort_array(tag_set())).alias("tags"))
+    described = described.where(F.size("tags") >= min_tags)
+    distinct_sets = described.groupBy("tags").agg(F.min("broadcaster_id").alias("set"))
+    sets = materialize(_rarest_first(distinct_sets))
+    matches = _similar_sets(sets, threshold, min(SIGNATURE_WIDTH, ceil(threshold * min_tags)))
+    members = materialize(join_lookup(described, sets, "tags").select("broadcaster_id", "set"))
+    pairs = join_in_blocks(matches, members.toDF("a", "set_a"), "set_a")
+    pairs = join_in_blocks(pairs, members.toDF("b", "set_b"), "set_b")
+    a, b = F.col("a"), F.col("b")
+    return pairs.where((F.col("set_a") != F.col("set_b")) | (a < b)).select(
+        F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"), "shared", "similarity"
     )
-    return _member_pairs(matches, members)
 
 
 def _at_least(size: Column, fraction: Fraction) -> Column:
@@ -65,29 +60,39 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, threshold: Fraction, width: int) -> DataFrame:
-    """Pairs of sets with a signature in common, set a being the smaller or the same."""
+def _similar_sets(sets: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Each similar pair once, `set_a` being the smaller or the same."""
     size = F.size("tags")
 
     def width_for(smaller_size: Column) -> Column:
         return F.when(smaller_size <= MAX_SIZE_FOR_COMBINATIONS, width).otherwise(1)
 
+    def rank(side: str) -> Column:
+        return F.array(F.size(f"tags_{side}"), f"set_{side}")
+
     # With a partner at least as large, a set has to share more of itself than with a smaller one.
-    smallest_partner = _at_least(size, threshold)
     as_smaller = _signatures(
-        sets.withColumn("width", width_for(size)), 2 * threshold / (1 + threshold), width, "a"
+        sets.withColumn("width", width_for(size)), 2 * threshold / (1 + threshold), width
+    )
+    widths = F.array_distinct(F.array(width_for(_at_least(size, threshold)), width_for(size)))
+    as_larger = _signatures(sets.withColumn("width", F.explode(widths)), threshold, width)
+    candidates = join_in_blocks(
+        as_larger.toDF("signature", "set_b", "tags_b"),
+        as_smaller.toDF("signature", "set_a", "tags_a"),
+        "signature",
+    )
+    shared = F.col("shared")
+    union = F.size("tags_a") + F.size("tags_b") - shared
+    return (
+        candidates.where(rank("a") <= rank("b"))
+        .withColumn("shared", pinned(F.size(F.array_intersect("tags_a", "tags_b"))))
+        .where(shared >= _at_least(union, threshold))
+        .select("set_a", "set_b", shared, (shared / union).alias("similarity"))
+        .distinct()
     )
-    widths = F.array_distinct(F.array(width_for(smallest_partner), width_for(size)))
-    as_larger = _signatures(sets.withColumn("width", F.explode(widths)), threshold, width, "b")
-
-    def rank(tags: str) -> Column:
-        return F.struct(F.size(tags).alias("size"), F.col(tags).alias("tags"))
-
-    pairs = as_larger.join(as_smaller, "signature")
-    return pairs.where(rank("tags_a") <= rank("tags_b")).drop("signature")
 
 
-def _signatures(sets: DataFrame, share: Fraction, max_width: int, side: str) -> DataFrame:
+def _signatures(sets: DataFrame, share: Fraction, max_width: int) -> DataFrame:
     """One row per set and combination of `width` tags from its prefix."""
     size, width, rest = F.size("tags"), F.col("width"), F.col("rest")
     prefix = F.slice("ranked", 1, size - _at_least(size, share) + width)
@@ -95,29 +100,8 @@ def _signatures(sets: DataFrame, share: Fraction, max_width: int, side: str) ->
     for taken in range(max_width):
         choices = F.when(width > taken, rest).otherwise(F.array(F.lit("")))
         rows = rows.select("*", F.posexplode(choices).alias("place", "tag")).select(
-            *("tags", "members", "width"),
+            *("set", "tags", "width"),
             F.slice(rest, F.col("place") + 2, size).alias("rest"),
             F.xxhash64("signature", "tag").alias("signature"),
         )
-    return rows.select("signature", *(F.col(n).alias(f"{n}_{side}") for n in ("tags", "members")))
-
-
-def _member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
-    """From pairs of similar sets to pairs of their channels.
-
-    The first join only grows the data linearly. Its rows are then dealt out, with a salt that
-    names a bounded part of the other set's channels, so no task writes a large set's pairs alone.
-    """
-    a, b = F.col("a"), F.col("b")
-    salts = F.ceil(F.col("members_b") / MEMBERS_PER_SALT)
-    left = join_lookup(members.toDF("a", "tags_a"), matches, "tags_a").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    sizes = members.groupBy(F.col("tags").alias("tags_b")).agg(F.count("*").alias("members_b"))
-    right = join_lookup(members.toDF("b", "tags_b"), sizes, "tags_b").select(
-        "b", "tags_b", F.pmod(F.xxhash64(b), salts).alias("salt")
-    )
-    pairs = left.join(right.hint("shuffle_hash"), ["tags_b", "salt"])
-    return pairs.where((F.col("tags_a") != F.col("tags_b")) | (a < b)).select(
-        F.least(a, b).alias("id_a"), F.greatest(a, b).alias("id_b"), "shared", "similarity"
-    )
+    return rows.select("signature", "set", "tags")

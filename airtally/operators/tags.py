@@ -10,11 +10,9 @@ from airtally.functions.tags import has_tag_id, has_tag_word
 from airtally.functions.times import utc_hour
 from airtally.operators.filters import filter_tagged
 from airtally.operators.graph import connected_components
-from airtally.operators.relational import join_lookup, top_per_group
+from airtally.operators.relational import join_in_blocks, join_lookup, top_per_group
 from airtally.workspace import materialize
 
-TAGS_PER_SALT = 64
-
 
 def tag_uses(streams: DataFrame, *keep: str) -> DataFrame:
     """One row per non-null element of `tags`, upper-cased as `tag`, with the columns `keep`."""
@@ -74,14 +72,14 @@ def tag_pairs(links: DataFrame, min_together: int) -> DataFrame:
     loaded = join_lookup(links, links.groupBy("user_id").agg(F.count("*").alias("load")), "user_id")
     busiest = top_per_group(loaded, ["tag"], [F.desc("load"), "user_id"], min_together)
     hubs = F.collect_list(F.when(F.col("place") < min_together, F.col("user_id")))
-    tags = materialize(
+    tags = (
         links.groupBy("tag")
         .agg(F.count("*").alias("with"))
         .where(F.col("with") >= min_together)
         .join(busiest.groupBy("tag").agg(F.sort_array(hubs).alias("hubs")), "tag")
     )
     proposers = join_lookup(loaded, tags, "tag").where(~F.array_contains("hubs", F.col("user_id")))
-    proposals = _pairs_per_user(proposers, ["tag", "with", "hubs"])
+    proposals = _pairs_per_user(materialize(proposers), ["tag", "with", "hubs"])
 
     def to_check(own: str, other: str) -> Column:
         partner = F.col(f"tag_{other}").alias("tag")
@@ -103,18 +101,13 @@ def tag_pairs(links: DataFrame, min_together: int) -> DataFrame:
 
 
 def _pairs_per_user(links: DataFrame, columns: list[str]) -> DataFrame:
-    """Count users per pair of tags. A user's pairs are salted over tasks by their `load`."""
-    salts = F.ceil(F.col("load") / TAGS_PER_SALT)
+    """The users (`count`) per pair of tags, with the `columns` of either tag."""
 
-    def side(suffix: str, salt: Column) -> DataFrame:
-        renamed = [F.col(name).alias(f"{name}_{suffix}") for name in columns]
-        return links.select("user_id", salt.alias("salt"), *renamed)
+    def side(suffix: str) -> DataFrame:
+        return links.select("user_id", *(F.col(name).alias(f"{name}_{suffix}") for name in columns))
 
-    pairs = side("a", F.pmod(F.xxhash64("tag"), salts)).join(
-        side("b", F.explode(F.sequence(F.lit(0), salts - 1))), ["user_id", "salt"]
-    )
-    ordered = pairs.where(F.col("tag_a") < F.col("tag_b")).drop("user_id", "salt")
-    return ordered.groupBy(*ordered.columns).count()
+    pairs = join_in_blocks(side("a"), side("b"), "user_id").drop("user_id")
+    return pairs.where(F.col("tag_a") < F.col("tag_b")).groupBy(*pairs.columns).count()
 
 
 def tag_cooccurrence(links: DataFrame, min_together: int = 3) -> DataFrame:

@@ -80,7 +80,8 @@ SELECT id, 'missing' AS action, * EXCLUDE (id) FROM stored WHERE id NOT IN (SELE
 UNION ALL
 SELECT id, 'unchanged', * EXCLUDE (id) FROM (FROM offered INTERSECT FROM stored)
 UNION ALL
-SELECT id, CASE WHEN id IN (SELECT id FROM stored) THEN 'updated' ELSE 'inserted' END, * EXCLUDE (id)
+SELECT id, CASE WHEN id IN (SELECT id FROM stored) THEN 'updated' ELSE 'inserted' END,
+       * EXCLUDE (id)
 FROM (FROM offered EXCEPT FROM stored)
 """
 

@@ -45,7 +45,8 @@ def text_list(text: str) -> str:
     character = r"""CASE WHEN length(token) = 1 THEN token
         WHEN length(token) > 2 THEN chr(CAST('0x' || token[3:] AS INTEGER))
         ELSE translate(token[2], 'nrt', chr(10) || chr(13) || chr(9)) END"""
-    unescaped = f"list_aggregate(list_transform({tokens}, lambda token: {character}), 'string_agg', '')"
+    characters = f"list_transform({tokens}, lambda token: {character})"
+    unescaped = f"list_aggregate({characters}, 'string_agg', '')"
     return rf"""CASE WHEN regexp_full_match({text}, '\[(?:{string}(?:, ?{string})*)?\]')
         THEN list_transform(regexp_extract_all({text}, '{string}'),
                             lambda quoted: coalesce({unescaped}, '')) END"""
@@ -117,7 +118,8 @@ profiles AS (
            a.display_name, a.description, c.tags,
            CASE WHEN a.id IS NULL THEN 'channel' WHEN c.broadcaster_id IS NULL THEN 'user'
                 ELSE 'both' END AS side
-    FROM accounts a FULL JOIN channels c ON a.id = c.broadcaster_id AND a.login = c.broadcaster_login
+    FROM accounts a
+    FULL JOIN channels c ON a.id = c.broadcaster_id AND a.login = c.broadcaster_login
 )"""
 
 _CELL = '(?:"(?:[^"]|"")*"|[^",]*)'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.functions.formatting import format_timestamp
-from airtally.jobs import consolidate, endings, exports, merge, refresh
+from airtally.jobs import consolidate, endings, exports, imports, merge, refresh
 from airtally.operators import curation
 from airtally.operators.columns import join_tag_lists
 from airtally.operators.ordering import chronological
@@ -20,7 +20,7 @@ def day_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stream_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records of the stream day files, in both layouts, as typed rows."""
-    records = result_of(consolidate.import_stream_files, spark, data_dir)
+    records = result_of(imports.load_stream_records, spark, data_dir)
     flat = join_tag_lists(records, ["tag_ids", "tags"])
     return flat.select("cohort", "file_name", "record_no", *ENDED_STREAM.names)
 

@@ -9,7 +9,7 @@ from airtally.sources.inputs import read_table
 
 
 def approx_active_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, seven-day and all-time distinct broadcasters per cohort, from stored daily sketches."""
+    """Daily, seven-day and all-time distinct broadcasters per cohort, from daily sketches."""
     return result_of(sketch_active_broadcasters, spark, data_dir)
 
 

@@ -24,16 +24,18 @@ def daily_video_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_video_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos of each day's first complete fetch of anyone asked for, without publishing them."""
+    """The videos of each day's first complete fetch of anyone who was asked for."""
     pages = read_for_parsing(spark, data_dir, "video_pages")
-    fields = ["id", "stream_id", "user_name", "title", "created_at", "view_count", "type", "duration"]
+    fields = ["id", "stream_id", "user_name", "title", "created_at", "view_count", "type"]
+    fields += ["duration"]
     videos = video_pages.flatten_video_pages(pages, fields).dropna(subset=["id"])
     return videos.select("snapshot_date", "user_id", "page_no", "item_no", "fetched_at", *fields)
 
 
 def video_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every attempt to fetch a broadcaster's videos went, and which one of a day is kept."""
-    return _attempts(spark, data_dir).select(*video_pages.ATTEMPT, "pages", "outcome", "videos", "kept")
+    attempts = _attempts(spark, data_dir)
+    return attempts.select(*video_pages.ATTEMPT, "pages", "outcome", "videos", "kept")
 
 
 def video_retry_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def top_broadcasters(spark: SparkSession, data_dir: str) -> DataFrame:
 def views_by_broadcaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Videos and total views per broadcaster name in each daily snapshot."""
     history = read_table(spark, data_dir, "video_snapshots")
-    return snapshots.views_by_broadcaster(snapshots.daily_states(history, ["user_name", "view_count"]))
+    videos = snapshots.daily_states(history, ["user_name", "view_count"])
+    return snapshots.views_by_broadcaster(videos)
 
 
 def daily_view_gains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def collect_ended_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_ended_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same endings from sightings that land in order, with watermarked state and a file sink."""
+    """The same endings from sightings that land in order, by watermark and session window."""
     job, table = watermarked.follow_endings, watermarked.prompt_ending_table
     return _caught_up(job, table, spark, data_dir, "sightings", "polls").select(*_ENDING)
 
@@ -82,10 +82,11 @@ def streaming_curated_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_broadcaster_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broadcaster seen with the tag, so that the video fetch need not rescan old files."""
     job, table = curation.register_broadcasters, curation.registry_table
-    return _caught_up(job, table, spark, data_dir, "sightings")
+    return _caught_up(job, table, spark, data_dir, "sightings").drop("last_listing", "updated_at")
 
 
 def streaming_archive_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ended streams linked to the archives that were fetched within 24 hours of their end."""
     job, table = curation.link_archives, curation.archive_link_table
-    return _caught_up(job, table, spark, data_dir, "ended_streams", "video_snapshots").drop("end_day")
+    links = _caught_up(job, table, spark, data_dir, "ended_streams", "video_snapshots")
+    return links.drop("end_day")

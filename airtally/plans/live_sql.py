@@ -65,7 +65,8 @@ STREAMING_HOURLY_AUDIENCE = f"""
 WITH {SIGHTINGS},
 hourly AS (
     SELECT *, date_trunc('hour', polled_at) AS hour_start,
-           sum(coalesce(viewer_count, 0)) OVER (PARTITION BY hour_start, game_id, poll_seq) AS viewers
+           sum(coalesce(viewer_count, 0)) OVER (PARTITION BY hour_start, game_id, poll_seq)
+               AS viewers
     FROM presence
 )
 SELECT hour_start, game_id, count(DISTINCT id) AS streams,

@@ -1,34 +1,39 @@
 """Polls of the live directory: what they saw, and how well the rule for endings works."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import MISS_LIMIT
-from airtally.jobs import endings
+from airtally.jobs import endings, imports
 from airtally.operators import audience, collection, sessions
 from airtally.operators.columns import join_tag_lists
 from airtally.plans.common import result_of, tagged_sightings
 from airtally.schemas import ENDED_AT
 from airtally.sources import stream_pages
 from airtally.sources.inputs import read_for_parsing, read_table
+from airtally.sources.pages import distinct_pages
 
 _SHOWN = ("user_id", "title", "viewer_count")
 
 
 def flatten_stream_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live streams on the pages of complete fetches, stamped when their fetch finished."""
-    listings = join_tag_lists(result_of(endings.import_stream_pages, spark, data_dir), ["tags"])
-    return listings.select(
-        *(*stream_pages.PAGE, "item_no", "id", "user_id", "user_name", "game_id", "title"),
-        *("viewer_count", "started_at", "is_mature", "tags", "polled_at"),
-    )
+    fields = ["id", "user_id", "user_name", "game_id", "title", "viewer_count", "started_at"]
+    fields += ["is_mature", "tags"]
+    listings = result_of(partial(imports.load_listings, columns=fields), spark, data_dir)
+    flat = join_tag_lists(listings, ["tags"])
+    return flat.select(*stream_pages.PAGE, "item_no", *fields, "polled_at")
 
 
 def poll_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's log as a table: pages read, tagged streams listed and ended, per poll."""
     pages = read_for_parsing(spark, data_dir, "stream_pages")
-    parsed = stream_pages.parse_stream_pages(pages, columns=["id"])
-    return collection.poll_stats(stream_pages.complete_fetches(parsed), stream_pages.listings(parsed))
+    tagged_ids = stream_pages.parse_stream_pages(pages, columns=["id"])
+    parsed = distinct_pages(tagged_ids, stream_pages.PAGE)
+    fetches = stream_pages.judge_fetches(parsed)
+    return collection.poll_stats(fetches, stream_pages.listings(parsed, fetches))
 
 
 def backfill_ended_streams(spark: SparkSession, data_dir: str) -> DataFrame:

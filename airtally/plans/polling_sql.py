@@ -64,7 +64,8 @@ MISS_LIMIT_SENSITIVITY = f"""
 WITH {SIGHTINGS},
 trials AS (SELECT id, poll_seq, unnest(range(1, 11)) AS m FROM presence),
 declared AS (
-    SELECT m, EXISTS (SELECT 1 FROM presence q WHERE q.id = t.id AND q.poll_seq > t.poll_seq) AS back
+    SELECT m,
+           EXISTS (SELECT 1 FROM presence q WHERE q.id = t.id AND q.poll_seq > t.poll_seq) AS back
     FROM trials t
     WHERE poll_seq + m <= ({_CLOCK}) AND NOT EXISTS (
         SELECT 1 FROM presence q
@@ -105,7 +106,8 @@ islands AS (
               - row_number() OVER (PARTITION BY id, game_id ORDER BY poll_seq) AS island
     FROM taken
 )
-SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY min(poll_seq)) AS INTEGER) AS segment_no,
+SELECT id,
+       CAST(row_number() OVER (PARTITION BY id ORDER BY min(poll_seq)) AS INTEGER) AS segment_no,
        game_id, min(poll_seq) AS first_poll, max(poll_seq) AS last_poll, count(*) AS polls_seen,
        max(viewer_count) AS peak_viewers
 FROM islands GROUP BY id, game_id, island

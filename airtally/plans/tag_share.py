@@ -65,9 +65,10 @@ def video_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of archive durations, in hours and in minutes, to choose a minimum length."""
+    """The distribution of archive durations on two grids, from which to choose a minimum length."""
     videos = known_videos(spark, data_dir, *_RELEVANCE)
-    return series.duration_cdf(archives.relevant_archives(videos, recorded_streams(spark, data_dir)))
+    relevant = archives.relevant_archives(videos, recorded_streams(spark, data_dir))
+    return series.duration_cdf(relevant)
 
 
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def concurrent_streams_between(
     step_s: int = 300,
 ) -> DataFrame:
     """The concurrency curve of one cohort's streams that started strictly inside an interval."""
-    streams = filter_started_between(recorded_streams(spark, data_dir, cohort=cohort), after, before)
-    return series.concurrent_streams(streams, step_s)
+    streams = recorded_streams(spark, data_dir, cohort=cohort)
+    return series.concurrent_streams(filter_started_between(streams, after, before), step_s)
 
 
 def discovery_over_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,9 @@ SELECT *, exp(intercept + exponent * ln(2 * streams)) AS at_double FROM fits
 
 BROADCASTER_RETENTION = f"""
 WITH {STREAMS},
-weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', started_at) AS DATE) AS week FROM streams),
+weeks AS (
+    SELECT DISTINCT user_id, CAST(date_trunc('week', started_at) AS DATE) AS week FROM streams
+),
 chances AS (
     SELECT user_id, min(week) AS first_week,
            CAST(unnest(range(((SELECT max(week) FROM weeks) - min(week)) // 7 + 1)) AS INTEGER)

@@ -7,6 +7,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job ships classes of its own, and isolation has each stream compile all its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution would otherwise print the whole plan at length after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it any more.

@@ -3,7 +3,8 @@
 A quoted field may hold line breaks, so a task that starts in the middle of a file cannot know
 whether it is inside one. Spark's CSV reader therefore gives each such file to a single task. Here
 files are split like plain text, every split is worked out for both cases, and a one-row summary per
-split then tells which case holds (after Ge et al., "Speculative Distributed CSV Data Parsing", 2019).
+split then tells which case holds (the two-pass scheme in Ge et al., "Speculative Distributed CSV
+Data Parsing for Big Data Analytics", 2019).
 
 A line that cannot continue its record ends it. A record that was cut off inside a quoted field thus
 only takes with it the lines up to the next quote, not the rest of the file.
@@ -57,12 +58,13 @@ def _split_starts(lines: DataFrame) -> DataFrame:
     return (
         _track_quotes(summaries, in_file)
         .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .select(*_SPLIT, "starts_inside", (F.sum(ends).over(in_file) - ends).alias("records_before"))
+        .withColumn("records_before", F.sum(ends).over(in_file) - ends)
+        .select(*_SPLIT, "starts_inside", "records_before")
     )
 
 
 def read_csv_records(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The files directly in `folders` whose names end in 'csv', in the form of `day_file_records`."""
+    """The files directly in `folders` whose names end in 'csv', as `day_file_records`."""
     line, in_split = F.col("value"), Window.partitionBy(*_SPLIT).orderBy("line_no")
     lines = spark.read.text(list(folders), lineSep="\n", pathGlobFilter="*csv").select(
         line,
@@ -74,7 +76,8 @@ def read_csv_records(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     )
     lines = _track_quotes(lines, in_split)
     ends = (~_as_entered("from_outside", "from_inside")).cast("long")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", line))).value, "\n")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", line)))
+    text = F.array_join(in_order["value"], "\n")
     records = (
         lines.join(_split_starts(lines), _SPLIT)
         .withColumn("record_no", F.col("records_before") + F.sum(ends).over(in_split) - ends)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from airtally.config import COHORTS, VIDEO_FOLDER
 from airtally.functions import parsing
-from airtally.functions.binding import pinned
+from airtally.functions.binding import let, pinned
 from airtally.operators.relational import join_measured_lookup, total
 from airtally.schemas import BOOLEAN, ENDED_STREAM, FULL_VIDEO, LONG, TEXTS, TIME, struct
 from airtally.sources.csv_records import read_csv_records
@@ -31,30 +31,38 @@ _PARSERS = {
 }
 
 
+def day_in_name() -> Column:
+    """The date in `file_name`, if there is one. It is the collector's local date, not UTC."""
+    return F.regexp_extract("file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
+
+
 def _csv_files(records: DataFrame) -> DataFrame:
     return records.where(F.col("file_name").endswith("csv"))
 
 
 def _layouts(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per file with a header: its field names, and the `places` of `names`, -1 where absent."""
+    """Per file with a header: its width, its `extras` beyond `names`, and where to find both.
+
+    `places` has the positions of `names`, -1 where absent, followed by those of the extras.
+    """
     header = F.transform(parsing.split_csv(F.col("csv_text")), parsing.cell_text)
-    places = [(F.array_position("header", name).cast("int") - 1).alias(name) for name in names]
+    declared = F.lit(list(names))
+    places = F.transform(
+        F.concat(declared, "extras"), lambda name: F.array_position("header", name).cast("int") - 1
+    )
     return (
         records.where(F.col("record_no") == 0)
-        .select(*FILE, header.alias("header"))
-        .withColumn("places", F.struct(*places))
+        .withColumn("header", header)
+        .withColumn("extras", F.array_except(F.array_compact("header"), declared))
+        .withColumns({"header_fields": F.array_size("header"), "places": places})
+        .select(*FILE, "header_fields", "extras", "places")
     )
 
 
-def _extra_fields(names: Sequence[str]) -> Column:
-    """The record's fields that are not among `names`, as a JSON list of names and values."""
-
-    def pair(name: Column, cell: Column) -> Column:
-        value = parsing.cell_text(cell).alias("value")
-        return F.when(~name.isin(*names), F.struct(name.alias("name"), value))
-
-    has_extras = F.size(F.array_except("header", F.lit(list(names)))) > 0
-    return F.when(has_extras, F.to_json(F.array_compact(F.zip_with("header", "cells", pair))))
+def _in_declared_order(cells: Column) -> Column:
+    """The texts at the `places` of a record's file, or null if the record does not fit that."""
+    texts = F.transform("places", lambda place: parsing.cell_text(F.get(cells, place)))
+    return F.when(F.array_size(cells) == F.col("header_fields"), texts)
 
 
 def parse_day_files(records: DataFrame, fields: StructType) -> DataFrame:
@@ -66,27 +74,22 @@ def parse_day_files(records: DataFrame, fields: StructType) -> DataFrame:
     """
     files = _csv_files(records)
     body = files.where(F.col("record_no") != 0)
-    split = join_measured_lookup(body, _layouts(files, fields.names), FILE, "left").withColumn(
-        "cells", pinned(parsing.split_csv(F.col("csv_text")))
-    )
-    fits = F.array_size("cells") == F.array_size("header")
-    texts = split.select(
-        *FILE,
-        "record_no",
-        "csv_text",
-        fits.eqNullSafe(True).alias("fits"),
-        _extra_fields(fields.names).alias("extra_fields"),
-        *(parsing.cell_text(F.get("cells", F.col("places")[n])).alias(n) for n in fields.names),
+    aligned = join_measured_lookup(body, _layouts(files, fields.names), FILE, "left").withColumn(
+        "texts", pinned(let(parsing.split_csv(F.col("csv_text")), _in_declared_order))
     )
-
-    def typed(field: StructField) -> Column:
-        return _PARSERS[field.dataType](F.col(field.name))
-
-    problem = F.when(~F.col("fits"), BAD_SHAPE).when(F.col("id").isNull(), BAD_ID)
-    return (
-        texts.withColumns({f.name: typed(f) for f in fields if f.dataType in _PARSERS})
-        .withColumn("problem", problem)
-        .drop("fits")
+    texts = F.col("texts")
+
+    def typed(place: int, field: StructField) -> Column:
+        parser = _PARSERS.get(field.dataType)
+        return (parser(texts[place]) if parser else texts[place]).alias(field.name)
+
+    values = [typed(place, field) for place, field in enumerate(fields)]
+    id_value = values[fields.names.index("id")]
+    extras = F.map_from_arrays("extras", F.slice(texts, len(fields) + 1, F.size("extras")))
+    return aligned.select(
+        *(*FILE, "record_no", "csv_text", *values),
+        F.when(F.size("extras") > 0, F.to_json(extras)).alias("extra_fields"),
+        F.when(texts.isNull(), BAD_SHAPE).when(id_value.isNull(), BAD_ID).alias("problem"),
     )
 
 
@@ -131,7 +134,5 @@ def audit_day_files(records: DataFrame) -> DataFrame:
             total(F.when(problem.isNull(), rows - 1)).alias("surplus"),
         )
     )
-    headers = _layouts(_csv_files(records), ["id"]).select(
-        *FILE, F.array_size("header").alias("header_fields")
-    )
+    headers = _layouts(_csv_files(records), ["id"]).select(*FILE, "header_fields")
     return headers.join(counts, FILE, "full").fillna(0, counts.columns[len(FILE) :])

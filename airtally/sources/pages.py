@@ -50,7 +50,10 @@ def raw_items() -> Column:
 
 
 def parse_pages(pages: DataFrame, fields: T.StructType, paged: bool = True) -> DataFrame:
-    """Add `items`, which is null for a failed body, and whether the page `is_last` of its fetch."""
+    """Add `items`, null unless the body is `sound`, and whether the page `is_last` of its fetch.
+
+    A page of a paged fetch also gets its `stretch`, a run of consecutive page numbers.
+    """
     item = struct(**{f.name: TEXT if f.dataType in _PARSERS else f.dataType for f in fields})
 
     def item_by_item(page: Column) -> Column:
@@ -59,9 +62,14 @@ def parse_pages(pages: DataFrame, fields: T.StructType, paged: bool = True) -> D
 
     # One item of an unexpected shape fails the direct parse, yet must not cost the page.
     page = F.coalesce(_envelope(item, paged), let(_envelope(TEXT, paged), item_by_item))
-    return pages.withColumn("_page", page).select(
-        *pages.columns, F.col("_page.data").alias("items"), "_page.is_last"
+    parsed = pages.withColumn("_page", page).select(
+        *pages.columns,
+        F.col("_page.data").alias("items"),
+        F.col("_page").isNotNull().alias("sound"),
+        F.col("_page.is_last").eqNullSafe(True).alias("is_last"),
     )
+    stretch = F.floor(F.col("page_no") / PAGES_PER_STRETCH)
+    return parsed.withColumn("stretch", stretch) if paged else parsed
 
 
 def item_fields(parsed: DataFrame) -> list[str]:
@@ -70,13 +78,11 @@ def item_fields(parsed: DataFrame) -> list[str]:
 
 
 def distinct_pages(pages: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each page once, however often it was delivered, with the `stretch` of pages that it is in.
+    """Each page once, however often it was delivered.
 
     The page travels as one struct, which Spark does not prune. All readers of the result therefore
     share one shuffle, and with it one parse of the bodies.
     """
-    if "page_no" in key:
-        pages = pages.withColumn("stretch", F.floor(F.col("page_no") / PAGES_PER_STRETCH))
     content = F.struct(*(name for name in pages.columns if name not in key))
     keyed = pages.where(reduce(and_, [F.col(name).isNotNull() for name in key]))
     return keyed.groupBy(*key).agg(F.first(content).alias("_page")).select(*key, "_page.*")
@@ -86,8 +92,8 @@ def summarize_fetches(pages: DataFrame, fetch: Sequence[str], *measures: Column)
     """Per fetch of distinct `pages`: whether all are `sound`, and whether it `finished`."""
     return pages.groupBy(*fetch).agg(
         F.count("*").alias("pages"),
-        F.bool_and(F.col("items").isNotNull()).alias("sound"),
-        F.bool_or(F.col("is_last").eqNullSafe(True)).alias("finished"),
+        F.bool_and("sound").alias("sound"),
+        F.bool_or("is_last").alias("finished"),
         F.max("fetched_at").alias("finished_at"),
         F.collect_set("stretch").alias("stretches"),
         *measures,
@@ -103,7 +109,9 @@ def pages_of(pages: DataFrame, summaries: DataFrame, fetch: Sequence[str]) -> Da
     return pages.join(wanted, [*fetch, "stretch"])
 
 
-def explode_items(pages: DataFrame, keep: Sequence[Column | str], fields: T.StructType) -> DataFrame:
+def explode_items(
+    pages: DataFrame, keep: Sequence[Column | str], fields: T.StructType
+) -> DataFrame:
     """One row per item: the page columns `keep`, its place `item_no` and its typed `fields`."""
 
     def typed(field: T.StructField) -> Column:

@@ -30,6 +30,10 @@ class DuplicateKeys(ValueError):
     """Rows that were about to be published hold a key twice."""
 
 
+class ForeignTable(ValueError):
+    """The place of a table is taken by data that is laid out differently."""
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
     return spark.range(1).select(*nulls).limit(0)
@@ -50,7 +54,7 @@ class StoredTable:
 
     Partition columns must take few values, such as cohorts and days: the list of partitions that
     a change touches is the only thing that is ever collected. `defaults` computes the columns that
-    incoming rows may lack, such as a partition's day.
+    incoming rows may lack, such as a partition's day. Each file is sorted by `sort_by`.
     """
 
     spark: SparkSession
@@ -61,6 +65,7 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     defaults: Mapping[str, Column] = field(default_factory=dict)
+    salts: int = 8
 
     @property
     def location(self) -> Location:
@@ -79,14 +84,19 @@ class StoredTable:
             return stored.where(~self._partition().isin(partitions)).unionByName(staged)
         return stored
 
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """`rows` with exactly the table's columns, defaults filled in."""
+        lacking = {name: value for name, value in self.defaults.items() if name not in rows.columns}
+        return rows.withColumns(lacking).select(*self.schema.names).to(self.schema)
+
     def overwrite(
         self, rows: DataFrame, where: Column | None = None, check_key: bool = False
     ) -> None:
-        """Replace the whole table, or the partitions that `where` selects and `rows` lie in.
+        """Replace the whole table, or the partitions `where`, within which `rows` must lie.
 
         If `check_key` finds a key twice among `rows`, the table stays as it was.
         """
-        self._recover()
+        self._begin()
         if self.stamp():
             self.set_stamp("")
         replaced = None
@@ -100,7 +110,7 @@ class StoredTable:
 
         This suits rows that a rerun would produce again, since nothing is staged to recover from.
         """
-        self._recover()
+        self._begin()
         self._overwrite_in_place(self._arranged(rows), "dynamic")
 
     def replace_where(self, scope: Column, rows: DataFrame) -> None:
@@ -109,12 +119,12 @@ class StoredTable:
         Rows that are already stored are not written again. If none has to go, the rest is simply
         appended; otherwise the partitions that differ are rewritten.
         """
-        self._recover()
+        self._begin()
         if not self.location.exists():
             self._commit(rows, None)
             return
         stored = self.read()
-        wanted = self._conformed(rows).withColumn("_new", F.lit(True))
+        wanted = self.conformed(rows).withColumn("_new", F.lit(True))
         both = wanted.unionByName(stored.where(scope).withColumn("_new", F.lit(False)))
         compared = materialize(
             both.groupBy(*self.schema.names).agg(
@@ -138,8 +148,8 @@ class StoredTable:
         A row replaces the stored one where `supersedes(new, old)`, by default where they differ.
         Returns the key of each row with its `action`: 'inserted', 'updated' or 'kept'.
         """
-        self._recover()
-        rows, key = self._conformed(rows), list(self.key)
+        self._begin()
+        rows, key = self.conformed(rows), list(self.key)
         if not self.location.exists():
             self._commit(rows, None)
             return rows.select(*key, F.lit("inserted").alias("action"))
@@ -167,6 +177,7 @@ class StoredTable:
 
         For a table with one partition column. Returns the values that were added.
         """
+        self._begin()
         (column,) = self.partition_by
         present = set(self.location.names())
         missing = [value for value in values if self._folder_name([value]) not in present]
@@ -193,10 +204,18 @@ class StoredTable:
         elif old.path != new.path:
             old.rename(new)
 
+    def _begin(self) -> None:
+        """Refuse to write into someone else's table, and finish what a stopped run left."""
+        if self.partition_by:
+            expected = ("_", ".", f"{self.partition_by[0]}=")
+            if not all(name.startswith(expected) for name in self.location.names()):
+                raise ForeignTable(f"{self.location.path} is not split by {self.partition_by[0]}")
+        self._recover()
+
     def _commit(
         self, rows: DataFrame, partitions: list[str] | None, check_key: bool = False
     ) -> None:
-        """Put `rows` in place of their own partitions and of `partitions`; of all, for None."""
+        """Put `rows` in place of what `partitions` hold, or of the whole table if that is None."""
         with self._staging_area().new_subfolder() as staging:
             staged = staging / "rows"
             self._writer(self._arranged(rows)).save(staged.path)
@@ -205,12 +224,7 @@ class StoredTable:
             if not self.location.exists():
                 staged.rename(self.location)
                 return
-            if partitions is not None and self.partition_by:
-                written = self._load(staged).select(self._partition()).distinct().collect()
-                plan = sorted({*partitions, *(partition for (partition,) in written)})
-            else:
-                plan = None
-            (staging / "draft").write_text(json.dumps(plan))
+            (staging / "draft").write_text(json.dumps(partitions if self.partition_by else None))
             (staging / "draft").rename(staging / "ready")
             self._recover()
 
@@ -243,19 +257,18 @@ class StoredTable:
     def _load(self, location: Location) -> DataFrame:
         if not location.exists():
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(location.path).select(*self.schema.names)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        lacking = {name: value for name, value in self.defaults.items() if name not in rows.columns}
-        declared = [F.col(column.name).cast(column.dataType.simpleString()) for column in self.schema]
-        return rows.withColumns(lacking).select(*declared)
+        return self.spark.read.schema(self.schema).parquet(location.path).to(self.schema)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out in few files per partition. Both ways split a large partition."""
-        rows = self._conformed(rows)
+        """Gather each partition in up to `salts` tasks, or in more if its size calls for it."""
+        rows = self.conformed(rows)
+        if self.partition_by:
+            salted = rows.withColumn("_salt", F.pmod(F.hash(rows.columns[0]), self.salts))
+            rows = salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
         if self.sort_by:
-            return rows.orderBy(*self.partition_by, *map(F.asc_nulls_last, self.sort_by))
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+            order = [F.asc_nulls_last(name) for name in self.sort_by]
+            rows = rows.sortWithinPartitions(*self.partition_by, *order)
+        return rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.partition_by)
@@ -279,6 +292,6 @@ class StoredTable:
 
 def save_result(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Overwrite a derived table, such as a report or a work list, and read it back."""
-    table = StoredTable(rows.sparkSession, folder, name, rows.schema)
+    table = StoredTable(rows.sparkSession, folder, name, rows.schema.toNullable())
     table.overwrite(rows)
     return table.read()

@@ -1,6 +1,7 @@
 """Pages of the live directory. A poll fetches each slice of it page by page, with retries.
 
-Only a complete fetch yields sightings: from half a slice, missing streams would seem to have ended.
+Only a complete fetch yields sightings. With half a slice, the streams missing from it would seem to
+have ended.
 """
 
 from collections.abc import Sequence
@@ -19,6 +20,8 @@ FETCH = ["poll_seq", "request_key", "attempt"]
 PAGE = [*FETCH, "page_no"]
 LISTING_ORDER = ["request_key", "attempt", "page_no", "item_no"]
 
+_OUTLINE = [*PAGE, "stretch", "fetched_at", "sound", "is_last", "listed"]
+
 
 def parse_stream_pages(
     pages: DataFrame,
@@ -26,48 +29,61 @@ def parse_stream_pages(
     columns: Sequence[str] = tuple(STREAM.names),
     tagged_only: bool = True,
 ) -> DataFrame:
-    """Pages with parsed `items`. Unwanted items become null, so that the rest keep their places."""
+    """Pages with the `columns` of their wanted `items`, and how many of those are `listed`.
+
+    Other items become null, so that the wanted ones keep their places. This works on streams too.
+    """
     tested = ["id", "type", "language", *(["tag_ids", "tags"] if tagged_only else [])]
+    only_tested = [name for name in tested if name not in columns]
 
     def if_wanted(item: Column) -> Column:
         wanted = (item.type == "live") & (item.language == rules.language)
         if tagged_only:
             wanted &= has_tag_id(item.tag_ids, rules.tag_id) | has_tag_word(item.tags, rules.word)
-        kept = F.struct(*(item[name].alias(name) for name in columns))
+        kept = item.dropFields(*only_tested) if only_tested else item
         return F.when(wanted & parse_integer(item.id).isNotNull(), kept)
 
-    parsed = api.parse_pages(pages, pick(STREAM, [*tested, *columns]))
-    items = F.transform("items", if_wanted).alias("items")
-    return parsed.select(*PAGE, "fetched_at", "is_last", items)
+    return (
+        api.parse_pages(pages, pick(STREAM, [*columns, *only_tested]))
+        .withColumn("items", F.transform("items", if_wanted))
+        .withColumn("listed", F.array_size(F.array_compact("items")))
+        .select(*_OUTLINE, "items")
+    )
 
 
-def _fetches(parsed: DataFrame) -> DataFrame:
-    listed = F.sum(F.array_size(F.array_compact("items"))).alias("listed")
-    fetches = api.summarize_fetches(api.distinct_pages(parsed, PAGE), FETCH, listed)
-    return fetches.withColumn("complete", F.col("sound") & F.col("finished"))
+def page_outlines(parsed: DataFrame) -> DataFrame:
+    """Each page once and without its items, which is all that judging fetches takes."""
+    return parsed.select(*_OUTLINE).distinct()
 
 
-def complete_fetches(parsed: DataFrame) -> DataFrame:
-    """The fetches whose pages are all sound and include a last one, with the items `listed`."""
-    return _fetches(parsed).where("complete")
+def judge_fetches(pages: DataFrame) -> DataFrame:
+    """Per fetch of distinct `pages`: whether it is `complete`, and the items `listed` in it."""
+    fetches = api.summarize_fetches(pages, FETCH, F.sum("listed").alias("listed"))
+    return fetches.withColumn("complete", F.col("sound") & F.col("finished"))
 
 
-def incomplete_pages(parsed: DataFrame) -> DataFrame:
+def incomplete_pages(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     """The pages that yield nothing, and whether each one `failed` itself."""
-    incomplete = _fetches(parsed).where(~F.col("complete"))
-    pages = api.pages_of(api.distinct_pages(parsed, PAGE), incomplete, FETCH)
-    return pages.select(*PAGE, "fetched_at", F.col("items").isNull().alias("failed"))
+    unusable = api.pages_of(pages, fetches.where(~F.col("complete")), FETCH)
+    return unusable.select(*PAGE, "fetched_at", (~F.col("sound")).alias("failed"))
 
 
-def listings(parsed: DataFrame) -> DataFrame:
+def listings(parsed: DataFrame, fetches: DataFrame) -> DataFrame:
     """One typed row per item of a complete fetch, stamped `polled_at` when that fetch finished."""
-    pages = api.pages_of(api.distinct_pages(parsed, PAGE), complete_fetches(parsed), FETCH)
-    fields = pick(STREAM, api.item_fields(parsed))
-    return api.explode_items(pages, [*PAGE, whole_seconds("finished_at").alias("polled_at")], fields)
+    pages = api.pages_of(parsed, fetches.where("complete"), FETCH)
+    polled_at = whole_seconds("finished_at").alias("polled_at")
+    return api.explode_items(pages, [*PAGE, polled_at], pick(STREAM, api.item_fields(parsed)))
 
 
 def flatten_stream_pages(
-    pages: DataFrame, rules: Rules = Rules(), columns: Sequence[str] = tuple(STREAM.names)
+    pages: DataFrame,
+    rules: Rules = Rules(),
+    columns: Sequence[str] = tuple(STREAM.names),
+    fetches: DataFrame | None = None,
 ) -> DataFrame:
-    """Raw pages to the listings of all live streams in the language, tagged or not."""
-    return listings(parse_stream_pages(pages, rules, columns, tagged_only=False))
+    """Raw pages to the listings of all live streams in the language, tagged or not.
+
+    Repeated pages count once. `fetches` may be given if they have been judged already.
+    """
+    parsed = api.distinct_pages(parse_stream_pages(pages, rules, columns, tagged_only=False), PAGE)
+    return listings(parsed, judge_fetches(parsed) if fetches is None else fetches)

@@ -1,4 +1,7 @@
-"""The tables that several jobs share, each defined once."""
+"""The tables that several jobs share, each defined once.
+
+Those named `<table>.parquet` are also input tables, so an output folder can serve as a data folder.
+"""
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +13,25 @@ from airtally.sources.stored import StoredTable
 
 
 def ending_table(spark: SparkSession, folder: str) -> StoredTable:
-    """A stream's last sighting, each time it was declared ended by the collector or a backfill."""
+    """A stream's last sighting, each time that it ended. Imported rows have no `last_poll`."""
+    end_day = utc_date(ENDED_AT)
     return StoredTable(
         spark,
         folder,
-        "endings",
-        struct(schemas.ENDED_STREAM, last_poll=LONG, cohort=TEXT, end_day=DATE),
+        "ended_streams.parquet",
+        struct(schemas.ENDED_STREAM, file_day=DATE, last_poll=LONG, cohort=TEXT, end_day=DATE),
         partition_by=("cohort", "end_day"),
-        defaults={"end_day": utc_date(ENDED_AT)},
+        defaults={"end_day": end_day, "file_day": end_day, "last_poll": F.lit(None)},
     )
 
 
+def snapshot_table(spark: SparkSession, folder: str) -> StoredTable:
+    """All videos of all known broadcasters, on each day that has been published."""
+    schema = struct(schemas.FULL_VIDEO, fetched_at=TIME, snapshot_date=DATE)
+    name = "video_snapshots.parquet"
+    return StoredTable(spark, folder, name, schema, partition_by=("snapshot_date",))
+
+
 def curated_stream_table(spark: SparkSession, folder: str) -> StoredTable:
     """One row per cohort and stream. Old weeks are left alone when recent streams are merged."""
     return StoredTable(
@@ -60,4 +71,9 @@ def profile_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def account_table(spark: SparkSession, folder: str) -> StoredTable:
     """The last known record of every account."""
-    return StoredTable(spark, folder, "accounts", schemas.ACCOUNT, key=("id",))
+    return StoredTable(spark, folder, "accounts.parquet", schemas.ACCOUNT, key=("id",))
+
+
+def channel_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The last known record of every channel."""
+    return StoredTable(spark, folder, "channels.parquet", schemas.CHANNEL, key=("broadcaster_id",))

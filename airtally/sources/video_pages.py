@@ -30,8 +30,8 @@ def _lacks_stream_ids() -> Column:
 def parse_video_pages(pages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The distinct pages, with `stream_id` and the `columns` of their items parsed."""
     parsed = api.parse_pages(pages, pick(FULL_VIDEO, ["stream_id", *columns]))
-    lacking = _lacks_stream_ids().alias("lacks_stream_ids")
-    return api.distinct_pages(parsed.select(*PAGE, "fetched_at", "is_last", "items", lacking), PAGE)
+    checked = parsed.withColumn("lacks_stream_ids", _lacks_stream_ids())
+    return api.distinct_pages(checked.drop("body", "ratelimit_remaining"), PAGE)
 
 
 def judge_attempts(parsed: DataFrame) -> DataFrame:

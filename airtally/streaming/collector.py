@@ -13,7 +13,7 @@ from airtally.operators.sessions import detect_ended_batch, one_per_poll
 from airtally.schemas import DATE, LONG, STREAM, TIME, struct
 from airtally.sources import stream_pages
 from airtally.sources.stored import StoredTable
-from airtally.sources.stream_pages import LISTING_ORDER, listings
+from airtally.sources.stream_pages import LISTING_ORDER
 from airtally.sources.tables import ending_table
 from airtally.streaming.journal import TICK, Journal, Ticks
 from airtally.streaming.runner import POLLS_PER_FOLDER, keep_current, on_each_batch, state_folder
@@ -42,13 +42,22 @@ def _tagged_pages(pages: DataFrame, rules: Rules) -> DataFrame:
     return stream_pages.parse_stream_pages(pages, rules).withColumn(TICK, F.col("poll_seq"))
 
 
+def _fetches(journaled: DataFrame) -> DataFrame:
+    return stream_pages.judge_fetches(stream_pages.page_outlines(journaled))
+
+
+def _listings(journaled: DataFrame) -> DataFrame:
+    """A repeated page repeats its listings, which the steps that follow reduce anyway."""
+    return stream_pages.listings(journaled, _fetches(journaled))
+
+
 def stream_sightings(
     pages: DataFrame, output_dir: str, rules: Rules = Rules(), every: str | None = None
 ) -> StreamingQuery:
     """Keep a table of tagged sightings. A fetch appears in it once its last page has landed."""
 
-    def sightings(parsed: DataFrame) -> DataFrame:
-        return one_per_poll(listings(parsed), LISTING_ORDER)
+    def sightings(journaled: DataFrame) -> DataFrame:
+        return one_per_poll(_listings(journaled), LISTING_ORDER)
 
     table = tagged_sighting_table(pages.sparkSession, output_dir)
     return keep_current(_tagged_pages(pages, rules), sightings, table, F.col("poll_seq"), every)
@@ -70,7 +79,7 @@ def collect_endings(
             return
         settled, clock = _log_polls(polls, journal.read(arrived), arrived, rules)
         due = _endings_in_question(arrived, settled, misses)
-        sightings = listings(journal.read(due.widened(before=0, after=misses)))
+        sightings = _listings(journal.read(due.widened(before=0, after=misses)))
         ended = detect_ended_batch(sightings, F.lit(clock), misses, LISTING_ORDER)
         scope = due.contains(F.col("last_poll")) & (F.col("cohort") == rules.cohort)
         endings.replace_where(scope, ended.withColumn("cohort", F.lit(rules.cohort)).where(scope))
@@ -84,10 +93,10 @@ def _log_polls(
     """Update the log. Returns its last poll among those that did not arrive, and its very last."""
     poll = F.col("poll_seq")
     is_new = arrived.contains(poll)
-    polls.replace_where(is_new, poll_log(stream_pages.complete_fetches(pages)))
+    polls.replace_where(is_new, poll_log(_fetches(pages)))
     logged = polls.read()
     for status in sorted(periodic_status(logged.where(is_new), rules.status_every).collect()):
-        log.info("Poll %d: %d tagged streams on %d pages", status.poll_seq, status.tagged, status.pages)
+        log.info("Poll %(poll_seq)d: %(tagged)d tagged streams on %(pages)d pages", status.asDict())
     return tuple(logged.agg(F.max(F.when(~is_new, poll)), F.max(poll)).first())
 
 

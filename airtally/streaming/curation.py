@@ -9,14 +9,17 @@ from airtally.functions.times import at_most_a_day_after, epoch_day, utc_date
 from airtally.operators.curation import dedup_streams
 from airtally.operators.filters import filter_archives, filter_tagged
 from airtally.operators.relational import join_lookup, union_by_name
-from airtally.schemas import DATE, ENDED_AT, LONG, TEXT, TIME, struct
+from airtally.schemas import DATE, ENDED_AT, INT, LONG, TEXT, TIME, struct
 from airtally.sources.stored import StoredTable, greater_in
 from airtally.sources.tables import curated_stream_table
 from airtally.streaming.journal import TICK
 from airtally.streaming.runner import keep_current, on_each_batch
+from airtally.workspace import materialize
 
 DAYS_PER_FOLDER = 7
 
+_LISTING = struct(poll_seq=LONG, page_no=INT, id=LONG, user_login=TEXT, user_name=TEXT)
+
 
 def registry_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """One row per broadcaster ever seen with the tag."""
@@ -27,6 +30,8 @@ def registry_table(spark: SparkSession, output_dir: str) -> StoredTable:
         first_seen_at=TIME,
         last_seen_at=TIME,
         streams=LONG,
+        last_listing=_LISTING,
+        updated_at=TIME,
     )
     return StoredTable(spark, output_dir, "broadcasters", schema, key=("user_id",))
 
@@ -34,7 +39,12 @@ def registry_table(spark: SparkSession, output_dir: str) -> StoredTable:
 def archive_link_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """One row per ending of a stream and archive of it that was fetched within a day."""
     schema = struct(
-        cohort=TEXT, stream_id=LONG, _custom_ended_at=TIME, video_id=LONG, user_id=LONG, end_day=DATE
+        cohort=TEXT,
+        stream_id=LONG,
+        _custom_ended_at=TIME,
+        video_id=LONG,
+        user_id=LONG,
+        end_day=DATE,
     )
     return StoredTable(spark, output_dir, "archive_links", schema, partition_by=("end_day",))
 
@@ -54,26 +64,46 @@ def register_broadcasters(
 ) -> StreamingQuery:
     """Keep a registry of tagged broadcasters, with an exact count of their streams.
 
-    The state holds one key per stream, so that a stream counts only when first seen, and one row
-    of totals per broadcaster. No set of ids is kept anywhere, however busy an account is. There is
-    no watermark, since a row of any age can move `first_seen_at`.
+    The state has one row per stream, so no set of ids is kept anywhere, however busy an account is.
+    A stream counts in the batch that first brings it. There is no watermark, since a row of any
+    age can move `first_seen_at`.
     """
-    tagged = filter_tagged(sightings, rules.tag_id, rules.word)
-    listing = F.struct("poll_seq", "page_no", "id", "user_login", "user_name")
-    new_streams = tagged.select("user_id", F.col("id").alias("new_id")).dropDuplicates()
-    changed = (
-        union_by_name(tagged.select("user_id", "polled_at", listing.alias("listing")), new_streams)
-        .groupBy("user_id")
+    # In a stream this is the time of the micro-batch, which a replay of that batch keeps.
+    batch_time = F.current_timestamp()
+    changed_streams = (
+        filter_tagged(sightings, rules.tag_id, rules.word)
+        .withColumns({"last_listing": F.struct(*_LISTING.names), "updated_at": batch_time})
+        .groupBy("user_id", "id")
         .agg(
-            F.max("listing").user_login.alias("user_login"),
-            F.max("listing").user_name.alias("user_name"),
+            F.max("last_listing").alias("last_listing"),
             F.min("polled_at").alias("first_seen_at"),
             F.max("polled_at").alias("last_seen_at"),
-            F.count("new_id").alias("streams"),
+            (F.min("updated_at") == batch_time).cast("long").alias("streams"),
+            F.max("updated_at").alias("updated_at"),
         )
     )
     table = registry_table(sightings.sparkSession, output_dir)
-    return on_each_batch(changed, table.merge, table, every)
+
+    def handle(batch: DataFrame) -> None:
+        news = materialize(_per_broadcaster(batch))
+        totals = _per_broadcaster(news.unionByName(table.read().join(news, "user_id", "left_semi")))
+        table.merge(totals, greater_in(["updated_at"]))
+
+    return on_each_batch(changed_streams, handle, table, every)
+
+
+def _per_broadcaster(parts: DataFrame) -> DataFrame:
+    """Add up rows that each describe a part of a broadcaster's history."""
+    last_listing = F.max("last_listing")
+    return parts.groupBy("user_id").agg(
+        last_listing.user_login.alias("user_login"),
+        last_listing.user_name.alias("user_name"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.sum("streams").alias("streams"),
+        last_listing.alias("last_listing"),
+        F.max("updated_at").alias("updated_at"),
+    )
 
 
 def link_archives(
@@ -81,10 +111,17 @@ def link_archives(
 ) -> StreamingQuery:
     """Link ended streams to the archives fetched within 24 hours. Either may arrive first."""
     endings = ended.where(F.col(ENDED_AT).isNotNull()).select(
-        "cohort", F.col("id").alias("stream_id"), ENDED_AT, "user_id", epoch_day(ENDED_AT).alias(TICK)
+        "cohort",
+        F.col("id").alias("stream_id"),
+        ENDED_AT,
+        "user_id",
+        epoch_day(ENDED_AT).alias(TICK),
     )
     fetches = filter_archives(snapshots.where(F.col("stream_id").isNotNull())).select(
-        "stream_id", F.col("id").alias("video_id"), "fetched_at", epoch_day("fetched_at").alias(TICK)
+        "stream_id",
+        F.col("id").alias("video_id"),
+        "fetched_at",
+        epoch_day("fetched_at").alias(TICK),
     )
     return keep_current(
         union_by_name(endings, fetches),

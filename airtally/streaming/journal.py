@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from airtally.sources.files import Location
 from airtally.sources.stored import no_rows
+from airtally.workspace import cached
 
 TICK = "tick"
 _FOLDER = "ticks_from"
@@ -73,11 +74,11 @@ class Journal:
 
     def append(self, rows: DataFrame) -> Ticks:
         """Store `rows` and return their ticks, whose number grows with time but not with data."""
-        ticks = [row[TICK] for row in rows.select(TICK).distinct().collect()]
-        if ticks:
-            filed = rows.withColumn(_FOLDER, F.col(TICK) - F.pmod(TICK, self.ticks_per_folder))
-            writer = filed.hint("rebalance", _FOLDER).write.partitionBy(_FOLDER)
-            writer.mode("append").parquet(self.location.path)
+        with cached(rows):
+            ticks = [row[TICK] for row in rows.select(TICK).distinct().collect()]
+            if ticks:
+                filed = rows.withColumn(_FOLDER, F.col(TICK) - F.pmod(TICK, self.ticks_per_folder))
+                filed.write.partitionBy(_FOLDER).mode("append").parquet(self.location.path)
         return Ticks.covering((tick, tick) for tick in ticks)
 
     def extent(self) -> Ticks:

@@ -71,4 +71,6 @@ def track_hourly_audience(
     )
     table = audience_table(sightings.sparkSession, output_dir)
     hour = epoch_hour("hour_start")
-    return keep_current(tagged, hourly_audience, table, hour, every, ticks_per_folder=HOURS_PER_FOLDER)
+    return keep_current(
+        tagged, hourly_audience, table, hour, every, ticks_per_folder=HOURS_PER_FOLDER
+    )

@@ -29,15 +29,9 @@ def start(writer: DataStreamWriter, table: StoredTable, every: str | None) -> St
 def on_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame], None], table: StoredTable, every: str | None
 ) -> StreamingQuery:
-    """Start a job that hands each micro-batch to `handle`, cached so that it is computed once."""
-
-    def run(batch: DataFrame, _batch_id: int) -> None:
-        try:
-            handle(batch.persist())
-        finally:
-            batch.unpersist()
-
-    return start(stream.writeStream.outputMode("update").foreachBatch(run), table, every)
+    """Start a job that hands each micro-batch to `handle`: after a stop, possibly a second time."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _id: handle(batch))
+    return start(writer, table, every)
 
 
 def keep_current(

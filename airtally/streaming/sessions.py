@@ -32,7 +32,13 @@ _SESSION = struct(
 def start_table(spark: SparkSession, output_dir: str) -> StoredTable:
     """One row each time a tagged stream appears."""
     schema = struct(
-        id=LONG, poll_seq=LONG, user_id=LONG, title=TEXT, polled_at=TIME, delay_s=LONG, poll_day=DATE
+        id=LONG,
+        poll_seq=LONG,
+        user_id=LONG,
+        title=TEXT,
+        polled_at=TIME,
+        delay_s=LONG,
+        poll_day=DATE,
     )
     defaults = {"poll_day": utc_date("polled_at")}
     return StoredTable(
@@ -86,6 +92,7 @@ def close_sessions(
     state, stride = state_folder(closed), max(POLLS_PER_SNAPSHOT, misses)
     journal = Journal(state / "journal", tagged.schema, POLLS_PER_FOLDER)
     last_poll, next_poll, open_at = F.col("last_poll"), F.col("next_poll"), F.col("open_at")
+    is_sighting = F.col("id").isNotNull()
     snapshots = StoredTable(
         spark,
         state.path,
@@ -96,7 +103,7 @@ def close_sessions(
     )
 
     def replay(since: int, clock: int | None) -> None:
-        recent = journal.read(Ticks.covering([(since, journal.extent().last)]))
+        recent = journal.read(Ticks.covering([(since, journal.extent().last)])).where(is_sighting)
         steps = session_progress(recent, misses, snapshots.read().where(open_at == since))
         ends_session = next_poll.isNull() | (next_poll - last_poll > misses)
         ends_stride = next_poll.isNull() | (next_poll >= open_at)
@@ -108,17 +115,16 @@ def close_sessions(
         closed.replace_where(last_poll >= since - misses, steps.where(is_closed))
 
     def handle(batch: DataFrame) -> None:
-        is_sighting = F.col("id").isNotNull()
-        arrived = journal.append(batch.where(is_sighting))
         # The stamp is the clock that the table was last brought up to.
         before = int(closed.stamp()) if closed.stamp() else None
+        arrived = journal.append(batch)
         newest_poll = F.max(F.when(~is_sighting, F.col("poll_seq")))
-        (clock,) = batch.agg(F.greatest(newest_poll, F.lit(before))).first()
-        if (stored := journal.extent()) and (arrived or clock != before):
-            earliest = stored.first if before is None else before + 1
-            earliest = min(earliest, arrived.first) if arrived else earliest
+        (clock,) = journal.read(arrived).agg(F.greatest(newest_poll, F.lit(before))).first()
+        if arrived:
+            earliest = journal.extent().first if before is None else min(before + 1, arrived.first)
             replay(earliest - earliest % stride, clock)
         if clock is not None:
             closed.set_stamp(str(clock))
 
-    return on_each_batch(union_by_name(tagged, polls.select("poll_seq")), handle, closed, every)
+    heartbeats = polls.select("poll_seq", F.col("poll_seq").alias(TICK))
+    return on_each_batch(union_by_name(tagged, heartbeats), handle, closed, every)

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.config import MISS_LIMIT, Rules
-from airtally.functions.times import utc_date
 from airtally.operators.filters import filter_tagged
 from airtally.operators.relational import union_by_name
 from airtally.operators.sessions import stamp_last_seen
-from airtally.schemas import ENDED_AT
 from airtally.sources.stored import StoredTable
 from airtally.sources.tables import ending_table
 from airtally.streaming.runner import start
@@ -59,8 +57,8 @@ def sink_ended_streaming(
 ) -> StreamingQuery:
     """Append a stream of endings, each exactly once, to a table split by cohort and day."""
     table = prompt_ending_table(ended.sparkSession, output_dir)
-    rows = ended.withColumns({"cohort": F.lit(cohort), "end_day": utc_date(ENDED_AT)})
-    writer = rows.select(*table.schema.names).writeStream.partitionBy(*table.partition_by)
+    rows = table.conformed(ended.withColumn("cohort", F.lit(cohort)))
+    writer = rows.writeStream.partitionBy(*table.partition_by)
     return start(writer.format("parquet").option("path", table.location.path), table, every)
 
 

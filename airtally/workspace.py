@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,3 +31,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once, into a reliable checkpoint, and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """`df`, kept on the executors for the length of a block. Lost parts are simply recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

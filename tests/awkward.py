@@ -13,7 +13,8 @@ from tests.rows import DAY, HOUR, NEW_HEADER, OLD_HEADER, at
 TEXTS = [None, "", " a ", "A", 'dit "zut", puis\\', "deux\nlignes", "cr\r\nlf\r", "é 🌙\t", "#x"]
 NAMES = [None, "", "ana", "Ana", "ana ", "éva", "🦊", "ｚ"]
 TAGS = ["vTuBeR", "Vtuber ", "MicroVtuber", "l'île", "a|b", "Thé", "thé", "jeu", "art", "", None]
-DURATIONS = [None, "", "15m", "15m1s", "900s", "2h", "1h30s", "13h", "0s", "1h2", "-5m", "5m\n", "1s1m"]
+DURATIONS = [None, "", "15m", "15m1s", "900s", "2h", "1h30s", "13h", "0s"]
+DURATIONS += ["1h2", "-5m", "5m\n", "1s1m"]
 TYPES = ["archive"] * 5 + ["Archive", "highlight", None]
 FAILED_BODIES = [
     None,
@@ -31,7 +32,13 @@ FAILED_BODIES = [
     '{"data":[]}',
 ]
 JSON_INTEGERS = [3, "4", "007", "", None, -1, 2.0, "1e3", " 5", "9" * 20]
-JSON_TIMES = ["2024-01-08T10:00:00Z", "2024-01-09T23:59:59Z", "2024-02-30T10:00:00Z", "2024-01-08", None]
+JSON_TIMES = [
+    "2024-01-08T10:00:00Z",
+    "2024-01-09T23:59:59Z",
+    "2024-02-30T10:00:00Z",
+    "2024-01-08",
+    None,
+]
 CSV_INTEGERS = ["1", "2.0", '"3"', "", "4.5", "-1", "beaucoup"]
 CSV_TIMES = [time or "" for time in JSON_TIMES] + ["2024-01-08T10:00:00Z "]
 CSV_TEXTS = ["", '""', " a ", "fin\\", '"a,b"', '"dit ""zut"""', '"deux\nlignes"', '"\\""x"']
@@ -93,11 +100,14 @@ class AwkwardTables:
         records = {}
         for _ in range(170):
             id, cohort = self.random.randint(1, 70), self.one_of([*COHORTS, COHORTS[1]])
-            start = self.one_of([0, 2, 2, 3, 5, 6, 7, 22]) * DAY + self.one_of([0, 0.7, 300, DAY - 1])
+            start = self.one_of([0, 2, 2, 3, 5, 6, 7, 22]) * DAY
+            start += self.one_of([0, 0.7, 300, DAY - 1])
             length = self.one_of([None, -50, -0.2, 0, 300, 301.5, HOUR, DAY, 9 * DAY])
             end = None if length is None else start + length
             filed = {"cohort": cohort, "file_day": rows.day(self.one_of([2, 3, 7]))}
-            records[cohort, id, at(end)] = rows.ended(id, start, end, **filed, **self.stream_fields())
+            records[cohort, id, at(end)] = rows.ended(
+                id, start, end, **filed, **self.stream_fields()
+            )
         return list(records.values())
 
     def video_snapshots(self) -> list[dict]:
@@ -114,7 +124,9 @@ class AwkwardTables:
 
     def video_fields(self) -> dict:
         return {
-            "stream_id": self.one_of([None, 5, self.random.randint(1, 90), self.random.randint(1, 90)]),
+            "stream_id": self.one_of(
+                [None, 5, self.random.randint(1, 90), self.random.randint(1, 90)]
+            ),
             "user_id": self.user(),
             "user_login": self.one_of(NAMES[:4]),
             "user_name": self.one_of(NAMES),
@@ -125,7 +137,11 @@ class AwkwardTables:
         }
 
     def polls(self) -> list[dict]:
-        return [rows.poll(number, time) for number, time in enumerate(self.poll_times[:67]) if number != 41]
+        return [
+            rows.poll(number, time)
+            for number, time in enumerate(self.poll_times[:67])
+            if number != 41
+        ]
 
     def sightings(self) -> list[dict]:
         drawn = []
@@ -136,7 +152,11 @@ class AwkwardTables:
                     fields = fields if self.chance(0.6) else self.stream_fields()
                     polled = self.poll_times[number]
                     landed = polled + self.one_of([1, 600, 600.5, HOUR])
-                    times = {"polled_at": at(polled), "landed_at": at(landed), "started_at": at(999.9)}
+                    times = {
+                        "polled_at": at(polled),
+                        "landed_at": at(landed),
+                        "started_at": at(999.9),
+                    }
                     drawn.append(rows.sighting(id, number, page_no, **times, **fields))
                 number += self.one_of([1] * 10 + [2, 4, 5, 6, 7, 12])
         return drawn
@@ -172,10 +192,11 @@ class AwkwardTables:
         }
 
     def stream_pages(self) -> list[dict]:
+        fetches = [("a", 1), ("a", 2), ("b", 1)]
         return [
             rows.stream_page(number, text, page_no, attempt, key)
             for number in range(345, 385)
-            for key, attempt in self.random.sample([("a", 1), ("a", 2), ("b", 1)], self.one_of([0, 1, 2]))
+            for key, attempt in self.random.sample(fetches, self.one_of([0, 1, 2]))
             for page_no, text in enumerate(self.bodies(self.live_item))
         ]
 
@@ -208,7 +229,11 @@ class AwkwardTables:
         return {"id": id, "login": self.one_of(NAMES[:4]), "description": description, **texts}
 
     def channel(self, id: int) -> dict:
-        return {"broadcaster_id": id, "broadcaster_login": self.one_of(NAMES[:4]), "tags": self.tags()}
+        return {
+            "broadcaster_id": id,
+            "broadcaster_login": self.one_of(NAMES[:4]),
+            "tags": self.tags(),
+        }
 
     def accounts(self) -> list[dict]:
         return [self.account(id) for id in range(2, 30)]
@@ -220,7 +245,8 @@ class AwkwardTables:
         drawn = []
         for request_id in range(24):
             endpoint = self.one_of(["users", "users", "channels", "channels", "clips"])
-            name, item = ("id", self.account) if endpoint == "users" else ("broadcaster_id", self.channel)
+            name = "id" if endpoint == "users" else "broadcaster_id"
+            item = self.account if endpoint == "users" else self.channel
             ids = self.random.choices(range(1, 22), k=4)
             key = "&".join([*(f"{name}={id}" for id in ids), self.one_of(["id=", "id=x", "9"])])
             items = json.dumps({"data": [self.partly(item(id)) for id in ids if self.chance(0.7)]})
@@ -234,7 +260,10 @@ class AwkwardTables:
             "is_mature": self.one_of(["True", "False", "true", ""]),
         }
         pools = [
-            (CSV_INTEGERS + ["55"], ["user_id", "game_id", "viewer_count", "stream_id", "view_count"]),
+            (
+                CSV_INTEGERS + ["55"],
+                ["user_id", "game_id", "viewer_count", "stream_id", "view_count"],
+            ),
             (CSV_TIMES, ["started_at", "_custom_ended_at", "created_at"]),
             (CSV_TEXTS, ["title", "user_login", "description", "duration", "surprise"]),
             (CSV_LISTS, ["tags", "tag_ids"]),
@@ -245,7 +274,9 @@ class AwkwardTables:
         return whole if self.chance(0.8) else self.one_of(damaged)
 
     def day_file_records(self) -> list[dict]:
-        layouts = [(cohort, header) for cohort in COHORTS for header in (OLD_HEADER, NEW_HEADER, "id")]
+        layouts = [
+            (cohort, header) for cohort in COHORTS for header in (OLD_HEADER, NEW_HEADER, "id")
+        ]
         layouts += [("videos", header) for header in VIDEO_HEADERS] + [("elsewhere", "a,b")]
         drawn = []
         for number, (folder, header) in enumerate(layouts):
@@ -253,6 +284,8 @@ class AwkwardTables:
             drawn += rows.day_file(folder, f"{number}.csv", header, *records)
             drawn += rows.day_file(folder, f"{number}.csv.tmp", header, *records[:3])
             drawn += rows.day_file(folder, f"{number}-headless.csv", None, *records[:3])
-            drawn += rows.day_file(folder, f"{number}-torn.csv", '"' + header.strip('"'), *records[:3])
+            drawn += rows.day_file(
+                folder, f"{number}-torn.csv", '"' + header.strip('"'), *records[:3]
+            )
             drawn += rows.day_file(folder, f"{number}-bare.csv", header)
         return drawn

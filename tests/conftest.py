@@ -7,7 +7,7 @@ from airtally.schemas import INPUT_TABLES
 from airtally.session import build_session
 from tests.awkward import AwkwardTables
 from tests.rows import land
-from tests.support import settings
+from tests.support import CLUSTER_PLANS, settings
 
 
 @pytest.fixture(scope="session")
@@ -42,11 +42,5 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def cluster_plans(spark):
-    """Treat small tables like large ones: keep them in several partitions and broadcast nothing."""
-    changes = {
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, changes):
+    with settings(spark, CLUSTER_PLANS):
         yield

@@ -36,7 +36,10 @@ def ended(id, start=0, end=HOUR, **fields) -> dict:
 
 
 def poll(poll_seq: int, seconds: float | None = None) -> dict:
-    return {"poll_seq": poll_seq, "polled_at": at(poll_seq * POLL_EVERY if seconds is None else seconds)}
+    return {
+        "poll_seq": poll_seq,
+        "polled_at": at(poll_seq * POLL_EVERY if seconds is None else seconds),
+    }
 
 
 def sighting(id, poll_seq, page_no=0, **fields) -> dict:
@@ -65,7 +68,12 @@ def stream_page(poll_seq, text, page_no=0, attempt=1, request_key="a") -> dict:
 
 
 def video_page(user_id, text, page_no=0, attempt=1, snapshot=0, **fields) -> dict:
-    key = {"user_id": user_id, "snapshot_date": day(snapshot), "attempt": attempt, "page_no": page_no}
+    key = {
+        "user_id": user_id,
+        "snapshot_date": day(snapshot),
+        "attempt": attempt,
+        "page_no": page_no,
+    }
     return key | {"fetched_at": at(snapshot * DAY + attempt * 60 + page_no), "body": text} | fields
 
 

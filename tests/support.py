@@ -16,11 +16,18 @@ from airtally.schemas import INPUT_TABLES
 QUERIES = named_queries()
 STATEMENTS = sql_statements()
 
+# Treat small tables like large ones: keep them in several partitions and broadcast nothing.
+CLUSTER_PLANS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def _plain(value):
-    if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
-    return value
+    if not isinstance(value, datetime):
+        return value
+    return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
 
 
 def _in_order(rows) -> list[tuple]:
@@ -62,7 +69,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: Path, ignoring: str = "") -> None:
     """Check the columns of `result` that the query `name` has against its SQL statement."""
-    sql = f"SELECT * EXCLUDE ({ignoring}) FROM ({STATEMENTS[name]})" if ignoring else STATEMENTS[name]
+    sql = STATEMENTS[name]
+    if ignoring:
+        sql = f"SELECT * EXCLUDE ({ignoring}) FROM ({sql})"
     columns, expected = run_sql(sql, data_dir)
     assert_same_rows(rows_of(result, *columns), expected)
 
@@ -73,6 +82,24 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all DataFrames that are checkpointed, fetched or written."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action: Callable) -> Callable:
+        def record(df: DataFrame):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return action(df)
+
+        return record
+
+    names = ("checkpoint", "collect", "toArrow")
+    actions = {name: recording(getattr(frame, name)) for name in names}
+    with patch.multiple(frame, write=property(recording(frame.write.fget)), **actions):
+        yield plans
+
+
 def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
@@ -82,7 +109,9 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+def stopping_at(
+    owner: type, method: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
     """Raise `Stop` in place of those calls of a method whose arguments satisfy `when`."""
     original = getattr(owner, method)
 

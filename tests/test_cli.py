@@ -4,32 +4,73 @@ import json
 
 import pytest
 
-from airtally.cli import main
+from airtally.cli import BATCH_JOBS, STREAMING_JOBS, main
 from airtally.config import NEW_COHORT
-from tests.rows import body, ended, land, live_item, stream_page
-from tests.support import rows_of
+from tests.rows import HOUR, at, body, ended, land, live_item, lookup, stream_page
+from tests.support import QUERIES, rows_of
 
 
-@pytest.mark.parametrize("kind", ["query", "run", "follow"])
-def test_every_command_is_listed_with_its_purpose(capsys, kind):
+@pytest.mark.parametrize(
+    ("kind", "commands"), [("query", QUERIES), ("run", BATCH_JOBS), ("follow", STREAMING_JOBS)]
+)
+def test_help_lists_every_command(capsys, kind, commands):
     with pytest.raises(SystemExit) as stopped:
         main([kind, "--help"])
     assert stopped.value.code == 0
-    assert "tagged" in capsys.readouterr().out or kind == "run"
+    assert set(commands) <= set(capsys.readouterr().out.split())
 
 
-def test_csv_files_become_a_curated_table(spark, tmp_path):
-    files, data, output = tmp_path / "files", str(tmp_path / "data"), str(tmp_path / "output")
-    (files / NEW_COHORT).mkdir(parents=True)
-    (files / NEW_COHORT / "monday.csv").write_text("id,title\n1,early\n2,other\n1,late\n")
-    main(["run", "index-day-files", "--data", str(files), "--output", data])
-    main(["run", "consolidate-streams", "--data", data, "--output", output, "--cohorts", NEW_COHORT])
-    assert rows_of(spark.read.parquet(f"{output}/streams"), "id", "title") == [(1, "late"), (2, "other")]
+def test_day_files_on_disk_lead_to_the_metrics(spark, tmp_path):
+    files, data = tmp_path / "files", str(tmp_path / "data")
+    contents = {
+        f"{NEW_COHORT}/streams_2024-01-08.csv": [
+            "id,user_id,started_at,_custom_ended_at",
+            "1,7,2024-01-08T00:00:00Z,2024-01-08T00:30:00Z",
+            "1,7,2024-01-08T00:00:00Z,2024-01-08T01:30:00Z",
+            "2,8,2024-01-08T05:00:00Z,2024-01-08T06:00:00Z",
+            "3,,soon,",
+        ],
+        "videos/videos_2024-01-09.csv": [
+            "id,stream_id,user_id,created_at,type,duration",
+            "10,1.0,7,2024-01-08T00:00:05Z,archive,1h30m",
+            "11,,7,2024-01-08T03:00:00Z,archive,1h",
+            "12,,,2024-01-08T03:00:00Z,archive,1h",
+        ],
+    }
+    for name, lines in contents.items():
+        (files / name).parent.mkdir(parents=True)
+        (files / name).write_text("\n".join(lines))
+
+    def query(name: str, *options: str) -> list[tuple]:
+        main(["query", name, "--data", data, "--output", str(tmp_path), *options])
+        return rows_of(spark.read.parquet(str(tmp_path / name)))
+
+    for _ in range(2):
+        main(["run", "import-day-files", "--data", str(files), "--output", data])
+    assert [row[1] for row in query("duplicate_counts")] == [4, 3]
+    assert query("broadcaster_tag_share") == [(7, None, None, 0.5, 2)]
+    assert query("discovery_over_time") == [(7, at(0), 1), (8, at(5 * HOUR), 2)]
+    assert query("discovery_over_streams") == [(7, 1, 0, 0), (8, 2, 1, 1)]
+    interval = ["--cohort", NEW_COHORT, "--after", "2024-01-07", "--before", "2024-01-08T05:00:00Z"]
+    hourly = query("concurrent_streams_between", *interval, "--step-s", "3600")
+    assert hourly == [(at(0), 1), (at(HOUR), 1), (at(2 * HOUR), 0)]
+
+
+def test_lookups_are_upserted_into_the_data_folder_itself(spark, tmp_path):
+    channel = {"broadcaster_id": 1, "broadcaster_login": "a", "tags": ["vtuber"]}
+    responses = [
+        lookup(1, "users", "id=1", [{"id": "1", "login": "a"}]),
+        lookup(2, "channels", "broadcaster_id=1", [channel]),
+    ]
+    data = land(tmp_path, lookup_pages=responses, accounts=[{"id": 2, "description": "Vtuber"}])
+    main(["run", "import-lookups", "--data", data, "--output", data])
+    assert rows_of(QUERIES["profile_tag_report"](spark, data), "share_text") == [("50.00%",)] * 2
 
 
 def test_a_query_is_saved_as_csv(spark, tmp_path):
     data = land(tmp_path, ended_streams=[ended(1, user_id=7)])
-    main(["query", "discovery_over_time", "--data", data, "--output", str(tmp_path), "--format", "csv"])
+    folders = ["--data", data, "--output", str(tmp_path)]
+    main(["query", "discovery_over_time", *folders, "--format", "csv"])
     (part,) = (tmp_path / "discovery_over_time").glob("*.csv")
     assert part.read_text() == "user_id,first_started_at,discovered\n7,2024-01-08T00:00:00Z,1\n"
 
@@ -41,4 +82,4 @@ def test_the_collector_follows_pages_that_land_as_json(spark, tmp_path):
     (tmp_path / "stream_pages.json" / "0.json").write_text("\n".join(lines))
     folders = ["--data", str(tmp_path), "--output", str(tmp_path / "output"), "--landed-as", "json"]
     main(["follow", "endings", *folders, "--word", "art", "--miss-limit", "2"])
-    assert rows_of(spark.read.parquet(str(tmp_path / "output/endings")), "id") == [(1,)]
+    assert rows_of(QUERIES["dedup_streams"](spark, str(tmp_path / "output")), "id") == [(1,)]

@@ -54,7 +54,9 @@ def test_a_description_matches_anywhere(spark):
 
 
 def test_times_and_lists_survive_being_text(spark):
-    streams = frame(spark, "ended_streams", [ended(1, tags=["l'a", 'b"\\']), ended(2, 5, None, tags=None)])
+    streams = frame(
+        spark, "ended_streams", [ended(1, tags=["l'a", 'b"\\']), ended(2, 5, None, tags=None)]
+    )
     times = ["started_at", "_custom_ended_at"]
     text = columns.format_tag_lists(columns.format_timestamps(streams, times), ["tags"])
     assert rows_of(text, "started_at")[0] == ("2024-01-08T00:00:00Z",)

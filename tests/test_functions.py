@@ -24,33 +24,46 @@ def utc(*parts) -> datetime:
 
 def test_integers_are_plain_digits_that_fit(spark):
     common = {"0": 0, "007": 7, str(2**63 - 1): 2**63 - 1}
-    common |= dict.fromkeys([None, "", "-1", "+1", " 1", "1\n", "1.5", "1.00", "1e3", "٣", str(2**63)])
+    common |= dict.fromkeys(
+        [None, "", "-1", "+1", " 1", "1\n", "1.5", "1.00", "1e3", "٣", str(2**63)]
+    )
     check(spark, parsing.parse_integer, common | {"27471.0": None})
-    check(spark, parsing.parse_csv_integer, common | {"27471.0": 27471, f"{2**53 + 1}.0": 2**53 + 1})
+    check(
+        spark, parsing.parse_csv_integer, common | {"27471.0": 27471, f"{2**53 + 1}.0": 2**53 + 1}
+    )
 
 
 def test_timestamps_have_one_form_and_must_exist(spark):
-    malformed = ["2023-02-29T10:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01 10:00:00", "2024-01-01"]
+    malformed = [
+        "2023-02-29T10:00:00Z",
+        "2024-01-01T24:00:00Z",
+        "2024-01-01 10:00:00",
+        "2024-01-01",
+    ]
     cases = {"2024-02-29T23:59:59Z": utc(2024, 2, 29, 23, 59, 59)} | dict.fromkeys(malformed)
     check(spark, parsing.parse_timestamp, cases)
 
 
 def test_durations_take_one_to_three_units_in_order(spark):
     cases = {"3h8m33s": 11313, "2h": 7200, "1h5s": 3605, "90m": 5400, "0s": 0, "007s": 7}
-    malformed = [None, "", "h", "12", "1h2", "1s1m", "1h1h", "-5m", "1H", "1h ", "1h\n", "9" * 18 + "h"]
+    malformed = [None, "", "h", "12", "1h2", "1s1m", "1h1h", "-5m", "1H", "1h ", "1h\n"]
+    malformed += ["9" * 18 + "h", "1h" + "9" * 20 + "s"]
     check(spark, parsing.parse_duration, cases | dict.fromkeys(malformed))
 
 
 def test_lists_read_back_whatever_python_prints(spark):
     draw = random.Random(3)
-    alphabet = ["a", "é", "'", '"', "\\", "x", "U", "u", "0", ", ", "]", "\n", "\xa0", "‍", "🌙", "\U000e0067"]
+    alphabet = [*"aé'\"\\xUu0]\n\xa0\u200d🌙\U000e0067", ", "]
     lists = [
         ["".join(draw.choices(alphabet, k=draw.randint(0, 6))) for _ in range(draw.randint(0, 4))]
         for _ in range(400)
     ]
     lists.append(["long " * 50_000] + ["many"] * 20_000)
-    malformed = [None, "", "[", "['a'", "['a',]", "['a', None]", "[1]", "['a'] x", r"['\x4']", r"['\U00110000']"]
-    check(spark, parsing.parse_list, {repr(tags): tags for tags in lists} | dict.fromkeys(malformed))
+    malformed = [None, "", "[", "['a'", "['a',]", "['a', None]", "[1]", "['a'] x"]
+    malformed += [r"['\x4']", r"['\U00110000']"]
+    check(
+        spark, parsing.parse_list, {repr(tags): tags for tags in lists} | dict.fromkeys(malformed)
+    )
 
 
 def test_csv_records_split_strictly(spark):
@@ -66,16 +79,22 @@ def test_csv_records_split_strictly(spark):
 
 
 def test_calendar_functions_work_in_utc(spark):
-    sunday_night, before_epoch = utc(2024, 3, 10, 23, 59, 59, 999_999), utc(1969, 12, 31, 23, 59, 59, 5)
+    sunday_night = utc(2024, 3, 10, 23, 59, 59, 999_999)
+    before_epoch = utc(1969, 12, 31, 23, 59, 59, 5)
     # In the session's zone this wall-clock time does not exist.
     skipped = utc(2024, 3, 10, 2, 30)
     for function, results in [
         (times.utc_date, [date(2024, 3, 10), date(1969, 12, 31), date(2024, 3, 10)]),
         (times.utc_week, [date(2024, 3, 4), date(1969, 12, 29), date(2024, 3, 4)]),
         (times.utc_hour, [utc(2024, 3, 10, 23), utc(1969, 12, 31, 23), utc(2024, 3, 10, 2)]),
-        (formatting.format_timestamp, ["2024-03-10T23:59:59Z", "1969-12-31T23:59:59Z", "2024-03-10T02:30:00Z"]),
+        (
+            formatting.format_timestamp,
+            ["2024-03-10T23:59:59Z", "1969-12-31T23:59:59Z", "2024-03-10T02:30:00Z"],
+        ),
     ]:
-        check(spark, function, dict(zip([sunday_night, before_epoch, skipped], results)), "timestamp")
+        check(
+            spark, function, dict(zip([sunday_night, before_epoch, skipped], results)), "timestamp"
+        )
 
 
 def test_percentages_send_exact_halves_to_the_even_digit(spark):

@@ -8,13 +8,36 @@ import pyarrow.parquet as pq
 import pytest
 
 from airtally.config import NEW_COHORT, OLD_COHORT
-from airtally.jobs import consolidate, endings, exports, merge, profiles, refresh, video_snapshot, work_lists
+from airtally.jobs import (
+    consolidate,
+    endings,
+    exports,
+    imports,
+    merge,
+    profiles,
+    refresh,
+    video_snapshot,
+    work_lists,
+)
 from airtally.sources import tables
 from airtally.sources.files import Location
 from airtally.sources.inputs import SchemaMismatch, read_table
 from airtally.sources.stored import StoredTable
 from tests import rows
-from tests.rows import DAY, NEW_HEADER, at, body, day, day_file, ended, land, poll, record, sighting, video_page
+from tests.rows import (
+    DAY,
+    NEW_HEADER,
+    at,
+    body,
+    day,
+    day_file,
+    ended,
+    land,
+    poll,
+    record,
+    sighting,
+    video_page,
+)
 from tests.support import Stop, assert_matches_sql, data_files, rows_of, stopping_at
 
 
@@ -33,11 +56,21 @@ def stream_record(id, end="10:00:00") -> str:
     return record(NEW_HEADER, id=id, user_id=1, **times)
 
 
-def test_consolidation_quarantines_reports_and_keeps_other_cohorts(spark, tmp_path, output, written):
-    records = [stream_record(1), "short", NEW_HEADER, stream_record(1, "11:00:00"), stream_record(2)]
+def test_consolidation_quarantines_reports_and_keeps_other_cohorts(
+    spark, tmp_path, output, written
+):
+    records = [
+        stream_record(1),
+        "short",
+        NEW_HEADER,
+        stream_record(1, "11:00:00"),
+        stream_record(2),
+    ]
     files = day_file(NEW_COHORT, "a.csv", NEW_HEADER, *records)
     files += day_file(OLD_COHORT, "a.csv", NEW_HEADER, stream_record(1))
-    consolidate.consolidate_stream_files(spark, land(tmp_path / "first", day_file_records=files), output)
+    consolidate.consolidate_stream_files(
+        spark, land(tmp_path / "first", day_file_records=files), output
+    )
     rejects = written("quarantine/stream_records", "file_name", "record_no", "problem")
     assert rejects == [("a.csv", 2, "bad_shape"), ("a.csv", 3, "bad_id")]
     assert written("reports/stream_files") == [
@@ -54,32 +87,50 @@ def test_video_consolidation_keeps_fields_that_it_does_not_know(spark, tmp_path,
     files += day_file("videos", "2.csv", "view_count,id,viewable,novelty", '30,1,public,"a,b"')
     consolidate.consolidate_video_files(spark, land(tmp_path, day_file_records=files), output)
     ((views, viewable, extra),) = written("videos", "view_count", "viewable", "extra_fields")
-    assert (views, viewable, json.loads(extra)) == (30, "public", [{"name": "novelty", "value": "a,b"}])
+    assert (views, viewable, json.loads(extra)) == (30, "public", {"novelty": "a,b"})
     assert written("reports/video_files", "surplus_before", "surplus_after") == [(2, 0)]
 
 
 def test_pages_of_incomplete_fetches_are_set_aside(spark, tmp_path, output, written):
-    pages = [rows.stream_page(0, body(last=False)), rows.stream_page(0, "", 1), rows.stream_page(1, body())]
-    endings.import_stream_pages(spark, land(tmp_path, stream_pages=pages), output)
-    assert written("quarantine/stream_pages", "poll_seq", "page_no", "failed") == [(0, 0, False), (0, 1, True)]
+    pages = [
+        rows.stream_page(0, body(last=False)),
+        rows.stream_page(0, "", 1),
+        rows.stream_page(1, body()),
+    ]
+    imports.import_stream_pages(spark, land(tmp_path, stream_pages=pages), output)
+    assert written("quarantine/stream_pages", "poll_seq", "page_no", "failed") == [
+        (0, 0, False),
+        (0, 1, True),
+    ]
 
 
 def test_failed_lookups_are_set_aside(spark, tmp_path, output, written):
     responses = [
         rows.lookup(1, "users", "id=1", "<html>"),
-        rows.lookup(2, "channels", "broadcaster_id=1", [{"broadcaster_id": "1", "tags": ["a", "b"]}]),
+        rows.lookup(
+            2, "channels", "broadcaster_id=1", [{"broadcaster_id": "1", "tags": ["a", "b"]}]
+        ),
     ]
-    profiles.rebuild_profiles(spark, land(tmp_path, lookup_pages=responses, ended_streams=[ended(1)]), output)
-    assert written("quarantine/lookup_responses", "request_key", "failed_body") == [("id=1", "<html>")]
+    profiles.rebuild_profiles(
+        spark, land(tmp_path, lookup_pages=responses, ended_streams=[ended(1)]), output
+    )
+    failures = written("quarantine/lookup_responses", "request_key", "failed_body")
+    assert failures == [("id=1", "<html>")]
     assert written("profiles", "id", "_channel_tags") == [(1, ["a", "b"])]
 
 
 @pytest.mark.parametrize(
     ("job", "name"),
-    [(refresh.refresh_curated_tables, "refresh_curated_tables"), (refresh.run_study, "tag_share_from_raw_inputs")],
+    [
+        (refresh.refresh_curated_tables, "refresh_curated_tables"),
+        (refresh.run_study, "tag_share_from_raw_inputs"),
+    ],
 )
-def test_a_stopped_rebuild_goes_on_from_the_last_finished_table(spark, awkward_dir, output, job, name):
-    with stopping_at(StoredTable, "overwrite", lambda table, *_: table.name == "videos"), pytest.raises(Stop):
+def test_a_stopped_rebuild_goes_on_from_the_last_finished_table(
+    spark, awkward_dir, output, job, name
+):
+    before_videos = stopping_at(StoredTable, "overwrite", lambda table, *_: table.name == "videos")
+    with before_videos, pytest.raises(Stop):
         job(spark, awkward_dir, output)
     assert not Path(output, "videos").exists()
     finished = data_files(f"{output}/streams")
@@ -88,7 +139,9 @@ def test_a_stopped_rebuild_goes_on_from_the_last_finished_table(spark, awkward_d
 
 
 def test_a_refresh_rebuilds_once_the_input_has_changed(spark, tmp_path, output, written):
-    data_dir = land(tmp_path, ended_streams=[ended(1)], video_snapshots=[], accounts=[], channels=[])
+    data_dir = land(
+        tmp_path, ended_streams=[ended(1)], video_snapshots=[], accounts=[], channels=[]
+    )
     refresh.refresh_curated_tables(spark, data_dir, output)
     refresh.refresh_curated_tables(spark, land(tmp_path, ended_streams=[ended(2)]), output)
     assert written("streams", "id") == [(1,), (2,)]
@@ -96,7 +149,9 @@ def test_a_refresh_rebuilds_once_the_input_has_changed(spark, tmp_path, output,
 
 def test_a_refresh_writes_nothing_if_an_input_has_lost_a_column(spark, tmp_path, output):
     data_dir = land(tmp_path, ended_streams=[ended(1)], video_snapshots=[], accounts=[])
-    pq.write_table(rows.arrow_table("channels", []).drop_columns("tags"), tmp_path / "channels.parquet")
+    pq.write_table(
+        rows.arrow_table("channels", []).drop_columns("tags"), tmp_path / "channels.parquet"
+    )
     with pytest.raises(SchemaMismatch, match="channels.tags"):
         refresh.refresh_curated_tables(spark, data_dir, output)
     assert not Path(output).exists()
@@ -118,23 +173,29 @@ def test_a_merge_gives_the_same_table_after_a_stop(spark, awkward_dir, output, j
     assert not {"inserted", "updated"} & {action for (action,) in rows_of(again, "action")}
 
 
-def test_a_backfill_replaces_the_days_that_it_covers_and_no_others(spark, tmp_path, output, written):
+def test_a_backfill_replaces_the_days_that_it_covers_and_no_others(
+    spark, tmp_path, output, written
+):
     def backfill(folder: str, first_poll: int, ids: list[int]) -> None:
         polls = [poll(number) for number in range(first_poll, first_poll + 6)]
         seen = [sighting(id, first_poll) for id in ids]
-        endings.backfill_endings(spark, land(tmp_path / folder, polls=polls, sightings=seen), output)
+        endings.backfill_endings(
+            spark, land(tmp_path / folder, polls=polls, sightings=seen), output
+        )
 
     next_day = DAY // rows.POLL_EVERY
     backfill("monday", 0, [1])
     backfill("tuesday", next_day, [2])
     backfill("tuesday again", next_day, [3])
-    assert written("endings", "id", "end_day") == [(1, day(0)), (3, day(1))]
+    assert written("ended_streams.parquet", "id", "end_day") == [(1, day(0)), (3, day(1))]
     backfill("monday again", 0, [])
     assert rows_of(tables.ending_table(spark, output).read(), "id") == [(3,)]
 
 
 def test_deliveries_add_up_and_a_replay_adds_nothing(spark, tmp_path, output, written):
-    data_dir = land(tmp_path, ended_streams=[ended(1), ended(1), ended(2, end=None, file_day=day(1))])
+    data_dir = land(
+        tmp_path, ended_streams=[ended(1), ended(1), ended(2, end=None, file_day=day(1))]
+    )
     endings.append_new_file_days(spark, data_dir, output)
     land(tmp_path, ended_streams=[ended(3, file_day=day(4))])
     with stopping_at(StoredTable, "set_stamp"), pytest.raises(Stop):
@@ -152,15 +213,18 @@ def test_a_day_is_published_once_whole_and_only_when_complete(spark, tmp_path, o
         return rows_of(video_snapshot.snapshot_table(spark, output).read(), "snapshot_date", "id")
 
     land(tmp_path, ended_streams=[ended(1, user_id=1), ended(2, user_id=2)])
-    assert take(video_page(1, body({"id": 10, "stream_id": 1}), attempt=2), video_page(2, None)) == []
+    fetched = video_page(1, body({"id": 10, "stream_id": 1}), attempt=2)
+    assert take(fetched, video_page(2, None)) == []
     assert written("work_lists/pending_broadcasters", "user_id", "attempts") == [(2, 1)]
-    with stopping_at(Location, "rename", lambda _, target: "snapshot_date=" in target.path), pytest.raises(Stop):
+    when_staged = stopping_at(Location, "rename", lambda _, to: "snapshot_date=" in to.path)
+    with when_staged, pytest.raises(Stop):
         take(video_page(2, body(), attempt=2))
     assert not Path(output, "video_snapshots.parquet").exists()
     assert take() == [(day(0), 10)]
     assert written("reports/video_fetch") == [(day(0), 1, 0)]
     assert take(video_page(1, body({"id": 11, "stream_id": 1}))) == [(day(0), 10)]
-    assert rows_of(read_table(spark, output, "video_snapshots"), "snapshot_date", "id") == [(day(0), 10)]
+    as_input = read_table(spark, output, "video_snapshots")
+    assert rows_of(as_input, "snapshot_date", "id") == [(day(0), 10)]
 
 
 def test_a_work_list_is_overwritten(spark, tmp_path, output, written):

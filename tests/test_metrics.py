@@ -13,7 +13,12 @@ from tests.support import assert_same_rows, rows_of
 
 
 def test_a_stream_keeps_its_latest_end_and_a_null_end_loses(spark):
-    records = [ended(1, end=None), ended(1, end=50, title="last"), ended(1, end=10), ended(2, end=None)]
+    records = [
+        ended(1, end=None),
+        ended(1, end=50, title="last"),
+        ended(1, end=10),
+        ended(2, end=None),
+    ]
     streams = curation.dedup_streams(frame(spark, "ended_streams", records))
     expected = [(1, at(50), "last", 3), (2, None, None, 1)]
     assert rows_of(streams, "id", "_custom_ended_at", "title", "source_rows") == expected
@@ -24,12 +29,15 @@ def test_a_video_keeps_its_most_viewed_state(spark):
     snapshots = frame(spark, "video_snapshots", states)
     assert curation.distinct_rows(snapshots).count() == 3
     assert rows_of(curation.duplicate_count(curation.distinct_rows(snapshots))) == [(4, 3, 1, 2, 1)]
-    assert rows_of(curation.dedup_videos(snapshots), "view_count", "snapshot_date") == [(30, day(2))]
+    kept = curation.dedup_videos(snapshots)
+    assert rows_of(kept, "view_count", "snapshot_date") == [(30, day(2))]
 
 
 def test_broadcasters_are_gathered_from_inputs_that_have_any(spark):
     streams = frame(spark, "ended_streams", [ended(1, user_id=7), ended(2, user_id=7)])
-    found = curation.distinct_broadcasters(streams, streams.select("id"), spark.range(1).toDF("user_id"))
+    found = curation.distinct_broadcasters(
+        streams, streams.select("id"), spark.range(1).toDF("user_id")
+    )
     assert rows_of(found) == [(0,), (7,)]
 
 
@@ -49,14 +57,21 @@ def test_tag_share_counts_long_archives_of_the_window(spark):
     )
     shares = archives.broadcaster_tag_share(videos, streams)
     assert rows_of(shares, "user_name", "tag_share", "stream_number") == [("first", 1 / 3, 3)]
-    assert rows_of(archives.video_funnel(videos, streams)) == [(at(10 * HOUR), at(20 * HOUR), 6, 5, 4, 3)]
+    assert rows_of(archives.video_funnel(videos, streams)) == [
+        (at(10 * HOUR), at(20 * HOUR), 6, 5, 4, 3)
+    ]
     cdf = series.duration_cdf(archives.relevant_archives(videos, streams))
-    assert rows_of(cdf.where("threshold_s = 900"), "threshold", "share") == [(0.25, 0.25), (15, 0.25)]
+    assert rows_of(cdf.where("threshold_s = 900"), "threshold", "share") == [
+        (0.25, 0.25),
+        (15, 0.25),
+    ]
 
 
 def test_a_duration_grid_can_start_anywhere(spark):
     lengths = ["5s", "10s", "11s", "31s", None]
-    videos = frame(spark, "video_snapshots", [video(n, duration=text) for n, text in enumerate(lengths)])
+    videos = frame(
+        spark, "video_snapshots", [video(n, duration=text) for n, text in enumerate(lengths)]
+    )
     grid = series.DurationGrid("odd", step_s=10, start_s=10, end_s=35)
     cdf = series.duration_cdf(parse_durations(videos), [grid])
     assert rows_of(cdf, "threshold_s", "share") == [(10, 0.4), (20, 0.6), (30, 0.6)]
@@ -94,7 +109,11 @@ def test_histograms_agree_with_numpy_at_the_edges(spark, values, bins):
 def test_discovery_curves(spark):
     records = [ended(n, start=n, user_id=user) for n, user in enumerate([1, 1, 2, 1, 3])]
     streams = frame(spark, "ended_streams", records)
-    assert rows_of(discovery.discovery_over_time(streams)) == [(1, at(0), 1), (2, at(2), 2), (3, at(4), 3)]
+    assert rows_of(discovery.discovery_over_time(streams)) == [
+        (1, at(0), 1),
+        (2, at(2), 2),
+        (3, at(4), 3),
+    ]
     over_streams = discovery.discovery_over_streams(streams)
     assert rows_of(over_streams, "stream_no", "discovery_no") == [(0, 0), (2, 1), (4, 2)]
 
@@ -105,8 +124,14 @@ def test_a_renamed_broadcaster_gives_two_half_profiles(spark):
         {"broadcaster_id": 1, "broadcaster_login": "a", "tags": ["VtuberFR"]},
         {"broadcaster_id": 2, "broadcaster_login": "b2", "tags": ["vtuber"]},
     ]
-    paired = profiles.build_profiles(frame(spark, "accounts", accounts), frame(spark, "channels", channels))
-    assert rows_of(paired, "id", "login", "side") == [(1, "a", "both"), (2, "b", "user"), (2, "b2", "channel")]
+    paired = profiles.build_profiles(
+        frame(spark, "accounts", accounts), frame(spark, "channels", channels)
+    )
+    assert rows_of(paired, "id", "login", "side") == [
+        (1, "a", "both"),
+        (2, "b", "user"),
+        (2, "b2", "channel"),
+    ]
     assert rows_of(profiles.channel_tag_share(paired)) == [("channel_tag", 1, 3, 1 / 3, "33.33%")]
     assert rows_of(profiles.description_share(paired)) == [("description", 1, 3, 1 / 3, "33.33%")]
 

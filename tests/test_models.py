@@ -31,7 +31,9 @@ def area_under_curve(labels, scores) -> float:
 
 
 def test_active_broadcasters_are_within_five_percent(spark, data_dir):
-    _, visits = run_sql(f"WITH {STREAMS} SELECT DISTINCT cohort, started_at::DATE, user_id FROM ended", data_dir)
+    _, visits = run_sql(
+        f"WITH {STREAMS} SELECT DISTINCT cohort, started_at::DATE, user_id FROM ended", data_dir
+    )
     estimates = rows_of(QUERIES["approx_active_broadcasters"](spark, data_dir))
     assert [row[:2] for row in estimates] == sorted({visit[:2] for visit in visits})
     for cohort, day, *counts in estimates:
@@ -43,7 +45,9 @@ def test_active_broadcasters_are_within_five_percent(spark, data_dir):
 
 def test_duration_quantiles_are_within_one_point_of_rank(spark, data_dir):
     known = "type IS NOT NULL AND duration_s IS NOT NULL"
-    _, videos = run_sql(f"WITH {VIDEOS} SELECT type, duration_s FROM videos WHERE {known}", data_dir)
+    _, videos = run_sql(
+        f"WITH {VIDEOS} SELECT type, duration_s FROM videos WHERE {known}", data_dir
+    )
     quantiles = rows_of(QUERIES["approx_duration_quantiles"](spark, data_dir))
     assert len(quantiles) == 6 * len({kind for kind, _ in videos})
     for kind, pct, count, duration in quantiles:
@@ -70,15 +74,24 @@ def log_likelihood(counts: Counter, a: float, b: float) -> float:
     def log_beta(x, y):
         return math.lgamma(x) + math.lgamma(y) - math.lgamma(x + y)
 
-    return sum(users * (log_beta(k + a, n - k + b) - log_beta(a, b)) for (n, k), users in counts.items())
+    return sum(
+        users * (log_beta(k + a, n - k + b) - log_beta(a, b)) for (n, k), users in counts.items()
+    )
 
 
 @pytest.mark.parametrize(
     "counts",
-    [[(9, 9), (7, 0), (5, 4), (3, 1), (200, 150)], [(4, 4), (9, 9)], [(50, 25)] * 3, [(1, 0), (1, 1)]],
+    [
+        [(9, 9), (7, 0), (5, 4), (3, 1), (200, 150)],
+        [(4, 4), (9, 9)],
+        [(50, 25)] * 3,
+        [(1, 0), (1, 1)],
+    ],
 )
 def test_no_prior_on_a_grid_beats_the_fitted_one(spark, counts):
-    a, b = shrinkage.fit_beta_prior(spark.createDataFrame(counts, "stream_number long, matched long"))
+    a, b = shrinkage.fit_beta_prior(
+        spark.createDataFrame(counts, "stream_number long, matched long")
+    )
     assert 0.01 - 1e-9 <= min(a, b) and max(a, b) <= 1000 + 1e-9
     grid = np.geomspace(0.01, 1000, 120)
     best = max(log_likelihood(Counter(counts), x, y) for x in grid for y in grid)
@@ -131,7 +144,9 @@ def test_segments_are_tight_and_all_in_use(spark, data_root, size):
 
 
 def test_broadcasters_who_are_all_alike_share_a_segment(spark):
-    streams = frame(spark, "ended_streams", [ended(n, user_id=n, viewer_count=-1) for n in range(3)])
+    streams = frame(
+        spark, "ended_streams", [ended(n, user_id=n, viewer_count=-1) for n in range(3)]
+    )
     result = segments.segment_broadcasters(streams).drop("user_id")
     assert rows_of(result) == [(1, 0, HOUR, 0)] * 3
 
@@ -139,7 +154,8 @@ def test_broadcasters_who_are_all_alike_share_a_segment(spark):
 def test_the_tag_is_predicted_for_broadcasters_who_were_held_out(spark, data_dir):
     firsts = f"""
         WITH {SIGHTINGS}
-        SELECT id, is_tagged, user_id % 5 = 0, [coalesce(title, ''), coalesce(game_name, '')] FROM seen
+        SELECT id, is_tagged, user_id % 5 = 0, [coalesce(title, ''), coalesce(game_name, '')]
+        FROM seen
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY poll_seq, page_no) = 1"""
     _, expected = run_sql(firsts, data_dir)
     scored = rows_of(QUERIES["predict_stream_tag"](spark, data_dir))
@@ -151,7 +167,11 @@ def test_the_tag_is_predicted_for_broadcasters_who_were_held_out(spark, data_dir
 
 
 def test_held_out_labels_teach_the_classifier_nothing(spark):
-    listings = [sighting(1, 0, title="a"), sighting(5, 0, title="b", tags=[]), sighting(10, 0, title="c")]
+    listings = [
+        sighting(1, 0, title="a"),
+        sighting(5, 0, title="b", tags=[]),
+        sighting(10, 0, title="c"),
+    ]
     streams = tag_classifier.labelled_streams(frame(spark, "sightings", listings))
     assert len(set(rows_of(tag_classifier.score_streams(streams), "score"))) == 1
 
@@ -179,13 +199,17 @@ def test_contrast_finds_planted_traits_and_predicts_held_out_streams(spark):
     weights = {trait: log_odds for _, _, trait, log_odds in traits}
     assert "VTUBER" not in weights
     held_out = [stream(number) for number in range(300, 500)]
-    scores = [sum(weights[t] for t in [*s["title"].split(), s["tags"][1].upper()]) for s in held_out]
+    scores = [
+        sum(weights[t] for t in [*s["title"].split(), s["tags"][1].upper()]) for s in held_out
+    ]
     assert area_under_curve([s["tag_ids"] is None for s in held_out], scores) >= 0.9
 
 
 def test_topics_separate_broadcasters_with_different_vocabularies(spark):
     draw = random.Random(7)
-    vocabularies = [[f"{stem}{letter}" for letter in "abcdefgh"] for stem in ("course", "dessin", "chant")]
+    vocabularies = [
+        [f"{stem}{letter}" for letter in "abcdefgh"] for stem in ("course", "dessin", "chant")
+    ]
     titles = [
         (user, "le 12 " + " ".join(draw.sample(vocabularies[user % 3], 4)))
         for user in range(30)

@@ -1,10 +1,56 @@
-"""Every query with an exact result against its plain statement in DuckDB's SQL."""
+"""Every query on sample, awkward and empty tables, against its plain statement in DuckDB's SQL."""
+
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from airtally.schemas import INPUT_TABLES
 from tests.rows import land
-from tests.support import QUERIES, STATEMENTS, assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import (
+    CLUSTER_PLANS,
+    QUERIES,
+    STATEMENTS,
+    assert_same_rows,
+    recorded_plans,
+    rows_of,
+    run_sql,
+    settings,
+)
+
+# A cross join, rows passing through Python, or a window over a single partition.
+DOES_NOT_SCALE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|Python|Pandas"
+    r"|Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
+
+
+@pytest.fixture(scope="module")
+def run_queries(spark, request):
+    """Run the selected queries side by side, since on small tables each leaves most cores idle."""
+    tests = [item.name for item in request.session.items if item.module is request.module]
+    names = [name for name in QUERIES if any(test.endswith(f"[{name}]") for test in tests)]
+
+    def run(name: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+        result = QUERIES[name](spark, data_dir)
+        return result.columns, rows_of(result)
+
+    def run_all(data_dir) -> dict[str, Future]:
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            return {name: pool.submit(run, name, str(data_dir)) for name in names or QUERIES}
+
+    return run_all
+
+
+@pytest.fixture(scope="module")
+def on_samples(run_queries, data_root):
+    return run_queries(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, run_queries, awkward_dir):
+    with settings(spark, CLUSTER_PLANS), recorded_plans(spark) as plans:
+        return run_queries(awkward_dir), plans
 
 
 @pytest.fixture(scope="module")
@@ -12,26 +58,40 @@ def empty_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"), **{name: [] for name in INPUT_TABLES})
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    columns, expected = run_sql(STATEMENTS[name], data_dir)
-    result = QUERIES[name](spark, str(data_dir))
-    assert result.columns == columns
-    assert expected, "the sample tables should exercise every query"
-    assert_same_rows(rows_of(result), expected)
+@pytest.fixture(scope="module")
+def on_empty(run_queries, empty_dir):
+    return run_queries(empty_dir)
 
 
-@pytest.mark.usefixtures("cluster_plans")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+def checked_rows(result: Future, name: str, data_dir) -> list[tuple]:
+    """A query's rows, which have to be those of its SQL statement if it has one."""
+    columns, rows = result.result()
+    if name in STATEMENTS:
+        expected_columns, expected_rows = run_sql(STATEMENTS[name], data_dir)
+        assert columns == expected_columns
+        assert_same_rows(rows, expected_rows)
+    return rows
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert rows_of(result) == []
+def test_on_the_sample_tables(on_samples, data_root, name):
+    assert checked_rows(on_samples[name], name, data_root / "sf0.01")
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_awkward_tables(on_awkward, awkward_dir, name):
+    results, _ = on_awkward
+    rows = checked_rows(results[name], name, awkward_dir)
+    assert rows
+    assert name in STATEMENTS or not any(None in row for row in rows)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(on_empty, empty_dir, name):
+    rows = checked_rows(on_empty[name], name, empty_dir)
+    assert name in STATEMENTS or rows == []
+
+
+def test_no_step_of_any_query_is_one_that_does_not_scale(on_awkward):
+    _, plans = on_awkward
+    assert plans and not [plan for plan in plans if DOES_NOT_SCALE.search(plan)]

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators import ordering
-from airtally.operators.relational import join_lookup, join_measured_lookup
+from airtally.operators import ordering, relational
+from airtally.operators.relational import join_in_blocks, join_lookup, join_measured_lookup
 from airtally.workspace import scratch_folder
 from tests.support import QUERIES, final_plan, rows_of, settings
 
@@ -16,7 +16,9 @@ from tests.support import QUERIES, final_plan, rows_of, settings
 def lopsided(spark) -> DataFrame:
     """60,000 rows, of which a third share one `key` and a third have none."""
     id = F.col("id")
-    return spark.range(60_000, numPartitions=8).withColumn("key", F.when(id % 3 == 0, 7).when(id % 3 == 1, id))
+    return spark.range(60_000, numPartitions=8).withColumn(
+        "key", F.when(id % 3 == 0, 7).when(id % 3 == 1, id)
+    )
 
 
 def test_a_hot_join_key_is_split_even_against_a_fresh_aggregate(spark, lopsided):
@@ -33,12 +35,24 @@ def test_a_hot_join_key_is_split_even_against_a_fresh_aggregate(spark, lopsided)
 
 @pytest.mark.usefixtures("cluster_plans")
 @pytest.mark.parametrize(("limit_bytes", "is_broadcast"), [(10_000, True), (100, False)])
-def test_a_lookup_is_only_broadcast_within_its_limit(spark, lopsided, limit_bytes, is_broadcast):
-    joined = join_measured_lookup(lopsided, spark.range(50).toDF("key"), "key", limit_bytes=limit_bytes)
+def test_a_lookup_is_only_broadcast_within_its_limit(
+    spark, monkeypatch, lopsided, limit_bytes, is_broadcast
+):
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", limit_bytes)
+    joined = join_measured_lookup(lopsided, spark.range(50).toDF("key"), "key")
     assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
     assert joined.count() == 20_017
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_the_pairs_of_one_large_key_are_shared_among_tasks(spark):
+    side = spark.range(3000).withColumn("key", F.col("id") < 2990)
+    pairs = join_in_blocks(side, side.withColumnRenamed("id", "other"), "key")
+    per_task = [size for _, size in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2990**2 + 10**2
+    assert max(per_task) < 0.6 * sum(per_task)
+
+
 @pytest.mark.usefixtures("cluster_plans")
 def test_numbering_and_running_totals_spread_a_hot_key(lopsided):
     tied = lopsided.withColumns({"key": F.least("key", F.lit(7)), "group": F.col("id") % 10 == 0})

@@ -40,7 +40,8 @@ def test_a_stream_starts_again_only_after_it_has_ended(sightings):
 def test_comparing_two_snapshots_keeps_a_stream_that_is_listed_twice(sightings):
     older = sightings.where(F.col("poll_seq") == 1)
     recent = sessions.first_sighting_per_id(sightings.where(F.col("poll_seq").between(2, 6)))
-    assert rows_of(sessions.snapshot_departures(older, recent), "id", "title") == [(4, "later page")]
+    departed = sessions.snapshot_departures(older, recent)
+    assert rows_of(departed, "id", "title") == [(4, "later page")]
     assert rows_of(sessions.singleton_ids(older, recent)) == [(2,), (3,)]
 
 

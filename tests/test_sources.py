@@ -12,7 +12,17 @@ from airtally.sources import day_files, pages, stream_pages, video_pages
 from airtally.sources.csv_records import read_csv_records
 from airtally.sources.curated import read_curated, write_curated
 from tests import rows
-from tests.rows import NEW_HEADER, OLD_HEADER, at, body, frame, live_item, record, stream_page, video_page
+from tests.rows import (
+    NEW_HEADER,
+    OLD_HEADER,
+    at,
+    body,
+    frame,
+    live_item,
+    record,
+    stream_page,
+    video_page,
+)
 from tests.support import rows_of, settings
 
 
@@ -20,14 +30,17 @@ def test_day_files_on_disk_are_read_in_both_layouts(spark, tmp_path):
     folder = tmp_path / "day files+"
     (folder / "nested").mkdir(parents=True)
     end = {"_custom_ended_at": "2024-01-08T00:00:10Z"}
-    old = record(OLD_HEADER, id=1, game_id="27471.0", title='"dit ""zut"",\nfin\\"', tags="[]", **end)
+    old = record(
+        OLD_HEADER, id=1, game_id="27471.0", title='"dit ""zut"",\nfin\\"', tags="[]", **end
+    )
     new = record(NEW_HEADER, id=2, title=" a ", tags="\"['a', 'b']\"", is_mature=True, **end)
     (folder / "old é+1.csv").write_text(f"{OLD_HEADER}\n{old}\n\n", encoding="utf-8")
-    (folder / "new.csv").write_bytes(f"﻿{NEW_HEADER}\r\n{new}".encode())
+    (folder / "new.csv").write_bytes(f"\ufeff{NEW_HEADER}\r\n{new}".encode())
     for ignored in ("new.csv.tmp", "nested/new.csv"):
         (folder / ignored).write_text(f"{NEW_HEADER}\n{new}\n")
     streams = day_files.read_daily_csv(spark, str(folder), ENDED_STREAM)
-    assert rows_of(streams, "id", "file_name", "game_id", "title", "tags", "is_mature", "_custom_ended_at") == [
+    columns = ["id", "file_name", "game_id", "title", "tags", "is_mature", "_custom_ended_at"]
+    assert rows_of(streams, *columns) == [
         (1, "old é+1.csv", 27471, 'dit "zut",\nfin\\', [], None, at(10)),
         (2, "new.csv", None, " a ", ["a", "b"], True, at(10)),
     ]
@@ -48,20 +61,32 @@ def test_records_are_found_wherever_a_file_is_split(spark, tmp_path, split_bytes
 
 
 def test_a_record_cut_off_in_quotes_does_not_swallow_the_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id,title\n1,"cut off\n2,"lost, too"\n3,"fine, again"\n4,b"d\n5,e\n')
+    (tmp_path / "a.csv").write_text(
+        'id,title\n1,"cut off\n2,"lost, too"\n3,"fine, again"\n4,b"d\n5,e\n'
+    )
     parsed = day_files.parse_day_files(read_csv_records(spark, [str(tmp_path)]), ENDED_STREAM)
     assert rows_of(day_files.accepted(parsed), "id", "title") == [(3, "fine, again"), (5, "e")]
-    assert rows_of(day_files.rejected(parsed), "record_no", "problem") == [(1, "bad_shape"), (3, "bad_shape")]
+    assert rows_of(day_files.rejected(parsed), "record_no", "problem") == [
+        (1, "bad_shape"),
+        (3, "bad_shape"),
+    ]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_written_table_reads_back_unchanged(spark, tmp_path, file_format):
-    draw, alphabet = random.Random(9), [*'a ,"\\\n\r\t#\'\x00', "\r\n", "é", "🌙", " ", "﻿", "null"]
-    texts = ["".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(600)] + ["long " * 500_000]
-    records = [rows.ended(n, title=text, tags=[text, None], is_mature=n % 2 == 0) for n, text in enumerate(texts)]
+    draw = random.Random(9)
+    alphabet = [*"a ,\"\\\n\r\t#'\x00é🌙\u2028\ufeff", "\r\n", "null"]
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(600)]
+    texts.append("long " * 500_000)
+    records = [
+        rows.ended(n, title=text, tags=[text, None], is_mature=n % 2 == 0)
+        for n, text in enumerate(texts)
+    ]
     streams = frame(spark, "ended_streams", [*records, rows.ended(-1, end=None, tags=None)])
     write_curated(streams, str(tmp_path / "out"), file_format)
-    read_back = read_curated(spark, str(tmp_path / "out"), INPUT_TABLES["ended_streams"], file_format)
+    read_back = read_curated(
+        spark, str(tmp_path / "out"), INPUT_TABLES["ended_streams"], file_format
+    )
     assert rows_of(read_back) == rows_of(streams)
 
 
@@ -69,12 +94,15 @@ def test_only_complete_fetches_yield_listings(spark):
     landed = [
         stream_page(0, body(live_item(1), last=False)),
         stream_page(0, "<html>", page_no=1),
-        stream_page(0, body(live_item(2, language="en"), live_item(3, tags=None), last=False), attempt=2),
+        stream_page(
+            0, body(live_item(2, language="en"), live_item(3, tags=None), last=False), attempt=2
+        ),
         stream_page(0, body(), page_no=1, attempt=2),
         stream_page(1, body(live_item(4), last=False)),
     ]
     raw = frame(spark, "stream_pages", landed + landed)
-    assert rows_of(stream_pages.flatten_stream_pages(raw), "id", "item_no", "polled_at") == [(3, 1, at(1))]
+    listings = stream_pages.flatten_stream_pages(raw)
+    assert rows_of(listings, "id", "item_no", "polled_at") == [(3, 1, at(1))]
     assert rows_of(stream_pages.flatten_stream_pages(raw, Rules(language="en")), "id") == [(2,)]
 
 
@@ -83,14 +111,25 @@ def test_a_fetch_is_judged_whole_across_its_stretches(spark):
 
     def attempt(number: int, failing_page: int | None) -> list[dict]:
         bodies = [body({"id": n, "stream_id": None}, last=n == count - 1) for n in range(count)]
-        return [video_page(1, None if n == failing_page else text, n, number) for n, text in enumerate(bodies)]
+        return [
+            video_page(1, None if n == failing_page else text, n, number)
+            for n, text in enumerate(bodies)
+        ]
 
     raw = frame(spark, "video_pages", attempt(1, 3) + attempt(2, None) + attempt(3, None))
-    assert rows_of(video_pages.flatten_video_pages(raw), "attempt", "id") == [(2, n) for n in range(count)]
+    assert rows_of(video_pages.flatten_video_pages(raw), "attempt", "id") == [
+        (2, n) for n in range(count)
+    ]
 
 
 def test_a_null_stream_id_is_a_field_but_a_nested_or_quoted_one_is_not(spark):
     items = [{"stream_id": None}, {"title": '"stream_id":'}, {"muted_segments": [{"stream_id": 1}]}]
-    raw = frame(spark, "video_pages", [video_page(user, body(item)) for user, item in enumerate(items)])
+    raw = frame(
+        spark, "video_pages", [video_page(user, body(item)) for user, item in enumerate(items)]
+    )
     attempts = video_pages.judge_attempts(video_pages.parse_video_pages(raw))
-    assert rows_of(attempts, "user_id", "outcome") == [(0, "complete"), (1, "no_stream_id"), (2, "no_stream_id")]
+    assert rows_of(attempts, "user_id", "outcome") == [
+        (0, "complete"),
+        (1, "no_stream_id"),
+        (2, "no_stream_id"),
+    ]

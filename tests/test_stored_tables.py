@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from airtally.schemas import LONG, TEXT, struct
-from airtally.sources.stored import DuplicateKeys, StoredTable, greater_in
+from airtally.sources.stored import DuplicateKeys, ForeignTable, StoredTable, greater_in
 from tests.support import Stop, data_files, rows_of
 
 SCHEMA = struct(id=LONG, version=LONG, part=TEXT)
@@ -75,6 +75,14 @@ def test_a_change_that_stops_halfway_is_seen_whole_and_finished_later(table, row
     assert as_plain_parquet(table) == expected
 
 
+def test_data_in_another_layout_is_never_written_over(spark, tmp_path, rows):
+    rows((1, 1, "x")).write.parquet(str(tmp_path / "theirs"))
+    before = data_files(tmp_path)
+    with pytest.raises(ForeignTable):
+        StoredTable(spark, str(tmp_path), "theirs", SCHEMA, partition_by=["part"]).overwrite(rows())
+    assert data_files(tmp_path) == before
+
+
 def test_a_stamp_lasts_until_the_table_is_overwritten(table, rows):
     for note in ("first", "a=b/c: 5%", "a=b/c: 5%"):
         table.set_stamp(note)

@@ -2,9 +2,11 @@
 
 import logging
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.config import Rules
 from airtally.sources.inputs import stream_table
@@ -14,19 +16,25 @@ from airtally.streaming import collector, curation, monitoring, sessions, waterm
 from airtally.streaming.journal import Journal, Ticks
 from tests.awkward import AwkwardTables
 from tests.rows import body, land, live_item, poll, sighting, stream_page
-from tests.support import assert_matches_sql, data_files, rows_of, stopping_at
+from tests.support import Stop, assert_matches_sql, data_files, rows_of, stopping_at
 from tests.test_sessions import SEEN_IN
 
 PAGES, SIGHTINGS, POLLED = ["stream_pages"], ["sightings"], ["sightings", "polls"]
 JOBS = {
     "collect_ended_streams": (collector.collect_endings, ending_table, PAGES),
-    "streaming_tagged_sightings": (collector.stream_sightings, collector.tagged_sighting_table, PAGES),
+    "streaming_tagged_sightings": (
+        collector.stream_sightings, collector.tagged_sighting_table, PAGES
+    ),
     "streaming_started_streams": (sessions.announce_starts, sessions.start_table, SIGHTINGS),
     "streaming_ended_sessions": (sessions.close_sessions, sessions.session_table, POLLED),
     "streaming_poll_status": (monitoring.report_poll_status, monitoring.status_table, POLLED),
-    "streaming_hourly_audience": (monitoring.track_hourly_audience, monitoring.audience_table, SIGHTINGS),
+    "streaming_hourly_audience": (
+        monitoring.track_hourly_audience, monitoring.audience_table, SIGHTINGS
+    ),
     "streaming_curated_streams": (curation.curate_streams, curated_stream_table, ["ended_streams"]),
-    "streaming_broadcaster_registry": (curation.register_broadcasters, curation.registry_table, SIGHTINGS),
+    "streaming_broadcaster_registry": (
+        curation.register_broadcasters, curation.registry_table, SIGHTINGS
+    ),
     "streaming_archive_match": (
         curation.link_archives,
         curation.archive_link_table,
@@ -35,10 +43,7 @@ JOBS = {
 }
 DELIVERIES = 4
 
-
-@pytest.fixture(autouse=True)
-def few_partitions(cluster_plans):
-    """State stores and journals cost a file per partition and batch."""
+pytestmark = pytest.mark.usefixtures("cluster_plans")
 
 
 @pytest.fixture
@@ -54,6 +59,19 @@ def catch_up(spark, tmp_path):
     return run
 
 
+def stopping_after_a_batch():
+    original = DataStreamWriter.foreachBatch
+
+    def for_each_batch(writer, handle):
+        def handle_and_stop(batch, batch_id):
+            handle(batch, batch_id)
+            raise Stop
+
+        return original(writer, handle_and_stop)
+
+    return patch.object(DataStreamWriter, "foreachBatch", for_each_batch)
+
+
 def deliveries(name: str, draw: random.Random) -> list[list[dict]]:
     """A table in parts: mostly in order of time, but with a fifth of the rows early or late."""
     rows = AwkwardTables(seed=2).build(name)
@@ -66,14 +84,17 @@ def deliveries(name: str, draw: random.Random) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_the_table_is_exact_after_every_delivery_and_a_failed_batch(catch_up, tmp_path, name):
+def test_the_table_is_exact_after_every_delivery_and_failure(catch_up, tmp_path, name):
     job, table, inputs = JOBS[name]
+    # One batch dies before it writes the table, and one after that but before it is committed.
+    stops = {1: stopping_at(StoredTable, "_writer"), 2: stopping_after_a_batch()}
     parts = {source: deliveries(source, random.Random(3)) for source in inputs}
     for number in range(DELIVERIES):
         landed = {source: parts[source][number] for source in inputs}
-        if number == 2:
-            with stopping_at(StoredTable, "_writer"), pytest.raises(StreamingQueryException):
+        if number in stops:
+            with stops[number], pytest.raises(StreamingQueryException):
                 catch_up(job, table, **landed)
+            landed = dict.fromkeys(inputs, [])
         assert_matches_sql(catch_up(job, table, **landed).read(), name, tmp_path / "data")
 
 
@@ -89,7 +110,9 @@ def test_the_collector_appends_in_the_ordinary_course_and_corrects_for_late_page
         return rows_of(table.read(), "id", "last_poll")
 
     with caplog.at_level(logging.INFO, "airtally"):
-        table = collect(stream_page(0, body(live_item(1))), stream_page(1, body(live_item(2))), *quiet_polls(5))
+        table = collect(
+            stream_page(0, body(live_item(1))), stream_page(1, body(live_item(2))), *quiet_polls(5)
+        )
     assert caplog.messages == ["Poll 0: 1 tagged streams on 1 pages"]
     assert endings(table) == [(1, 0)]
     first_files = data_files(table.location.path)
@@ -101,7 +124,11 @@ def test_the_collector_appends_in_the_ordinary_course_and_corrects_for_late_page
 
 
 def test_the_collector_follows_its_rules(catch_up):
-    items = [live_item(1), live_item(2, language="de", tags=["Kunst"]), live_item(3, language="de", tag_ids=["k"])]
+    items = [
+        live_item(1),
+        live_item(2, language="de", tags=["Kunst"]),
+        live_item(3, language="de", tag_ids=["k"]),
+    ]
     rules = Rules(tag_id="k", word="kunst", language="de", miss_limit=1, cohort="art")
     pages = [stream_page(0, body(*items)), *quiet_polls(1)]
     table = catch_up(collector.collect_endings, ending_table, {"rules": rules}, stream_pages=pages)
@@ -111,7 +138,9 @@ def test_the_collector_follows_its_rules(catch_up):
 def test_a_long_session_is_continued_without_reading_its_beginning_again(catch_up, monkeypatch):
     def close(seen: range, clock: int) -> list[tuple]:
         listings = [sighting(1, number, viewer_count=1000 - number) for number in seen]
-        table = catch_up(sessions.close_sessions, sessions.session_table, sightings=listings, polls=[poll(clock)])
+        table = catch_up(
+            sessions.close_sessions, sessions.session_table, sightings=listings, polls=[poll(clock)]
+        )
         return rows_of(table.read(), "first_poll", "last_poll", "polls_seen", "peak_viewers")
 
     assert close(range(0, 300, 5), clock=299) == []
@@ -127,7 +156,9 @@ def test_watermarked_endings_come_at_the_fifth_missed_poll_across_restarts(catch
         table = catch_up(
             watermarked.follow_endings,
             watermarked.prompt_ending_table,
-            sightings=[sighting(id, n) for id, seen in SEEN_IN.items() for n in seen if n in numbers],
+            sightings=[
+                sighting(id, n) for id, seen in SEEN_IN.items() for n in seen if n in numbers
+            ],
             polls=[poll(number) for number in numbers],
         )
         expected = [(id, last_poll) for id, last_poll in due if last_poll + 5 <= numbers[-1]]

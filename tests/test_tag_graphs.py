@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from airtally.operators import graph, similarity, tags
+from airtally.operators import graph, relational, similarity, tags
 from tests.rows import frame
 from tests.support import assert_same_rows, rows_of
 
@@ -19,7 +19,8 @@ def links_of(spark, tag_sets: dict[int, set[str]]):
 
 
 @pytest.mark.parametrize("min_together", [1, 2, 3])
-def test_pair_counts_stay_exact_with_accounts_that_use_most_tags(spark, min_together):
+def test_pair_counts_stay_exact_with_accounts_that_use_most_tags(spark, monkeypatch, min_together):
+    monkeypatch.setattr(relational, "ROWS_PER_BLOCK", 16)
     draw, vocabulary = random.Random(1), [f"T{number}" for number in range(150)]
     sizes = [150, 140, 100, 70] + [draw.randint(1, 6) for _ in range(80)]
     tag_sets = {user: set(draw.sample(vocabulary, size)) for user, size in enumerate(sizes)}
@@ -32,15 +33,20 @@ def test_pair_counts_stay_exact_with_accounts_that_use_most_tags(spark, min_toge
 def test_components_follow_long_chains_and_hubs(spark):
     nodes = random.Random(2).sample(range(1000), 400)
     chain, star, ring = nodes[:300], nodes[300:390], nodes[390:]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1])]
+    edges = [
+        *zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *zip(ring, ring[1:] + ring[:1])
+    ]
     roots = graph.connected_components(spark.createDataFrame(edges + edges[:5], "a int, b int"))
-    expected = [(node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)]
+    expected = [
+        (node, min(part)) for part in (chain, star, ring) for node in part if node != min(part)
+    ]
     assert rows_of(roots) == sorted(expected)
 
 
+@pytest.mark.parametrize("limit_bytes", [0, 10**6])
 @pytest.mark.parametrize("iterations", [1, 2, 7])
-def test_affinity_equals_the_plain_iteration_when_hubs_are_salted(spark, monkeypatch, iterations):
-    monkeypatch.setattr(graph, "EDGES_PER_SALT", 3)
+def test_affinity_equals_the_plain_iteration(spark, monkeypatch, iterations, limit_bytes):
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", limit_bytes)
     draw, vocabulary = random.Random(3), ["VTUBER", *"ABCDEFGH"]
     tag_sets = {user: set(draw.sample(vocabulary, draw.randint(1, 5))) for user in range(25)}
     tag_sets[25] = {"APART"}
@@ -55,9 +61,11 @@ def test_affinity_equals_the_plain_iteration_when_hubs_are_salted(spark, monkeyp
     assert_same_rows(rows_of(ranked), expected)
 
 
-@pytest.mark.parametrize(("threshold", "min_tags"), [(Fraction(7, 10), 5), (Fraction(1, 2), 2), (Fraction(1), 1)])
+@pytest.mark.parametrize(
+    ("threshold", "min_tags"), [(Fraction(7, 10), 5), (Fraction(1, 2), 2), (Fraction(1), 1)]
+)
 def test_similarity_join_misses_no_pair_of_any_size(spark, monkeypatch, threshold, min_tags):
-    monkeypatch.setattr(similarity, "MEMBERS_PER_SALT", 3)
+    monkeypatch.setattr(relational, "ROWS_PER_BLOCK", 3)
     draw, vocabulary = random.Random(4), [f"T{number}" for number in range(90)]
     tag_sets = [set(vocabulary[:6])] * 10
     for size in [2, 5, 6, 7, 8, 10, 14, 19, 21, 24, 29, 60]:
@@ -72,7 +80,8 @@ def test_similarity_join_misses_no_pair_of_any_size(spark, monkeypatch, threshol
         and Fraction(len(first & second), len(first | second)) >= threshold
     ]
     channels = [
-        {"broadcaster_id": id, "tags": [*used, None, min(used).lower()]} for id, used in enumerate(tag_sets)
+        {"broadcaster_id": id, "tags": [*used, None, min(used).lower()]}
+        for id, used in enumerate(tag_sets)
     ]
     pairs = similarity.similar_channels(frame(spark, "channels", channels), threshold, min_tags)
     assert_same_rows(rows_of(pairs), expected)
