@@ -56,7 +56,8 @@ def append_daily(ended: DataFrame, output_dir: str, delivery: str) -> None:
     replaces its own rows instead of doubling them, although equal rows are otherwise all kept.
     """
     table = daily_stream_table(ended.sparkSession, output_dir)
-    table.replace_partitions(ended.withColumn("delivery", F.lit(delivery)))
+    rows = ended.withColumn("delivery", F.lit(delivery))
+    table.replace_partitions(rows, F.col("delivery") == delivery)
 
 
 def append_new_file_days(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

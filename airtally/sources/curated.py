@@ -12,6 +12,8 @@ from pyspark.sql.types import DataType, StructType
 
 from airtally.operators import columns
 from airtally.schemas import TEXT, TEXTS, TIME, struct
+from airtally.sources.files import Location
+from airtally.sources.staging import staged
 
 FORMATS = ("parquet", "csv")
 
@@ -34,13 +36,15 @@ def _of_type(schema: StructType, kind: DataType) -> list[str]:
 def write_curated(
     df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
-    """Overwrite the folder `path` with part files. Rows keep their order across them."""
-    options = {"partitionOverwriteMode": "static"}
+    """Overwrite the folder `path` with part files, all at once. Rows keep their order."""
+    options = {}
     if file_format == "csv":
-        options |= _CSV_DIALECT
+        options = _CSV_DIALECT
         df = columns.format_timestamps(df, _of_type(df.schema, TIME))
         df = columns.format_tag_lists(df, _of_type(df.schema, TEXTS))
-    df.write.save(path, file_format, mode="overwrite", partitionBy=list(partition_by), **options)
+    with staged(Location(df.sparkSession, path)) as swap:
+        df.write.save(swap.content.path, file_format, partitionBy=list(partition_by), **options)
+        swap.commit()
 
 
 def read_curated(

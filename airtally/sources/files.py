@@ -19,6 +19,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -31,6 +39,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def partition_folders(self, depth: int) -> list[str]:
+        """The relative paths of the `column=value` folders that lie `depth` levels below."""
+        found = self._fs.globStatus((self / "/".join(["*=*"] * depth))._path)
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -1,9 +1,8 @@
 """Plain Parquet tables that jobs can change without ever leaving them half-written.
 
-A change is first written in full to a staging folder beside the table. A new table then appears
-with one rename. For an existing table, a note marks the staged rows as ready before Spark
-overwrites the partitions concerned. If the process stops in between, readers are served the
-staged rows and the next writer finishes the overwrite. A table has one writer at a time.
+Whatever replaces rows is staged in full and then swapped in, partition by partition. If the process
+stops in the middle of that, readers are served the new rows and the next writer finishes the swap.
+A table has one writer at a time.
 """
 
 import json
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.sources.files import Location
+from airtally.sources.staging import WHOLE, recover, staged, unfinished_swap
 from airtally.workspace import materialize
 
 _STAMP = "_stamp-"
@@ -72,17 +72,17 @@ class StoredTable:
         return Location(self.spark, f"{self.folder}/{self.name}")
 
     def exists(self) -> bool:
-        return self.location.exists() or bool(self._unfinished())
+        return self.location.exists() or unfinished_swap(self.location) is not None
 
     def read(self) -> DataFrame:
         """The rows as of the last change that was staged in full; none before the first."""
-        stored = self._load(self.location)
-        for staging, partitions in self._unfinished():
-            staged = self._load(staging / "rows")
-            if partitions is None:
-                return staged
-            return stored.where(~self._partition().isin(partitions)).unionByName(staged)
-        return stored
+        stored, swap = self._load(self.location), unfinished_swap(self.location)
+        if swap is None:
+            return stored
+        outdated = swap.outdated()
+        if tuple(outdated) == WHOLE:
+            return self._load(swap.content)
+        return stored.where(~self._within(outdated)).unionByName(self._load(swap.content))
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the table's columns, defaults filled in."""
@@ -92,26 +92,22 @@ class StoredTable:
     def overwrite(
         self, rows: DataFrame, where: Column | None = None, check_key: bool = False
     ) -> None:
-        """Replace the whole table, or the partitions `where`, within which `rows` must lie.
+        """Replace the whole table, or the partitions `where`, and clear its stamp.
 
         If `check_key` finds a key twice among `rows`, the table stays as it was.
         """
         self._begin()
         if self.stamp():
             self.set_stamp("")
-        replaced = None
-        if where is not None and self.location.exists():
-            selected = self.read().where(where).select(self._partition()).distinct()
-            replaced = [partition for (partition,) in selected.collect()]
-        self._commit(rows, replaced, check_key)
+        if where is None:
+            self._commit(rows, check_key=check_key)
+        else:
+            self.replace_partitions(rows, where, check_key)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in, and no others, in a single write.
-
-        This suits rows that a rerun would produce again, since nothing is staged to recover from.
-        """
+    def replace_partitions(self, rows: DataFrame, where: Column, check_key: bool = False) -> None:
+        """Put `rows` in place of the partitions `where`, within which they must lie."""
         self._begin()
-        self._overwrite_in_place(self._arranged(rows), "dynamic")
+        self._commit(rows, self._partitions_of(self.read().where(where)), check_key)
 
     def replace_where(self, scope: Column, rows: DataFrame) -> None:
         """Make the distinct `rows` the table's whole content within `scope`.
@@ -121,7 +117,7 @@ class StoredTable:
         """
         self._begin()
         if not self.location.exists():
-            self._commit(rows, None)
+            self._commit(rows)
             return
         stored = self.read()
         wanted = self.conformed(rows).withColumn("_new", F.lit(True))
@@ -132,13 +128,13 @@ class StoredTable:
             )
         )
         differing = compared.where(F.col("_wanted") != F.col("_stored"))
-        loses_rows = dict(differing.groupBy(self._partition()).agg(F.bool_or("_stored")).collect())
-        if any(loses_rows.values()):
+        if not differing.where("_stored").isEmpty():
+            touched = self._partitions_of(differing)
             outside = stored.where(~scope.eqNullSafe(True))
             content = outside.unionByName(compared.where("_wanted").select(*self.schema.names))
-            self._commit(content.where(self._partition().isin(*loses_rows)), list(loses_rows))
-        elif loses_rows:
-            self._writer(self._arranged(differing)).mode("append").save(self.location.path)
+            self._commit(content.where(self._within(touched)), touched)
+        elif not differing.isEmpty():
+            self._writer(differing).mode("append").save(self.location.path)
 
     def merge(
         self, rows: DataFrame, supersedes: Callable[[Column, Column], Column] | None = None
@@ -151,24 +147,26 @@ class StoredTable:
         self._begin()
         rows, key = self.conformed(rows), list(self.key)
         if not self.location.exists():
-            self._commit(rows, None)
+            self._commit(rows)
             return rows.select(*key, F.lit("inserted").alias("action"))
         stored, whole = self.read(), F.struct(*self.schema.names)
         new, old = F.col("_new"), F.col("_old")
-        pairs = rows.select(*key, whole.alias("_new"), self._partition().alias("_to")).join(
-            stored.select(*key, whole.alias("_old"), self._partition().alias("_from")), key, "left"
+        pairs = rows.select(*key, whole.alias("_new")).join(
+            stored.select(*key, whole.alias("_old"), F.lit(True).alias("_known")), key, "left"
         )
         action = (
-            F.when(F.col("_from").isNull(), "inserted")
+            F.when(F.col("_known").isNull(), "inserted")
             .when(supersedes(new, old) if supersedes else new != old, "updated")
             .otherwise("kept")
         )
-        decided = materialize(pairs.select("_new.*", "_from", "_to", action.alias("action")))
+        left_behind = F.struct(*(old[name].alias(name) for name in self.partition_by))
+        decided = materialize(
+            pairs.select("_new.*", left_behind.alias("_from"), action.alias("action"))
+        )
         changes = decided.where(F.col("action") != "kept")
-        moves = changes.select("_from", "_to").distinct().collect()
-        touched = sorted({partition for move in moves for partition in move if partition})
-        if touched:
-            staying = stored.where(self._partition().isin(touched)).join(changes, key, "left_anti")
+        origins = changes.where(F.col("action") == "updated").select("_from.*")
+        if touched := self._partitions_of(changes.select(*self.partition_by).union(origins)):
+            staying = stored.where(self._within(touched)).join(changes, key, "left_anti")
             self._commit(staying.unionByName(changes.select(*self.schema.names)), touched)
         return decided.select(*key, "action")
 
@@ -182,13 +180,12 @@ class StoredTable:
         present = set(self.location.names())
         missing = [value for value in values if self._folder_name([value]) not in present]
         if missing:
-            with self._staging_area().new_subfolder() as staging:
+            with staged(self.location) as swap:
                 wanted = rows.where(F.col(column).cast("string").isin(missing))
-                self._writer(self._arranged(wanted)).save((staging / "rows").path)
-                for value in missing:
-                    staged = staging / "rows" / self._folder_name([value])
-                    staged.make_folder()
-                    staged.rename(self.location / self._folder_name([value]))
+                self._writer(wanted).save(swap.content.path)
+                for name in (self._folder_name([value]) for value in missing):
+                    (swap.content / name).make_folder()
+                    (swap.content / name).rename(self.location / name)
         return missing
 
     def stamp(self) -> str:
@@ -210,56 +207,32 @@ class StoredTable:
             expected = ("_", ".", f"{self.partition_by[0]}=")
             if not all(name.startswith(expected) for name in self.location.names()):
                 raise ForeignTable(f"{self.location.path} is not split by {self.partition_by[0]}")
-        self._recover()
+        recover(self.location)
 
     def _commit(
-        self, rows: DataFrame, partitions: list[str] | None, check_key: bool = False
+        self, rows: DataFrame, outgoing: Sequence[str] = WHOLE, check_key: bool = False
     ) -> None:
-        """Put `rows` in place of what `partitions` hold, or of the whole table if that is None."""
-        with self._staging_area().new_subfolder() as staging:
-            staged = staging / "rows"
-            self._writer(self._arranged(rows)).save(staged.path)
+        """Put `rows` in place of the partition folders `outgoing`, or of the whole table."""
+        with staged(self.location) as swap:
+            self._writer(rows).save(swap.content.path)
             if check_key:
-                self._check_key(self._load(staged))
-            if not self.location.exists():
-                staged.rename(self.location)
-                return
-            (staging / "draft").write_text(json.dumps(partitions if self.partition_by else None))
-            (staging / "draft").rename(staging / "ready")
-            self._recover()
-
-    def _recover(self) -> None:
-        """Carry out a change that is staged and ready. Doing so twice does no harm."""
-        for staging, partitions in self._unfinished():
-            staged = self._load(staging / "rows")
-            self._overwrite_in_place(staged, "static" if partitions is None else "dynamic")
-            # A dynamic overwrite skips the partitions that are left without rows.
-            for partition in partitions or ():
-                name = self._folder_name(json.loads(partition))
-                if not (staging / "rows" / name).exists():
-                    nothing = staged.drop(*self.partition_by).limit(0)
-                    nothing.write.mode("overwrite").parquet((self.location / name).path)
-            (staging / "ready").rename(staging / "applied")
-
-    def _unfinished(self) -> list[tuple[Location, list[str] | None]]:
-        area = self._staging_area()
-        ready = [area / name for name in area.names() if (area / name / "ready").exists()]
-        return [(staging, json.loads((staging / "ready").read_text())) for staging in ready]
+                self._check_key(self._load(swap.content))
+            if tuple(outgoing) == WHOLE or not self.partition_by:
+                swap.commit()
+            else:
+                swap.commit(outgoing, swap.content.partition_folders(len(self.partition_by)))
 
     def _check_key(self, rows: DataFrame) -> None:
         repeated = rows.groupBy(*self.key).count().where(F.col("count") > 1).first()
         if repeated:
             raise DuplicateKeys(f"{self.name} would hold {repeated.asDict()}")
 
-    def _staging_area(self) -> Location:
-        return Location(self.spark, f"{self.folder}/_staging/{self.name}")
-
     def _load(self, location: Location) -> DataFrame:
         if not location.exists():
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(location.path).to(self.schema)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Gather each partition in up to `salts` tasks, or in more if its size calls for it."""
         rows = self.conformed(rows)
         if self.partition_by:
@@ -268,19 +241,22 @@ class StoredTable:
         if self.sort_by:
             order = [F.asc_nulls_last(name) for name in self.sort_by]
             rows = rows.sortWithinPartitions(*self.partition_by, *order)
-        return rows
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.partition_by)
 
-    def _overwrite_in_place(self, rows: DataFrame, mode: str) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.save(self.location.path)
+    def _partition_values(self) -> Column:
+        return F.array(*(F.col(name).cast("string") for name in self.partition_by))
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        """The folders that `rows` belong in. For a table without partitions that is the whole."""
+        found = rows.select(self._partition_values()).distinct().collect()
+        return sorted(self._folder_name(values) for (values,) in found)
 
-    def _partition(self) -> Column:
-        """A row's partition, as a JSON list of its values. Filters on it prune folders."""
-        values = [F.col(column).cast("string") for column in self.partition_by]
-        return F.to_json(F.array(*values)) if values else F.lit("[]")
+    def _within(self, folders: Sequence[str]) -> Column:
+        """A filter for the rows of these partition folders, by which a scan skips all others."""
+        spelled = [re.findall("=([^/]*)", folder) for folder in folders]
+        values = [[None if v == _NULL_PARTITION else unquote(v) for v in row] for row in spelled]
+        wanted = F.from_json(F.lit(json.dumps(values)), "array<array<string>>")
+        return F.array_contains(wanted, self._partition_values())
 
     def _folder_name(self, values: Sequence[str | None]) -> str:
         def spelled(value: str | None) -> str:

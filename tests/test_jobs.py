@@ -22,6 +22,7 @@ from airtally.jobs import (
 from airtally.sources import tables
 from airtally.sources.files import Location
 from airtally.sources.inputs import SchemaMismatch, read_table
+from airtally.sources.staging import Swap
 from airtally.sources.stored import StoredTable
 from tests import rows
 from tests.rows import (
@@ -166,7 +167,7 @@ def test_a_refresh_writes_nothing_if_an_input_has_lost_a_column(spark, tmp_path,
     ],
 )
 def test_a_merge_gives_the_same_table_after_a_stop(spark, awkward_dir, output, job, name):
-    with stopping_at(StoredTable, "_overwrite_in_place"), pytest.raises(Stop):
+    with stopping_at(Swap, "finish"), pytest.raises(Stop):
         job(spark, awkward_dir, output)
     again = job(spark, awkward_dir, output)
     assert_matches_sql(again, name, awkward_dir, ignoring="action")

@@ -1,11 +1,13 @@
+import itertools
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from airtally.schemas import LONG, TEXT, struct
+from airtally.sources.files import Location
 from airtally.sources.stored import DuplicateKeys, ForeignTable, StoredTable, greater_in
-from tests.support import Stop, data_files, rows_of
+from tests.support import Stop, data_files, rows_of, stopping_at
 
 SCHEMA = struct(id=LONG, version=LONG, part=TEXT)
 ODD_PART = "a/b=c: 5%"
@@ -61,20 +63,30 @@ def test_a_failed_check_or_computation_leaves_the_table_as_it_was(table, rows):
     assert as_plain_parquet(table) == rows_of(table.read()) == before
 
 
-def test_a_change_that_stops_halfway_is_seen_whole_and_finished_later(table, rows, monkeypatch):
-    def lose_a_partition_and_stop(self, staged, mode):
-        staged.drop("part").limit(0).write.mode("overwrite").parquet(f"{self.location.path}/part=x")
-        raise Stop
-
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(StoredTable, "_overwrite_in_place", lose_a_partition_and_stop)
-        table.merge(rows((3, 2, "x")))
-    expected = [(1, 1, "x"), (2, 1, ODD_PART), (3, 2, "x")]
-    assert rows_of(table.read()) == expected
-    assert rows_of(table.merge(rows((3, 2, "x")))) == [(3, "kept")]
+@pytest.mark.parametrize(
+    ("whole", "renames_made"),
+    [(False, made) for made in range(1, 7)] + [(True, made) for made in range(1, 5)],
+)
+def test_a_swap_that_stops_at_any_rename_is_seen_whole_and_finished_later(
+    table, rows, whole, renames_made
+):
+    expected = [(1, 1, "x"), (2, 2, "y"), (3, 2, None)]
+    change, calls = table.overwrite if whole else table.merge, itertools.count()
+    stop = stopping_at(Location, "rename", lambda *_: next(calls) == renames_made)
+    with stop, pytest.raises(Stop):
+        change(rows(*expected))
+    assert table.exists() and rows_of(table.read()) == expected
+    assert rows_of(table.merge(rows((2, 2, "y")))) == [(2, "kept")]
     assert as_plain_parquet(table) == expected
 
 
+def test_replaced_files_are_kept_and_staging_is_cleared(table, rows, tmp_path):
+    before = {path.read_bytes() for path in data_files(tmp_path)}
+    table.overwrite(rows((9, 1, "x")))
+    assert {path.read_bytes() for path in data_files(tmp_path / "_replaced")} == before
+    assert not list((tmp_path / "_staging" / "t").iterdir())
+
+
 def test_data_in_another_layout_is_never_written_over(spark, tmp_path, rows):
     rows((1, 1, "x")).write.parquet(str(tmp_path / "theirs"))
     before = data_files(tmp_path)
