@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution would otherwise print the whole plan at length after every stage.
     "spark.sql.ui.explainMode": "simple",
+    # A micro-batch needs more generated classes than the default of 100 keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it any more.

@@ -19,6 +19,9 @@ from airtally.sources.files import Location
 from airtally.sources.staging import WHOLE, recover, staged, unfinished_swap
 from airtally.workspace import materialize
 
+# A table without partitions is read whole, so its appended files are merged now and then.
+MAX_APPENDED_FILES = 200
+
 _STAMP = "_stamp-"
 
 # How Spark spells partition values in folder names.
@@ -128,12 +131,14 @@ class StoredTable:
             )
         )
         differing = compared.where(F.col("_wanted") != F.col("_stored"))
-        if not differing.where("_stored").isEmpty():
-            touched = self._partitions_of(differing)
+        if not (touched := self._partitions_of(differing)):
+            return
+        fragmented = not self.partition_by and len(self.location.names()) > MAX_APPENDED_FILES
+        if fragmented or not differing.where("_stored").isEmpty():
             outside = stored.where(~scope.eqNullSafe(True))
             content = outside.unionByName(compared.where("_wanted").select(*self.schema.names))
             self._commit(content.where(self._within(touched)), touched)
-        elif not differing.isEmpty():
+        else:
             self._writer(differing).mode("append").save(self.location.path)
 
     def merge(

@@ -47,6 +47,14 @@ def test_replace_where_appends_unless_a_row_has_to_go(table, rows):
     assert as_plain_parquet(table) == [(1, 1, "x"), (2, 1, ODD_PART), (5, 1, "x")]
 
 
+def test_appends_do_not_pile_up_files_for_ever(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("airtally.sources.stored.MAX_APPENDED_FILES", 2)
+    log = StoredTable(spark, str(tmp_path), "log", SCHEMA)
+    for id in range(5):
+        log.replace_where(F.col("id") == id, rows((id, 1, "x")))
+    assert len(as_plain_parquet(log)) == 5 and len(data_files(log.location.path)) <= 2
+
+
 def test_overwrite_can_be_confined_to_partitions(table, rows):
     table.overwrite(rows((7, 1, "y")), where=F.col("part").isin("x", "y"))
     assert as_plain_parquet(table) == [(2, 1, ODD_PART), (3, 1, None), (7, 1, "y")]
