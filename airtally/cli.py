@@ -25,7 +25,7 @@ from airtally.jobs import (
 from airtally.plans import named_queries
 from airtally.session import build_session
 from airtally.sources.curated import FORMATS, write_curated
-from airtally.sources.inputs import stream_table
+from airtally.sources.inputs import follow_table
 from airtally.streaming import collector, curation, monitoring, sessions, watermarked
 
 BATCH_JOBS = {
@@ -156,7 +156,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     streams = [
-        stream_table(spark, args.data, name, args.files_per_batch, args.landed_as)
+        follow_table(spark, args.data, name, args.files_per_batch, args.landed_as)
         for name in args.inputs
     ]
     args.function(*streams, args.output, **_options(args)).awaitTermination()

@@ -80,7 +80,7 @@ def run_study(
         identified = listed.dropna(subset=["id"])
         return curation.dedup_videos(identified, ties=["user_id", "page_no", "item_no"])
 
-    stream_table = tables.curated_stream_table(spark, output_dir)
-    streams = _rebuilt(stream_table, stamp, build_streams, where=F.col("cohort") == cohort)
+    follow_table = tables.curated_stream_table(spark, output_dir)
+    streams = _rebuilt(follow_table, stamp, build_streams, where=F.col("cohort") == cohort)
     videos = _rebuilt(tables.curated_video_table(spark, output_dir), stamp, build_videos)
     return archives.broadcaster_tag_share(videos, select_cohort(streams, cohort), min_duration_s)

@@ -32,7 +32,7 @@ def similar_channels(
     if not 0 < threshold <= 1 or min_tags < 1:
         raise ValueError("threshold must lie in (0, 1] and min_tags must be at least 1")
     described = channels.select("broadcaster_id", pinned(F.sort_array(tag_set())).alias("tags"))
-    described = described.where(F.size("tags") >= min_tags)
+    described = materialize(described.where(F.size("tags") >= min_tags))
     distinct_sets = described.groupBy("tags").agg(F.min("broadcaster_id").alias("set"))
     sets = materialize(_rarest_first(distinct_sets))
     matches = _similar_sets(sets, threshold, min(SIGNATURE_WIDTH, ceil(threshold * min_tags)))

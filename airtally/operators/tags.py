@@ -1,17 +1,13 @@
-"""How well the tag rules select streams, and which tags are used together."""
+"""Who uses which tags, and how well the tag rules select streams."""
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.config import TAG_ID, TAG_WORD
 from airtally.functions.tags import has_tag_id, has_tag_word
 from airtally.functions.times import utc_hour
 from airtally.operators.filters import filter_tagged
-from airtally.operators.graph import connected_components
-from airtally.operators.relational import join_in_blocks, join_lookup, top_per_group
-from airtally.workspace import materialize
+from airtally.operators.relational import join_lookup
 
 
 def tag_uses(streams: DataFrame, *keep: str) -> DataFrame:
@@ -58,86 +54,3 @@ def near_miss_tags(sightings: DataFrame, tag_id: str = TAG_ID, word: str = TAG_W
             F.count_distinct(missed_id).alias("missed_streams"),
         )
     )
-
-
-def tag_pairs(links: DataFrame, min_together: int) -> DataFrame:
-    """All pairs `tag_a` < `tag_b` used `together` by at least `min_together` broadcasters.
-
-    Pairing up the tags of every broadcaster would be quadratic in those of a network account that
-    has used most tags. So for each tag, its `min_together` - 1 users with the most tags are set
-    aside as hubs. A pair with enough users always has one who is a hub of neither tag, and only
-    such users propose pairs. The hubs are then looked up for each proposal, which makes the counts
-    exact. `with_a` and `with_b` are the users of each tag. `links` is read several times.
-    """
-    loaded = join_lookup(links, links.groupBy("user_id").agg(F.count("*").alias("load")), "user_id")
-    busiest = top_per_group(loaded, ["tag"], [F.desc("load"), "user_id"], min_together)
-    hubs = F.collect_list(F.when(F.col("place") < min_together, F.col("user_id")))
-    tags = (
-        links.groupBy("tag")
-        .agg(F.count("*").alias("with"))
-        .where(F.col("with") >= min_together)
-        .join(busiest.groupBy("tag").agg(F.sort_array(hubs).alias("hubs")), "tag")
-    )
-    proposers = join_lookup(loaded, tags, "tag").where(~F.array_contains("hubs", F.col("user_id")))
-    proposals = _pairs_per_user(materialize(proposers), ["tag", "with", "hubs"])
-
-    def to_check(own: str, other: str) -> Column:
-        partner = F.col(f"tag_{other}").alias("tag")
-        unsure = F.array_except(f"hubs_{own}", f"hubs_{other}")
-        return F.transform(unsure, lambda hub: F.struct(hub.alias("user_id"), partner))
-
-    pair = ["tag_a", "tag_b", "with_a", "with_b"]
-    checks = proposals.select(
-        *pair,
-        (F.col("count") + F.size(F.array_intersect("hubs_a", "hubs_b"))).alias("known"),
-        F.inline_outer(F.concat(to_check("a", "b"), to_check("b", "a"))),
-    )
-    return (
-        join_lookup(checks, links.withColumn("linked", F.lit(True)), ["user_id", "tag"], "left")
-        .groupBy(*pair)
-        .agg((F.max("known") + F.count("linked")).alias("together"))
-        .where(F.col("together") >= min_together)
-    )
-
-
-def _pairs_per_user(links: DataFrame, columns: list[str]) -> DataFrame:
-    """The users (`count`) per pair of tags, with the `columns` of either tag."""
-
-    def side(suffix: str) -> DataFrame:
-        return links.select("user_id", *(F.col(name).alias(f"{name}_{suffix}") for name in columns))
-
-    pairs = join_in_blocks(side("a"), side("b"), "user_id").drop("user_id")
-    return pairs.where(F.col("tag_a") < F.col("tag_b")).groupBy(*pairs.columns).count()
-
-
-def tag_cooccurrence(links: DataFrame, min_together: int = 3) -> DataFrame:
-    """Frequent pairs of tags, with their `lift` over what independent use would give."""
-    links = materialize(links)
-    broadcasters = links.select(F.count_distinct("user_id").cast("double")).scalar()
-    by_chance = F.col("with_a").cast("double") * F.col("with_b")
-    return tag_pairs(links, min_together).select(
-        *("tag_a", "tag_b", "together", "with_a", "with_b"),
-        (F.col("together") * broadcasters / by_chance).alias("lift"),
-    )
-
-
-def tag_communities(
-    links: DataFrame, min_together: int = 2, min_overlap: Fraction = Fraction(1, 5)
-) -> DataFrame:
-    """Groups of tags chained by shared users, each named after its smallest tag.
-
-    Two tags are linked if they share `min_together` users who make up `min_overlap` of all theirs.
-    """
-    links = materialize(links)
-    shared = F.col("together")
-    either = F.col("with_a") + F.col("with_b") - shared
-    close = shared * min_overlap.denominator >= either * min_overlap.numerator
-    edges = tag_pairs(links, min_together).where(close).select("tag_a", "tag_b")
-    members = (
-        links.groupBy("tag")
-        .agg(F.count("*").alias("broadcasters"))
-        .join(connected_components(edges).toDF("tag", "community"), "tag", "left")
-        .withColumn("community", F.coalesce("community", "tag"))
-    )
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    return join_lookup(members, sizes, "community").select(*members.columns, "community_size")

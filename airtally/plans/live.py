@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally.schemas import ENDED_AT
-from airtally.sources.inputs import stream_table
+from airtally.sources.inputs import follow_table
 from airtally.sources.stored import StoredTable
 from airtally.sources.tables import curated_stream_table, ending_table
 from airtally.streaming import collector, curation, monitoring, sessions, watermarked
@@ -23,7 +23,7 @@ def _caught_up(
     *inputs: str,
 ) -> DataFrame:
     output_dir = scratch_folder(spark)
-    job(*(stream_table(spark, data_dir, name) for name in inputs), output_dir).awaitTermination()
+    job(*(follow_table(spark, data_dir, name) for name in inputs), output_dir).awaitTermination()
     return table(spark, output_dir).read()
 
 

@@ -87,7 +87,10 @@ def parse_day_files(records: DataFrame, fields: StructType) -> DataFrame:
     id_value = values[fields.names.index("id")]
     extras = F.map_from_arrays("extras", F.slice(texts, len(fields) + 1, F.size("extras")))
     return aligned.select(
-        *(*FILE, "record_no", "csv_text", *values),
+        *FILE,
+        "record_no",
+        "csv_text",
+        *values,
         F.when(F.size("extras") > 0, F.to_json(extras)).alias("extra_fields"),
         F.when(texts.isNull(), BAD_SHAPE).when(id_value.isNull(), BAD_ID).alias("problem"),
     )

@@ -25,7 +25,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return table.repartition(cores) if 2 * table.rdd.getNumPartitions() <= cores else table
 
 
-def stream_table(
+def follow_table(
     spark: SparkSession,
     data_dir: str,
     name: str,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from airtally.config import Rules
 from airtally.functions.times import utc_date
@@ -81,50 +82,62 @@ def close_sessions(
     rules: Rules = Rules(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Summarise each tagged stream's run of sightings once it has missed enough polls.
+    """Summarise each tagged stream's run of sightings once it has missed enough polls."""
+    heartbeats = polls.select("poll_seq", F.col("poll_seq").alias(TICK))
+    events = union_by_name(_tagged(sightings, rules, "viewer_count"), heartbeats)
+    closed = session_table(sightings.sparkSession, output_dir)
+    tracker = _SessionTracker(closed, events.schema, rules.miss_limit)
+    return on_each_batch(events, tracker.advance, closed, every)
+
 
-    A session can last for days, so it is not recomputed from its start. Every few polls, the
-    sessions then open are stored with their totals. A batch goes back to the last such snapshot
+class _SessionTracker:
+    """Keeps the table of closed sessions in step with sightings and polls, which have no `id`.
+
+    A session can last for days, so it is not recomputed from its start. At every `stride`th poll,
+    the sessions then open are stored with their totals. A batch goes back to the last such snapshot
     before its earliest poll and continues from there.
     """
-    spark, misses = sightings.sparkSession, rules.miss_limit
-    tagged, closed = _tagged(sightings, rules, "viewer_count"), session_table(spark, output_dir)
-    state, stride = state_folder(closed), max(POLLS_PER_SNAPSHOT, misses)
-    journal = Journal(state / "journal", tagged.schema, POLLS_PER_FOLDER)
-    last_poll, next_poll, open_at = F.col("last_poll"), F.col("next_poll"), F.col("open_at")
-    is_sighting = F.col("id").isNotNull()
-    snapshots = StoredTable(
-        spark,
-        state.path,
-        "open_sessions",
-        struct(_SESSION, open_at=LONG, folder=LONG),
-        partition_by=("folder",),
-        defaults={"folder": F.floor(open_at / POLLS_PER_FOLDER)},
-    )
 
-    def replay(since: int, clock: int | None) -> None:
-        recent = journal.read(Ticks.covering([(since, journal.extent().last)])).where(is_sighting)
-        steps = session_progress(recent, misses, snapshots.read().where(open_at == since))
-        ends_session = next_poll.isNull() | (next_poll - last_poll > misses)
-        ends_stride = next_poll.isNull() | (next_poll >= open_at)
-        steps = steps.withColumn("open_at", last_poll - F.pmod(last_poll, stride) + stride)
-        steps = materialize(steps.where(ends_session | ends_stride))
-        still_open = ends_stride & (last_poll + misses >= open_at) & (open_at > since)
-        snapshots.replace_where(open_at > since, steps.where(still_open))
-        is_closed = ends_session & (last_poll + misses <= F.lit(clock))
-        closed.replace_where(last_poll >= since - misses, steps.where(is_closed))
-
-    def handle(batch: DataFrame) -> None:
-        # The stamp is the clock that the table was last brought up to.
-        before = int(closed.stamp()) if closed.stamp() else None
-        arrived = journal.append(batch)
-        newest_poll = F.max(F.when(~is_sighting, F.col("poll_seq")))
-        (clock,) = journal.read(arrived).agg(F.greatest(newest_poll, F.lit(before))).first()
-        if arrived:
-            earliest = journal.extent().first if before is None else min(before + 1, arrived.first)
-            replay(earliest - earliest % stride, clock)
+    def __init__(self, closed: StoredTable, events: StructType, misses: int):
+        state = state_folder(closed)
+        self.closed = closed
+        self.misses = misses
+        self.stride = max(POLLS_PER_SNAPSHOT, misses)
+        self.journal = Journal(state / "journal", events, POLLS_PER_FOLDER)
+        self.snapshots = StoredTable(
+            closed.spark,
+            state.path,
+            "open_sessions",
+            struct(_SESSION, open_at=LONG, folder=LONG),
+            partition_by=("folder",),
+            defaults={"folder": F.floor(F.col("open_at") / POLLS_PER_FOLDER)},
+        )
+
+    def advance(self, batch: DataFrame) -> None:
+        """Take in a micro-batch. The table's stamp is the clock that it was last brought up to."""
+        if not (arrived := self.journal.append(batch)):
+            return
+        before = int(stamp) if (stamp := self.closed.stamp()) else None
+        polls = self.journal.read(arrived).where(F.col("id").isNull())
+        (clock,) = polls.agg(F.greatest(F.max("poll_seq"), F.lit(before))).first()
+        earliest = self.journal.extent().first if before is None else min(before + 1, arrived.first)
+        self._replay(earliest - earliest % self.stride, clock)
         if clock is not None:
-            closed.set_stamp(str(clock))
-
-    heartbeats = polls.select("poll_seq", F.col("poll_seq").alias(TICK))
-    return on_each_batch(union_by_name(tagged, heartbeats), handle, closed, every)
+            self.closed.set_stamp(str(clock))
+
+    def _replay(self, since: int, clock: int | None) -> None:
+        """Redo the snapshots after poll `since`, and the sessions that were not closed by then."""
+        last_poll, next_poll, open_at = F.col("last_poll"), F.col("next_poll"), F.col("open_at")
+        events = self.journal.read(Ticks.covering([(since, self.journal.extent().last)]))
+        carried = self.snapshots.read().where(open_at == since)
+        ends_session = next_poll.isNull() | (next_poll - last_poll > self.misses)
+        ends_stride = next_poll.isNull() | (next_poll >= open_at)
+        steps = materialize(
+            session_progress(events.where(F.col("id").isNotNull()), self.misses, carried)
+            .withColumn("open_at", last_poll - F.pmod(last_poll, self.stride) + self.stride)
+            .where(ends_session | ends_stride)
+        )
+        still_open = ends_stride & (last_poll + self.misses >= open_at)
+        self.snapshots.replace_where(open_at > since, steps.where(still_open & (open_at > since)))
+        is_closed = ends_session & (last_poll + self.misses <= F.lit(clock))
+        self.closed.replace_where(last_poll >= since - self.misses, steps.where(is_closed))

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.config import Rules
-from airtally.sources.inputs import stream_table
+from airtally.sources.inputs import follow_table
 from airtally.sources.stored import StoredTable
 from airtally.sources.tables import curated_stream_table, ending_table
 from airtally.streaming import collector, curation, monitoring, sessions, watermarked
@@ -52,7 +52,7 @@ def catch_up(spark, tmp_path):
 
     def run(job, table, options=None, **landed) -> StoredTable:
         data_dir, output_dir = land(tmp_path / "data", **landed), str(tmp_path / "output")
-        streams = [stream_table(spark, data_dir, name) for name in landed]
+        streams = [follow_table(spark, data_dir, name) for name in landed]
         job(*streams, output_dir, **(options or {})).awaitTermination()
         return table(spark, output_dir)
 

@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from airtally.operators import graph, relational, similarity, tags
+from airtally.operators import graph, relational, similarity
+from airtally.operators.tag_pairs import tag_pairs
 from tests.rows import frame
 from tests.support import assert_same_rows, rows_of
 
@@ -18,15 +19,24 @@ def links_of(spark, tag_sets: dict[int, set[str]]):
     return spark.createDataFrame(pairs, "user_id long, tag string")
 
 
-@pytest.mark.parametrize("min_together", [1, 2, 3])
-def test_pair_counts_stay_exact_with_accounts_that_use_most_tags(spark, monkeypatch, min_together):
+@pytest.mark.parametrize(
+    ("min_together", "min_overlap"), [(1, Fraction(0)), (3, Fraction(0)), (2, Fraction(1, 2))]
+)
+def test_pair_counts_stay_exact_with_accounts_that_use_most_tags(
+    spark, monkeypatch, min_together, min_overlap
+):
     monkeypatch.setattr(relational, "ROWS_PER_BLOCK", 16)
     draw, vocabulary = random.Random(1), [f"T{number}" for number in range(150)]
     sizes = [150, 140, 100, 70] + [draw.randint(1, 6) for _ in range(80)]
     tag_sets = {user: set(draw.sample(vocabulary, size)) for user, size in enumerate(sizes)}
     counts = Counter(pair for used in tag_sets.values() for pair in combinations(sorted(used), 2))
-    expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_together)
-    pairs = tags.tag_pairs(links_of(spark, tag_sets), min_together)
+    users = Counter(tag for used in tag_sets.values() for tag in used)
+    expected = sorted(
+        (a, b, count)
+        for (a, b), count in counts.items()
+        if count >= max(min_together, min_overlap * (users[a] + users[b] - count))
+    )
+    pairs = tag_pairs(links_of(spark, tag_sets), min_together, min_overlap)
     assert rows_of(pairs, "tag_a", "tag_b", "together") == expected
 
 
