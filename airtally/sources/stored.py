@@ -137,7 +137,8 @@ class StoredTable:
         if fragmented or not differing.where("_stored").isEmpty():
             outside = stored.where(~scope.eqNullSafe(True))
             content = outside.unionByName(compared.where("_wanted").select(*self.schema.names))
-            self._commit(content.where(self._within(touched)), touched)
+            content = content.where(self._within(touched))
+            self._commit(content.hint("rebalance") if fragmented else content, touched)
         else:
             self._writer(differing).mode("append").save(self.location.path)
 

@@ -107,10 +107,11 @@ def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def land(data_dir: Path, **tables: list[dict]) -> str:
-    """Add one more file to each of the named tables of a data folder."""
+    """Add one more file to each of the named tables of a data folder, all at once."""
     for name, rows in tables.items():
         folder = data_dir / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
         number = len(list(folder.iterdir()))
-        pq.write_table(arrow_table(name, rows), folder / f"part-{number:04d}.parquet")
+        pq.write_table(arrow_table(name, rows), folder / "_landing")
+        (folder / "_landing").rename(folder / f"part-{number:04d}.parquet")
     return str(data_dir)

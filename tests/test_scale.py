@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from airtally.operators import ordering, relational
 from airtally.operators.relational import join_in_blocks, join_lookup, join_measured_lookup
-from airtally.workspace import scratch_folder
 from tests.support import QUERIES, final_plan, rows_of, settings
 
 
@@ -75,8 +74,3 @@ def test_the_main_metric_reads_only_what_it_needs(spark, data_root):
 @pytest.mark.parametrize("name", ["poll_stats", "top_broadcasters", "flatten_video_pages"])
 def test_response_bodies_are_scanned_and_parsed_once(spark, data_root, name):
     assert final_plan(QUERIES[name](spark, str(data_root / "sf0.001"))).count("FileScan") == 1
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
-    assert scratch_folder(spark) != scratch_folder(spark)

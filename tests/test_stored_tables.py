@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from airtally.schemas import LONG, TEXT, struct
 from airtally.sources.files import Location
 from airtally.sources.stored import DuplicateKeys, ForeignTable, StoredTable, greater_in
-from tests.support import Stop, data_files, rows_of, stopping_at
+from tests.support import Stop, data_files, recorded_plans, rows_of, stopping_at
 
 SCHEMA = struct(id=LONG, version=LONG, part=TEXT)
 ODD_PART = "a/b=c: 5%"
@@ -39,6 +39,12 @@ def test_merge_moves_rows_between_partitions_and_leaves_others_alone(table, rows
     assert data_files(Path(table.location.path, "part=x")) == untouched
 
 
+def test_the_rewrite_of_a_merge_skips_the_folders_of_other_partitions(spark, table, rows):
+    with recorded_plans(spark) as plans:
+        table.merge(rows((1, 2, "x")))
+    assert "PartitionFilters: [array_contains(" in plans[-1]
+
+
 def test_replace_where_appends_unless_a_row_has_to_go(table, rows):
     before, scope = data_files(table.location.path), F.col("id") >= 3
     table.replace_where(scope, rows((3, 1, None), (4, 1, "x")))

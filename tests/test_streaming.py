@@ -135,6 +135,21 @@ def test_the_collector_follows_its_rules(catch_up):
     assert rows_of(table.read(), "cohort", "id") == [("art", 2), ("art", 3)]
 
 
+def test_a_running_job_takes_up_files_as_they_land(spark, tmp_path):
+    data_dir, output_dir = land(tmp_path, sightings=[sighting(1, 9)]), str(tmp_path / "output")
+    stream = follow_table(spark, data_dir, "sightings", files_per_batch=1)
+    query = sessions.announce_starts(stream, output_dir, every="100 milliseconds")
+    try:
+        land(tmp_path, sightings=[sighting(2, 10)])
+        land(tmp_path, sightings=[sighting(1, 4)])
+        query.processAllAvailable()
+        assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+    finally:
+        query.stop()
+    starts = sessions.start_table(spark, output_dir).read()
+    assert rows_of(starts, "id", "poll_seq") == [(1, 4), (2, 10)]
+
+
 def test_a_long_session_is_continued_without_reading_its_beginning_again(catch_up, monkeypatch):
     def close(seen: range, clock: int) -> list[tuple]:
         listings = [sighting(1, number, viewer_count=1000 - number) for number in seen]
@@ -165,6 +180,22 @@ def test_watermarked_endings_come_at_the_fifth_missed_poll_across_restarts(catch
         assert rows_of(table.read(), "id", "last_poll") == expected
 
 
+def test_watermarked_endings_wait_for_sightings_that_may_be_late(catch_up):
+    def follow(seen: list[int], clock: int) -> list[tuple]:
+        table = catch_up(
+            watermarked.follow_endings,
+            watermarked.prompt_ending_table,
+            {"late_polls": 4},
+            sightings=[sighting(1, number) for number in seen],
+            polls=[poll(clock)],
+        )
+        return rows_of(table.read(), "last_poll")
+
+    assert follow([0], clock=7) == []
+    assert follow([3], clock=11) == []
+    assert follow([], clock=12) == [(3,)]
+
+
 def test_ticks_merge_only_where_they_touch():
     ticks = Ticks.covering([(9, 9), (1, 2), (3, 3), (20, 21)])
     assert ticks.ranges == ((1, 3), (9, 9), (20, 21))
