@@ -23,6 +23,11 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def uri(self) -> str:
+        """The full address, with its scheme, for readers other than Spark."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     @property
     def parent(self) -> "Location":
         return Location(self.spark, self._fs.makeQualified(self._path).getParent().toString())
