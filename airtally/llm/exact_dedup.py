@@ -73,7 +73,7 @@ class ExactDedup:
     def drop_copies(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of `docs` for each distinct content, with all its columns."""
         suspects = Suspects(self._hashes(docs), "doc_id", "hash")
-        whole_row = F.struct(*(docs[place] for place in range(len(docs.columns)))).alias("row")
+        whole_row = F.struct("*").alias("row")
         alike = self._with_hash(suspects.among(docs), self._place.alias("place"), whole_row)
         winners = alike.groupBy("hash", "content").agg(F.min_by("row", "place").alias("row"))
         return suspects.cleared(docs).union(winners.select("row.*"))
