@@ -184,18 +184,16 @@ class RetrievalPacker:
 
     def _retrieval_order(self, index: InvertedIndex, lengths: list[int]) -> np.ndarray:
         """The documents in the order in which they fill windows."""
-        used = np.zeros(len(lengths), bool)
-        order, filled = [0], lengths[0]
-        used[0] = True
-        while len(order) < len(lengths):
-            scores = np.where(used, -1, index.scores(order[-1], self.query_terms))
-            filled %= self.window
-            while filled < self.window and len(order) < len(lengths):
-                best = int(scores.argmax())
-                order.append(best)
-                scores[best], used[best] = -1, True
-                filled += lengths[best]
-        return np.array(order)
+        used, scores = np.zeros(len(lengths), bool), np.zeros(len(lengths))
+        order, filled = np.empty(len(lengths), int), 0
+        for place in range(len(lengths)):
+            order[place] = best = int(scores.argmax())
+            used[best], scores[best] = True, -1
+            opens_window = filled == 0 or filled + lengths[best] > self.window
+            if opens_window:
+                scores = np.where(used, -1, index.scores(best, self.query_terms))
+            filled = (filled + lengths[best]) % self.window
+        return order
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
