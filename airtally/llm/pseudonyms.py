@@ -20,7 +20,7 @@ one stays empty, and long texts are handled whole. Rows are handled one by one,
 repeated rows pass through, and an empty table gives an empty result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -125,24 +125,29 @@ class Format:
     rewrite: Callable[[Column, Feistel], Column]
 
 
+def _any_of(formats: Sequence[Format]) -> str:
+    """One of these numbers, not as part of a word, a decimal or a version. A time may follow."""
+    alternatives = "|".join(form.pattern for form in formats)
+    return rf"(?<!\w)(?<!\d\.)(?:{alternatives})(?:(?=T\d\d:)|(?![\w@]|\.\d))"
+
+
 EMAIL = Format("email", r"[\p{L}\d._%+-]++@(?:[A-Za-z0-9-]++\.){1,16}[A-Za-z]{2,}", _email)
 NUMBERS = (
     Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _ssn),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}", _phone),
-    Format("phone", r"\+\d(?:[ .-]?\(\d{1,4}\)|[ .-]?\d){6,14}", _phone),
     Format("ipv4", rf"{OCTET}(?:\.{OCTET}){{3}}", _ipv4),
     *(Format("date", _date_pattern(layout), _date(layout)) for layout in DATE_LAYOUTS),
 )
-FORMATS = (EMAIL, *NUMBERS)
-KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
-# A number must not be part of a word, a decimal or a version; a time may follow a date.
-CANDIDATE = (
-    rf"(?<![\p{{L}}\d._%+-]){EMAIL.pattern}"
-    rf"|(?=[\d(+A-Z])(?<!\w)(?<!\d\.)(?:{'|'.join(form.pattern for form in NUMBERS)})"
-    r"(?:(?=T\d\d:)|(?!\w|\.\d))"
+# An international number has no fixed length, so it must stop where another number begins.
+PHONE_STEP = r"[ .-]?(?:\(\d{1,4}\)|\d)"
+INTERNATIONAL = Format(
+    "phone", rf"\+\d(?:{PHONE_STEP}){{6}}(?:(?! {_any_of(NUMBERS)}){PHONE_STEP}){{0,8}}", _phone
 )
+FORMATS = (EMAIL, *NUMBERS, INTERNATIONAL)
+KINDS = tuple(dict.fromkeys(form.kind for form in FORMATS))
+CANDIDATE = rf"(?<![\p{{L}}\d._%+-]){EMAIL.pattern}|(?=[\d(+A-Z]){_any_of(FORMATS[1:])}"
 
 
 def pseudonymise(text: Column, key: str, inverse: bool = False) -> Column:
