@@ -35,7 +35,8 @@ from airtally.llm.tree_model import Forest, TreeModel, fit_tree_model
 STATES = BOILERPLATE, ARTICLE, FRAME = range(3)
 EDGE_KINDS = TO_TEXT, TO_TEXT_ELEMENT, TO_BOX = range(3)
 # Each feature template has this many feature numbers to itself.
-TEMPLATE_WIDTH, TEMPLATES = 256, 9
+TEMPLATE_WIDTH, TEMPLATES = 256, 10
+STORY_HINT = HINT_BITS["story"]
 BLOCK_SEPARATOR = "\n\n"
 BYTES_AT_ONCE = 2 * 2**20
 PAGES_PER_STEP = 50
@@ -115,33 +116,49 @@ class PageTrees:
 
     def _templates(self, hints, characters, linked) -> list[np.ndarray]:
         tag, kind = self.tag, self.forest.kind
+        has_headline = self._subtree_sums(self._is("h1")) > 0
+        looks_aside = self._is("nav", "aside", "header", "footer", "form") | (hints > STORY_HINT)
+        # Comments and sidebars may be longer than the article, and may hold articles of their own.
+        central = ~self._within(looks_aside & ~has_headline)
+        marked = self._standing(self._is("article", "main") & central)
+        named = self._standing((hints == STORY_HINT) & central)
+
+        prose = self._subtree_sums((characters - linked) * central)
         characters, linked = self._subtree_sums(characters), self._subtree_sums(linked)
-        prose = characters - linked
         length = np.digitize(characters, [1, 10, 30, 80, 200, 600, 2_000])
         link_share = np.digitize(linked / characters.clip(min=1), [0.01, 0.3, 0.6, 0.9])
-        page_share = np.digitize(prose / prose[self._root].clip(min=1), [0.05, 0.2, 0.5, 0.8, 1])
-        is_paragraph = tag == TAG_CODES["p"]
-        paragraphs = np.digitize(np.bincount(self.forest.parent, is_paragraph, len(tag)), [1, 2, 4])
-        headline = self._standing(tag == TAG_CODES["h1"])
-        marked = self._standing(np.isin(tag, [TAG_CODES["article"], TAG_CODES["main"]]))
-        named = self._standing(hints == HINT_BITS["content"])
-        has_headline = headline == 2
+        page_share = np.digitize(prose / prose[self._root].clip(min=1), [1e-9, 0.05, 0.2, 0.5, 0.9])
+        paragraphs = np.bincount(self.forest.parent[self._is("p")], minlength=len(tag))
+        # The core is the innermost element with several blocks and most of the page's prose.
+        is_core = (prose > 0.75 * prose[self._root]) & (self._subtree_sums(tag == TEXT) > 1)
+        is_core[self.forest.parent[is_core]] = False
         return [
+            (kind * 4 + marked) * 4 + self._standing(is_core),
             tag,
             tag * 2 + has_headline,
             hints * 2 + has_headline,
-            (hints >> 1 > 0) * 2 + has_headline,
+            looks_aside * 2 + has_headline,
             kind * 8 + length,
-            kind * 8 + link_share,
-            kind * 8 + page_share,
-            kind * 8 + paragraphs,
-            ((kind * 3 + headline) * 3 + marked) * 3 + named,
+            (kind * 4 + marked) * 8 + link_share,
+            (kind * 4 + marked) * 8 + page_share,
+            kind * 8 + np.digitize(paragraphs, [1, 2, 4]),
+            ((kind * 4 + marked) * 4 + named) * 4 + self._standing(self._is("h1")),
         ]
 
+    def _is(self, *tags: str) -> np.ndarray:
+        return np.isin(self.tag, [TAG_CODES[tag] for tag in tags])
+
     def _standing(self, is_landmark: np.ndarray) -> np.ndarray:
-        """0 if a node's page has no such landmark, 2 if the node is or holds one, else 1."""
+        """0 if a page has no such landmark; else whether a node is beside, around or inside one."""
         holds = self._subtree_sums(is_landmark) > 0
-        return holds.astype(int) + holds[self._root]
+        return np.select([holds, self._within(is_landmark), holds[self._root]], [2, 3, 1])
+
+    def _within(self, flags: np.ndarray) -> np.ndarray:
+        """Whether a node or any above it is flagged."""
+        flags = flags.copy()
+        for nodes in self.forest.levels:
+            flags[nodes] |= flags[self.forest.parent[nodes]]
+        return flags
 
     def _subtree_sums(self, values: np.ndarray) -> np.ndarray:
         sums = values.astype(np.int64)

@@ -1,11 +1,13 @@
 """Labelled pages to train the main-text model on, for those who have none of their own.
 
 Each page sets filler text into a layout drawn from the common ways to build a site: semantic
-elements, named `div`s or anonymous ones, with menus, notices, adverts, sidebars, forms and comments
-around and inside an article. Since the page is composed here, its main text is known exactly.
+elements, named `div`s, or anonymous `div`s and table cells, with menus, notices, adverts, sidebars,
+forms and comments around and inside an article. The page is composed here, so its main text is
+known exactly.
 """
 
 import random
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,59 +16,74 @@ from airtally.llm.batches import Batches
 
 SYLLABLES = [consonant + vowel for consonant in "bdklmnrstv" for vowel in "aeiou"]
 
+Part = Callable[[], str]
 
-def labelled_layouts(spark: SparkSession, count: int = 1_000, first_seed: int = 0) -> DataFrame:
-    """`count` pages as `html` and main `text`. The same seed always gives the same page."""
+
+def labelled_layouts(spark: SparkSession, count: int = 1_000) -> DataFrame:
+    """`count` pages, always the same ones, as `html` and main `text`."""
 
     def compose(batches: Batches) -> Batches:
         for batch in batches:
-            pages = [ComposedPage(seed) for seed in batch["id"].to_pylist()]
-            yield pa.record_batch({"html": [p.html for p in pages], "text": [p.text for p in pages]})
+            pages = map(ComposedPage, batch["id"].to_pylist())
+            yield pa.RecordBatch.from_pylist([{"html": p.html, "text": p.text} for p in pages])
 
-    return spark.range(first_seed, first_seed + count).mapInArrow(compose, "html string, text string")
+    return spark.range(count).mapInArrow(compose, "html string, text string")
 
 
 class ComposedPage:
+    """The page of one seed: its `html` and its main `text`."""
+
     def __init__(self, seed: int):
         self._random = random.Random(seed)
-        self._style = self._random.choices(["semantic", "named", "anonymous"], [5, 4, 2])[0]
+        style = self._random.choices(["semantic", "named", "anonymous"], [5, 4, 2])[0]
+        self._semantic, self._anonymous = style == "semantic", style == "anonymous"
         self._blocks: list[str] = []
-        before = self._some(self._notice, self._masthead, self._menu, self._menu, self._advert)
-        middle = self._article() if self._chance(0.96) else ""
-        middle = self._wrap(self._some(self._advert) + middle + self._some(self._comments, self._teasers))
+        top = self._some(self._notice, self._masthead, self._menu, self._menu, self._advert)
+        article = self._article() if self._chance(0.96) else ""
+        below = self._some(self._comments, self._teasers)
+        middle = self._wrap(self._some(self._advert) + article + below)
         if self._blocks and self._chance(0.4):
             middle = self._box(middle, "main", "main content main-content")
-        side = self._some(self._sidebar)
-        columns = self._wrap(self._pick(side + middle, middle + side))
-        after = self._some(self._form, self._advert, self._footer, self._footer, self._notice)
-        self.html = f"<html><body>{self._wrap(before + columns + after)}</body></html>"
+        if article.startswith(("<article>", "<main>")):
+            middle = self._some(self._unnamed) + middle + self._some(self._unnamed)
+        columns = self._random.sample([middle, self._some(self._sidebar)], 2)
+        bottom = self._some(self._form, self._advert, self._footer, self._footer, self._notice)
+        if self._anonymous and self._chance(0.3):
+            rows = "<tr><td>".join([top, "<td>".join(columns), bottom + self._some(self._prose)])
+            body = f"<table><tr><td>{rows}</table>"
+        else:
+            body = self._wrap(top + self._wrap("".join(columns)) + bottom)
+        self.html = f"<html><body>{body}</body></html>"
         self.text = "\n\n".join(self._blocks)
 
     def _article(self) -> str:
         head = self._main(self._pick("h1", "h1", "h1", "h2"), 1, 12) if self._chance(0.9) else ""
-        if self._style != "anonymous" and self._chance(0.3):
+        if not self._anonymous and self._chance(0.3):
             head += f'<p class="{self._pick("byline", "post-meta")}">{self._words(2, 8)}</p>'
         if "<h1" in head and self._chance(0.2):
             head = self._box(head, "header", "entry-header article-head title")
-        parts = [self._paragraph()]
-        for _ in range(self._pick(0, 0, 1, 2, 4, 7, 12) + 2 * (self._style == "anonymous")):
-            kinds = [self._paragraph, self._structure, self._interruption]
-            parts.append(self._random.choices(kinds, [7, 2, 1])[0]())
-        body = "".join(parts)
+        more = self._pick(0, 0, 1, 2, 4, 7, 12) + 2 * self._anonymous
+        kinds = [self._paragraph, self._structure, self._interruption]
+        parts = [self._paragraph, *self._random.choices(kinds, [7, 2, 1], k=more)]
+        body = "".join(part() for part in parts)
         if self._chance(0.3):
             body = self._box(body, "section", "entry-content article-body text inner")
-        tail = self._pick(self._comments, self._interruption)() if self._chance(0.25) else ""
-        return self._box(head + body + tail, self._pick("article", "article", "main"), "post story content article entry col")
+        if self._chance(0.25):
+            body += self._pick(self._comments, self._interruption)()
+        if self._chance(0.05):
+            return head + body
+        tag = self._pick("article", "article", "main")
+        return self._box(head + body, tag, "post story content article entry col")
 
     def _paragraph(self) -> str:
-        shortest = 8 if self._style == "anonymous" else 1
+        shortest = 8 if self._anonymous else 1
         text = self._words(shortest, shortest + self._pick(1, 8, 30, 80, 80, 400))
         self._blocks.append(text)
-        words = text.split()
         if self._chance(0.25):
-            cut = self._random.randint(1, min(len(words), 8))
-            text = f'<a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}'
-        return self._random.choices([f"<p>{text}</p>", f"<div>{text}</div>", f"{text}<hr>"], [20, 2, 1])[0]
+            words, cut = text.split(), self._random.randint(1, 8)
+            text = f"{_link(' '.join(words[:cut]))} {' '.join(words[cut:])}"
+        (layout,) = self._random.choices(["<p>{}</p>", "<div>{}</div>", "{}<hr>"], [20, 2, 1])
+        return layout.format(text)
 
     def _structure(self) -> str:
         """A part of the article that is not a plain paragraph."""
@@ -75,9 +92,8 @@ class ComposedPage:
                 items = self._times(2, 6, lambda: self._main("li", 1, 15))
                 return self._pick("<ul>{}</ul>", "<ol>{}</ol>").format(items)
             case 1:
-                cell = self._pick("td", "td", "th")
-                rows = self._times(1, 4, lambda: f"<tr>{self._main(cell, 1, 4)}{self._main('td', 1, 9)}</tr>")
-                return self._pick("<table>{}</table>", "<table><tbody>{}</tbody></table>").format(rows)
+                rows = self._times(1, 4, self._table_row)
+                return f"<table>{self._pick(rows, f'<tbody>{rows}</tbody>')}</table>"
             case 2:
                 return f"<blockquote>{self._paragraph()}</blockquote>"
             case 3:
@@ -89,89 +105,107 @@ class ComposedPage:
                 return f"<dl>{self._main('dt', 1, 3)}{self._main('dd', 2, 20)}</dl>"
         return self._main(self._pick("h2", "h3", "h4", "pre", "blockquote"), 1, 12)
 
+    def _table_row(self) -> str:
+        return f"<tr>{self._main(self._pick('td', 'td', 'th'), 1, 4)}{self._main('td', 1, 9)}</tr>"
+
     def _interruption(self) -> str:
         """Boilerplate inside the article. Without names, only its links give it away."""
-        if self._style == "anonymous":
+        if self._anonymous:
             return self._links()
         aside = self._box(self._prose(), self._pick("aside", "footer"), "related promo post-footer")
-        return self._pick(self._advert(), self._form(), aside, self._box(self._links(), "nav", "share tags"))
+        buttons = self._box(self._links(), "nav", "share tags")
+        return self._pick(self._advert(), self._form(), aside, buttons)
 
     def _menu(self) -> str:
         return self._box(self._links(), "nav", "menu navbar main-nav breadcrumbs links")
 
     def _masthead(self) -> str:
-        name = self._pick("<div>{}</div>", "<p>{}</p>", '<h1><a href="/">{}</a></h1>', "<h1>{}</h1>")
-        inner = name.format(self._words(1, 6)) + self._some(self._menu)
-        return self._box(inner + (self._links() if self._style == "anonymous" else ""), "header", "header masthead site-header")
+        layout = self._pick("<div>{}</div>", "<p>{}</p>", f"<h1>{_link('{}')}</h1>", "<h1>{}</h1>")
+        menu = self._menu() if self._anonymous else self._some(self._menu)
+        inner = layout.format(self._words(1, 6)) + menu
+        return self._box(inner, "header", "header masthead site-header")
 
     def _notice(self) -> str:
         return self._box(self._prose(), "", "cookie-banner consent notice alert modal")
 
+    def _unnamed(self) -> str:
+        """Boilerplate that only its place beside a marked article gives away."""
+        inner = self._heading() + self._times(1, 3, lambda: self._wrap(self._prose()))
+        return self._pick("<div>{}</div>", "<section>{}</section>", "{}<hr>").format(inner)
+
     def _advert(self) -> str:
         return self._box(self._prose(), "", "ad ads advert sponsored promo content-ad")
 
     def _footer(self) -> str:
-        return self._box(self._some(self._links) + self._prose(), "footer", "footer site-footer legal")
+        inner = self._some(self._links) + self._prose()
+        return self._box(inner, "footer", "footer site-footer legal")
 
     def _form(self) -> str:
         return f"<form>{self._prose()}<input><button>{self._words(1, 2)}</button></form>"
 
     def _sidebar(self) -> str:
-        widgets = self._times(1, 3, lambda: self._wrap(self._heading() + self._pick(self._links, self._prose)()))
-        return self._box(widgets, "aside", "sidebar rail widget-area")
+        def widget() -> str:
+            return self._wrap(self._heading() + self._pick(self._links, self._prose)())
+
+        return self._box(self._times(1, 3, widget), "aside", "sidebar rail widget-area")
 
     def _teasers(self) -> str:
         def teaser() -> str:
-            title = f'<h3><a href="/">{self._words(4, 9)}</a></h3>'
-            return self._box(f"{title}<p>{self._words(3, 15)}</p>", "article", "card post item")
+            inner = f"<h3>{_link(self._words(4, 9))}</h3><p>{self._words(3, 15)}</p>"
+            return self._box(inner, "article", "card post item")
 
-        return self._box(self._heading() + self._times(2, 4, teaser), self._pick("aside", ""), "related recommended more")
+        inner = self._heading() + self._times(2, 4, teaser)
+        return self._box(inner, self._pick("aside", ""), "related recommended more")
 
     def _comments(self) -> str:
         def comment() -> str:
-            author = self._pick("", f'<div><a href="/">{self._words(1, 2)}</a></div>')
+            author = self._pick("", f"<div>{_link(self._words(1, 2))}</div>")
             text = self._times(1, 2, lambda: f"<p>{self._words(3, self._pick(15, 60, 200))}</p>")
-            tag, name = self._pick("div", "div", "article", "li"), self._pick("comment", "comment-body", "item")
+            tag = self._pick("div", "div", "article", "li")
+            name = self._pick("comment", "comment-body", "item")
             return f'<{tag} class="{name}">{author}{text}</{tag}>'
 
-        tag, name = self._pick("section", "div"), self._pick("comments", "discussion", "post-comments")
+        tag = self._pick("section", "div")
+        name = self._pick("comments", "discussion", "post-comments")
         return f'<{tag} id="{name}">{self._heading()}{self._times(1, 6, comment)}</{tag}>'
 
     def _links(self) -> str:
         item, box = self._pick(("<li>{}</li>", "<ul>{}</ul>"), ("{} | ", "<div>{}</div>"))
-        return box.format(self._times(2, 7, lambda: item.format(f'<a href="/">{self._words(1, 4)}</a>')))
+        return box.format(self._times(2, 7, lambda: item.format(_link(self._words(1, 4)))))
 
     def _heading(self) -> str:
         return self._pick("", "<h2>{}</h2>", "<h3>{}</h3>").format(self._words(1, 4))
 
     def _prose(self) -> str:
         """Text that is not main. It can only be long where names tell it from the article."""
-        longest = 12 if self._style == "anonymous" else self._pick(5, 20, 40, 120)
-        link = self._pick("", f' <a href="/">{self._words(1, 3)}</a>')
-        return self._pick("{}", "<p>{}</p>").format(self._words(1, longest) + link)
+        text = self._words(1, 12 if self._anonymous else self._pick(5, 20, 40, 120, 600))
+        text += self._pick("", f" {_link(self._words(1, 3))}")
+        return self._pick(text, f"<p>{text}</p>")
 
     def _main(self, tag: str, fewest: int, most: int) -> str:
         self._blocks.append(self._words(fewest, most))
         return f"<{tag}>{self._blocks[-1]}</{tag}>"
 
     def _box(self, inner: str, semantic_tag: str, names: str) -> str:
-        if self._style == "semantic" and semantic_tag and self._chance(0.9):
+        if self._semantic and semantic_tag and self._chance(0.9):
             return f"<{semantic_tag}>{inner}</{semantic_tag}>"
-        name = "" if self._style == "anonymous" else self._pick(*names.split())
+        name = "" if self._anonymous else self._pick(*names.split())
         return f'<div class="{name}">{inner}</div>'
 
     def _wrap(self, inner: str) -> str:
-        names = ["row", "page"] if self._style == "anonymous" or "<h1" not in inner else ["row", "has-sidebar", "site-content"]
-        return f'<div class="{self._pick(*names)}">{inner}</div>' if self._chance(0.3) else inner
+        """Perhaps a `div` that only serves the layout. Around the article, its name may mislead."""
+        named = "<h1" in inner and not self._anonymous
+        name = self._pick("row", "has-sidebar", "site-content") if named else "row"
+        return f'<div class="{name}">{inner}</div>' if self._chance(0.3) else inner
 
     def _words(self, fewest: int, most: int) -> str:
         syllables = iter(self._random.choices(SYLLABLES, k=3 * self._random.randint(fewest, most)))
         return " ".join(map("".join, zip(syllables, syllables, syllables)))
 
-    def _some(self, *parts) -> str:
+    def _some(self, *parts: Part) -> str:
         return "".join(part() for part in parts if self._chance(0.45))
 
-    def _times(self, fewest: int, most: int, part) -> str:
+    def _times(self, fewest: int, most: int, part: Part) -> str:
         return "".join(part() for _ in range(self._random.randint(fewest, most)))
 
     def _pick(self, *options):
@@ -179,3 +213,7 @@ class ComposedPage:
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
+
+
+def _link(text: str) -> str:
+    return f'<a href="/">{text}</a>'

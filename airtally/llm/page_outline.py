@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements that hold running text, and elements that hold other blocks.
 TEXT_TAGS = "p h1 h2 h3 h4 h5 h6 li dt dd td th pre caption figcaption address summary legend".split()
@@ -15,10 +15,8 @@ TAG_CODES = {tag: code for code, tag in enumerate([*TEXT_TAGS, *BOX_TAGS], start
 # Elements without an end, and those that stand for the page itself.
 SKIPPED_TAGS = set("area base col embed img input link meta source track wbr html head body".split())
 # Elements whose text a reader does not see as text of the page.
-UNSEEN_TAGS = set(
-    "script style title template noscript svg iframe object canvas audio video select textarea "
-    "button datalist".split()
-)
+RAW_TEXT_TAGS = "script style title textarea noscript iframe".split()
+UNSEEN_TAGS = set("template svg object canvas audio video select button datalist".split())
 # The open elements that a start tag ends; every block also ends a paragraph or a heading.
 ENDED_BY_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 ENDED_BY = {
@@ -48,31 +46,48 @@ HINT_WORDS = {
 HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words}
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Markup that is cut off runs to the end of the page, so no input is ever searched twice.
+MARKUP = re.compile(
+    rf"""<(?: !-(?=-).*?(?:--!?>|\Z)
+            | ({"|".join(RAW_TEXT_TAGS)})(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
+            | (/?[a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >?
+            | [!?/][^>]*>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 NODE_FIELDS = ("parent", "depth", "tag", "hints", "characters", "link_characters")
 
 
-class Outline(HTMLParser):
+class Outline:
     """`nodes` holds the `NODE_FIELDS` in page order, and `texts` the text of each `TEXT` node.
 
     Tags may be unclosed or stray. References are decoded, and white space becomes single spaces.
     """
 
     def __init__(self, html: str):
-        super().__init__()
         self.nodes: list[tuple[int, ...]] = [(0, 0, PAGE, 0, 0, 0)]
         self.texts: list[str] = []
-        self._open = [("", 0)]
+        self._open: list[tuple[str, int | None]] = [("", 0)]
         self._open_count: dict[str, int] = defaultdict(int)
         self._parts: list[str] = []
         self._in_link, self._link_characters = False, 0
         self._unseen_tag, self._unseen_depth = "", 0
-        self.feed(html)
-        self.close()
+        pieces = MARKUP.split(html.removeprefix("﻿"))
+        self._add_text(pieces[0])
+        for tag, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
+            if tag and tag[0] == "/":
+                self._end_tag(tag[1:].lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+            if text:
+                self._add_text(text)
         self._end_text()
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        attrs, has_content = ATTRIBUTE.findall(attributes), not attributes.endswith("/")
         if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
+            self._unseen_depth += tag == self._unseen_tag and has_content
         elif tag == "br":
             self._parts.append(" ")
         elif tag == "hr":
@@ -80,11 +95,11 @@ class Outline(HTMLParser):
         elif tag in TAG_CODES:
             self._start_block(tag, attrs)
         elif tag in UNSEEN_TAGS or tag not in SKIPPED_TAGS and _is_hidden(attrs):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._unseen_depth = tag, int(has_content)
         elif tag == "a":
             self._in_link = True
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self._unseen_depth and (self._unseen_tag in UNSEEN_TAGS or not self._open_count[tag]):
             self._unseen_depth -= tag == self._unseen_tag
         elif tag == "a":
@@ -96,10 +111,11 @@ class Outline(HTMLParser):
                 while self._end_block() != tag:
                     pass
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         if not self._unseen_depth:
-            self._parts.append(data)
-            self._link_characters += len(data) if self._in_link else 0
+            text = unescape(ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+            self._parts.append(text)
+            self._link_characters += len(text) if self._in_link else 0
 
     def _start_block(self, tag: str, attrs: list) -> None:
         self._end_text()
@@ -132,7 +148,7 @@ class Outline(HTMLParser):
 def _hints(attrs: list) -> int:
     bits = 0
     for name, value in attrs:
-        if value and name in ("class", "id", "role", "itemprop"):
+        if name.lower() in ("class", "id", "role", "itemprop"):
             for word in NAME_WORD.findall(value):
                 bits |= HINT_BITS.get(word.lower(), 0)
     return bits
@@ -140,6 +156,6 @@ def _hints(attrs: list) -> int:
 
 def _is_hidden(attrs: list) -> bool:
     for name, value in attrs:
-        if name == "hidden" or name == "style" and value and HIDING_STYLE.search(value):
+        if name.lower() == "hidden" or name.lower() == "style" and HIDING_STYLE.search(value):
             return True
     return False
