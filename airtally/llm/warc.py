@@ -13,14 +13,14 @@ columns other than `page_id`, `url` and `html` play no part.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,6 +28,7 @@ from airtally.llm.batches import Batches
 from airtally.llm.joins import Suspects, join_salted, salts_in_use, text_or_empty
 from airtally.llm.seekable_zstd import SeekableReader, SeekableWriter
 from airtally.llm.warc_records import from_bytes, to_bytes
+from airtally.operators.relational import union_by_name
 from airtally.sources.files import Location
 from airtally.workspace import materialize
 
@@ -57,12 +58,15 @@ ROWS_AT_ONCE = 512
 BYTES_AT_ONCE = 8 * 2**20
 BUNDLES_PER_TASK = 4
 
+Rows = Iterator[dict]
+
 
 class WarcArchive:
     """An archive in a folder that both Spark and Arrow's file systems reach from every executor."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, Location(spark, folder)
+        self._index_path = (self._folder / "index").path
         self._bundles_uri = (self._folder / "bundles").uri.replace("s3a://", "s3://", 1)
 
     def write(
@@ -82,7 +86,7 @@ class WarcArchive:
         moment = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc)
         date, uri = f"{moment:%Y-%m-%dT%H:%M:%SZ}", self._bundles_uri
 
-        def index_entries(records: Iterator[dict]) -> Iterator[dict]:
+        def index_entries(records: Rows) -> Rows:
             files, folder = FileSystem.from_uri(uri)
             for first in records:
                 name = f"{uuid.uuid4().hex}.warc.zst"
@@ -95,25 +99,21 @@ class WarcArchive:
                             break
                     bundle.finish()
 
-        def write_bundles(batches: Batches) -> Batches:
-            return _to_batches(index_entries(_to_rows(batches)), INDEX)
-
         (self._folder / "bundles").make_folder()
-        index = _records(pages, min_revisit_bytes).mapInArrow(write_bundles, from_arrow_schema(INDEX))
-        index.write.parquet((self._folder / "index").path)
+        index = _map_rows(_records(pages, min_revisit_bytes), index_entries, INDEX)
+        index.write.parquet(self._index_path)
         return self
 
     def index(self) -> DataFrame:
-        return self._spark.read.schema(from_arrow_schema(INDEX)).parquet((self._folder / "index").path)
+        return self._spark.read.schema(from_arrow_schema(INDEX)).parquet(self._index_path)
 
     def records(self, payloads: bool = True) -> DataFrame:
         """All records, read through the bundles' seek tables and checked against their digests."""
         uri = self._bundles_uri
-        schema = RECORD if payloads else RECORD.remove(RECORD.get_field_index("payload"))
 
-        def read_bundles(batches: Batches) -> Iterator[dict]:
+        def read_bundles(rows: Rows) -> Rows:
             files, folder = FileSystem.from_uri(uri)
-            for row in _to_rows(batches):
+            for row in rows:
                 with files.open_input_file(f"{folder}/{row['bundle']}") as stream:
                     bundle = SeekableReader(stream)
                     for frame in map(bundle.frame, range(bundle.frame_count)):
@@ -123,18 +123,18 @@ class WarcArchive:
                             yield record
 
         bundles = materialize(self.index().select("bundle").distinct())
-        tasks = max(bundles.count() // BUNDLES_PER_TASK, self._spark.sparkContext.defaultParallelism)
-        return bundles.repartition(tasks).mapInArrow(
-            lambda batches: _to_batches(read_bundles(batches), schema), from_arrow_schema(schema)
-        )
+        cores = self._spark.sparkContext.defaultParallelism
+        dealt = bundles.repartition(max(bundles.count() // BUNDLES_PER_TASK, cores))
+        schema = RECORD if payloads else RECORD.remove(RECORD.get_field_index("payload"))
+        return _map_rows(dealt, read_bundles, schema)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The records with the `record_id`s or `page_id`s in `wanted`. Only their frames are read."""
+        """The records with the `record_id`s or `page_id`s in `wanted`. No other frame is read."""
         uri = self._bundles_uri
 
-        def read_frames(batches: Batches) -> Iterator[dict]:
+        def read_frames(rows: Rows) -> Rows:
             files, folder = FileSystem.from_uri(uri)
-            for name, in_bundle in groupby(_to_rows(batches), itemgetter("bundle")):
+            for name, in_bundle in groupby(rows, itemgetter("bundle")):
                 with files.open_input_file(f"{folder}/{name}") as stream:
                     bundle = SeekableReader(stream)
                     for number, entries in groupby(in_bundle, itemgetter("frame")):
@@ -142,68 +142,69 @@ class WarcArchive:
                         yield from (from_bytes(frame, entry["offset"])[0] for entry in entries)
 
         entries = self.index().join(wanted.distinct(), wanted.columns, "left_semi")
-        return (
-            entries.repartition("bundle", "frame")
-            .sortWithinPartitions("bundle", "frame")
-            .mapInArrow(lambda batches: _to_batches(read_frames(batches), RECORD), from_arrow_schema(RECORD))
-        )
+        by_frame = entries.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")
+        return _map_rows(by_frame, read_frames, RECORD)
 
     def with_original_page(self, records: DataFrame) -> DataFrame:
         """Add to records of this archive the `original_page_id` of the response they revisit."""
         index = self.index()
-        revisited = index.where(F.isnotnull("refers_to")).groupBy("refers_to").agg(salts_in_use("record_id"))
-        pages = index.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original_page_id"))
-        return join_salted(records, revisited.join(pages, "refers_to"), ["refers_to"], "record_id", "left")
+        originals = (
+            index.where(F.isnotnull("refers_to"))
+            .groupBy("refers_to")
+            .agg(salts_in_use("record_id"))
+            .join(index["record_id", "page_id"].toDF("refers_to", "original_page_id"), "refers_to")
+        )
+        return join_salted(records, originals, ["refers_to"], "record_id", "left")
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """What to write for each page. Only payloads that occur twice are grouped."""
-    captures = pages.select(
-        F.col("page_id").cast("long"), "url", text_or_empty("html").cast("binary").alias("payload")
+    """What to write for each page. Only a payload that occurs twice is shuffled, once per task."""
+    payload = text_or_empty("html").cast("binary").alias("payload")
+    captures = pages.select(F.col("page_id").cast("long"), "url", payload)
+    hashes = materialize(captures.select("page_id", F.xxhash64("payload").alias("hash")))
+    suspects = Suspects(hashes, "page_id", "hash")
+
+    may_be_revisited = F.col("payload_bytes") >= min_revisit_bytes
+    group = F.when(may_be_revisited, F.col("sha256")).otherwise(F.col("record_id"))
+    alike = materialize(_described(suspects.among(captures)).withColumn("group", group))
+    first = F.min_by(F.struct("*"), F.struct(F.isnull("page_id"), "page_id", "record_id"))
+    groups = alike.groupBy("group").agg(first.alias("first"), salts_in_use("record_id"))
+    groups = materialize(groups)
+    originals = groups.select("group", "salts", F.col("first.record_id").alias("refers_to"))
+    members = join_salted(alike.drop("payload").distinct(), originals, ["group"], "record_id")
+    return union_by_name(
+        _described(suspects.cleared(captures)),
+        groups.select("first.*"),
+        members.where("record_id != refers_to"),
+    ).drop("group", "sha256")
+
+
+def _described(captures: DataFrame) -> DataFrame:
+    """Record ids are name-based UUIDs (version 3), so that a repeated task gives the same ones."""
+    name = F.md5(F.to_json(F.struct("page_id", "url", "sha256")))
+    urn = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+    return captures.withColumn("sha256", F.sha2("payload", 256)).withColumns(
+        {"record_id": urn, "sha1": F.unhex(F.sha1("payload")), "payload_bytes": F.length("payload")}
     )
-    content = F.unhex(F.sha2("payload", 256))
-    suspects = Suspects(materialize(captures.select("page_id", F.xxhash64("payload").alias("hash"))), "page_id", "hash")
-
-    def described(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("content", content).withColumns(
-            {
-                "record_id": _record_id(F.to_json(F.struct("page_id", "url", "content"))),
-                "sha1": F.unhex(F.sha1("payload")),
-                "payload_bytes": F.length("payload"),
-            }
-        )
-
-    alike = materialize(described(suspects.among(captures)))
-    first = F.min_by("record_id", F.struct(F.isnull("page_id"), "page_id", "record_id"))
-    originals = alike.groupBy("content").agg(first.alias("original"), salts_in_use("record_id"))
-    revisits = (F.col("original") != F.col("record_id")) & (F.col("payload_bytes") >= min_revisit_bytes)
-    resolved = (
-        join_salted(alike.dropDuplicates(["record_id"]), originals, ["content"], "record_id")
-        .withColumn("refers_to", F.when(revisits, F.col("original")))
-        .drop("original")
-    )
-    unique = described(suspects.cleared(captures))
-    return unique.unionByName(resolved, allowMissingColumns=True).drop("content")
 
 
-def _record_id(name: Column) -> Column:
-    """A name-based UUID (version 3) as a URN, so that a repeated task gives the same ids."""
-    return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+def _map_rows(df: DataFrame, function: Callable[[Rows], Rows], schema: pa.Schema) -> DataFrame:
+    """Stream each partition's rows through `function`, holding only a few of them at a time."""
 
+    def to_rows(batches: Batches) -> Rows:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                yield from batch[start : start + ROWS_AT_ONCE].to_pylist()
 
-def _to_rows(batches: Batches) -> Iterator[dict]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_AT_ONCE):
-            yield from batch[start : start + ROWS_AT_ONCE].to_pylist()
-
-
-def _to_batches(rows: Iterable[dict], schema: pa.Schema) -> Batches:
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += len(row["payload"] or b"")
-        if len(held) == ROWS_AT_ONCE or size >= BYTES_AT_ONCE:
+    def on_batches(batches: Batches) -> Batches:
+        held, size = [], 0
+        for row in function(to_rows(batches)):
+            held.append(row)
+            size += len(row["payload"] or b"")
+            if len(held) == ROWS_AT_ONCE or size >= BYTES_AT_ONCE:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, size = [], 0
+        if held:
             yield pa.RecordBatch.from_pylist(held, schema)
-            held, size = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held, schema)
+
+    return df.mapInArrow(on_batches, from_arrow_schema(schema))

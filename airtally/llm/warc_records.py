@@ -6,7 +6,7 @@ import re
 from urllib.parse import quote
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 BLANK_LINE = b"\r\n\r\n"
 NO_URL = "about:blank"
 
@@ -16,14 +16,16 @@ def payload_digest(sha1: bytes) -> str:
 
 
 def to_bytes(record: dict, date: str) -> bytes:
-    """A response, or a revisit if the record `refers_to` one. A revisit keeps the HTTP head only."""
+    """A response or, if the record `refers_to` one, a revisit, which has only the HTTP head."""
     is_revisit = record["refers_to"] is not None
-    block = HTTP_HEAD % record["payload_bytes"] + (b"" if is_revisit else record["payload"])
+    payload = b"" if is_revisit else record["payload"]
+    block = HTTP_HEAD % record["payload_bytes"] + BLANK_LINE + payload
+    url = re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), record["url"] or NO_URL)
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": f"<{record['record_id']}>",
         "WARC-Date": date,
-        "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: quote(m[0]), record["url"] or NO_URL),
+        "WARC-Target-URI": url,
         "WARC-Payload-Digest": f"sha1:{payload_digest(record['sha1'])}",
         "Content-Type": "application/http;msgtype=response",
         "Content-Length": len(block),
