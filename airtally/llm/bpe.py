@@ -7,7 +7,8 @@ unsigned integers of `id_bytes` bytes.
 
 Both operators give one row per input row, so null ids and repeated rows pass through. A null text
 counts as empty and has no tokens; long texts are encoded whole. A special token's string in a text
-becomes its id, and none is added. An empty table gives an empty result.
+becomes its id, and none is added. An empty table gives an empty result. Encoding looks only at
+`doc_id` and `text`; decoding keeps all other columns.
 """
 
 from collections.abc import Iterator
@@ -36,7 +37,7 @@ _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int = 4) -> DataFrame:
-    """Per row: `doc_id`, the packed `ids` of its `text`, and `n_tokens`. Other columns are unused."""
+    """Per row: `doc_id`, the packed `ids` of its `text`, and `n_tokens`."""
     if id_bytes not in (2, 4) or vocabulary.size > 256**id_bytes:
         raise ValueError("id_bytes must be 2 or 4, and wide enough for the vocabulary")
 
@@ -75,7 +76,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, id_bytes: int = 4) -> Dat
     return encoded.withColumn("text", decoded(F.coalesce("ids", F.lit(b""))))
 
 
-def encode_block(parts: list[pa.Array], vocabulary: Vocabulary, id_bytes: int) -> Iterator[pa.Array]:
+def encode_block(
+    parts: list[pa.Array], vocabulary: Vocabulary, id_bytes: int
+) -> Iterator[pa.Array]:
     """The packed ids of each array of texts. All arrays share one index of pairs."""
     chunks, first_chunks = zip(*map(_chunks, parts))
     chunks = pa.chunked_array(chunks).dictionary_encode().chunks

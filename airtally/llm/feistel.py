@@ -7,6 +7,7 @@ domain can be tabulated by anyone who may choose the input.
 """
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,29 +27,10 @@ class Feistel:
         self._direction = -1 if inverse else 1
 
     def digits(self, digits: Column, radices: Column, tweak: str) -> Column:
-        """Permute arrays of integers, each below its radix. Each `tweak` gives another permutation."""
-
-        def one_round(state: Column, number: Column, radices: Column) -> Column:
-            fixed = F.filter(state, lambda _, i: i % 2 != number % 2).cast("array<string>")
-            context = F.concat_ws(",", F.lit(tweak), number, F.size(state), fixed)
-            digest = F.sha2(F.concat(F.lit(self._key), F.sha2(context, 256)), 256)
-
-            def shift(seed: Column, i: Column) -> Column:
-                drawn = F.conv(F.substring(F.sha2(F.concat(seed, i), 256), 1, 15), 16, 10)
-                return F.when(i % 2 == number % 2, drawn.cast("long") * self._direction).otherwise(0)
-
-            return let(
-                digest,
-                lambda seed: F.transform(state, lambda x, i: F.pmod(x + shift(seed, i), radices[i])),
-            )
-
+        """Permute arrays of integers, each below its radix, in another way for each `tweak`."""
         numbers = F.lit(list(range(ROUNDS))[:: self._direction])
-        return let(
-            radices,
-            lambda bound: F.aggregate(
-                numbers, digits.cast("array<long>"), lambda state, n: one_round(state, n, bound)
-            ),
-        )
+        start = digits.cast("array<long>")
+        return let(radices, lambda known: F.aggregate(numbers, start, self._round(known, tweak)))
 
     def characters(self, text: Column, tweak: str) -> Column:
         """Permute a string of ASCII digits and letters. Each keeps its class and its case.
@@ -56,13 +38,32 @@ class Feistel:
         Case does not enter the permutation, so strings that differ only in case stay so.
         """
 
-        def permute(codes: Column) -> Column:
-            def first(code: Column) -> Column:
-                return F.when(code >= 97, 97).when(code >= 65, 65).otherwise(48)
+        def first(code: Column) -> Column:
+            letters = F.when(code >= ord("a"), ord("a")).when(code >= ord("A"), ord("A"))
+            return letters.otherwise(ord("0"))
 
+        def permute(codes: Column) -> Column:
             values = F.transform(codes, lambda code: code - first(code))
-            radices = F.transform(codes, lambda code: F.when(code >= 65, 26).otherwise(10))
+            radices = F.transform(codes, lambda code: F.when(code >= ord("A"), 26).otherwise(10))
             permuted = self.digits(values, radices, tweak)
-            return F.array_join(F.zip_with(codes, permuted, lambda old, x: F.chr(first(old) + x)), "")
+            spelled = F.zip_with(codes, permuted, lambda code, value: F.chr(first(code) + value))
+            return F.array_join(spelled, "")
 
         return let(F.transform(F.regexp_extract_all(text, F.lit("."), 0), F.ascii), permute)
+
+    def _round(self, radices: Column, tweak: str) -> Callable[[Column, Column], Column]:
+        """The halves are the digits at even and at odd places, and they take turns to move."""
+
+        def advance(state: Column, number: Column) -> Column:
+            fixed = F.filter(state, lambda _, place: place % 2 != number % 2).cast("array<string>")
+            context = F.sha2(F.concat_ws(",", F.lit(tweak), number, F.size(state), fixed), 256)
+
+            def moved(digit: Column, place: Column, seed: Column) -> Column:
+                drawn = F.conv(F.substring(F.sha2(F.concat(seed, place), 256), 1, 15), 16, 10)
+                shifted = F.pmod(digit + drawn.cast("long") * self._direction, radices[place])
+                return F.when(place % 2 == number % 2, shifted).otherwise(digit)
+
+            keyed = F.sha2(F.concat(F.lit(self._key), context), 256)
+            return let(keyed, lambda seed: F.transform(state, lambda x, i: moved(x, i, seed)))
+
+        return advance

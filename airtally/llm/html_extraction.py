@@ -8,7 +8,7 @@ look at markup and amounts of text, never at its words, so one model serves all
 
 Pages are handled one by one and nothing is shuffled, so null ids and repeated rows pass through. A
 null or empty page has the empty text. Long, deeply nested and malformed pages are read whole. An
-empty table gives an empty result.
+empty table gives an empty result, and columns other than `text` stay as they are.
 """
 
 from dataclasses import dataclass
@@ -56,7 +56,8 @@ class MainTextExtractor:
         pages = labelled.select(text_or_empty("html").alias("html"), text_or_empty().alias("text"))
         sample = pages.orderBy(F.xxhash64("html", "text")).limit(max_pages)
         rows = sample.mapInArrow(_labelled_outlines, "nodes binary").collect()
-        outlines = [np.frombuffer(row[0], np.int64).reshape(-1, len(NODE_FIELDS) + 1) for row in rows]
+        fields = len(NODE_FIELDS) + 1
+        outlines = [np.frombuffer(row["nodes"], np.int64).reshape(-1, fields) for row in rows]
         examples = []
         for start in range(0, len(outlines), PAGES_PER_STEP):
             some = outlines[start : start + PAGES_PER_STEP]
@@ -101,12 +102,13 @@ class PageTrees:
             [TO_TEXT, TO_TEXT_ELEMENT],
             TO_BOX,
         )
-        self.forest = Forest(parent + self._root, depth, kind, np.empty((TEMPLATES, len(kind)), int))
+        features = np.empty((TEMPLATES, len(kind)), int)
+        self.forest = Forest(parent + self._root, depth, kind, features)
         for number, values in enumerate(self._templates(hints, characters, linked)):
-            self.forest.features[number] = number * TEMPLATE_WIDTH + values
+            features[number] = number * TEMPLATE_WIDTH + values
 
     def states(self, is_main: np.ndarray) -> np.ndarray:
-        """All nodes' states, given the main blocks. The article is the smallest box with them all."""
+        """The nodes' states. The article is the smallest box that has all main blocks."""
         below = self._subtree_sums(is_main)
         has_all = (below == below[self._root]) & (below > 0) & (self.forest.kind == TO_BOX)
         states = np.where(below > 0, ARTICLE, BOILERPLATE)

@@ -10,8 +10,8 @@ After Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast
    posterior probability that it reaches the threshold falls below the tolerance.
 4. Only the nodes of surviving pairs have their shingles fetched, and are compared exactly.
 
-No link is false. With the defaults, a pair right at the threshold is missed with a probability of
-a few in a million, and a more similar pair far less often.
+No link is false. With the defaults, a pair right at the threshold is missed less than once in
+100,000 times, and a more similar pair far less often.
 
 Words are separated by white space and compared in lower case. A text of fewer words than a shingle
 is one shingle; a null or blank text has none and links with nothing, as does a null id. Long texts
@@ -46,6 +46,7 @@ BYTES_AT_ONCE = 4 * 2**20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The surviving pairs of one tile that hang together are verified together.
 CLUSTER = ["anchor", "table", "low_block", "high_block"]
+SURVIVOR = "node long, table int, low_block long, high_block long, anchor long, partners binary"
 
 
 def shingle_hashes(text: str, width: int) -> np.ndarray:
@@ -125,8 +126,7 @@ class JaccardJoin:
             F.lit(True).alias("home"),
         )
         tiles = deal_into_tiles(entries, nodes.select("node", "signature"), self.block_weight)
-        schema = "node long, table int, low_block long, high_block long, anchor long, partners binary"
-        survivors = tiles.mapInArrow(self._prune, schema)
+        survivors = tiles.mapInArrow(self._prune, SURVIVOR)
         return materialize(survivors.join(nodes.select("node", "fingerprint", "copies"), "node"))
 
     def _verified(self, survivors: DataFrame, texts: DataFrame) -> DataFrame:
@@ -196,7 +196,8 @@ class JaccardJoin:
                 partners, partner_offsets = unpack(rows["partners"], np.int64)
                 left = np.arange(len(rows)).repeat(np.diff(partner_offsets))
                 right = rows["node"].to_numpy().searchsorted(partners)
-                alike = _jaccard(*unpack(rows["shingles"], np.uint64), left, right) >= self.threshold
+                similarity = _jaccard(*unpack(rows["shingles"], np.uint64), left, right)
+                alike = similarity >= self.threshold
                 summaries.append(summarise(rows, left[alike], right[alike]))
             yield pa.concat_batches(summaries)
 

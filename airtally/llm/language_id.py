@@ -68,14 +68,15 @@ class NgramMatrix:
             in_use[rows] = in_use[-1] = True
             columns = in_use.cumsum() - 1
             presence = np.zeros((len(sizes), columns[-1] + 1), np.float32)
-            presence.put((np.arange(len(sizes)) * presence.shape[1]).repeat(sizes) + columns[rows], 1)
+            row_starts = np.arange(len(sizes)) * presence.shape[1]
+            presence.put(row_starts.repeat(sizes) + columns[rows], 1)
             shared = presence[:, :-1] @ self.rows.compress(in_use[:-1], axis=0).astype(np.float32)
             yield shared / np.sqrt(np.maximum(sizes, 1))[:, None]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What `LanguageTrainer.fit` learns: per n-gram of the landmarks, a weight for each language."""
+    """What `LanguageTrainer.fit` learns: per n-gram of the landmarks, a weight per language."""
 
     languages: list[str]
     weights: NgramMatrix
@@ -157,7 +158,8 @@ class LanguageTrainer:
         def to_spectra(batches: Batches) -> Batches:
             for batch in batches:
                 for rows, slots, offsets in _spectra(batch["text"], self.longest_ngram):
-                    yield batch[rows].drop_columns("text").append_column("slots", pack(slots, offsets))
+                    labels = batch[rows].drop_columns("text")
+                    yield labels.append_column("slots", pack(slots, offsets))
 
         drawn = top_per_group(labelled.drop("text"), ["lang"], ["draw"], per_language)
         limits = drawn.groupBy("lang").agg(F.max("draw")).collect()
@@ -185,8 +187,8 @@ class LanguageTrainer:
 
         parts = sample.mapInArrow(moments, "moments binary").collect()
         total = sum(np.frombuffer(part["moments"]) for part in parts).reshape(count, -1)
-        among = np.array([presence.rows[rows].sum(axis=0) for rows in places]) / np.outer(norms, norms)
-        system = total[:, :count] + self.ridge * among
+        shared = np.array([presence.rows[rows].sum(axis=0) for rows in places])
+        system = total[:, :count] + self.ridge * shared / np.outer(norms, norms)
         return np.linalg.lstsq(system, total[:, count:], rcond=1e-12)[0]
 
 

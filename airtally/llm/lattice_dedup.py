@@ -76,7 +76,7 @@ class LatticeDedup:
             raise ValueError("Need a threshold in (0, 1), a table and a block")
 
     def components(self, embeddings: DataFrame) -> DataFrame:
-        """Per `vec_id`: `n_links`, `component_id`, the smallest id that links lead to, and `kept`."""
+        """Per `vec_id`: `n_links`, the smallest id that links lead to, and if it is `kept`."""
         vector = F.col("embedding")
         usable = (
             F.isnotnull("label")
@@ -128,7 +128,7 @@ class LatticeDedup:
             own = (2 * centres).astype(np.int64).reshape(per_table) @ factors.reshape(-1, 1)
             remoteness = ((centres - points) @ steps.T).reshape(per_table)
             nearest = remoteness.argpartition(self.probes, axis=2)[:, :, : self.probes]
-            keys[start : start + len(part)] = np.concatenate([own, own + step_keys[nearest]], axis=2)
+            keys[start : start + len(part)] = np.dstack([own, own + step_keys[nearest]])
         return keys
 
     def _cells(self, vectors: pa.Array, scopes: pa.Array) -> pa.Array:
@@ -159,14 +159,15 @@ class LatticeDedup:
             visited = (keys[host] == keys[guest, :1]).any(axis=1)
             earlier = (number < table[host]) & (visits | visited)
             # Two vectors that probe each other's cells are verified in that of the smaller node.
-            other_cell = (number == table[host]) & visited & ~home[guest] & (node[guest] < node[host])
+            mutual = (number == table[host]) & visited & ~home[guest]
+            other_cell = mutual & (node[guest] < node[host])
             here = ~(earlier | other_cell)
             host, guest = host[here], guest[here]
         return host, guest
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two so that no square overflows."""
+    """Vectors of one length as doubles, scaled by powers of two so that no square overflows."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
@@ -181,5 +182,5 @@ def _cosines(vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarr
         pairs = np.flatnonzero(fits[left] & fits[right])
         for part in slices(np.full(len(pairs), length), NUMBERS_AT_ONCE):
             a, b = row[left[pairs[part]]], row[right[pairs[part]]]
-            cosines[pairs[part]] = np.einsum("ij,ij->i", matrix[a], matrix[b]) / (norms[a] * norms[b])
+            cosines[pairs[part]] = np.vecdot(matrix[a], matrix[b]) / (norms[a] * norms[b])
     return cosines

@@ -10,13 +10,14 @@ exact, cover all documents, and are no larger than the vocabulary.
 3. A seed opens a window. Its unused neighbours fill it, best first. The one that overflows is cut,
    and its rest is the seed of the next window. So only a shard's last sequence has any padding.
 
-Every input row is packed, repeated rows and null ids too. Null ids or an empty text leave just the
+Every input row is packed, repeated rows and null ids too. A null or empty text leaves just the
 end token, and a long document runs over several sequences. Ties go to the smaller id. An empty
 table gives an empty result, and columns other than `doc_id` and `ids` play no part.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.batches import Batches, offsets_of, pack, ranges, run_offsets, slices, unpack
+from airtally.llm.batches import Batches, offsets_of, pack, ranges, slices, unpack
 from airtally.workspace import materialize
 
 K1, B = 1.2, 0.75
@@ -34,14 +35,15 @@ PIECE = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 
 def term_counts(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each document's distinct terms in order, how often it has them, and their offsets."""
-    ordered, bounds = ids.astype(np.uint32), offsets.tolist()
-    for start, stop in zip(bounds, bounds[1:]):
+    ordered = ids.astype(np.uint32)
+    for start, stop in pairwise(offsets.tolist()):
         ordered[start:stop].sort()
     is_first = np.ones(len(ids) + 1, bool)
     np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:-1])
     is_first[offsets] = True
     firsts = np.flatnonzero(is_first)
-    return ordered.take(firsts[:-1]).astype(ids.dtype), np.diff(firsts), firsts.searchsorted(offsets)
+    terms = ordered.take(firsts[:-1]).astype(ids.dtype)
+    return terms, np.diff(firsts), firsts.searchsorted(offsets)
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,8 @@ class Bm25:
     def topics(self, ids: np.ndarray, offsets: np.ndarray) -> list[int]:
         """Each document's term of greatest weight; 0 if it is empty."""
         terms, weights, term_offsets = self.weights(ids, offsets)
-        bounds = term_offsets.tolist()
-        return [terms[a + weights[a:b].argmax()] if b > a else 0 for a, b in zip(bounds, bounds[1:])]
+        spans = pairwise(term_offsets.tolist())
+        return [terms[a + weights[a:b].argmax()] if b > a else 0 for a, b in spans]
 
 
 class InvertedIndex:
@@ -85,7 +87,9 @@ class InvertedIndex:
         if len(terms) > query_terms:
             terms = terms.take(self._weights[own].argpartition(-query_terms)[-query_terms:])
         postings = ranges(self._posting_starts.take(terms), self._posting_counts.take(terms))
-        return np.bincount(self._posted.take(postings), self._posted_weights.take(postings), self._count)
+        return np.bincount(
+            self._posted.take(postings), self._posted_weights.take(postings), self._count
+        )
 
 
 @dataclass(frozen=True)
@@ -116,7 +120,8 @@ class RetrievalPacker:
             return self._pack_shard(shard, bm25)
 
         fields = [f"doc_id {docs.dtypes[0][1]}", *(f"{name} long" for name in PIECE), "ids binary"]
-        return self._with_shard(docs, bm25).groupBy("shard").applyInArrow(pack_shard, ", ".join(fields))
+        shards = self._with_shard(docs, bm25).groupBy("shard")
+        return shards.applyInArrow(pack_shard, ", ".join(fields))
 
     def _unpacked(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows in slices(pc.binary_length(column).to_numpy(), BYTES_AT_ONCE):

@@ -5,7 +5,9 @@ from collections import defaultdict
 from html import unescape
 
 # Elements that hold running text, and elements that hold other blocks.
-TEXT_TAGS = "p h1 h2 h3 h4 h5 h6 li dt dd td th pre caption figcaption address summary legend".split()
+TEXT_TAGS = (
+    "p h1 h2 h3 h4 h5 h6 li dt dd td th pre caption figcaption address summary legend"
+).split()
 BOX_TAGS = (
     "div article main section nav aside header footer form fieldset dialog menu details center "
     "ul ol dl table thead tbody tfoot tr blockquote figure hgroup"
@@ -13,7 +15,9 @@ BOX_TAGS = (
 PAGE, TEXT = 0, 1
 TAG_CODES = {tag: code for code, tag in enumerate([*TEXT_TAGS, *BOX_TAGS], start=2)}
 # Elements without an end, and those that stand for the page itself.
-SKIPPED_TAGS = set("area base col embed img input link meta source track wbr html head body".split())
+SKIPPED_TAGS = set(
+    "area base col embed img input link meta source track wbr html head body".split()
+)
 # Elements whose text a reader does not see as text of the page.
 RAW_TEXT_TAGS = "script style title textarea noscript iframe".split()
 UNSEEN_TAGS = set("template svg object canvas audio video select button datalist".split())
@@ -62,7 +66,7 @@ NODE_FIELDS = ("parent", "depth", "tag", "hints", "characters", "link_characters
 class Outline:
     """`nodes` holds the `NODE_FIELDS` in page order, and `texts` the text of each `TEXT` node.
 
-    Tags may be unclosed or stray. References are decoded, and white space becomes single spaces.
+    Tags may be unclosed or stray. Entities are decoded, and white space becomes single spaces.
     """
 
     def __init__(self, html: str):

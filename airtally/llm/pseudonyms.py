@@ -9,7 +9,7 @@ and case do not enter the permutation: one card or day stays linked however it i
 | --- | --- | --- |
 | `email` | it has the form | punctuation, letters beyond ASCII, the top-level domain |
 | `iban` | it passes the mod 97 check | the country; the check digits are made to fit |
-| `card` | it passes Luhn's check, or has 16 digits | Luhn's remainder, so a mistyped card stays one |
+| `card` | it passes Luhn's check, or has 16 digits | Luhn's remainder |
 | `ssn` | its area, group and serial can be issued | |
 | `phone` | it has 8 to 15 digits | |
 | `ipv4` | its four numbers are below 256 | the width of each number |
@@ -65,7 +65,8 @@ def _card(value: Column, cipher: Feistel) -> Column:
         return _fill(value, r"\d", F.concat(body, check))
 
     valid = (F.length(digits) == 16) | (_luhn(digits) == 0)
-    return F.when(valid, let(cipher.characters(F.left(digits, F.length(digits) - 1), "card"), rewritten))
+    without_check = F.left(digits, F.length(digits) - 1)
+    return F.when(valid, let(cipher.characters(without_check, "card"), rewritten))
 
 
 def _ssn(value: Column, cipher: Feistel) -> Column:
@@ -102,11 +103,10 @@ def _date(layout: str) -> Callable[[Column, Feistel], Column]:
         fields = (F.substring(value, layout.index(f) + 1, len(f)) for f in ("yyyy", "MM", "dd"))
         day = F.datediff(F.concat_ws("-", *fields).try_cast("date"), F.lit(FIRST_DAY))
         places = F.array(F.floor(day / DAY_RADICES[1]), day % DAY_RADICES[1])
-        moved = let(
-            cipher.digits(places, F.lit(list(DAY_RADICES)), "date"),
-            lambda new: F.date_add(F.lit(FIRST_DAY), (new[0] * DAY_RADICES[1] + new[1]).cast("int")),
-        )
-        return F.when(day.isNotNull(), F.date_format(moved.cast("timestamp_ntz"), layout))
+        permuted = cipher.digits(places, F.lit(list(DAY_RADICES)), "date")
+        new_day = let(permuted, lambda new: new[0] * DAY_RADICES[1] + new[1])
+        moved = F.date_add(F.lit(FIRST_DAY), new_day.cast("int")).cast("timestamp_ntz")
+        return F.when(day.isNotNull(), F.date_format(moved, layout))
 
     return rewrite
 
@@ -159,22 +159,25 @@ def pseudonymise(text: Column, key: str, inverse: bool = False) -> Column:
     cipher = Feistel(key, inverse)
 
     def replacement(value: Column) -> Column:
-        choice = F
-        for form in FORMATS:
-            found = F.struct(F.lit(form.kind).alias("kind"), form.rewrite(value, cipher).alias("new"))
-            choice = choice.when(value.rlike(f"^(?:{form.pattern})$"), found)
-        return choice
-
-    def rewritten(values: Column, found: Column) -> Column:
-        written = F.zip_with(found["new"], values, lambda new, old: F.coalesce(new, old))
-        pieces = F.zip_with(F.split(text, CANDIDATE), written, lambda a, b: F.concat_ws("", a, b))
-        kinds = F.filter(found, lambda one: one["new"].isNotNull())["kind"]
-        return F.struct(F.array_join(pieces, "").alias("text"), kinds.alias("kinds"))
-
-    searched = let(
-        F.regexp_extract_all(text, F.lit(CANDIDATE), 0),
-        lambda values: let(F.transform(values, replacement), lambda found: rewritten(values, found)),
-    )
+        """The kind and pseudonym that the first format to match a whole value gives it."""
+        choices = [
+            F.when(
+                value.rlike(f"^(?:{form.pattern})$"),
+                F.struct(F.lit(form.kind).alias("kind"), form.rewrite(value, cipher).alias("new")),
+            )
+            for form in FORMATS
+        ]
+        return F.coalesce(*choices)
+
+    def rewritten(values: Column) -> Column:
+        def assembled(found: Column) -> Column:
+            kinds = F.filter(found, lambda one: one["new"].isNotNull())["kind"]
+            new_text = _substitute(text, CANDIDATE, values, found["new"])
+            return F.struct(new_text.alias("text"), kinds.alias("kinds"))
+
+        return let(F.transform(values, replacement), assembled)
+
+    searched = let(_matches(text, CANDIDATE), rewritten)
     untouched = F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds"))
     return F.when(text.rlike("[0-9@]"), searched).otherwise(untouched)
 
@@ -188,11 +191,20 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+
+def _substitute(text: Column, pattern: str, matches: Column, new: Column) -> Column:
+    """`text` with each of the `matches` of `pattern` replaced, where `new` has a value for it."""
+    chosen = F.zip_with(new, matches, lambda value, match: F.coalesce(value, match))
+    pieces = F.zip_with(F.split(text, pattern), chosen, lambda gap, x: F.concat_ws("", gap, x))
+    return F.array_join(pieces, "")
+
+
 def _fill(template: Column, slot: str, characters: Column) -> Column:
-    """`template` with `characters` in the first places that match the one-character pattern `slot`."""
-    old, new = F.regexp_extract_all(template, F.lit(slot), 0), F.regexp_extract_all(characters, F.lit("."), 0)
-    filled = F.zip_with(new, old, lambda a, b: F.coalesce(a, b))
-    return F.array_join(F.zip_with(F.split(template, slot), filled, lambda a, b: F.concat_ws("", a, b)), "")
+    """`template` with `characters` in the first places that match the character class `slot`."""
+    return _substitute(template, slot, _matches(template, slot), _matches(characters, "."))
 
 
 def _luhn(digits: Column) -> Column:

@@ -38,12 +38,12 @@ log = logging.getLogger(__name__)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies and its number of links, on five-word shingles at 0.8."""
+    """Each document's class of near copies and number of links, on five-word shingles at 0.8."""
     return JaccardJoin().classes(read_corpus(spark, data_dir, "documents"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by a model that has not seen the fifth of them marked `held_out`."""
+    """Each document's language, by a model that has not seen the fifth marked `held_out`."""
     docs = read_corpus(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = LanguageTrainer().fit(docs.where(~held_out))
@@ -128,7 +128,7 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's record as read back from a new archive, with the page that a revisit refers to."""
+    """Each page's record as read back from a new archive, and the page that it revisits."""
     archive = WarcArchive(spark, scratch_folder(spark)).write(read_corpus(spark, data_dir, "pages"))
     return archive.with_original_page(archive.records(payloads=False)).select(
         "page_id",

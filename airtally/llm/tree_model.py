@@ -1,7 +1,7 @@
 """A conditional random field on trees, with exact marginals by sum-product message passing.
 
 Each node has a state, scored by the weights of its features. A potential that depends on the kind
-of the child ties its state to its parent's. Many trees are handled as one forest, a level at a time.
+of the child ties its state to its parent's. Trees are handled together, a level at a time.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,9 @@ class Forest:
     `features` has a row per feature template, holding each node's feature number.
     """
 
-    def __init__(self, parent: np.ndarray, depth: np.ndarray, kind: np.ndarray, features: np.ndarray):
+    def __init__(
+        self, parent: np.ndarray, depth: np.ndarray, kind: np.ndarray, features: np.ndarray
+    ):
         self.parent, self.kind, self.features = parent, kind, features
         by_depth = depth.argsort(kind="stable")
         self.roots, *self.levels = np.split(by_depth, offsets_of(np.bincount(depth))[1:-1])

@@ -47,7 +47,9 @@ class Vocabulary:
         self.size = max([*ids.values(), *self.special_ids.values()]) + 1
 
         self._folds = _folds_text(spec)
-        splitter = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
+        # The library only ever cuts unusual text into words here, so it gets no tokens or merges.
+        bare_model = model | {"vocab": {}, "merges": []}
+        splitter = Tokenizer.from_str(json.dumps(spec | {"model": bare_model}))
         self._normalizer, self._pre_tokenizer = splitter.normalizer, splitter.pre_tokenizer
         specials = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
@@ -77,7 +79,8 @@ class Vocabulary:
                 words.append(part.encode())
             else:
                 part = self._normalizer.normalize_str(part) if self._folds else part
-                words += [self._bytes(word) for word, _ in self._pre_tokenizer.pre_tokenize_str(part)]
+                pieces = self._pre_tokenizer.pre_tokenize_str(part)
+                words += [self._bytes(word) for word, _ in pieces]
         return words
 
     def lone_words(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
