@@ -29,7 +29,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep one row: the longest, then the lowest id."""
+    """Of texts that are equal but for white space, keep the longest, then the lowest id."""
     return white_space_dedup().drop_copies(docs)
 
 
