@@ -7,8 +7,9 @@ exact, cover all documents, and are no larger than the vocabulary.
 1. Each document is routed by its most telling term. Terms are laid end to end by the tokens that
    they attract and cut into shards of equal size, which spreads a hot term over many shards.
 2. A task builds a BM25 inverted index of a shard, on all terms of all its documents.
-3. A seed opens a window. Its unused neighbours fill it, best first. The one that overflows is cut,
-   and its rest is the seed of the next window. So only a shard's last sequence has any padding.
+3. A seed opens a window, and its whole text is the query. Its unused neighbours fill the window,
+   best first. The one that overflows is cut, and its rest is the seed of the next window. So only
+   a shard's last sequence has any padding.
 
 Every input row is packed, repeated rows and null ids too. A null or empty text leaves just the
 end token, and a long document runs over several sequences. Ties go to the smaller id. An empty
@@ -29,6 +30,7 @@ from airtally.llm.batches import Batches, offsets_of, pack, ranges, slices, unpa
 from airtally.workspace import materialize
 
 K1, B = 1.2, 0.75
+COMMON_SHARE = 1 / 16
 BYTES_AT_ONCE = 2**19
 PIECE = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 
@@ -69,27 +71,37 @@ class Bm25:
 
 
 class InvertedIndex:
-    """The postings of a shard: for each term, the documents that have it and its weight there."""
+    """The postings of a shard: for each term, the documents that have it and its weight there.
+
+    A rare term's postings are a list. A common term's are a row with a weight for every document,
+    which is much faster to add up.
+    """
 
     def __init__(self, bm25: Bm25, ids: np.ndarray, offsets: np.ndarray):
-        self._terms, self._weights, self._offsets = bm25.weights(ids, offsets)
-        self._count = len(offsets) - 1
-        by_term = self._terms.argsort(kind="stable")
-        owners = np.arange(self._count, dtype=np.int32).repeat(np.diff(self._offsets))
-        self._posted, self._posted_weights = owners.take(by_term), self._weights.take(by_term)
-        self._posting_counts = np.bincount(self._terms, minlength=len(bm25.idf))
-        self._posting_starts = offsets_of(self._posting_counts)
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """The BM25 score of every document for the seed's `query_terms` weightiest terms."""
-        own = slice(self._offsets[seed], self._offsets[seed + 1])
-        terms = self._terms[own]
-        if len(terms) > query_terms:
-            terms = terms.take(self._weights[own].argpartition(-query_terms)[-query_terms:])
-        postings = ranges(self._posting_starts.take(terms), self._posting_counts.take(terms))
-        return np.bincount(
-            self._posted.take(postings), self._posted_weights.take(postings), self._count
-        )
+        terms, weights, self._offsets = bm25.weights(ids, offsets)
+        self._terms, count = terms, len(offsets) - 1
+        owners = np.arange(count, dtype=np.int32).repeat(np.diff(self._offsets))
+        having = np.bincount(terms, minlength=len(bm25.idf))
+        self._is_common = having > COMMON_SHARE * count
+
+        common = self._is_common.take(terms)
+        self._row_of = self._is_common.cumsum() - 1
+        self._rows = np.zeros((self._row_of[-1] + 1, count), np.float32)
+        self._rows.put(self._row_of.take(terms[common]) * count + owners[common], weights[common])
+
+        rare = np.flatnonzero(~common)
+        by_term = rare.take(terms.take(rare).argsort(kind="stable"))
+        self._listed, self._listed_weights = owners.take(by_term), weights.take(by_term)
+        self._list_lengths = np.where(self._is_common, 0, having)
+        self._list_starts = offsets_of(self._list_lengths)
+
+    def scores(self, seed: int) -> np.ndarray:
+        """The BM25 score of every document for a query of all the seed's distinct terms."""
+        terms = self._terms[self._offsets[seed] : self._offsets[seed + 1]]
+        rows = self._rows.take(self._row_of.take(terms[self._is_common.take(terms)]), axis=0)
+        postings = ranges(self._list_starts.take(terms), self._list_lengths.take(terms))
+        holders, weights = self._listed.take(postings), self._listed_weights.take(postings)
+        return rows.sum(axis=0) + np.bincount(holders, weights, rows.shape[1])
 
 
 @dataclass(frozen=True)
@@ -97,15 +109,14 @@ class RetrievalPacker:
     """Packs the output of `bpe.encode` into sequences of at most `window` tokens.
 
     Each document is followed by `end_id`. A shard holds about `shard_tokens` tokens, which bounds
-    a task's memory. A seed's query is its `query_terms` weightiest terms, from its whole text.
+    a task's memory and the cost of a query.
     """
 
     vocabulary_size: int
     end_id: int
     id_bytes: int = 4
     window: int = 2_048
-    shard_tokens: int = 2**21
-    query_terms: int = 32
+    shard_tokens: int = 2**20
 
     def pack(self, encoded: DataFrame) -> DataFrame:
         """One row per piece of a document, with its packed `ids`.
@@ -196,7 +207,7 @@ class RetrievalPacker:
             used[best], scores[best] = True, -1
             opens_window = filled == 0 or filled + lengths[best] > self.window
             if opens_window:
-                scores = np.where(used, -1, index.scores(best, self.query_terms))
+                scores = np.where(used, -1, index.scores(best))
             filled = (filled + lengths[best]) % self.window
         return order
 

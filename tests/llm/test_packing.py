@@ -5,7 +5,7 @@ from math import log
 import numpy as np
 import pytest
 
-from airtally.llm import queries
+from airtally.llm import packing, queries
 from airtally.llm.batches import offsets_of
 from airtally.llm.packing import Bm25, InvertedIndex, RetrievalPacker, sequences
 from tests.llm.samples import library_tokenizer, prose, sample_rows, with_clashing_columns
@@ -75,8 +75,10 @@ def test_a_hot_group_of_copies_is_spread_over_shards_whatever_the_partitioning(s
     assert rows_of(packer.pack(encoded.repartition(3)), "sequence_id", "offset", "doc_id") == pieces
 
 
-def test_the_index_gives_the_scores_of_the_formula():
-    docs = [[0, 0, 1, 3], [1, 2], [], [0, 3, 3, 3, 2]]
+@pytest.mark.parametrize("common_share", [0, 0.6, 1])
+def test_the_index_gives_the_scores_of_the_formula(monkeypatch, common_share):
+    monkeypatch.setattr(packing, "COMMON_SHARE", common_share)
+    docs = [[0, 0, 1, 3], [1, 3], [], [0, 3, 3, 3, 2]]
     having = [sum(term in doc for doc in docs) for term in range(4)]
     idf = [log(1 + (4.5 - count) / (count + 0.5)) for count in having]
     ids, offsets = np.array(sum(docs, []), np.uint16), offsets_of([len(doc) for doc in docs])
@@ -86,4 +88,4 @@ def test_the_index_gives_the_scores_of_the_formula():
         return idf[term] * doc.count(term) * 2.2 / (doc.count(term) + 0.3 + 0.9 * len(doc) / 2.75)
 
     expected = [sum(weight(term, doc) for term in set(docs[0])) for doc in docs]
-    assert index.scores(0, query_terms=10) == pytest.approx(expected)
+    assert index.scores(0) == pytest.approx(expected)
