@@ -1,6 +1,7 @@
 """The streaming jobs, each run until it has caught up with the data folder."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,7 +36,8 @@ def collect_ended_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_ended_streaming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same endings from sightings that land in order, by watermark and session window."""
-    job, table = watermarked.follow_endings, watermarked.prompt_ending_table
+    # Everything that has landed is read as one batch, so there is nothing to wait for.
+    job, table = partial(watermarked.follow_endings, late_polls=0), watermarked.prompt_ending_table
     return _caught_up(job, table, spark, data_dir, "sightings", "polls").select(*_ENDING)
 
 
@@ -68,7 +70,7 @@ def streaming_poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_hourly_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tagged streams and their peak audience per hour and game, late pages included."""
     job, table = monitoring.track_hourly_audience, monitoring.audience_table
-    return _caught_up(job, table, spark, data_dir, "sightings").drop("day")
+    return _caught_up(job, table, spark, data_dir, "sightings").drop("day", "hour")
 
 
 def streaming_curated_streams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,8 @@ def streaming_curated_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_broadcaster_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broadcaster seen with the tag, so that the video fetch need not rescan old files."""
     job, table = curation.register_broadcasters, curation.registry_table
-    return _caught_up(job, table, spark, data_dir, "sightings").drop("last_listing", "updated_at")
+    registry = _caught_up(job, table, spark, data_dir, "sightings")
+    return registry.drop("last_listing", "version", "bucket")
 
 
 def streaming_archive_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The few file operations that Spark's writers lack, on any file system that Hadoop supports."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_PART_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
 
 class Location:
     """A file or folder on shared storage."""
@@ -44,10 +47,30 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def partition_folders(self, depth: int) -> list[str]:
-        """The relative paths of the `column=value` folders that lie `depth` levels below."""
-        found = self._fs.globStatus((self / "/".join(["*=*"] * depth))._path)
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+    def partition_folders(self, depth: int) -> dict[str, int]:
+        """The `column=value` folders `depth` levels below, with the time each last changed."""
+        return self._matches(["*=*"] * depth)
+
+    def part_files(self, depth: int) -> list[str]:
+        """The relative paths of the data files in the partition folders `depth` levels below."""
+        return list(self._matches([*["*=*"] * depth, "part-*"]))
+
+    def write_ids(self) -> set[str]:
+        """The writes behind all data files below: Spark names each one's files after a UUID."""
+        ids = set()
+        for name in self.names():
+            if part := _PART_FILE.match(name):
+                ids.add(part[1])
+            elif not name.startswith(("_", ".")):
+                ids |= {name} if (self / name).is_file() else (self / name).write_ids()
+        return ids
+
+    def _matches(self, patterns: list[str]) -> dict[str, int]:
+        def relative(status) -> str:
+            return "/".join(status.getPath().toString().split("/")[-len(patterns) :])
+
+        found = self._fs.globStatus((self / "/".join(patterns))._path)
+        return {relative(status): status.getModificationTime() for status in found}
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -74,4 +97,8 @@ class Location:
         own = self / uuid.uuid4().hex
         own.make_folder()
         yield own
-        own._fs.delete(own._path, True)
+        own.remove()
+
+    def remove(self) -> None:
+        """Only for a folder that this process has made, together with everything in it."""
+        self._fs.delete(self._path, True)

@@ -1,15 +1,18 @@
-"""Replacing a folder, or some of its subfolders, so that a stop never leaves it half-written.
+"""Changing a folder, or some of its subfolders, so that a stop never leaves it half-written.
 
 New content is first written in full below `_staging/`. A note then lists what it replaces. The old
-folders move to `_replaced/`, where they stay until an operator prunes them, and the new ones move
-in. Each step renames the note, so the next run can finish a swap that was cut short. Data is
-written only once, and nothing that existed before is deleted.
+folders move to `_replaced/` and the new folders or files move in. Each step renames the note, so
+the next run can finish a swap that was cut short. Data is written only once.
+
+Nothing that existed before a process started is ever deleted. Of the old copies whose data a
+process wrote itself, as a streaming job does with every batch, it keeps the latest few per table.
 """
 
 import json
+from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from airtally.sources.files import Location
 
@@ -18,6 +21,26 @@ WHOLE = ("",)
 
 _RETIRING, _PUBLISHING, _DONE = "retiring", "publishing", "done"
 
+# The Spark setting for how many of its own old copies of a table a process keeps.
+KEEP_SETTING, DEFAULT_KEEP = "spark.airtally.replaced.keep", 3
+
+
+@dataclass
+class _OwnWork:
+    """What this process has written into one target, and retired from it again."""
+
+    write_ids: set[str] = field(default_factory=set)
+    old_copies: deque[str] = field(default_factory=deque)
+
+    def retire(self, copy: Location) -> None:
+        if (writes := copy.write_ids()) and writes <= self.write_ids:
+            self.old_copies.append(copy.path)
+        while len(self.old_copies) > int(copy.spark.conf.get(KEEP_SETTING, str(DEFAULT_KEEP))):
+            Location(copy.spark, self.old_copies.popleft()).remove()
+
+
+_own_work: dict[str, _OwnWork] = defaultdict(_OwnWork)
+
 
 @dataclass(frozen=True)
 class Swap:
@@ -30,19 +53,25 @@ class Swap:
     def content(self) -> Location:
         return self.folder / "content"
 
+    @property
+    def retired(self) -> Location:
+        return self.target.parent / "_replaced" / self.target.name / self.folder.name
+
     def commit(self, outgoing: Sequence[str] = WHOLE, incoming: Sequence[str] = WHOLE) -> None:
         """Retire the subfolders `outgoing` of the target and move in `incoming` of the content."""
+        own = _own_work[self.target.path]
+        own.write_ids |= self.content.write_ids()
         if not self.target.exists():
             self.content.rename(self.target)
             return
         (self.folder / "draft").write_text(json.dumps({_RETIRING: outgoing, _PUBLISHING: incoming}))
         (self.folder / "draft").rename(self.folder / _RETIRING)
         self.finish()
+        own.retire(self.retired)
 
     def finish(self) -> None:
         """Make the moves that are still to be made."""
-        retired = self.target.parent / "_replaced" / self.target.name / self.folder.name
-        self._step(_RETIRING, _PUBLISHING, self.target, retired)
+        self._step(_RETIRING, _PUBLISHING, self.target, self.retired)
         self._step(_PUBLISHING, _DONE, self.content, self.target)
 
     def is_unfinished(self) -> bool:

@@ -1,13 +1,13 @@
 """Plain Parquet tables that jobs can change without ever leaving them half-written.
 
-Whatever replaces rows is staged in full and then swapped in, partition by partition. If the process
-stops in the middle of that, readers are served the new rows and the next writer finishes the swap.
+Every change is staged in full and then moved in, by whole partitions or by added files. If the
+process stops midway, readers are served the new rows and the next writer finishes the swap.
 A table has one writer at a time.
 """
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtally.operators.relational import last_per_key
 from airtally.sources.files import Location
 from airtally.sources.staging import WHOLE, recover, staged, unfinished_swap
 from airtally.workspace import materialize
 
-# A table without partitions is read whole, so its appended files are merged now and then.
-MAX_APPENDED_FILES = 200
+# A partition that holds the files of this many writes is rewritten rather than appended to.
+MAX_APPENDS = 64
 
 _STAMP = "_stamp-"
 
@@ -77,15 +78,39 @@ class StoredTable:
     def exists(self) -> bool:
         return self.location.exists() or unfinished_swap(self.location) is not None
 
-    def read(self) -> DataFrame:
-        """The rows as of the last change that was staged in full; none before the first."""
-        stored, swap = self._load(self.location), unfinished_swap(self.location)
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows as of the last change that was staged in full; none before the first.
+
+        If `partitions` names some folders, no others are even listed.
+        """
+        stored, swap = self._load(self.location, partitions), unfinished_swap(self.location)
         if swap is None:
             return stored
-        outdated = swap.outdated()
+        outdated, incoming = swap.outdated(), self._load(swap.content, partitions)
         if tuple(outdated) == WHOLE:
-            return self._load(swap.content)
-        return stored.where(~self._within(outdated)).unionByName(self._load(swap.content))
+            return incoming
+        return stored.where(~self._within(outdated)).unionByName(incoming)
+
+    def partitions(self) -> dict[str, int]:
+        """For the table's writer: all partition folders, with the time that each last changed."""
+        self._begin()
+        return self.location.partition_folders(len(self.partition_by))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The folders that `rows` belong in. For a table without partitions that is the whole."""
+        found = rows.select(self.partition_values()).distinct().collect()
+        return sorted(self.partition_folder(values) for (values,) in found)
+
+    def partition_values(self) -> Column:
+        return F.array(*(F.col(name).cast("string") for name in self.partition_by))
+
+    def partition_folder(self, values: Iterable) -> str:
+        def spelled(value) -> str:
+            text = _NULL_PARTITION if value in (None, "") else str(value)
+            return _ESCAPED_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", text)
+
+        pairs = zip(self.partition_by, values, strict=True)
+        return "/".join(f"{column}={spelled(value)}" for column, value in pairs)
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the table's columns, defaults filled in."""
@@ -110,19 +135,22 @@ class StoredTable:
     def replace_partitions(self, rows: DataFrame, where: Column, check_key: bool = False) -> None:
         """Put `rows` in place of the partitions `where`, within which they must lie."""
         self._begin()
-        self._commit(rows, self._partitions_of(self.read().where(where)), check_key)
+        self._commit(rows, self.partitions_of(self.read().where(where)), check_key)
 
-    def replace_where(self, scope: Column, rows: DataFrame) -> None:
+    def replace_where(
+        self, scope: Column, rows: DataFrame, partitions: Sequence[str] | None = None
+    ) -> None:
         """Make the distinct `rows` the table's whole content within `scope`.
 
-        Rows that are already stored are not written again. If none has to go, the rest is simply
-        appended; otherwise the partitions that differ are rewritten.
+        Rows that are already stored are not written again, and a partition is only rewritten if a
+        row has to go from it. If the `partitions` that `scope` can reach are given, only they are
+        read, so the cost does not grow with the table.
         """
         self._begin()
         if not self.location.exists():
             self._commit(rows)
             return
-        stored = self.read()
+        stored = self.read(partitions)
         wanted = self.conformed(rows).withColumn("_new", F.lit(True))
         both = wanted.unionByName(stored.where(scope).withColumn("_new", F.lit(False)))
         compared = materialize(
@@ -131,23 +159,24 @@ class StoredTable:
             )
         )
         differing = compared.where(F.col("_wanted") != F.col("_stored"))
-        if not (touched := self._partitions_of(differing)):
-            return
-        fragmented = not self.partition_by and len(self.location.names()) > MAX_APPENDED_FILES
-        if fragmented or not differing.where("_stored").isEmpty():
-            outside = stored.where(~scope.eqNullSafe(True))
-            content = outside.unionByName(compared.where("_wanted").select(*self.schema.names))
-            content = content.where(self._within(touched))
-            self._commit(content.hint("rebalance") if fragmented else content, touched)
-        else:
-            self._writer(differing).mode("append").save(self.location.path)
+        confirmed = self.conformed(compared.where("_wanted AND _stored"))
+        self._change(
+            differing.withColumnRenamed("_stored", "_goes"),
+            lambda old: old.where(~scope.eqNullSafe(True)).unionByName(confirmed),
+            differing.where("_wanted"),
+        )
 
     def merge(
-        self, rows: DataFrame, supersedes: Callable[[Column, Column], Column] | None = None
+        self,
+        rows: DataFrame,
+        supersedes: Callable[[Column, Column], Column] | None = None,
+        partitions: Sequence[str] | None = None,
+        combine: Callable[[Column, Column], Column] = lambda new, old: new,
     ) -> DataFrame:
-        """Upsert `rows`, one per key, rewriting only the partitions that change.
+        """Upsert `rows`, one per key, rewriting only the partitions in which a row is replaced.
 
-        A row replaces the stored one where `supersedes(new, old)`, by default where they differ.
+        `combine(new, old)` replaces the stored row where `supersedes(new, old)`, by default where
+        they differ. If the `partitions` that may hold the keys are given, only they are searched.
         Returns the key of each row with its `action`: 'inserted', 'updated' or 'kept'.
         """
         self._begin()
@@ -155,7 +184,7 @@ class StoredTable:
         if not self.location.exists():
             self._commit(rows)
             return rows.select(*key, F.lit("inserted").alias("action"))
-        stored, whole = self.read(), F.struct(*self.schema.names)
+        stored, whole = self.read(partitions), F.struct(*self.schema.names)
         new, old = F.col("_new"), F.col("_old")
         pairs = rows.select(*key, whole.alias("_new")).join(
             stored.select(*key, whole.alias("_old"), F.lit(True).alias("_known")), key, "left"
@@ -167,13 +196,16 @@ class StoredTable:
         )
         left_behind = F.struct(*(old[name].alias(name) for name in self.partition_by))
         decided = materialize(
-            pairs.select("_new.*", left_behind.alias("_from"), action.alias("action"))
+            pairs.withColumns({"_from": left_behind, "action": action, "_row": combine(new, old)})
+            .select("_row.*", "_from", "action")
         )
         changes = decided.where(F.col("action") != "kept")
-        origins = changes.where(F.col("action") == "updated").select("_from.*")
-        if touched := self._partitions_of(changes.select(*self.partition_by).union(origins)):
-            staying = stored.where(self._within(touched)).join(changes, key, "left_anti")
-            self._commit(staying.unionByName(changes.select(*self.schema.names)), touched)
+        origins = changes.where(F.col("action") == "updated").select("_from.*", F.lit(True))
+        self._change(
+            changes.select(*self.partition_by, F.lit(False).alias("_goes")).union(origins),
+            lambda old_rows: old_rows.join(changes, key, "left_anti"),
+            changes,
+        )
         return decided.select(*key, "action")
 
     def publish_once(self, rows: DataFrame, values: Sequence[str]) -> list[str]:
@@ -184,12 +216,12 @@ class StoredTable:
         self._begin()
         (column,) = self.partition_by
         present = set(self.location.names())
-        missing = [value for value in values if self._folder_name([value]) not in present]
+        missing = [value for value in values if self.partition_folder([value]) not in present]
         if missing:
             with staged(self.location) as swap:
                 wanted = rows.where(F.col(column).cast("string").isin(missing))
                 self._writer(wanted).save(swap.content.path)
-                for name in (self._folder_name([value]) for value in missing):
+                for name in (self.partition_folder([value]) for value in missing):
                     (swap.content / name).make_folder()
                     (swap.content / name).rename(self.location / name)
         return missing
@@ -228,15 +260,46 @@ class StoredTable:
             else:
                 swap.commit(outgoing, swap.content.partition_folders(len(self.partition_by)))
 
+    def _change(
+        self, moves: DataFrame, staying: Callable[[DataFrame], DataFrame], added: DataFrame
+    ) -> None:
+        """Add rows, and reduce to those `staying` the partitions from which a row `_goes`.
+
+        `moves` has the partition of each row that comes or goes. It is all one swap.
+        """
+        touched = moves.groupBy(self.partition_values()).agg(F.bool_or("_goes")).collect()
+        folders = {self.partition_folder(values): loses for values, loses in touched}
+        if not folders:
+            return
+        rewritten = [
+            folder
+            for folder, loses in folders.items()
+            if loses or len((self.location / folder).write_ids()) >= MAX_APPENDS
+        ]
+        content = self.conformed(added)
+        if rewritten:
+            kept = staying(self.read(rewritten)).where(self._within(rewritten))
+            content = kept.unionByName(content)
+        if tuple(rewritten) == WHOLE:
+            self._commit(content if folders[""] else content.hint("rebalance"))
+            return
+        with staged(self.location) as swap:
+            self._writer(content).save(swap.content.path)
+            files = swap.content.part_files(len(self.partition_by))
+            appended = [file for file in files if file.rpartition("/")[0] not in rewritten]
+            swap.commit(rewritten, [*rewritten, *appended])
+
     def _check_key(self, rows: DataFrame) -> None:
         repeated = rows.groupBy(*self.key).count().where(F.col("count") > 1).first()
         if repeated:
             raise DuplicateKeys(f"{self.name} would hold {repeated.asDict()}")
 
-    def _load(self, location: Location) -> DataFrame:
-        if not location.exists():
+    def _load(self, location: Location, partitions: Sequence[str] | None = None) -> DataFrame:
+        folders = (location / name for name in (WHOLE if partitions is None else partitions))
+        if not (paths := [folder.path for folder in folders if folder.exists()]):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(location.path).to(self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", location.path)
+        return reader.parquet(*paths).to(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Gather each partition in up to `salts` tasks, or in more if its size calls for it."""
@@ -249,27 +312,30 @@ class StoredTable:
             rows = rows.sortWithinPartitions(*self.partition_by, *order)
         return rows.write.format("parquet").partitionBy(*self.partition_by)
 
-    def _partition_values(self) -> Column:
-        return F.array(*(F.col(name).cast("string") for name in self.partition_by))
-
-    def _partitions_of(self, rows: DataFrame) -> list[str]:
-        """The folders that `rows` belong in. For a table without partitions that is the whole."""
-        found = rows.select(self._partition_values()).distinct().collect()
-        return sorted(self._folder_name(values) for (values,) in found)
-
     def _within(self, folders: Sequence[str]) -> Column:
         """A filter for the rows of these partition folders, by which a scan skips all others."""
         spelled = [re.findall("=([^/]*)", folder) for folder in folders]
         values = [[None if v == _NULL_PARTITION else unquote(v) for v in row] for row in spelled]
         wanted = F.from_json(F.lit(json.dumps(values)), "array<array<string>>")
-        return F.array_contains(wanted, self._partition_values())
+        return F.array_contains(wanted, self.partition_values())
 
-    def _folder_name(self, values: Sequence[str | None]) -> str:
-        def spelled(value: str | None) -> str:
-            return _ESCAPED_IN_PATHS.sub(lambda m: f"%{ord(m[0]):02X}", value or _NULL_PARTITION)
 
-        pairs = zip(self.partition_by, values, strict=True)
-        return "/".join(f"{column}={spelled(value)}" for column, value in pairs)
+class VersionedTable(StoredTable):
+    """A table that is upserted by appending: of a key's rows, the greatest `version` counts.
+
+    This suits keys that change at random, where a merge would rewrite every partition. Outdated
+    rows go whenever a partition has had enough appends to be rewritten.
+    """
+
+    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        return last_per_key(super().read(partitions), self.key, ["version"])
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add `rows`, one per key and of a new version, all or none."""
+        self._begin()
+        added, key = materialize(self.conformed(rows)), list(self.key)
+        moves = added.withColumn("_goes", F.lit(False))
+        self._change(moves, lambda old: old.join(added, key, "left_anti"), added)
 
 
 def save_result(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -16,7 +16,13 @@ from airtally.sources.stored import StoredTable
 from airtally.sources.stream_pages import LISTING_ORDER
 from airtally.sources.tables import ending_table
 from airtally.streaming.journal import TICK, Journal, Ticks
-from airtally.streaming.runner import POLLS_PER_FOLDER, keep_current, on_each_batch, state_folder
+from airtally.streaming.runner import (
+    POLLS_PER_FOLDER,
+    keep_current,
+    on_each_batch,
+    partitions_reached,
+    state_folder,
+)
 
 
 def tagged_sighting_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -60,7 +66,8 @@ def stream_sightings(
         return one_per_poll(_listings(journaled), LISTING_ORDER)
 
     table = tagged_sighting_table(pages.sparkSession, output_dir)
-    return keep_current(_tagged_pages(pages, rules), sightings, table, F.col("poll_seq"), every)
+    stream, day = _tagged_pages(pages, rules), utc_date("fetched_at")
+    return keep_current(stream, sightings, table, F.col("poll_seq"), every, filed_under=[day])
 
 
 def collect_endings(
@@ -74,15 +81,17 @@ def collect_endings(
     endings, polls = ending_table(spark, output_dir), poll_log_table(spark, output_dir)
     journal = Journal(state_folder(endings) / "journal", stream.schema, POLLS_PER_FOLDER)
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _batch_id: int) -> None:
         if not (arrived := journal.append(batch)):
             return
         settled, clock = _log_polls(polls, journal.read(arrived), arrived, rules)
         due = _endings_in_question(arrived, settled, misses)
         sightings = _listings(journal.read(due.widened(before=0, after=misses)))
         ended = detect_ended_batch(sightings, F.lit(clock), misses, LISTING_ORDER)
-        scope = due.contains(F.col("last_poll")) & (F.col("cohort") == rules.cohort)
-        endings.replace_where(scope, ended.withColumn("cohort", F.lit(rules.cohort)).where(scope))
+        cohort = F.lit(rules.cohort)
+        scope = due.contains(F.col("last_poll")) & (F.col("cohort") == cohort)
+        days = partitions_reached(endings, journal.read(due), cohort, utc_date("fetched_at"))
+        endings.replace_where(scope, ended.withColumn("cohort", cohort).where(scope), days)
 
     return on_each_batch(stream, handle, endings, every)
 
@@ -106,6 +115,5 @@ def _endings_in_question(arrived: Ticks, settled: int | None, misses: int) -> Ti
     Those are the polls up to `misses` before a new page, and any that a jump of the clock makes
     due. The clock stood at `settled` or later before this batch, and still does.
     """
-    moved_from = arrived.first if settled is None else settled + 1
-    swept = [(moved_from, arrived.last)] if moved_from <= arrived.last else []
+    swept = [(settled, settled)] if settled is not None and settled < arrived.last else []
     return Ticks.covering([*arrived.ranges, *swept]).widened(before=misses, after=0)

@@ -1,6 +1,6 @@
 """Curated tables kept current: streams, broadcasters, and links from streams to their archives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,19 +10,21 @@ from airtally.operators.curation import dedup_streams
 from airtally.operators.filters import filter_archives, filter_tagged
 from airtally.operators.relational import join_lookup, union_by_name
 from airtally.schemas import DATE, ENDED_AT, INT, LONG, TEXT, TIME, struct
-from airtally.sources.stored import StoredTable, greater_in
+from airtally.sources.stored import StoredTable, VersionedTable, greater_in
 from airtally.sources.tables import curated_stream_table
+from airtally.streaming.id_ranges import IdRanges
 from airtally.streaming.journal import TICK
-from airtally.streaming.runner import keep_current, on_each_batch
+from airtally.streaming.runner import keep_current, on_each_batch, partitions_reached
 from airtally.workspace import materialize
 
 DAYS_PER_FOLDER = 7
+REGISTRY_BUCKETS = 16
 
 _LISTING = struct(poll_seq=LONG, page_no=INT, id=LONG, user_login=TEXT, user_name=TEXT)
 
 
-def registry_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    """One row per broadcaster ever seen with the tag."""
+def registry_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """One row per broadcaster ever seen with the tag. Its version is the batch that wrote it."""
     schema = struct(
         user_id=LONG,
         user_login=TEXT,
@@ -31,9 +33,20 @@ def registry_table(spark: SparkSession, output_dir: str) -> StoredTable:
         last_seen_at=TIME,
         streams=LONG,
         last_listing=_LISTING,
-        updated_at=TIME,
+        version=LONG,
+        bucket=INT,
+    )
+    return VersionedTable(
+        spark,
+        output_dir,
+        "broadcasters",
+        schema,
+        key=("user_id",),
+        partition_by=("bucket",),
+        sort_by=("user_id",),
+        defaults={"bucket": F.pmod(F.hash("user_id"), REGISTRY_BUCKETS)},
+        salts=1,
     )
-    return StoredTable(spark, output_dir, "broadcasters", schema, key=("user_id",))
 
 
 def archive_link_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -53,8 +66,10 @@ def curate_streams(ended: DataFrame, output_dir: str, every: str | None = None)
     """Upsert ended records into the curated streams. Only a later end replaces a row."""
     table = curated_stream_table(ended.sparkSession, output_dir)
 
-    def handle(batch: DataFrame) -> None:
-        table.merge(dedup_streams(batch), greater_in([ENDED_AT]))
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        offers, ranges = materialize(dedup_streams(batch)), IdRanges(table)
+        table.merge(offers, greater_in([ENDED_AT]), ranges.partitions_for(offers))
+        ranges.refresh()
 
     return on_each_batch(ended, handle, table, every)
 
@@ -64,35 +79,33 @@ def register_broadcasters(
 ) -> StreamingQuery:
     """Keep a registry of tagged broadcasters, with an exact count of their streams.
 
-    The state has one row per stream, so no set of ids is kept anywhere, however busy an account is.
+    The state has one key per stream, so no set of ids is kept anywhere, however busy an account is.
     A stream counts in the batch that first brings it. There is no watermark, since a row of any
-    age can move `first_seen_at`.
+    age can move `first_seen_at`. A batch appends the rows that it changes, and a replay skips
+    those that carry its id already.
     """
-    # In a stream this is the time of the micro-batch, which a replay of that batch keeps.
-    batch_time = F.current_timestamp()
-    changed_streams = (
-        filter_tagged(sightings, rules.tag_id, rules.word)
-        .withColumns({"last_listing": F.struct(*_LISTING.names), "updated_at": batch_time})
-        .groupBy("user_id", "id")
-        .agg(
-            F.max("last_listing").alias("last_listing"),
-            F.min("polled_at").alias("first_seen_at"),
-            F.max("polled_at").alias("last_seen_at"),
-            (F.min("updated_at") == batch_time).cast("long").alias("streams"),
-            F.max("updated_at").alias("updated_at"),
-        )
+    tagged = filter_tagged(sightings, rules.tag_id, rules.word)
+    seen = tagged.select(
+        "user_id",
+        F.struct(*_LISTING.names).alias("last_listing"),
+        F.col("polled_at").alias("first_seen_at"),
+        F.col("polled_at").alias("last_seen_at"),
     )
+    new_streams = tagged.select("user_id", "id").dropDuplicates().withColumn("streams", F.lit(1))
     table = registry_table(sightings.sparkSession, output_dir)
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         news = materialize(_per_broadcaster(batch))
-        totals = _per_broadcaster(news.unionByName(table.read().join(news, "user_id", "left_semi")))
-        table.merge(totals, greater_in(["updated_at"]))
+        stored = table.read(partitions_reached(table, news, table.defaults["bucket"]))
+        parts = union_by_name(news, stored.join(news, "user_id", "left_semi"))
+        totals = _per_broadcaster(parts, F.max("version").alias("version"))
+        changed = totals.where(~F.col("version").eqNullSafe(batch_id))
+        table.upsert(changed.withColumn("version", F.lit(batch_id)))
 
-    return on_each_batch(changed_streams, handle, table, every)
+    return on_each_batch(union_by_name(seen, new_streams), handle, table, every)
 
 
-def _per_broadcaster(parts: DataFrame) -> DataFrame:
+def _per_broadcaster(parts: DataFrame, *more: Column) -> DataFrame:
     """Add up rows that each describe a part of a broadcaster's history."""
     last_listing = F.max("last_listing")
     return parts.groupBy("user_id").agg(
@@ -102,7 +115,7 @@ def _per_broadcaster(parts: DataFrame) -> DataFrame:
         F.max("last_seen_at").alias("last_seen_at"),
         F.sum("streams").alias("streams"),
         last_listing.alias("last_listing"),
-        F.max("updated_at").alias("updated_at"),
+        *more,
     )
 
 
@@ -129,6 +142,7 @@ def link_archives(
         archive_link_table(ended.sparkSession, output_dir),
         F.unix_date("end_day"),
         every,
+        filed_under=[utc_date(ENDED_AT)],
         ticks_per_folder=DAYS_PER_FOLDER,
         looks_ahead=1,
     )

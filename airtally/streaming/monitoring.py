@@ -1,6 +1,6 @@
 """Live views of the collector's work: its heartbeat, and the audience hour by hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,8 +12,14 @@ from airtally.operators.filters import filter_tagged
 from airtally.operators.relational import union_by_name
 from airtally.schemas import DATE, LONG, TIME, struct
 from airtally.sources.stored import StoredTable
-from airtally.streaming.journal import TICK
-from airtally.streaming.runner import keep_current
+from airtally.streaming.journal import TICK, Journal, Ticks
+from airtally.streaming.runner import (
+    POLLS_PER_FOLDER,
+    keep_current,
+    on_each_batch,
+    partitions_reached,
+    state_folder,
+)
 
 HOURS_PER_FOLDER = 12
 
@@ -24,15 +30,23 @@ def status_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def audience_table(spark: SparkSession, output_dir: str) -> StoredTable:
-    schema = struct(
-        hour_start=TIME, game_id=LONG, streams=LONG, peak_viewers=LONG, late_rows=LONG, day=DATE
-    )
-    defaults = {"day": utc_date("hour_start")}
+    """Split by the hour, because nearly every poll changes the rows of its own."""
+    audience = struct(hour_start=TIME, game_id=LONG, streams=LONG, peak_viewers=LONG)
     return StoredTable(
-        spark, output_dir, "hourly_audience", schema, partition_by=("day",), defaults=defaults
+        spark,
+        output_dir,
+        "hourly_audience",
+        struct(audience, late_rows=LONG, day=DATE, hour=LONG),
+        partition_by=("day", "hour"),
+        defaults=_day_and_hour("hour_start"),
+        salts=1,
     )
 
 
+def _day_and_hour(time: str) -> dict[str, Column]:
+    return {"day": utc_date(time), "hour": F.pmod(epoch_hour(time), 24)}
+
+
 def report_poll_status(
     sightings: DataFrame,
     polls: DataFrame,
@@ -64,13 +78,30 @@ def _statuses(events: DataFrame) -> DataFrame:
 def track_hourly_audience(
     sightings: DataFrame, output_dir: str, rules: Rules = Rules(), every: str | None = None
 ) -> StreamingQuery:
-    """Keep the tagged streams and their audience per hour and game, late pages included."""
+    """Keep the tagged streams and their audience per hour and game, late pages included.
+
+    A poll's rows may carry times in two hours, and a late one may move a stream between them. So
+    rows are journaled by poll, and a second journal tells which polls reach into each hour.
+    """
     tagged = filter_tagged(sightings, rules.tag_id, rules.word).select(
         *("id", "poll_seq", "page_no", "game_id", "viewer_count", "polled_at", "landed_at"),
-        epoch_hour("polled_at").alias(TICK),
+        F.col("poll_seq").alias(TICK),
     )
     table = audience_table(sightings.sparkSession, output_dir)
-    hour = epoch_hour("hour_start")
-    return keep_current(
-        tagged, hourly_audience, table, hour, every, ticks_per_folder=HOURS_PER_FOLDER
-    )
+    by_poll = Journal(state_folder(table) / "journal", tagged.schema, POLLS_PER_FOLDER)
+    poll_hours = struct(poll_seq=LONG, **{TICK: LONG})
+    by_hour = Journal(state_folder(table) / "hours", poll_hours, HOURS_PER_FOLDER)
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        if not (arrived := by_poll.append(batch)):
+            return
+        changed = by_poll.read(arrived)
+        hour = epoch_hour("polled_at").alias(TICK)
+        hours = by_hour.append(changed.select("poll_seq", hour).distinct())
+        polls = by_hour.read(hours).distinct().collect()
+        audience = hourly_audience(by_poll.read(Ticks.covering((poll, poll) for (poll,) in polls)))
+        scope = hours.contains(epoch_hour("hour_start"))
+        reach = partitions_reached(table, changed, *_day_and_hour("polled_at").values())
+        table.replace_where(scope, audience.where(scope), reach)
+
+    return on_each_batch(tagged, handle, table, every)

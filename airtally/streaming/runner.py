@@ -4,7 +4,7 @@ Every job takes a trigger interval `every`, such as '2 minutes'. Without one it
 landed and then stops, which suits an outside scheduler. Either way it resumes where it left off.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,11 +27,13 @@ def start(writer: DataStreamWriter, table: StoredTable, every: str | None) -> St
 
 
 def on_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame], None], table: StoredTable, every: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    table: StoredTable,
+    every: str | None,
 ) -> StreamingQuery:
-    """Start a job that hands each micro-batch to `handle`: after a stop, possibly a second time."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _id: handle(batch))
-    return start(writer, table, every)
+    """Start a job that hands each micro-batch and its id to `handle`; after a stop, maybe twice."""
+    return start(stream.writeStream.outputMode("update").foreachBatch(handle), table, every)
 
 
 def keep_current(
@@ -41,6 +43,7 @@ def keep_current(
     table_tick: Column,
     every: str | None,
     *,
+    filed_under: Sequence[Column] = (),
     ticks_per_folder: int = POLLS_PER_FOLDER,
     looks_back: int = 0,
     looks_ahead: int = 0,
@@ -48,15 +51,24 @@ def keep_current(
     """Start a job that keeps `table` equal to `compute` of all that `stream` has delivered.
 
     `stream` has a `tick` column. A row of the table whose `table_tick` is t may only depend on
-    input from tick t - `looks_back` to t + `looks_ahead`.
+    input from tick t - `looks_back` to t + `looks_ahead`, and its partition must be that which
+    `filed_under` gives for some input row of tick t. A batch reads no other partitions.
     """
     journal = Journal(state_folder(table) / "journal", stream.schema, ticks_per_folder)
 
-    def handle(batch: DataFrame) -> None:
+    def handle(batch: DataFrame, _batch_id: int) -> None:
         if arrived := journal.append(batch):
             affected = arrived.widened(before=looks_ahead, after=looks_back)
             rows = compute(journal.read(affected.widened(before=looks_back, after=looks_ahead)))
             scope = affected.contains(table_tick)
-            table.replace_where(scope, rows.where(scope))
+            reach = partitions_reached(table, journal.read(affected), *filed_under)
+            table.replace_where(scope, rows.where(scope), reach)
 
     return on_each_batch(stream, handle, table, every)
+
+
+def partitions_reached(table: StoredTable, rows: DataFrame, *values: Column) -> list[str] | None:
+    """The partitions of `table` that `values` names for any of `rows`; None if it has none."""
+    if not (table.partition_by and table.exists()):
+        return None
+    return table.partitions_of(rows.select(*values).toDF(*table.partition_by))

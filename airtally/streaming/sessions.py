@@ -13,7 +13,13 @@ from airtally.operators.sessions import detect_started, session_progress
 from airtally.schemas import DATE, ENDED_AT, LONG, TEXT, TIME, struct
 from airtally.sources.stored import StoredTable
 from airtally.streaming.journal import TICK, Journal, Ticks
-from airtally.streaming.runner import POLLS_PER_FOLDER, keep_current, on_each_batch, state_folder
+from airtally.streaming.runner import (
+    POLLS_PER_FOLDER,
+    keep_current,
+    on_each_batch,
+    partitions_reached,
+    state_folder,
+)
 from airtally.workspace import materialize
 
 POLLS_PER_SNAPSHOT = 16
@@ -71,6 +77,7 @@ def announce_starts(
         start_table(sightings.sparkSession, output_dir),
         F.col("poll_seq"),
         every,
+        filed_under=[utc_date("polled_at")],
         looks_back=rules.miss_limit,
     )
 
@@ -113,7 +120,7 @@ class _SessionTracker:
             defaults={"folder": F.floor(F.col("open_at") / POLLS_PER_FOLDER)},
         )
 
-    def advance(self, batch: DataFrame) -> None:
+    def advance(self, batch: DataFrame, _batch_id: int) -> None:
         """Take in a micro-batch. The table's stamp is the clock that it was last brought up to."""
         if not (arrived := self.journal.append(batch)):
             return
@@ -128,8 +135,11 @@ class _SessionTracker:
     def _replay(self, since: int, clock: int | None) -> None:
         """Redo the snapshots after poll `since`, and the sessions that were not closed by then."""
         last_poll, next_poll, open_at = F.col("last_poll"), F.col("next_poll"), F.col("open_at")
-        events = self.journal.read(Ticks.covering([(since, self.journal.extent().last)]))
-        carried = self.snapshots.read().where(open_at == since)
+        replayed = Ticks.covering([(since, self.journal.extent().last)])
+        stored = self.snapshots.partitions()
+        recent = [name for name in stored if int(name.split("=")[1]) >= since // POLLS_PER_FOLDER]
+        events = self.journal.read(replayed)
+        carried = self.snapshots.read(recent).where(open_at == since)
         ends_session = next_poll.isNull() | (next_poll - last_poll > self.misses)
         ends_stride = next_poll.isNull() | (next_poll >= open_at)
         steps = materialize(
@@ -137,7 +147,9 @@ class _SessionTracker:
             .withColumn("open_at", last_poll - F.pmod(last_poll, self.stride) + self.stride)
             .where(ends_session | ends_stride)
         )
-        still_open = ends_stride & (last_poll + self.misses >= open_at)
-        self.snapshots.replace_where(open_at > since, steps.where(still_open & (open_at > since)))
+        still_open = ends_stride & (last_poll + self.misses >= open_at) & (open_at > since)
+        self.snapshots.replace_where(open_at > since, steps.where(still_open), recent)
         is_closed = ends_session & (last_poll + self.misses <= F.lit(clock))
-        self.closed.replace_where(last_poll >= since - self.misses, steps.where(is_closed))
+        may_be_last = self.journal.read(replayed.widened(before=self.misses, after=0))
+        days = partitions_reached(self.closed, may_be_last, utc_date("polled_at"))
+        self.closed.replace_where(last_poll >= since - self.misses, steps.where(is_closed), days)

@@ -1,9 +1,11 @@
 """Reading results back, comparing them, and stopping jobs midway."""
 
 import math
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import accumulate
 from pathlib import Path
 from unittest.mock import patch
 
@@ -76,6 +78,29 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path, ignoring: s
     assert_same_rows(rows_of(result, *columns), expected)
 
 
+def csv_cells(record: str) -> list[str] | None:
+    """The cells of a CSV record, or None if it is not one."""
+    cell = r'"(?:[^"]|"")*"|[^",\n]*'
+    if not re.fullmatch(f"(?:{cell})(?:,(?:{cell}))*", record):
+        return None
+    cells = re.findall(f"({cell}),", f"{record},")
+    return [raw[1:-1].replace('""', '"') if raw.startswith('"') else raw for raw in cells]
+
+
+def read_in_order(content: str) -> Iterator[tuple[int, str]]:
+    """A CSV file's header, records and torn lines, by their first line, found by trying each."""
+    lines, first = content.split("\n"), 1
+    width = len(csv_cells(lines[0]) or [])
+    yield 0, lines[0]
+    while first < len(lines):
+        texts = accumulate(lines[first:], lambda text, line: f"{text}\n{line}")
+        closed = next((text for text in texts if text.count('"') % 2 == 0), lines[first])
+        record = closed if width and len(csv_cells(closed) or []) == width else lines[first]
+        if record:
+            yield first, record
+        first += record.count("\n") + 1
+
+
 def final_plan(df: DataFrame) -> str:
     """The physical plan as adaptive execution ran it."""
     df.collect()
@@ -104,6 +129,21 @@ def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Garble data files for the length of a block, so that a job fails if it opens any of them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            assert file.exists()
+            file.write_bytes(content)
+
+
 class Stop(Exception):
     """Stands for a process that dies."""
 

@@ -6,8 +6,15 @@ from pyspark.sql import functions as F
 
 from airtally.schemas import LONG, TEXT, struct
 from airtally.sources.files import Location
-from airtally.sources.stored import DuplicateKeys, ForeignTable, StoredTable, greater_in
-from tests.support import Stop, data_files, recorded_plans, rows_of, stopping_at
+from airtally.sources.staging import KEEP_SETTING
+from airtally.sources.stored import (
+    DuplicateKeys,
+    ForeignTable,
+    StoredTable,
+    VersionedTable,
+    greater_in,
+)
+from tests.support import Stop, data_files, recorded_plans, rows_of, settings, stopping_at
 
 SCHEMA = struct(id=LONG, version=LONG, part=TEXT)
 ODD_PART = "a/b=c: 5%"
@@ -54,13 +61,42 @@ def test_replace_where_appends_unless_a_row_has_to_go(table, rows):
 
 
 def test_appends_do_not_pile_up_files_for_ever(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr("airtally.sources.stored.MAX_APPENDED_FILES", 2)
+    monkeypatch.setattr("airtally.sources.stored.MAX_APPENDS", 2)
     log = StoredTable(spark, str(tmp_path), "log", SCHEMA)
     for id in range(5):
         log.replace_where(F.col("id") == id, rows((id, 1, "x")))
     assert len(as_plain_parquet(log)) == 5 and len(data_files(log.location.path)) <= 2
 
 
+@pytest.mark.parametrize("renames_made", range(5))
+def test_an_append_that_stops_anywhere_is_seen_whole_or_not_at_all(table, rows, renames_made):
+    before, added, calls = rows_of(table.read()), [(4, 1, "x"), (5, 1, "y")], itertools.count()
+    stop = stopping_at(Location, "rename", lambda *_: next(calls) == renames_made)
+    with stop, pytest.raises(Stop):
+        table.replace_where(F.col("id") > 3, rows(*added))
+    assert rows_of(table.read()) == before + (added if renames_made else [])
+    table.replace_where(F.col("id") > 3, rows(*added))
+    assert as_plain_parquet(table) == before + added
+
+
+def test_outdated_versions_are_hidden_at_once_and_dropped_later(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr("airtally.sources.stored.MAX_APPENDS", 3)
+    table = VersionedTable(spark, str(tmp_path), "t", SCHEMA, key=["id"], partition_by=["part"])
+    for version in range(6):
+        table.upsert(rows((1, version, "x")))
+        assert rows_of(table.read()) == [(1, version, "x")]
+    assert len(as_plain_parquet(table)) <= 3
+
+
+def test_a_process_prunes_only_the_old_copies_that_it_wrote_itself(spark, tmp_path, rows):
+    rows((1, 0, "from an earlier run")).write.parquet(str(tmp_path / "t"))
+    with settings(spark, {KEEP_SETTING: "2"}):
+        for version in range(1, 7):
+            StoredTable(spark, str(tmp_path), "t", SCHEMA).overwrite(rows((1, version, "x")))
+    old_copies = spark.read.parquet(*map(str, data_files(tmp_path / "_replaced")))
+    assert rows_of(old_copies, "version") == [(0,), (4,), (5,)]
+
+
 def test_overwrite_can_be_confined_to_partitions(table, rows):
     table.overwrite(rows((7, 1, "y")), where=F.col("part").isin("x", "y"))
     assert as_plain_parquet(table) == [(2, 1, ODD_PART), (3, 1, None), (7, 1, "y")]
