@@ -18,6 +18,9 @@ VIDEO_FOLDER = "videos"
 # missed this many polls in a row.
 MISS_LIMIT = 5
 
+# Pages land up to three hours late, which is this many polls at one every two minutes.
+LATE_POLLS = 90
+
 # The collector reports on one poll in this many.
 STATUS_EVERY = 30
 

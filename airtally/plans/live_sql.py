@@ -17,8 +17,8 @@ SELECT * FROM endings
 
 DETECT_ENDED_STREAMING = f"""
 WITH {SIGHTINGS},
-ticks AS (SELECT poll_seq FROM polls UNION ALL SELECT poll_seq FROM tagged),
-{endings("SELECT max(poll_seq) FROM ticks")}
+clocks AS (SELECT max(poll_seq) AS clock FROM polls UNION ALL SELECT max(poll_seq) FROM seen),
+{endings("SELECT min(clock) FROM clocks HAVING count(clock) = 2")}
 SELECT * FROM endings
 """
 

@@ -1,18 +1,19 @@
 """End detection in Spark's own state store, for feeds whose lateness has a known bound.
 
 It holds only the open streams and never rewrites a file, so it is the cheaper way to follow an
-orderly collector. Sightings that come later than the bound are dropped; where that cannot be ruled
-out, use `collector.collect_endings`.
+orderly collector. Sightings that come later than the bound are dropped, with a warning in the log;
+where that cannot be ruled out, use `collector.collect_endings`.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from airtally.config import MISS_LIMIT, Rules
-from airtally.operators.filters import filter_tagged
+from airtally.config import LATE_POLLS, MISS_LIMIT, Rules
+from airtally.functions.tags import is_tagged
+from airtally.jobs.reporting import log
 from airtally.operators.relational import union_by_name
 from airtally.operators.sessions import stamp_last_seen
 from airtally.sources.stored import StoredTable
@@ -29,36 +30,70 @@ def prompt_ending_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def detect_ended_streaming(
-    sightings: DataFrame, polls: DataFrame, misses: int = MISS_LIMIT, late_polls: int = 0
+    sightings: DataFrame,
+    polls: DataFrame,
+    followed: Column,
+    misses: int = MISS_LIMIT,
+    late_polls: int = LATE_POLLS,
 ) -> DataFrame:
-    """A stream of last sightings, each emitted `misses` + `late_polls` polls after it was made.
+    """The last sightings of `followed` streams, each `misses` + `late_polls` polls after it.
 
-    Event time is the poll count, one second a poll, so an outage closes no session. Every poll
-    also enters as a row without an id, to move the watermark when it saw nothing.
+    Event time is the poll count, one second a poll, so an outage closes no session. Each input has
+    a watermark of its own and Spark goes by the lower, so the clock never passes the sightings that
+    have been read. Polls and other streams' sightings only move the clock, as rows without an id.
     """
+    conf = sightings.sparkSession.conf
+    if conf.get("spark.sql.streaming.multipleWatermarkPolicy").lower() != "min":
+        raise ValueError("spark.sql.streaming.multipleWatermarkPolicy must be 'min'")
+    clock = F.timestamp_seconds(F.col("poll_seq") + _CLOCK_OFFSET_S).alias("clock")
     payload = [name for name in sightings.columns if name not in ("id", "poll_seq", "page_no")]
+    listings = sightings.select(
+        clock,
+        F.when(followed, F.col("id")).alias("id"),
+        F.when(followed, F.struct("poll_seq", "page_no", *payload)).alias("listing"),
+    )
     sessions = (
-        union_by_name(sightings, polls.select("poll_seq"))
-        .withColumn("clock", F.timestamp_seconds(F.col("poll_seq") + _CLOCK_OFFSET_S))
-        .withWatermark("clock", f"{late_polls} seconds")
-        .groupBy("id", F.session_window("clock", f"{misses} seconds"))
-        .agg(
-            F.max(F.struct("poll_seq", "page_no", *payload)).alias("last"),
-            F.count("id").alias("sightings"),
+        union_by_name(
+            listings.withWatermark("clock", f"{late_polls} seconds"),
+            polls.select(clock).withWatermark("clock", "0 seconds"),
         )
+        .groupBy("id", F.session_window("clock", f"{misses} seconds"))
+        .agg(F.max("listing").alias("last"))
     )
-    # A filter on the id itself would be pushed below the watermark and silence the polls' rows.
-    streams = sessions.where(F.col("sightings") > 0).select("id", "last.*")
+    # A filter on the id itself would be pushed below the watermarks and stop the clock.
+    streams = sessions.where(F.col("last").isNotNull()).select("id", "last.*")
     return stamp_last_seen(streams).withColumnRenamed("poll_seq", "last_poll")
 
 
+class _LateRowWarning(StreamingQueryListener):
+    """Warns of the rows that the watermark drops from the job `name`, for as long as it runs."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._name, self._run_id = spark, name, None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self._name and not self._run_id:
+            self._run_id = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(step.numRowsDroppedByWatermark for step in event.progress.stateOperators)
+        if dropped and event.progress.runId == self._run_id:
+            log.warning("%s: %d rows came too late; run a backfill", self._name, dropped)
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self._run_id:
+            self._spark.streams.removeListener(self)
+
+
 def sink_ended_streaming(
     ended: DataFrame, output_dir: str, cohort: str, every: str | None = None
 ) -> StreamingQuery:
     """Append a stream of endings, each exactly once, to a table split by cohort and day."""
-    table = prompt_ending_table(ended.sparkSession, output_dir)
+    spark = ended.sparkSession
+    table = prompt_ending_table(spark, output_dir)
+    spark.streams.addListener(_LateRowWarning(spark, table.location.path))
     rows = table.conformed(ended.withColumn("cohort", F.lit(cohort)))
-    writer = rows.writeStream.partitionBy(*table.partition_by)
+    writer = rows.writeStream.queryName(table.location.path).partitionBy(*table.partition_by)
     return start(writer.format("parquet").option("path", table.location.path), table, every)
 
 
@@ -68,9 +103,9 @@ def follow_endings(
     output_dir: str,
     rules: Rules = Rules(),
     every: str | None = None,
-    late_polls: int = 0,
+    late_polls: int = LATE_POLLS,
 ) -> StreamingQuery:
     """Record the ends of tagged streams from sightings that are at most `late_polls` polls late."""
-    tagged = filter_tagged(sightings, rules.tag_id, rules.word)
-    ended = detect_ended_streaming(tagged, polls, rules.miss_limit, late_polls)
+    tagged = is_tagged(rules.tag_id, rules.word)
+    ended = detect_ended_streaming(sightings, polls, tagged, rules.miss_limit, late_polls)
     return sink_ended_streaming(ended, output_dir, rules.cohort, every)

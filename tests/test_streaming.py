@@ -2,10 +2,16 @@
 
 import logging
 import random
+import time
+from contextlib import nullcontext
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.config import Rules
@@ -15,8 +21,22 @@ from airtally.sources.tables import curated_stream_table, ending_table
 from airtally.streaming import collector, curation, monitoring, sessions, watermarked
 from airtally.streaming.journal import Journal, Ticks
 from tests.awkward import AwkwardTables
-from tests.rows import body, land, live_item, poll, sighting, stream_page
-from tests.support import Stop, assert_matches_sql, data_files, rows_of, stopping_at
+from tests.rows import (
+    DAY,
+    POLL_EVERY,
+    at,
+    body,
+    day,
+    ended,
+    frame,
+    land,
+    live_item,
+    poll,
+    sighting,
+    stream_page,
+    video,
+)
+from tests.support import Stop, assert_matches_sql, data_files, rows_of, stopping_at, unreadable
 from tests.test_sessions import SEEN_IN
 
 PAGES, SIGHTINGS, POLLED = ["stream_pages"], ["sightings"], ["sightings", "polls"]
@@ -72,6 +92,19 @@ def stopping_after_a_batch():
     return patch.object(DataStreamWriter, "foreachBatch", for_each_batch)
 
 
+def stopping_between_task_and_job_commit(table_name: str):
+    """Leave a write as a dying process does: its files committed by their task, but not the job."""
+    original = DataFrameWriter.save
+
+    def save(writer, path):
+        if table_name not in Path(path).parts or "_state" in path:
+            return original(writer, path)
+        original(writer, f"{path}/_temporary/0/task_202401080000000000_0001_m_000000")
+        raise Stop
+
+    return patch.object(DataFrameWriter, "save", save)
+
+
 def deliveries(name: str, draw: random.Random) -> list[list[dict]]:
     """A table in parts: mostly in order of time, but with a fifth of the rows early or late."""
     rows = AwkwardTables(seed=2).build(name)
@@ -84,10 +117,14 @@ def deliveries(name: str, draw: random.Random) -> list[list[dict]]:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_the_table_is_exact_after_every_delivery_and_failure(catch_up, tmp_path, name):
+def test_the_table_is_exact_after_every_delivery_and_failure(spark, catch_up, tmp_path, name):
     job, table, inputs = JOBS[name]
-    # One batch dies before it writes the table, and one after that but before it is committed.
-    stops = {1: stopping_at(StoredTable, "_writer"), 2: stopping_after_a_batch()}
+    # Batches die before they write the table, after that, and in the middle of it.
+    stops = {
+        1: stopping_at(StoredTable, "_writer"),
+        2: stopping_after_a_batch(),
+        3: stopping_between_task_and_job_commit(table(spark, "").name),
+    }
     parts = {source: deliveries(source, random.Random(3)) for source in inputs}
     for number in range(DELIVERIES):
         landed = {source: parts[source][number] for source in inputs}
@@ -98,6 +135,70 @@ def test_the_table_is_exact_after_every_delivery_and_failure(catch_up, tmp_path,
         assert_matches_sql(catch_up(job, table, **landed).read(), name, tmp_path / "data")
 
 
+def ordinary_polls(*numbers: int) -> dict[str, list[dict]]:
+    """Input for every job: each of these polls sees one stream, for its first and last time."""
+    return {
+        "stream_pages": [stream_page(number, body(live_item(number))) for number in numbers],
+        "sightings": [sighting(number, number) for number in numbers],
+        "polls": [poll(number) for number in numbers],
+        "ended_streams": [ended(n, n * POLL_EVERY, n * POLL_EVERY + 60) for n in numbers],
+        "video_snapshots": [video(n, n * POLL_EVERY // DAY, stream_id=n) for n in numbers],
+    }
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_batch_leaves_old_days_unread_and_appends_once_despite_a_crash(
+    spark, catch_up, tmp_path, name
+):
+    job, table, inputs = JOBS[name]
+
+    def run(*days: int) -> StoredTable:
+        landed = ordinary_polls(*(number * DAY // POLL_EVERY for number in days))
+        return catch_up(job, table, **{source: landed[source] for source in inputs})
+
+    stored = run(*range(30))
+    (bucket,) = spark.sql(f"SELECT pmod(hash({30 * DAY // POLL_EVERY}L), 16)").first()
+    recent = (f"={day(28)}/", f"={day(29)}/", f"bucket={bucket}/")
+    old = [
+        file for file in data_files(stored.location.path) if not any(r in str(file) for r in recent)
+    ]
+    with unreadable(old) if stored.partition_by else nullcontext():
+        crash = stopping_between_task_and_job_commit(stored.name)
+        with crash, pytest.raises(StreamingQueryException):
+            run(30)
+        run()
+    assert_matches_sql(stored.read(), name, tmp_path / "data")
+
+
+def test_a_late_row_can_move_a_stream_to_another_hour_of_its_poll(catch_up, tmp_path):
+    for row in (sighting(1, 0, polled_at=at(DAY - 1)), sighting(1, 0, 1, polled_at=at(DAY))):
+        table = catch_up(
+            monitoring.track_hourly_audience, monitoring.audience_table, sightings=[row]
+        )
+    assert rows_of(table.read(), "hour_start", "streams") == [(at(DAY), 1)]
+
+
+def test_a_stream_is_found_in_a_week_that_another_job_has_changed(spark, catch_up):
+    def curate(*records) -> StoredTable:
+        return catch_up(curation.curate_streams, curated_stream_table, ended_streams=list(records))
+
+    curate(ended(1))
+    curate(ended(2, 7 * DAY, 8 * DAY)).merge(frame(spark, "ended_streams", [ended(-(2**62))]))
+    table = curate(ended(-(2**62), 14 * DAY, 15 * DAY))
+    assert rows_of(table.read(), "id", "start_week") == [
+        (-(2**62), day(14)), (1, day(0)), (2, day(7))
+    ]
+
+
+def test_the_registry_loses_nothing_when_the_clock_is_set_back(catch_up, tmp_path):
+    for hour, rows in ((2, [sighting(1, 0)]), (1, [sighting(1, 1), sighting(2, 1, user_id=1)])):
+        with patch.object(F, "current_timestamp", lambda: F.lit(at(hour * 3600))):
+            table = catch_up(
+                curation.register_broadcasters, curation.registry_table, sightings=rows
+            )
+    assert rows_of(table.read(), "user_id", "streams") == [(1, 2)]
+
+
 def quiet_polls(*numbers: int) -> list[dict]:
     return [stream_page(number, body()) for number in numbers]
 
@@ -168,25 +269,25 @@ def test_a_long_session_is_continued_without_reading_its_beginning_again(catch_u
 def test_watermarked_endings_come_at_the_fifth_missed_poll_across_restarts(catch_up):
     due = [(1, 2), (2, 5), (3, 0), (3, 6), (4, 1)]
     for numbers in ([0, 1, 2, 3, 4], [5], [6], [7, 8, 9], [10, 11]):
+        tagged = [sighting(id, n) for id, seen in SEEN_IN.items() for n in seen if n in numbers]
         table = catch_up(
             watermarked.follow_endings,
             watermarked.prompt_ending_table,
-            sightings=[
-                sighting(id, n) for id, seen in SEEN_IN.items() for n in seen if n in numbers
-            ],
+            {"late_polls": 0},
+            sightings=[*tagged, sighting(99, numbers[-1], tags=[])],
             polls=[poll(number) for number in numbers],
         )
         expected = [(id, last_poll) for id, last_poll in due if last_poll + 5 <= numbers[-1]]
         assert rows_of(table.read(), "id", "last_poll") == expected
 
 
-def test_watermarked_endings_wait_for_sightings_that_may_be_late(catch_up):
+def test_watermarked_endings_wait_for_late_sightings_and_warn_of_later_ones(catch_up, caplog):
     def follow(seen: list[int], clock: int) -> list[tuple]:
         table = catch_up(
             watermarked.follow_endings,
             watermarked.prompt_ending_table,
             {"late_polls": 4},
-            sightings=[sighting(1, number) for number in seen],
+            sightings=[*(sighting(1, number) for number in seen), sighting(99, clock, tags=[])],
             polls=[poll(clock)],
         )
         return rows_of(table.read(), "last_poll")
@@ -194,6 +295,24 @@ def test_watermarked_endings_wait_for_sightings_that_may_be_late(catch_up):
     assert follow([0], clock=7) == []
     assert follow([3], clock=11) == []
     assert follow([], clock=12) == [(3,)]
+    assert "too late" not in caplog.text
+    assert follow([1], clock=13) == [(3,)]
+    deadline = time.monotonic() + 20
+    while "1 rows came too late" not in caplog.text:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_the_watermark_never_passes_the_sightings_that_have_been_read(spark, data_root, tmp_path):
+    sample, output = data_root / "sf0.01", str(tmp_path / "output")
+    seen = pq.read_table(sample / "sightings.parquet").sort_by("poll_seq").to_pylist()
+    for part in range(6):
+        land(tmp_path, sightings=seen[part * len(seen) // 6 : (part + 1) * len(seen) // 6])
+    data_dir = land(tmp_path, polls=pq.read_table(sample / "polls.parquet").to_pylist())
+    streams = [follow_table(spark, data_dir, name, files_per_batch=1) for name in POLLED]
+    watermarked.follow_endings(*streams, output, late_polls=0).awaitTermination()
+    endings = watermarked.prompt_ending_table(spark, output).read()
+    assert_matches_sql(endings, "backfill_ended_streams", tmp_path, ignoring="emitted_poll")
 
 
 def test_ticks_merge_only_where_they_touch():
