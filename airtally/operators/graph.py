@@ -1,11 +1,11 @@
 """Graph algorithms as joins and aggregations. No step gathers the neighbours of a node."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.config import TAG_WORD
-from airtally.operators.relational import fits_broadcast, join_lookup
-from airtally.workspace import cached, materialize
+from airtally.operators.relational import join_lookup
+from airtally.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -64,33 +64,19 @@ def tag_affinity(
         share = damping * score / F.count("*")
         return materialize(edges.groupBy("tag").agg(share.alias("share")))
 
+    def user_scores(shares: DataFrame) -> DataFrame:
+        by_user = join_lookup(links, shares, "tag").groupBy("user_id")
+        return by_user.agg(
+            F.sum("share").alias("score"),
+            F.count("*").alias("degree"),
+            F.bool_or(is_word).alias("uses_word"),
+        )
+
     links = materialize(links)
     # With an even count, the chain begins after the first iteration, when only the restart is left.
     tags = tag_shares(links, on_word if iterations % 2 else restart * on_word)
-    few_tags = fits_broadcast(tags)
-    score_users = _score_users_in_place if few_tags else _score_users_by_shuffle
-    with cached(links.repartition("user_id") if few_tags else links) as edges:
-        for _ in range((iterations - 1) // 2):
-            received = F.sum(damping * F.col("score") / F.col("degree"))
-            tags = tag_shares(score_users(edges, tags), received + restart * on_word)
-        users = score_users(edges, tags).groupBy("user_id")
-        return materialize(
-            users.agg(F.max("score").alias("score"), F.bool_or(is_word).alias("uses_word"))
-        )
-
-
-def _score_users_in_place(edges: DataFrame, tags: DataFrame) -> DataFrame:
-    """Add its user's `score` and `degree` to each edge, without moving edges that lie by user.
-
-    This is for tags few enough to broadcast, which also bounds the edges of any one user.
-    """
-    user = Window.partitionBy("user_id")
-    measures = {"score": F.sum("share").over(user), "degree": F.count("*").over(user)}
-    return edges.join(F.broadcast(tags), "tag").withColumns(measures)
-
-
-def _score_users_by_shuffle(edges: DataFrame, tags: DataFrame) -> DataFrame:
-    """The same for any number of tags."""
-    by_user = join_lookup(edges, tags, "tag").groupBy("user_id")
-    users = by_user.agg(F.sum("share").alias("score"), F.count("*").alias("degree"))
-    return join_lookup(edges, users, "user_id")
+    for _ in range((iterations - 1) // 2):
+        received = F.sum(damping * F.col("score") / F.col("degree"))
+        edges = join_lookup(links, user_scores(tags), "user_id")
+        tags = tag_shares(edges, received + restart * on_word)
+    return user_scores(tags).drop("degree")

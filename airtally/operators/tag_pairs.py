@@ -12,8 +12,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.graph import connected_components
 from airtally.operators.relational import join_in_blocks, join_lookup, top_per_group
+from airtally.operators.tag_overlap import TagOverlap
 from airtally.workspace import materialize
 
 
@@ -25,12 +25,8 @@ def tag_pairs(
     They have to be `min_together` or more, and `min_overlap` or more of the users of either tag,
     who are counted in `with_a` and `with_b`. `links` is read several times.
     """
-
-    def is_enough(shared: Column) -> Column:
-        either = F.col("with_a") + F.col("with_b") - shared
-        overlaps = shared * min_overlap.denominator >= either * min_overlap.numerator
-        return (shared >= min_together) & overlaps
-
+    if min_overlap:
+        return TagOverlap(links, min_together, min_overlap).pairs()
     proposers = materialize(_proposers(links, min_together))
     proposals = (
         join_in_blocks(
@@ -38,7 +34,7 @@ def tag_pairs(
             proposers.toDF("user_id", "tag_b", "with_b", "hubs_b"),
             "user_id",
         )
-        .where((F.col("tag_a") < F.col("tag_b")) & is_enough(F.least("with_a", "with_b")))
+        .where(F.col("tag_a") < F.col("tag_b"))
         .drop("user_id")
     )
     pair = ["tag_a", "tag_b", "with_a", "with_b"]
@@ -48,14 +44,14 @@ def tag_pairs(
     checks = (
         proposals.groupBy(*proposals.columns)
         .count()
-        .where(is_enough(at_most))
+        .where(at_most >= min_together)
         .select(*pair, known.alias("known"), F.inline_outer(unsure))
     )
     return (
         join_lookup(checks, links.withColumn("linked", F.lit(True)), ["user_id", "tag"], "left")
         .groupBy(*pair)
         .agg((F.max("known") + F.count("linked")).alias("together"))
-        .where(is_enough(F.col("together")))
+        .where(F.col("together") >= min_together)
     )
 
 
@@ -90,19 +86,3 @@ def tag_cooccurrence(links: DataFrame, min_together: int = 3) -> DataFrame:
     lift = (F.col("together") * broadcasters / by_chance).alias("lift")
     pairs = tag_pairs(links, min_together)
     return pairs.select("tag_a", "tag_b", "together", "with_a", "with_b", lift)
-
-
-def tag_communities(
-    links: DataFrame, min_together: int = 2, min_overlap: Fraction = Fraction(1, 5)
-) -> DataFrame:
-    """Groups of tags that chains of `tag_pairs` connect, each named after its smallest tag."""
-    links = materialize(links)
-    edges = tag_pairs(links, min_together, min_overlap).select("tag_a", "tag_b")
-    members = (
-        links.groupBy("tag")
-        .agg(F.count("*").alias("broadcasters"))
-        .join(connected_components(edges).toDF("tag", "community"), "tag", "left")
-        .withColumn("community", F.coalesce("community", "tag"))
-    )
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    return join_lookup(members, sizes, "community").select(*members.columns, "community_size")

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from airtally.operators import graph, relational, similarity
+from airtally.operators.tag_overlap import TagOverlap, tag_communities
 from airtally.operators.tag_pairs import tag_pairs
 from tests.rows import frame
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, recorded_plans, rows_of
 
 
 def links_of(spark, tag_sets: dict[int, set[str]]):
@@ -40,6 +41,36 @@ def test_pair_counts_stay_exact_with_accounts_that_use_most_tags(
     assert rows_of(pairs, "tag_a", "tag_b", "together") == expected
 
 
+def test_communities_equal_those_of_all_pairs(spark):
+    draw, vocabulary = random.Random(5), [f"T{number}" for number in range(400)]
+    sizes = [300, 150, 90, 60, 60, 40, 40] + [draw.randint(1, 12) for _ in range(420)]
+    tag_sets = {user: set(draw.sample(vocabulary, size)) for user, size in enumerate(sizes)}
+    users = {tag: {user for user in tag_sets if tag in tag_sets[user]} for tag in vocabulary}
+    community = {tag: {tag} for tag in vocabulary if users[tag]}
+    for a, b in combinations(community, 2):
+        if len(users[a] & users[b]) >= max(2, len(users[a] | users[b]) / 5):
+            community.update(dict.fromkeys(merged := community[a] | community[b], merged))
+    found = tag_communities(links_of(spark, tag_sets))
+    expected = sorted((tag, min(members), len(members)) for tag, members in community.items())
+    assert rows_of(found, "tag", "community", "community_size") == expected
+
+
+@pytest.mark.parametrize(("own_users", "communities"), [(8, 1_000), (1, 1)])
+def test_accounts_that_use_every_tag_propose_few_pairs(spark, monkeypatch, own_users, communities):
+    vocabulary = [f"T{number}" for number in range(1_000)]
+    proposed, verified = [], TagOverlap._verified
+    tag_sets = dict(enumerate([set(vocabulary)] * 3 + [{tag} for tag in vocabulary * own_users]))
+
+    def counting(overlap, pairs):
+        proposed.append(pairs.count())
+        return verified(overlap, pairs)
+
+    monkeypatch.setattr(TagOverlap, "_verified", counting)
+    found = tag_communities(links_of(spark, tag_sets))
+    assert len(set(rows_of(found, "community"))) == communities
+    assert sum(proposed) <= 3 * len(vocabulary)
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     nodes = random.Random(2).sample(range(1000), 400)
     chain, star, ring = nodes[:300], nodes[300:390], nodes[390:]
@@ -53,10 +84,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert rows_of(roots) == sorted(expected)
 
 
-@pytest.mark.parametrize("limit_bytes", [0, 10**6])
 @pytest.mark.parametrize("iterations", [1, 2, 7])
-def test_affinity_equals_the_plain_iteration(spark, monkeypatch, iterations, limit_bytes):
-    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", limit_bytes)
+def test_affinity_equals_the_plain_iteration(spark, iterations):
     draw, vocabulary = random.Random(3), ["VTUBER", *"ABCDEFGH"]
     tag_sets = {user: set(draw.sample(vocabulary, draw.randint(1, 5))) for user in range(25)}
     tag_sets[25] = {"APART"}
@@ -67,8 +96,10 @@ def test_affinity_equals_the_plain_iteration(spark, monkeypatch, iterations, lim
     for _ in range(iterations):
         scores = linked @ (0.85 * scores / linked.sum(axis=0)) + 0.15 * restart
     expected = [(user, scores[user], "VTUBER" in used) for user, used in tag_sets.items()]
-    ranked = graph.tag_affinity(links_of(spark, tag_sets), iterations=iterations)
-    assert_same_rows(rows_of(ranked), expected)
+    with recorded_plans(spark) as plans:
+        ranked = graph.tag_affinity(links_of(spark, tag_sets), iterations=iterations)
+        assert_same_rows(rows_of(ranked), expected)
+    assert "Window" not in "".join(plans)
 
 
 @pytest.mark.parametrize(
