@@ -45,8 +45,16 @@ DURATION_GRIDS = (
 
 def regular_grid(bounds: DataFrame, last_slot: Column) -> DataFrame:
     """Each row of `bounds` once per `slot` from 0 to `last_slot`; not at all if that is below 0."""
-    slots = F.explode(F.sequence(F.lit(0), last_slot))
-    return bounds.where(last_slot >= 0).withColumn("slot", slots)
+    blocks = F.explode(F.sequence(F.lit(0), last_slot, F.lit(SLOTS_PER_BLOCK)))
+    first = F.col("_first_slot")
+    slots = F.explode(F.sequence(first, F.least(first + SLOTS_PER_BLOCK - 1, last_slot)))
+    return (
+        bounds.where(last_slot >= 0)
+        .withColumn("_first_slot", blocks)
+        .repartition(bounds.sparkSession.sparkContext.defaultParallelism, first)
+        .withColumn("slot", slots)
+        .drop("_first_slot")
+    )
 
 
 def covering_weight(spans: DataFrame, grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators import ordering, relational
+from airtally.operators import ordering, relational, series
 from airtally.operators.relational import join_in_blocks, join_lookup, join_measured_lookup
 from tests.support import QUERIES, final_plan, rows_of, settings
 
@@ -64,6 +64,13 @@ def test_numbering_and_running_totals_spread_a_hot_key(lopsided):
     assert [row[3] for row in result] == [row[4] for row in result] == expected
 
 
+def test_a_long_grid_is_built_by_several_tasks(spark):
+    grid = series.regular_grid(spark.range(1), F.lit(1_000_000))
+    per_task = [size for _, size in rows_of(grid.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == grid.distinct().count() == 1_000_001
+    assert max(per_task) < 0.7 * sum(per_task)
+
+
 def test_the_main_metric_reads_only_what_it_needs(spark, data_root):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(QUERIES["broadcaster_tag_share"](spark, str(data_root / "sf0.001")))
