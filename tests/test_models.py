@@ -7,6 +7,7 @@ import math
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -70,6 +71,16 @@ def test_frequent_tags_are_found_among_more_tags_than_the_sketch_holds(spark):
         assert abs(occurrences - int(tag.removeprefix("COMMON"))) <= 0.001 * total
 
 
+def test_frequent_tags_of_the_sample_keep_their_bounds(spark, data_dir):
+    tags = "SELECT upper(tag), count(*) FROM (SELECT unnest(tags) AS tag FROM sightings)"
+    exact = dict(run_sql(f"{tags} WHERE tag IS NOT NULL GROUP BY 1", data_dir)[1])
+    total, found = sum(exact.values()), rows_of(QUERIES["approx_frequent_tags"](spark, data_dir))
+    assert {tag for tag in exact if exact[tag] >= 0.005 * total} <= {row[0] for row in found}
+    for tag, occurrences, reported_total in found:
+        assert reported_total == total and exact[tag] >= 0.004 * total
+        assert abs(occurrences - exact[tag]) <= 0.001 * total
+
+
 def log_likelihood(counts: Counter, a: float, b: float) -> float:
     def log_beta(x, y):
         return math.lgamma(x) + math.lgamma(y) - math.lgamma(x + y)
@@ -105,6 +116,11 @@ def test_smoothed_shares_rest_on_the_raw_counts_and_spread_less(spark, data_dir)
     estimates = [estimate for *_, estimate in smoothed]
     assert 0 < min(estimates) and max(estimates) < 1
     assert np.std(estimates) < np.std([k / n for _, n, k, _ in smoothed])
+    counts, (a, b) = Counter((n, k) for _, n, k, _ in smoothed), (10**0.5, 10**0.5)
+    for reach in (10**2.5, 2, 1.1):
+        factors = np.geomspace(1 / reach, reach, 31)
+        a, b = max(product(a * factors, b * factors), key=lambda ab: log_likelihood(counts, *ab))
+    assert all(abs(estimate - (k + a) / (n + a + b)) <= 0.01 for _, n, k, estimate in smoothed)
 
 
 def test_the_forecast_beats_the_baseline_on_the_last_week(spark, data_dir):
@@ -222,3 +238,20 @@ def test_topics_separate_broadcasters_with_different_vocabularies(spark):
     for main in mixes.loc[mixes.groupby("user_id").share.idxmax()].itertuples():
         assert main.share > 0.7
         assert set(main.theme.split()) <= set(vocabularies[main.user_id % 3])
+
+
+def test_themes_of_the_sample_settle_on_distinct_words_that_go_together(spark, data_root, caplog):
+    data_dir = str(data_root / "sf0.01")
+    themes = {theme for (theme,) in rows_of(QUERIES["title_topics"](spark, data_dir), "theme")}
+    labels = [word for theme in themes for word in theme.split()]
+    assert len(themes) == 12 and len(set(labels)) == len(labels) and "moving" not in caplog.text
+    published = "SELECT title FROM ended_streams UNION SELECT title FROM video_snapshots"
+    titles = [(title or "").lower() for (title,) in run_sql(published, data_dir)[1]]
+    having = {word: {title for title in titles if word in title} for word in labels}
+
+    def overlap(words: list[str]) -> list[float]:
+        pairs = combinations((having[word] for word in words), 2)
+        return [len(a & b) / len(a | b) for a, b in pairs]
+
+    within = [share for theme in themes for share in overlap(theme.split())]
+    assert np.mean(within) > 4 * np.mean(overlap(labels))
