@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.jobs.video_snapshot import take_video_snapshots
 from airtally.jobs.work_lists import list_pending_broadcasters
-from airtally.operators import collection, snapshots
+from airtally.operators import collection, snapshots, survival
 from airtally.plans.common import result_of
 from airtally.sources import video_pages
 from airtally.sources.inputs import read_for_parsing, read_table
@@ -75,3 +75,9 @@ def daily_view_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 def video_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full daily snapshots as a feed of the videos added, removed and edited."""
     return snapshots.snapshot_changes(read_table(spark, data_dir, "video_snapshots"))
+
+
+def archive_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that an archive is still online at each age, to judge how often to fetch."""
+    lifetimes = survival.archive_lifetimes(read_table(spark, data_dir, "video_snapshots"))
+    return survival.survival_curve(lifetimes)

@@ -1,6 +1,6 @@
 """The results of `fetching`, stated in DuckDB's SQL."""
 
-from airtally.plans.common_sql import VIDEO_PAGES
+from airtally.plans.common_sql import VIDEO_PAGES, utc
 
 _PENDING = """
 pending AS (
@@ -107,3 +107,26 @@ FROM later l FULL JOIN earlier e USING (today, id)
 WHERE e.id IS NULL OR l.id IS NULL OR l.title IS DISTINCT FROM e.title
    OR l.type IS DISTINCT FROM e.type OR l.duration IS DISTINCT FROM e.duration
 """
+
+ARCHIVE_SURVIVAL = f"""
+WITH archives AS (
+    SELECT CAST({utc("min(created_at)")} AS DATE) AS born, min(snapshot_date) AS first_day,
+           max(snapshot_date) AS last_day
+    FROM video_snapshots GROUP BY id HAVING bool_or(type = 'archive')
+),
+missed AS (
+    SELECT *, (SELECT min(snapshot_date) FROM video_snapshots WHERE snapshot_date > last_day) AS day
+    FROM archives
+),
+ages AS (
+    SELECT CAST(day - born AS INTEGER) AS age_days, count(*) AS vanished
+    FROM missed WHERE day IS NOT NULL GROUP BY 1
+),
+risks AS (
+    SELECT age_days, count(*) AS at_risk, vanished
+    FROM ages JOIN missed
+        ON first_day - born < age_days AND age_days <= coalesce(day, last_day) - born
+    GROUP BY ALL
+)
+SELECT *, product(1 - vanished / at_risk) OVER (ORDER BY age_days) AS survival FROM risks
+"""
