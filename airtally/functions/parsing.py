@@ -11,8 +11,7 @@ _DURATION = r"\A(?=\d)(?:\d++h)?(?:\d++m)?(?:\d++s)?\z"
 
 # Repetitions are possessive: Java then matches them in a loop, and a long value cannot overflow
 # the stack.
-_UNCLOSED_CELL = r'"[^"]*+(?:""[^"]*+)*+'
-_CELL = rf'{_UNCLOSED_CELL}"|[^",]*+'
+_CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _HEX = "[0-9a-fA-F]"
 _ESCAPE = rf"""\\(?:[\\/'"bfnrt]|x{_HEX}{{2}}|u{_HEX}{{4}}|U00(?:0{_HEX}|10){_HEX}{{4}})"""
 _STRING = rf"""(?:'(?:[^'\\]++|{_ESCAPE})*+'|"(?:[^"\\]++|{_ESCAPE})*+")"""
@@ -73,6 +72,22 @@ def _expand_long_escapes(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, r"\\U"), expand), "")
 
 
+def parse_segments(text: Column) -> Column:
+    """A JSON list, in either quote, of objects that all have an integer `offset` and `duration`."""
+
+    def typed(segment: Column) -> Column:
+        names = ("offset", "duration")
+        return F.struct(*(parse_integer(segment[name]).alias(name) for name in names))
+
+    def if_whole(segments: Column) -> Column:
+        whole = F.forall(segments, lambda s: s["offset"].isNotNull() & s["duration"].isNotNull())
+        return F.when(whole, segments)
+
+    listed = F.when(text.rlike(r"(?s)\A\[.*\]\z"), text)
+    parsed = F.from_json(listed, "array<struct<offset:string,duration:string>>")
+    return let(F.transform(parsed, typed), if_whole)
+
+
 def split_csv(record: Column) -> Column:
     """The cells of one CSV record, still in their quotes, or null if its quoting is broken.
 
@@ -86,11 +101,6 @@ def split_csv(record: Column) -> Column:
     return let(leading, if_whole)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line is the sound beginning of a CSV record that goes on after the line break."""
-    return line.rlike(rf"\A(?:(?:{_CELL}),)*+{_UNCLOSED_CELL}\z")
-
-
 def cell_text(cell: Column) -> Column:
     """What a cell of `split_csv` says: outer quotes gone, doubled ones halved, null if empty."""
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))

@@ -25,18 +25,41 @@ def load_stream_records(
 ) -> DataFrame:
     """The accepted records of the stream day files. The others go to quarantine."""
     records = read_for_parsing(spark, data_dir, "day_file_records")
-    parsed = day_files.parse_stream_files(records, cohorts)
-    quarantine(day_files.rejected(parsed), output_dir, "stream_records")
-    return day_files.accepted(parsed)
+    return sort_out(day_files.parse_stream_files(records, cohorts), output_dir, "stream_records")
 
 
 def load_video_records(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """The accepted records of the video day files. The others go to quarantine."""
-    parsed = day_files.parse_video_files(read_for_parsing(spark, data_dir, "day_file_records"))
-    quarantine(day_files.rejected(parsed), output_dir, "video_records")
+    records = read_for_parsing(spark, data_dir, "day_file_records")
+    return sort_out(day_files.parse_video_files(records), output_dir, "video_records")
+
+
+def load_day_files(spark: SparkSession, data_dir: str, output_dir: str, kind: str) -> DataFrame:
+    """Read one folder of daily CSV files of a `kind`, 'streams' or 'videos', but no subfolder.
+
+    Returns every record and torn line with its `problem`, if any. Those that have one also go to
+    quarantine, with their file, their line number and their text.
+    """
+    parsed = _split_once(day_files.read_daily_csv(spark, data_dir, kind))
+    rejects = parsed.where(F.col("problem").isNotNull())
+    name = f"{Location(spark, data_dir).name}_lines"
+    quarantine(rejects.select(*day_files.FILE, "line_no", "problem", "csv_text"), output_dir, name)
+    return parsed.drop("csv_text")
+
+
+def sort_out(parsed: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """The accepted records. The others go to the quarantine `name`."""
+    parsed = _split_once(parsed)
+    quarantine(day_files.rejected(parsed), output_dir, name)
     return day_files.accepted(parsed)
 
 
+def _split_once(parsed: DataFrame) -> DataFrame:
+    """Store parsed records for their several readers. Only a rejected one keeps its text."""
+    text = F.when(F.col("problem").isNotNull(), F.col("csv_text"))
+    return materialize(parsed.withColumn("csv_text", text))
+
+
 def load_lookups(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """The parsed lookup responses. The failed ones are also put in quarantine."""
     pages = read_table(spark, data_dir, "lookup_pages")

@@ -1,93 +1,131 @@
-"""CSV files on disk as a table of numbered records, however large a file is.
+"""CSV files on disk as a table of records, however large a file is and wherever it is torn.
 
-A quoted field may hold line breaks, so a task that starts in the middle of a file cannot know
-whether it is inside one. Spark's CSV reader therefore gives each such file to a single task. Here
-files are split like plain text, every split is worked out for both cases, and a one-row summary per
-split then tells which case holds (the two-pass scheme in Ge et al., "Speculative Distributed CSV
-Data Parsing for Big Data Analytics", 2019).
+A record is one or more whole lines that form as many fields as the header has. Where no record
+starts, that one line is torn, and reading goes on at the next. So a torn line never takes a sound
+record with it.
 
-A line that cannot continue its record ends it. A record that was cut off inside a quoted field thus
-only takes with it the lines up to the next quote, not the rest of the file.
+That rule reads like a loop, and Spark's CSV reader does give a file with line breaks in its fields
+to a single task. But only a line with an odd number of quotes can open or close such a field. Those
+lines cut a file into *stretches*, and the only record of several lines that can begin in a stretch
+is all of it plus the line that opens the next. So files are split like plain text, a one-row
+summary per split numbers the lines and stretches, and each stretch is judged by an aggregate. Lines
+are only ever gathered once they are known to be one record.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.parsing import ends_inside_quotes
+from airtally.functions.parsing import split_csv
+from airtally.workspace import materialize
 
 _SPLIT = ["path", "split"]
+_STRETCH = ["path", "stretch"]
 
 
-def _track_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Chain steps that each say whether they end in quotes, `from_outside` and `from_inside`.
+def read_csv_records(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The files directly in `folders` whose names end in 'csv', as `day_file_records`.
 
-    Afterwards those two columns hold for all steps so far taken together. A step either fixes the
-    state, whatever it was, or keeps it, or flips it; so only the flips since the last fix matter.
+    `record_no` is the number of a record's first line, from 0. A torn line is a record that does
+    not fit its header. A carriage return is plain text, unless it ends a record in a file whose
+    header ends in one too.
     """
-    outside, inside = F.col("from_outside"), F.col("from_inside")
-    flipped, fixed = F.col("flipped"), F.col("fixed")
-    last_fix = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True)
-    chained = {
-        "from_outside": F.coalesce(fixed, F.lit(False)) != flipped,
-        "from_inside": F.coalesce(fixed, F.lit(True)) != flipped,
-    }
-    return (
-        steps.withColumn("flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
-        .withColumn("fixed", last_fix.over(order))
-        .withColumns(chained)
-        .drop("flipped", "fixed")
+    lines = materialize(_numbered_lines(spark, folders))
+    number = F.col("line_no")
+    placed = lines.join(_long_records(lines), [*_STRETCH, "opens"], "left")
+    placed = placed.withColumn("record_no", F.coalesce("record_no", number))
+    in_order = F.sort_array(F.collect_list(F.struct(number, "value")))
+    records = placed.groupBy("path", "record_no", "crlf").agg(
+        _without_line_end(F.array_join(in_order["value"], "\n")).alias("csv_text")
+    )
+    names = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
+    return records.where((F.col("csv_text") != "") | (F.col("record_no") == 0)).select(
+        F.element_at(names, -1).alias("file_name"),
+        F.element_at(names, -2).alias("folder"),
+        "record_no",
+        "csv_text",
     )
 
 
-def _as_entered(if_outside: str, if_inside: str) -> Column:
-    return F.when(F.col("starts_inside"), F.col(if_inside)).otherwise(F.col(if_outside))
-
-
-def _split_starts(lines: DataFrame) -> DataFrame:
-    """Per split: whether it `starts_inside` quotes, and the `records_before` it."""
-    in_file = Window.partitionBy("path").orderBy("split")
+def _numbered_lines(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Each line with its number, its `stretch`, whether it `opens` that, and its file's `width`."""
+    line, opens = F.col("value"), F.col("opens")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("serial")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_header = (F.col("split") == 0) & (F.col("place") == 0)
+    lines = (
+        spark.read.text(list(folders), lineSep="\n", pathGlobFilter="*csv")
+        .select(
+            line,
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("serial"),
+        )
+        .withColumn("place", F.row_number().over(in_split) - 1)
+        .withColumn("opens", (quotes % 2 == 1) & ~is_header)
+    )
     summaries = lines.groupBy(*_SPLIT).agg(
-        F.max_by("from_outside", "line_no").alias("from_outside"),
-        F.max_by("from_inside", "line_no").alias("from_inside"),
-        F.count_if(~F.col("from_outside")).alias("ends_from_outside"),
-        F.count_if(~F.col("from_inside")).alias("ends_from_inside"),
+        F.count("*").alias("lines"),
+        F.count_if(opens).alias("stretches"),
+        F.max(F.when(is_header, line)).alias("header"),
     )
-    ends = _as_entered("ends_from_outside", "ends_from_inside")
-    return (
-        _track_quotes(summaries, in_file)
-        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
-        .withColumn("records_before", F.sum(ends).over(in_file) - ends)
-        .select(*_SPLIT, "starts_inside", "records_before")
+    in_file = Window.partitionBy("path").orderBy("split")
+    header = F.first("header").over(in_file)
+    starts = summaries.select(
+        *_SPLIT,
+        (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
+        (F.sum("stretches").over(in_file) - F.col("stretches")).alias("stretches_before"),
+        header.endswith("\r").alias("crlf"),
+        F.array_size(split_csv(F.regexp_replace(header, r"\r\z", ""))).alias("width"),
+    )
+    return lines.join(starts, _SPLIT).select(
+        *("path", "value", "opens", "crlf", "width"),
+        (F.col("lines_before") + F.col("place")).alias("line_no"),
+        (F.col("stretches_before") + F.count_if(opens).over(in_split)).alias("stretch"),
     )
 
 
-def read_csv_records(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The files directly in `folders` whose names end in 'csv', as `day_file_records`."""
-    line, in_split = F.col("value"), Window.partitionBy(*_SPLIT).orderBy("line_no")
-    lines = spark.read.text(list(folders), lineSep="\n", pathGlobFilter="*csv").select(
-        line,
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        ends_inside_quotes(line).alias("from_outside"),
-        ends_inside_quotes(F.concat(F.lit('"'), line)).alias("from_inside"),
+def _long_records(lines: DataFrame) -> DataFrame:
+    """The `record_no` for the lines of each record of several lines, by `stretch` and `opens`."""
+    stretch, line, quote = F.col("stretch"), F.col("value"), F.lit('"')
+
+    def part(of: Column, closes: bool, *completed: Column) -> Column:
+        """A line's commas outside quotes as a part of a record, or null if it cannot be one."""
+        commas = F.array_size(split_csv(F.concat(*completed))) - 1
+        return F.struct(of.alias("stretch"), F.lit(closes).alias("closes"), commas.alias("commas"))
+
+    first, middle = part(stretch, False, line, quote), part(stretch, False, quote, line, quote)
+    last = part(stretch - 1, True, quote, _without_line_end(line))
+    parts = F.when(F.col("opens"), F.array(first, last)).when(stretch > 0, F.array(middle))
+    fits = F.sum("commas") + 1 == F.col("width")
+    sound = materialize(
+        lines.select("path", "width", "line_no", F.inline(parts))
+        .where(stretch > 0)
+        .groupBy(*_STRETCH, "width")
+        .agg(
+            (F.bool_and(F.isnotnull("commas")) & F.bool_or("closes") & fits).alias("sound"),
+            F.min("line_no").alias("record_no"),
+        )
+        .where("sound")
     )
-    lines = _track_quotes(lines, in_split)
-    ends = (~_as_entered("from_outside", "from_inside")).cast("long")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", line)))
-    text = F.array_join(in_order["value"], "\n")
-    records = (
-        lines.join(_split_starts(lines), _SPLIT)
-        .withColumn("record_no", F.col("records_before") + F.sum(ends).over(in_split) - ends)
-        .groupBy("path", "record_no")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("csv_text"))
+    its_lines = [stretch, F.lit(True), stretch, F.lit(False), stretch + 1, F.lit(True)]
+    return sound.join(_overlapped(sound), _STRETCH, "left_anti").select(
+        "path", "record_no", F.stack(F.lit(3), *its_lines).alias("stretch", "opens")
     )
-    names = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
-    return records.where(F.col("csv_text") != "").select(
-        F.element_at(names, -1).alias("file_name"),
-        F.element_at(names, -2).alias("folder"),
-        "record_no",
-        "csv_text",
+
+
+def _overlapped(sound: DataFrame) -> DataFrame:
+    """The rare sound stretches whose first line is already the last of the record before them."""
+    stretch, in_file = F.col("stretch"), Window.partitionBy("path").orderBy("stretch")
+    followers = sound.join(sound.withColumn("stretch", stretch + 1), _STRETCH, "left_semi")
+    begins_run = ~F.lag(stretch).over(in_file).eqNullSafe(stretch - 1)
+    return (
+        followers.withColumn("run", F.when(begins_run, stretch))
+        .withColumn("run", F.max("run").over(in_file))
+        .where((stretch - F.col("run")) % 2 == 0)
     )
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(F.col("crlf"), F.regexp_replace(text, r"\r\z", "")).otherwise(text)

@@ -18,6 +18,7 @@ from airtally.schemas import BOOLEAN, ENDED_STREAM, FULL_VIDEO, LONG, TEXTS, TIM
 from airtally.sources.csv_records import read_csv_records
 from airtally.workspace import materialize
 
+KINDS = {"streams": ENDED_STREAM, "videos": FULL_VIDEO}
 FILE = ["folder", "file_name"]
 RECORD_ORDER = ["file_name", "record_no"]
 BAD_SHAPE = "bad_shape"
@@ -117,9 +118,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return problems.select(*FILE, "record_no", "problem", "csv_text")
 
 
-def read_daily_csv(spark: SparkSession, folder: str, fields: StructType) -> DataFrame:
-    """The accepted records of the CSV files in one folder on disk, typed as `fields`."""
-    return accepted(parse_day_files(materialize(read_csv_records(spark, [folder])), fields))
+def read_daily_csv(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """`parse_day_files` for the files of one folder on disk, with each record's first `line_no`."""
+    parsed = parse_day_files(materialize(read_csv_records(spark, [folder])), KINDS[kind])
+    return parsed.withColumn("line_no", F.col("record_no") + 1).drop("record_no")
 
 
 def audit_day_files(records: DataFrame) -> DataFrame:

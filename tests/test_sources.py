@@ -3,11 +3,13 @@
 import csv
 import io
 import random
+from itertools import accumulate
 
 import pytest
 
 from airtally.config import Rules
-from airtally.schemas import ENDED_STREAM, INPUT_TABLES
+from airtally.jobs.imports import load_day_files
+from airtally.schemas import INPUT_TABLES
 from airtally.sources import day_files, pages, stream_pages, video_pages
 from airtally.sources.csv_records import read_csv_records
 from airtally.sources.curated import read_curated, write_curated
@@ -23,7 +25,7 @@ from tests.rows import (
     stream_page,
     video_page,
 )
-from tests.support import rows_of, settings
+from tests.support import read_in_order, rows_of, settings
 
 
 def test_day_files_on_disk_are_read_in_both_layouts(spark, tmp_path):
@@ -38,7 +40,7 @@ def test_day_files_on_disk_are_read_in_both_layouts(spark, tmp_path):
     (folder / "new.csv").write_bytes(f"\ufeff{NEW_HEADER}\r\n{new}".encode())
     for ignored in ("new.csv.tmp", "nested/new.csv"):
         (folder / ignored).write_text(f"{NEW_HEADER}\n{new}\n")
-    streams = day_files.read_daily_csv(spark, str(folder), ENDED_STREAM)
+    streams = day_files.read_daily_csv(spark, str(folder), "streams")
     columns = ["id", "file_name", "game_id", "title", "tags", "is_mature", "_custom_ended_at"]
     assert rows_of(streams, *columns) == [
         (1, "old é+1.csv", 27471, 'dit "zut",\nfin\\', [], None, at(10)),
@@ -48,7 +50,7 @@ def test_day_files_on_disk_are_read_in_both_layouts(spark, tmp_path):
 
 @pytest.mark.parametrize("split_bytes", [37, 200, 10**6])
 def test_records_are_found_wherever_a_file_is_split(spark, tmp_path, split_bytes):
-    draw, records = random.Random(8), []
+    draw, records = random.Random(8), ["a,b,c"]
     for _ in range(120):
         line = io.StringIO()
         cells = ["".join(draw.choices('ab,"\n\n', k=draw.randint(0, 9))) for _ in range(3)]
@@ -57,18 +59,40 @@ def test_records_are_found_wherever_a_file_is_split(spark, tmp_path, split_bytes
     (tmp_path / "a.csv").write_text("\n".join(records))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         found = rows_of(read_csv_records(spark, [str(tmp_path)]), "record_no", "csv_text")
-    assert found == list(enumerate(records))
-
-
-def test_a_record_cut_off_in_quotes_does_not_swallow_the_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(
-        'id,title\n1,"cut off\n2,"lost, too"\n3,"fine, again"\n4,b"d\n5,e\n'
-    )
-    parsed = day_files.parse_day_files(read_csv_records(spark, [str(tmp_path)]), ENDED_STREAM)
-    assert rows_of(day_files.accepted(parsed), "id", "title") == [(3, "fine, again"), (5, "e")]
-    assert rows_of(day_files.rejected(parsed), "record_no", "problem") == [
-        (1, "bad_shape"),
-        (3, "bad_shape"),
+    first_lines = accumulate((text.count("\n") + 1 for text in records), initial=0)
+    assert found == list(zip(first_lines, records))
+
+
+def test_any_text_is_cut_into_records_as_by_reading_it_in_order(spark, tmp_path):
+    tokens = ['"', '"', '""', ",", ",", "\n", "\n", "\n", "x", "\r"]
+    draw, headers = random.Random(10), ["a", "a,b", 'a,"b,c",d', 'a,"b', ""]
+    contents = [f"{header}\n{''.join(draw.choices(tokens, k=700))}" for header in headers]
+    contents.append("a" + '\n"' * 9)
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = rows_of(read_csv_records(spark, [str(tmp_path)]).drop("folder"))
+    expected = [
+        (f"{n}.csv", *row) for n, text in enumerate(contents) for row in read_in_order(text)
+    ]
+    assert found == expected
+
+
+def test_a_torn_line_takes_no_record_with_it_and_goes_to_quarantine(spark, tmp_path):
+    folder, lines = tmp_path / "tagIds", ['1,"cut off', '2,"fine, too"', '3,"two', "", 'lines"']
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join(["id,title", *lines, '4,b"d', "", ",no id", "5,e"]))
+    read = load_day_files(spark, str(folder), str(tmp_path), "streams")
+    assert rows_of(read.where("problem IS NULL"), "line_no", "id", "title") == [
+        (3, 2, "fine, too"),
+        (4, 3, "two\n\nlines"),
+        (10, 5, "e"),
+    ]
+    rejects = spark.read.parquet(str(tmp_path / "quarantine" / "tagIds_lines"))
+    assert rows_of(rejects, "line_no", "problem", "csv_text") == [
+        (2, "bad_shape", '1,"cut off'),
+        (7, "bad_shape", '4,b"d'),
+        (9, "bad_id", ",no id"),
     ]
 
 
