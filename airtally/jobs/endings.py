@@ -1,16 +1,15 @@
 """Batch jobs that file the records of ended streams by cohort and day."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.config import Rules
-from airtally.functions.times import utc_date
+from airtally.functions.times import utc_date, whole_seconds
 from airtally.operators.filters import filter_tagged
 from airtally.operators.sessions import detect_ended_batch
 from airtally.schemas import DATE, ENDED_AT, ENDED_STREAM, TEXT, struct
 from airtally.sources.inputs import read_table
+from airtally.sources.ledger import day_digests, on_days
 from airtally.sources.stored import StoredTable
 from airtally.sources.tables import ending_table
 
@@ -18,21 +17,30 @@ from airtally.sources.tables import ending_table
 def backfill_endings(
     spark: SparkSession, data_dir: str, output_dir: str, rules: Rules = Rules()
 ) -> DataFrame:
-    """Rebuild the collector's endings from stored polls, for the days that those span.
+    """Rebuild the collector's endings from stored polls, for the time that those can speak for.
 
-    Other days and cohorts are left alone. Returns the days that were replaced, as stored.
+    That runs from the first poll to the last one after which a stream could be seen to end. Endings
+    outside it stay, even on the same day, as do other cohorts. Returns the rebuilt ones, as stored.
     """
     polls = read_table(spark, data_dir, "polls")
     sightings = read_table(spark, data_dir, "sightings").drop("landed_at")
-    times = polls.unionByName(sightings.select("polled_at"), allowMissingColumns=True)
-    clock, first_day, last_day = times.agg(
-        F.max("poll_seq"), utc_date(F.min("polled_at")), utc_date(F.max("polled_at"))
-    ).first()
+    (clock,) = polls.agg(F.max("poll_seq")).first()
+    times = polls.unionByName(sightings.select(polls.columns))
+    span_s = (
+        times.where(F.col("poll_seq") + rules.miss_limit <= F.lit(clock))
+        .agg(F.unix_seconds(F.min("polled_at")), F.unix_seconds(F.max("polled_at")))
+        .first()
+    )
+    first, last = (F.timestamp_seconds(F.lit(seconds).cast("long")) for seconds in span_s)
+    covered = (
+        (F.col("cohort") == rules.cohort)
+        & F.col("end_day").between(utc_date(first), utc_date(last))
+        & whole_seconds(ENDED_AT).between(first, last)
+    )
     tagged = filter_tagged(sightings, rules.tag_id, rules.word)
     endings = detect_ended_batch(tagged, F.lit(clock), rules.miss_limit)
-    covered = (F.col("cohort") == rules.cohort) & F.col("end_day").between(first_day, last_day)
     table = ending_table(spark, output_dir)
-    table.overwrite(endings.withColumn("cohort", F.lit(rules.cohort)), where=covered)
+    table.replace_where(covered, endings.withColumn("cohort", F.lit(rules.cohort)))
     return table.read().where(covered)
 
 
@@ -61,19 +69,23 @@ def append_daily(ended: DataFrame, output_dir: str, delivery: str) -> None:
 
 
 def append_new_file_days(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Append the file days not delivered yet, and describe each day of the table.
+    """Append the records that the table lacks, and describe each of its days.
 
-    The first run delivers everything before the newest file day as a backlog of its own.
+    A collector goes on writing to a file day, however old, so each is compared with the table by
+    a digest, and only those that differ are compared row by row. The first run delivers everything
+    before the newest file day as a backlog of its own.
     """
     ended, file_day = read_table(spark, data_dir, "ended_streams"), F.col("file_day")
-    table = daily_stream_table(spark, output_dir)
-    (newest,) = ended.agg(F.max(file_day)).first()
-    if newest and not table.stamp():
-        append_daily(ended.where(file_day < newest), output_dir, "backlog")
-        table.set_stamp(str(newest - timedelta(days=1)))
-    if newest and (delivered := date.fromisoformat(table.stamp())) < newest:
-        append_daily(ended.where(file_day > delivered), output_dir, f"after-{delivered}")
-        table.set_stamp(str(newest))
+    table, identity = daily_stream_table(spark, output_dir), ["cohort", "id", ENDED_AT]
+    landed = day_digests(ended, "file_day", identity)
+    if landed and not table.exists():
+        append_daily(ended.where(file_day < max(landed)), output_dir, "backlog")
+    stored = table.read().select(ended.columns)
+    delivered = day_digests(stored, "file_day", identity)
+    if changed := [day for day in landed if landed[day] != delivered.get(day)]:
+        in_question = on_days("file_day", changed)
+        missing = ended.where(in_question).exceptAll(stored.where(in_question))
+        append_daily(missing, output_dir, f"after-{stored.count()}-rows")
     return (
         table.read()
         .groupBy("cohort", "end_day")

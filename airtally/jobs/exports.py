@@ -5,9 +5,9 @@ from pyspark.sql.types import StructType
 
 from airtally.operators.curation import dedup_streams, dedup_videos
 from airtally.operators.profiles import build_profiles
-from airtally.schemas import ENDED_STREAM, PROFILE, TEXT, VIDEO, struct
+from airtally.schemas import ENDED_STREAM, FULL_VIDEO, PROFILE, TEXT, struct
 from airtally.sources.curated import read_curated, write_curated
-from airtally.sources.inputs import read_table
+from airtally.sources.inputs import read_snapshots, read_table
 
 
 def _export(rows: DataFrame, schema: StructType, path: str, *partition_by: str) -> DataFrame:
@@ -25,8 +25,8 @@ def export_streams(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
 
 def export_videos(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Export each video's most viewed state, in order of creation, and read it back."""
-    videos = dedup_videos(read_table(spark, data_dir, "video_snapshots"), VIDEO.names)
-    return _export(videos.orderBy("created_at", "id"), VIDEO, f"{output_dir}/csv/videos")
+    videos = dedup_videos(read_snapshots(spark, data_dir), FULL_VIDEO.names)
+    return _export(videos.orderBy("created_at", "id"), FULL_VIDEO, f"{output_dir}/csv/videos")
 
 
 def export_profiles(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -6,14 +6,15 @@ table as stored, with the `action` that this run took on each row. Running it ag
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.jobs.imports import load_lookups, load_stream_records
 from airtally.operators.curation import VIDEO_PRECEDENCE, dedup_streams, dedup_videos
-from airtally.schemas import ENDED_AT
+from airtally.schemas import ENDED_AT, VIDEO_DETAILS
 from airtally.sources.day_files import RECORD_ORDER
-from airtally.sources.inputs import read_table
+from airtally.sources.inputs import read_snapshots, read_table
+from airtally.sources.ledger import Ledger, day_digests, on_days
 from airtally.sources.lookup_pages import latest_accounts
 from airtally.sources.stored import StoredTable, greater_in
 from airtally.sources.tables import account_table, curated_stream_table, curated_video_table
@@ -36,15 +37,34 @@ def merge_day_files(spark: SparkSession, data_dir: str, output_dir: str) -> Data
 def upsert_videos(
     spark: SparkSession, data_dir: str, output_dir: str, day: date | None = None
 ) -> DataFrame:
-    """Fold the snapshot of `day`, by default the newest, into the curated videos."""
-    snapshots = read_table(spark, data_dir, "video_snapshots")
-    snapshot_date = F.col("snapshot_date")
-    day = day or snapshots.agg(F.max(snapshot_date)).first()[0]
+    """Fold into the curated videos every snapshot day that is new or has late rows, or just `day`.
+
+    A snapshot that holds none of a video's details, such as its url, leaves the stored ones.
+    """
+    snapshots = read_snapshots(spark, data_dir)
+    landed = day_digests(snapshots, "snapshot_date", ["id", "fetched_at"])
     table = curated_video_table(spark, output_dir)
+    ledger = Ledger(table, "snapshots")
+    folded = ledger.read()
     if not table.exists():
-        table.overwrite(dedup_videos(snapshots.where(snapshot_date < day)))
-    offers = dedup_videos(snapshots.where(snapshot_date == day))
-    return _with_actions(table, table.merge(offers, greater_in(VIDEO_PRECEDENCE)), "kept")
+        first_due = str(day or max(landed, default=""))
+        folded = {earlier: digest for earlier, digest in landed.items() if earlier < first_due}
+        table.overwrite(dedup_videos(snapshots.where(on_days("snapshot_date", folded))))
+    due = dict(landed.items() - folded.items())
+    if day:
+        due = {other: digest for other, digest in due.items() if other == str(day)}
+    offers = dedup_videos(snapshots.where(on_days("snapshot_date", due)))
+    actions = table.merge(offers, greater_in(VIDEO_PRECEDENCE), combine=_keeping_details)
+    ledger.write(folded | due)
+    return _with_actions(table, actions, "kept")
+
+
+def _keeping_details(new: Column, old: Column) -> Column:
+    has_details = F.coalesce(*(new[name] for name in VIDEO_DETAILS.names)).isNotNull()
+    row = new.withField("extra_fields", old["extra_fields"])
+    for name in VIDEO_DETAILS.names:
+        row = row.withField(name, F.when(has_details, new[name]).otherwise(old[name]))
+    return row
 
 
 def upsert_accounts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

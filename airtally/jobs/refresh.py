@@ -17,7 +17,13 @@ from airtally.operators.filters import select_cohort
 from airtally.operators.profiles import build_profiles
 from airtally.sources import tables
 from airtally.sources.day_files import RECORD_ORDER
-from airtally.sources.inputs import check_schemas, fingerprint, read_for_parsing, read_table
+from airtally.sources.inputs import (
+    check_schemas,
+    fingerprint,
+    read_for_parsing,
+    read_snapshots,
+    read_table,
+)
 from airtally.sources.stored import StoredTable
 from airtally.sources.video_pages import flatten_video_pages
 
@@ -36,10 +42,11 @@ def _rebuilt(
 
 def refresh_curated_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Rebuild the stream, video and profile tables, and describe each as it reads back."""
-    inputs = ("ended_streams", "video_snapshots", "accounts", "channels")
-    check_schemas(spark, data_dir, *inputs)
-    stamp = fingerprint(spark, data_dir, *inputs)
-    ended, snapshots, accounts, channels = (read_table(spark, data_dir, name) for name in inputs)
+    inputs = ("ended_streams", "accounts", "channels")
+    check_schemas(spark, data_dir, *inputs, "video_snapshots")
+    stamp = fingerprint(spark, data_dir, *inputs, "video_snapshots")
+    ended, accounts, channels = (read_table(spark, data_dir, name) for name in inputs)
+    snapshots = read_snapshots(spark, data_dir)
 
     streams = _rebuilt(
         tables.curated_stream_table(spark, output_dir), stamp, lambda: curation.dedup_streams(ended)
@@ -80,7 +87,7 @@ def run_study(
         identified = listed.dropna(subset=["id"])
         return curation.dedup_videos(identified, ties=["user_id", "page_no", "item_no"])
 
-    follow_table = tables.curated_stream_table(spark, output_dir)
-    streams = _rebuilt(follow_table, stamp, build_streams, where=F.col("cohort") == cohort)
+    stream_table = tables.curated_stream_table(spark, output_dir)
+    streams = _rebuilt(stream_table, stamp, build_streams, where=F.col("cohort") == cohort)
     videos = _rebuilt(tables.curated_video_table(spark, output_dir), stamp, build_videos)
     return archives.broadcaster_tag_share(videos, select_cohort(streams, cohort), min_duration_s)

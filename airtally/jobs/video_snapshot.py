@@ -13,6 +13,7 @@ from airtally.operators.curation import distinct_broadcasters
 from airtally.operators.relational import union_by_name
 from airtally.schemas import FULL_VIDEO
 from airtally.sources.inputs import read_for_parsing, read_table
+from airtally.sources.ledger import on_days
 from airtally.sources.tables import snapshot_table
 from airtally.sources.video_pages import judge_attempts, kept_videos, parse_video_pages
 from airtally.workspace import materialize
@@ -28,10 +29,13 @@ def write_daily_snapshot(videos: DataFrame, output_dir: str, days: Sequence[date
 def take_video_snapshots(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Publish the days on which every broadcaster was fetched, and list who is still to fetch.
 
-    Returns the videos fetched so far on any day, with whether their day is complete.
+    Pages of days that are published already are not read. Returns the videos fetched so far on
+    the other days, with whether their day is complete.
     """
     broadcasters = distinct_broadcasters(read_table(spark, data_dir, "ended_streams"))
-    raw_pages = read_for_parsing(spark, data_dir, "video_pages")
+    published = [folder.split("=")[1] for folder in snapshot_table(spark, output_dir).partitions()]
+    is_open = ~on_days("snapshot_date", published)
+    raw_pages = read_for_parsing(spark, data_dir, "video_pages").where(is_open)
     pages = materialize(parse_video_pages(raw_pages, FULL_VIDEO.names))
     unfinished = pending_broadcasters(broadcasters, judge_attempts(pages))
     pending = save_work_list(unfinished, output_dir, "pending_broadcasters")

@@ -58,10 +58,11 @@ VIDEO = struct(
     type=TEXT,
     duration=TEXT,
 )
-# Raw responses and day files say more about a video than the snapshot table keeps.
-FULL_VIDEO = struct(
-    VIDEO, description=TEXT, url=TEXT, language=TEXT, viewable=TEXT, muted_segments=TEXT
+# Raw responses and day files say more about a video, and a snapshot table may keep that too.
+VIDEO_DETAILS = struct(
+    description=TEXT, url=TEXT, language=TEXT, viewable=TEXT, muted_segments=TEXT
 )
+FULL_VIDEO = struct(VIDEO, VIDEO_DETAILS)
 
 ACCOUNT = struct(
     id=LONG, login=TEXT, display_name=TEXT, broadcaster_type=TEXT, description=TEXT, created_at=TIME

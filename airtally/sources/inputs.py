@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.schemas import INPUT_TABLES
+from airtally.schemas import INPUT_TABLES, VIDEO_DETAILS, struct
 from airtally.sources.files import Location
 
 
@@ -19,6 +19,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `video_snapshots` with the videos' details, which are null where it lacks them."""
+    schema = struct(INPUT_TABLES["video_snapshots"], VIDEO_DETAILS)
+    return spark.read.schema(schema).parquet(table_path(data_dir, "video_snapshots"))
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of raw text, spread over all cores if it has fewer splits than there are cores."""
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
