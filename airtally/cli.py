@@ -19,17 +19,20 @@ from airtally.jobs import (
     profiles,
     refresh,
     sketches,
+    video_catalog,
     video_snapshot,
     work_lists,
 )
 from airtally.plans import named_queries
 from airtally.session import build_session
 from airtally.sources.curated import FORMATS, write_curated
+from airtally.sources.day_files import KINDS
 from airtally.sources.inputs import follow_table
 from airtally.streaming import collector, curation, monitoring, sessions, watermarked
 
 BATCH_JOBS = {
     "import-day-files": imports.import_day_files,
+    "read-day-files": imports.load_day_files,
     "import-lookups": imports.import_lookups,
     "import-stream-pages": imports.import_stream_pages,
     "consolidate-streams": consolidate.consolidate_stream_files,
@@ -43,6 +46,7 @@ BATCH_JOBS = {
     "upsert-accounts": merge.upsert_accounts,
     "profiles": profiles.rebuild_profiles,
     "video-snapshot": video_snapshot.take_video_snapshots,
+    "video-catalog": video_catalog.update_video_catalog,
     "list-broadcasters": work_lists.list_broadcasters,
     "list-pending": work_lists.list_pending_broadcasters,
     "list-lookups": work_lists.list_lookup_batches,
@@ -82,7 +86,8 @@ OPTIONS = {
     "cohort": {"help": "the cohort to work on"},
     "cohorts": {"nargs": "+", "help": "the cohorts to rebuild"},
     "min_duration_s": {"type": int, "help": "ignore archives of at most this many seconds"},
-    "day": {"type": date.fromisoformat, "help": "the snapshot to fold in, by default the newest"},
+    "day": {"type": date.fromisoformat, "help": "the one snapshot to fold in"},
+    "kind": {"choices": list(KINDS), "required": True, "help": "what the day files hold"},
     "after": {"type": utc_time, "help": "only streams that started after this time"},
     "before": {"type": utc_time, "help": "only streams that started before this time"},
     "step_s": {"type": int, "help": "the seconds in a bucket"},

@@ -1,14 +1,16 @@
 """Importing day files, and building, updating and exporting the curated tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.functions.formatting import format_timestamp
-from airtally.jobs import consolidate, endings, exports, imports, merge, refresh
+from airtally.functions.parsing import parse_segments
+from airtally.jobs import consolidate, endings, exports, imports, merge, refresh, video_catalog
 from airtally.operators import curation
 from airtally.operators.columns import join_tag_lists
 from airtally.operators.ordering import chronological
 from airtally.plans.common import known_videos, recorded_streams, result_of
-from airtally.schemas import ENDED_AT, ENDED_STREAM
+from airtally.schemas import ENDED_AT, ENDED_STREAM, VIDEO
 from airtally.sources.day_files import audit_day_files
 from airtally.sources.inputs import read_for_parsing, read_table
 
@@ -117,5 +119,19 @@ def export_streams_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_videos_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated videos as they read back from their CSV export."""
-    return result_of(exports.export_videos, spark, data_dir)
+    """The main fields of the curated videos as they read back from their CSV export."""
+    return result_of(exports.export_videos, spark, data_dir).select(*VIDEO.names)
+
+
+def update_video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of each video's most viewed state in any day file or fetch, as exported."""
+    segments = F.transform(
+        parse_segments(F.col("muted_segments")),
+        lambda segment: F.concat_ws(":", segment["offset"], segment["duration"]),
+    )
+    return result_of(video_catalog.update_video_catalog, spark, data_dir).select(
+        *("id", "source", "stream_id", "user_id", "user_login", "user_name", "title"),
+        *("description", "created_at", "url", "viewable", "view_count", "language", "type"),
+        "duration",
+        F.nullif(F.array_join(segments, "|"), F.lit("")).alias("muted_segments"),
+    )

@@ -5,9 +5,12 @@ from airtally.plans.common_sql import (
     MOST_VIEWED,
     PROFILES,
     STREAMS,
+    VIDEO_PAGES,
     VIDEOS,
     cell,
     csv_integer,
+    field,
+    integer,
     joined,
     timestamp,
 )
@@ -167,3 +170,44 @@ SELECT id, stream_id, user_id, nullif(user_login, '') AS user_login,
        nullif(duration, '') AS duration
 FROM videos
 """
+
+
+def _offer(text, number) -> str:
+    """A video's fields after its id, given how to get one's `text` and read a `number` from it."""
+    names = "stream_id user_id user_login user_name title description created_at url viewable"
+    names += " view_count language type duration muted_segments"
+    readers = dict.fromkeys(["stream_id", "user_id", "view_count"], number)
+    readers["created_at"] = timestamp
+    return ", ".join(
+        f"{readers.get(name, str)(text(name))} AS {name}" for name in names.split()
+    )
+
+
+_OFFSET, _DURATION = (integer(field(name)) for name in ("offset", "duration"))
+
+UPDATE_VIDEO_CATALOG = f"""
+WITH {DAY_FILES}, {VIDEO_PAGES},
+offers AS (
+    SELECT id, 'file' AS source, {_offer(cell, csv_integer)}, file_name, record_no
+    FROM accepted WHERE folder = 'videos'
+    UNION ALL BY NAME
+    SELECT {integer(field("id"))} AS id, 'fetch' AS source,
+           {_offer(lambda name: f"nullif({field(name)}, '')", integer)},
+           snapshot_date, p.user_id AS asked_for, page_no, item_no
+    FROM page_items p JOIN kept_attempts USING (user_id, snapshot_date, attempt)
+),
+winners AS (
+    SELECT *, replace(muted_segments, chr(39), '"') AS listed,
+           list_transform(json_extract(CASE WHEN json_valid(listed) THEN listed END, '$[*]'),
+                          lambda item: {_OFFSET} || ':' || {_DURATION}) AS segments
+    FROM offers WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY view_count DESC NULLS LAST,
+        snapshot_date DESC NULLS LAST, asked_for DESC, page_no DESC, item_no DESC,
+        file_name DESC, record_no DESC) = 1
+)
+SELECT id, source, stream_id, user_id, user_login, user_name, title, description, created_at, url,
+       viewable, view_count, language, type, duration,
+       CASE WHEN list_count(segments) = len(segments)
+            THEN list_aggregate(segments, 'string_agg', '|') END AS muted_segments
+FROM winners
+"""

@@ -16,14 +16,16 @@ from airtally.jobs import (
     merge,
     profiles,
     refresh,
+    video_catalog,
     video_snapshot,
     work_lists,
 )
 from airtally.sources import tables
 from airtally.sources.files import Location
-from airtally.sources.inputs import SchemaMismatch, read_table
+from airtally.sources.inputs import SchemaMismatch, follow_table, read_table
 from airtally.sources.staging import Swap
 from airtally.sources.stored import StoredTable
+from airtally.streaming import collector
 from tests import rows
 from tests.rows import (
     DAY,
@@ -37,9 +39,20 @@ from tests.rows import (
     poll,
     record,
     sighting,
+    video,
     video_page,
 )
-from tests.support import Stop, assert_matches_sql, data_files, rows_of, stopping_at
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    data_files,
+    recorded_plans,
+    rows_of,
+    settings,
+    stopping_at,
+)
+
+WHOLE_FILTERS = {"spark.sql.maxMetadataStringLength": "999"}
 
 
 @pytest.fixture
@@ -193,13 +206,122 @@ def test_a_backfill_replaces_the_days_that_it_covers_and_no_others(
     assert rows_of(tables.ending_table(spark, output).read(), "id") == [(3,)]
 
 
+def test_a_backfill_keeps_the_endings_that_it_cannot_rebuild(spark, data_root, output):
+    data_dir, table = str(data_root / "sf0.01"), tables.ending_table(spark, output)
+    pages = follow_table(spark, data_dir, "stream_pages")
+    collector.collect_endings(pages, output).awaitTermination()
+    collected = rows_of(table.read(), "id", "last_poll", "end_day")
+    for _ in range(2):
+        rebuilt = endings.backfill_endings(spark, data_dir, output)
+    rebuilt = rows_of(rebuilt, "id", "last_poll", "end_day")
+    assert {row[2] for row in collected} & {row[2] for row in rebuilt}
+    assert rows_of(table.read(), "id", "last_poll", "end_day") == sorted(collected + rebuilt)
+
+
+def test_rows_that_land_late_for_any_file_day_are_appended(spark, tmp_path, output, written):
+    first = [ended(1, file_day=day(1)), ended(2, file_day=day(2))]
+    late = [
+        ended(3, file_day=day(0)), first[0], ended(4, file_day=day(2)), ended(5, file_day=day(3))
+    ]
+    files = []
+    for records in (first, late, []):
+        days = endings.append_new_file_days(spark, land(tmp_path, ended_streams=records), output)
+        assert_matches_sql(days, "append_daily_streams", tmp_path)
+        files.append(data_files(output))
+    assert files[0] < files[1] == files[2]
+
+
+def test_an_upsert_folds_in_every_day_that_is_new_or_has_late_rows(spark, tmp_path, output):
+    deliveries = [
+        [video(1, 0, view_count=1), video(1, 1, view_count=2)],
+        [video(1, 2, view_count=99), video(2, 2, view_count=5), video(1, 3, view_count=3)],
+        [video(2, 0, view_count=50), video(3, 1)],
+    ]
+    for landed in deliveries:
+        videos = merge.upsert_videos(spark, land(tmp_path, video_snapshots=landed), output)
+        assert_matches_sql(videos, "upsert_curated_videos", tmp_path, ignoring="action")
+    assert rows_of(videos, "id", "action") == [(1, "kept"), (2, "updated"), (3, "inserted")]
+
+
+def test_video_details_last_from_the_fetch_to_the_export(spark, tmp_path):
+    item = {"id": 10, "stream_id": 1, "description": "two\nlines", "url": "https://example.com/10"}
+    pages = [video_page(1, body(item))]
+    folder = land(tmp_path, ended_streams=[ended(1)], video_pages=pages, accounts=[], channels=[])
+    video_snapshot.take_video_snapshots(spark, folder, folder)
+    expected = [(item["description"], item["url"])]
+    for job in (merge.upsert_videos, exports.export_videos):
+        assert rows_of(job(spark, folder, folder), "description", "url") == expected
+    refresh.refresh_curated_tables(spark, folder, folder)
+    assert rows_of(spark.read.parquet(f"{folder}/videos"), "description", "url") == expected
+
+
+def test_a_snapshot_without_details_blanks_none(spark, tmp_path, output):
+    files = day_file("videos", "1.csv", "id,view_count,url", "1,10,u")
+    data_dir = land(tmp_path, day_file_records=files, video_snapshots=[video(1, view_count=20)])
+    consolidate.consolidate_video_files(spark, data_dir, output)
+    assert rows_of(merge.upsert_videos(spark, data_dir, output), "view_count", "url") == [(20, "u")]
+
+
+def test_the_catalog_follows_new_days_late_pages_new_files_and_stops(
+    spark, tmp_path, output, written
+):
+    def update(**landed) -> list[tuple]:
+        videos = video_catalog.update_video_catalog(spark, land(tmp_path, **landed), output)
+        assert_matches_sql(videos, "update_video_catalog", tmp_path)
+        return rows_of(videos, "id", "source", "view_count", "url")
+
+    def page(views: int, id: int = 1, **place) -> dict:
+        item = {"id": id, "stream_id": None, "view_count": views, "url": f"u{views}"}
+        return video_page(1, body(item), **place)
+
+    file = day_file("videos", "a.csv", "id,view_count,url", "1,5,file", "2,7,kept", "x,,")
+    second = (2, "file", 7, "kept")
+    first_run = update(day_file_records=file, video_pages=[page(5, attempt=2), page(6, snapshot=3)])
+    assert first_run == [(1, "fetch", 6, "u6"), second]
+    assert update(video_pages=[video_page(1, "", 1, snapshot=3)]) == [(1, "fetch", 5, "u5"), second]
+    in_the_merge = stopping_at(Swap, "finish", lambda swap: swap.target.name == "videos")
+    with in_the_merge, pytest.raises(Stop):
+        update(video_pages=[page(9, snapshot=1)])
+    assert update() == [(1, "fetch", 9, "u9"), second]
+    assert len(update(video_pages=[page(1, id=3, snapshot=2)])) == 3
+    # A failed page spoils the second day, and an earlier attempt turns out complete on the first.
+    late = [video_page(1, None, page_no=1, snapshot=1), page(4, attempt=1)]
+    assert update(video_pages=late)[:2] == [(1, "file", 5, "file"), second]
+    assert written("quarantine/video_attempts", "snapshot_date") == [(day(1),), (day(3),)]
+    assert len(update(day_file_records=day_file("videos", "b.csv", "id", "4"))) == 4
+    stored = data_files(f"{output}/videos")
+    assert len(update()) == 4 and data_files(f"{output}/videos") == stored
+
+
+def test_pages_of_published_days_are_left_out_at_the_scan(spark, tmp_path, output):
+    def take(snapshot: int):
+        page = video_page(1, body({"id": 10, "stream_id": 1}), snapshot=snapshot)
+        data_dir = land(tmp_path, ended_streams=[ended(1)], video_pages=[page])
+        return video_snapshot.take_video_snapshots(spark, data_dir, output)
+
+    take(0)
+    with settings(spark, WHOLE_FILTERS), recorded_plans(spark) as plans:
+        assert rows_of(take(1), "snapshot_date") == [(day(1),)]
+    (scan,) = [plan for plan in plans if "video_pages.parquet" in plan]
+    assert f"Not(EqualTo(snapshot_date,{day(0)}))" in scan
+
+
+@pytest.mark.parametrize(
+    "job", [consolidate.consolidate_stream_files, consolidate.consolidate_video_files]
+)
+def test_consolidation_splits_each_record_once(spark, awkward_dir, output, job):
+    with settings(spark, WHOLE_FILTERS), recorded_plans(spark) as plans:
+        rows_of(job(spark, awkward_dir, output))
+    assert "".join(plans).count("Not(EqualTo(record_no,0))") == 1
+
+
 def test_deliveries_add_up_and_a_replay_adds_nothing(spark, tmp_path, output, written):
     data_dir = land(
         tmp_path, ended_streams=[ended(1), ended(1), ended(2, end=None, file_day=day(1))]
     )
     endings.append_new_file_days(spark, data_dir, output)
     land(tmp_path, ended_streams=[ended(3, file_day=day(4))])
-    with stopping_at(StoredTable, "set_stamp"), pytest.raises(Stop):
+    with stopping_at(Swap, "finish"), pytest.raises(Stop):
         endings.append_new_file_days(spark, data_dir, output)
     land(tmp_path, ended_streams=[ended(4, file_day=day(5))])
     for _ in range(2):
