@@ -32,12 +32,15 @@ class TagOverlap:
         entries = materialize(_entries(links).where(F.col("entry.users") >= min_together))
         self._light = entries.where(~is_busy).select("user_id", "entry")
         self._busy = entries.where(is_busy).select("user_id", "tag")
-        in_prefix = self._is_enough(F.col("as_busy"), F.col("entry.users"))
-        self._proposing = entries.where(is_busy & in_prefix).select("user_id", "entry")
+        # The smaller tag leads a pair. It has to share at least as much as with one of its size.
+        busy = entries.where(is_busy).withColumn("leads", self._may_match(F.col("entry")))
+        anchors = busy.where("leads").groupBy("user_id").agg(F.min("entry").alias("anchor"))
+        anchored = join_lookup(busy, anchors, "user_id").where("entry >= anchor")
+        self._proposing = materialize(anchored.where(self._may_match(F.col("anchor"))))
 
     def pairs(self) -> DataFrame:
         """All of them, as `tag_a` < `tag_b` with the users `with_a`, `with_b` and `together`."""
-        proposed = self._proposals(self._proposing)
+        proposed = _proposals(self._proposing, self._proposing)
         return self._verified(self._light_pairs().unionByName(proposed))
 
     def spanning_pairs(self) -> DataFrame:
@@ -46,28 +49,25 @@ class TagOverlap:
         Tags that a few busy users have nearly to themselves really are all alike. So each is first
         compared with its user's smallest tag, and those that match need no pairs among themselves.
         """
-        anchors = self._proposing.groupBy("user_id").agg(F.min("entry").alias("a"))
-        spokes = join_lookup(self._proposing, anchors, "user_id").where("a != entry")
-        proposed = spokes.select("a", F.col("entry").alias("b"), F.lit(0).alias("together"))
+        spokes = self._proposing.where("entry != anchor")
+        proposed = spokes.select("anchor", "entry", F.lit(0)).toDF("a", "b", "together")
         first = materialize(self._verified(self._light_pairs().unionByName(proposed)))
-        names = F.col("a.tag"), F.col("entry.tag")
-        loose = (
-            spokes.withColumns({"tag_a": F.least(*names), "tag_b": F.greatest(*names)})
-            .join(first, ["tag_a", "tag_b"], "left_anti")
-            .select("user_id", "entry")
-        )
-        return first.unionByName(self._verified(self._proposals(materialize(loose))))
+        names = F.col("anchor.tag"), F.col("entry.tag")
+        named = spokes.withColumns({"tag_a": F.least(*names), "tag_b": F.greatest(*names)})
+        loose = materialize(named.join(first, ["tag_a", "tag_b"], "left_anti"))
+        if loose.isEmpty():
+            return first
+        rest = _proposals(loose, self._proposing).union(_proposals(self._proposing, loose))
+        return first.unionByName(self._verified(rest))
 
     def _light_pairs(self) -> DataFrame:
         both = self._light.toDF("user_id", "a").join(self._light.toDF("user_id", "b"), "user_id")
         return both.where(F.col("a") < F.col("b")).select("a", "b", F.lit(1).alias("together"))
 
-    def _proposals(self, some: DataFrame) -> DataFrame:
-        """`some` of the busy users' tags, each paired with all that its user may propose."""
-        others = self._proposing.toDF("user_id", "other")
-        both = join_in_blocks(some, others, "user_id").where(F.col("entry") != F.col("other"))
-        ends = F.least("entry", "other").alias("a"), F.greatest("entry", "other").alias("b")
-        return both.select(*ends, F.lit(0).alias("together"))
+    def _may_match(self, other: Column) -> Column:
+        """Whether an entry's users who are `as_busy` would be enough if `other` had them all."""
+        shared = F.col("as_busy")
+        return self._is_enough(shared, F.col("entry.users") + other["users"] - shared)
 
     def _verified(self, proposed: DataFrame) -> DataFrame:
         """Add their shared busy users to what pairs have `together`, and keep the close ones."""
@@ -97,6 +97,14 @@ class TagOverlap:
         return (shared >= self._min_together) & overlaps
 
 
+def _proposals(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Per busy user, the pairs of a `smaller` entry that may lead and a `larger` one."""
+    a = smaller.where("leads").select("user_id", F.col("entry").alias("a"))
+    b = larger.select("user_id", F.col("entry").alias("b"))
+    both = join_in_blocks(a, b, "user_id")
+    return both.where("a < b").select("a", "b", F.lit(0).alias("together"))
+
+
 def _entries(links: DataFrame) -> DataFrame:
     """Each link with its user's `load`, its tag's `entry`, and that tag's users `as_busy`."""
     loaded = join_lookup(links, links.groupBy("user_id").agg(F.count("*").alias("load")), "user_id")
