@@ -63,7 +63,7 @@ def covering_weight(spans: DataFrame, grid: DataFrame, by: Sequence[str] = ()) -
     A span is cut where it enters a new block of slots, so every block has a running sum of its
     own and no task sees the whole grid.
     """
-    first, stop, weight = F.col("first"), F.col("stop"), F.col("weight")
+    first, stop, weight = F.col("first"), F.col("stop").cast("long"), F.col("weight")
     block_of_slot = F.floor(F.col("slot") / SLOTS_PER_BLOCK)
     blocks = F.sequence(F.floor(first / SLOTS_PER_BLOCK), F.floor((stop - 1) / SLOTS_PER_BLOCK))
     entry = F.greatest(first, F.col("block") * SLOTS_PER_BLOCK)
