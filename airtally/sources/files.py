@@ -55,15 +55,13 @@ class Location:
         """The relative paths of the data files in the partition folders `depth` levels below."""
         return list(self._matches([*["*=*"] * depth, "part-*"]))
 
-    def write_ids(self) -> set[str]:
-        """The writes behind all data files below: Spark names each one's files after a UUID."""
-        ids = set()
+    def write_ids(self) -> Iterator[str]:
+        """For each data file below, the UUID that Spark gives to all the files of one write."""
         for name in self.names():
             if part := _PART_FILE.match(name):
-                ids.add(part[1])
+                yield part[1]
             elif not name.startswith(("_", ".")):
-                ids |= {name} if (self / name).is_file() else (self / name).write_ids()
-        return ids
+                yield from [name] if (self / name).is_file() else (self / name).write_ids()
 
     def _matches(self, patterns: list[str]) -> dict[str, int]:
         def relative(status) -> str:

@@ -13,6 +13,7 @@ from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import islice
 
 from airtally.sources.files import Location
 
@@ -33,7 +34,7 @@ class _OwnWork:
     old_copies: deque[str] = field(default_factory=deque)
 
     def retire(self, copy: Location) -> None:
-        if (writes := copy.write_ids()) and writes <= self.write_ids:
+        if any(copy.write_ids()) and self.write_ids.issuperset(copy.write_ids()):
             self.old_copies.append(copy.path)
         while len(self.old_copies) > int(copy.spark.conf.get(KEEP_SETTING, str(DEFAULT_KEEP))):
             Location(copy.spark, self.old_copies.popleft()).remove()
@@ -60,7 +61,7 @@ class Swap:
     def commit(self, outgoing: Sequence[str] = WHOLE, incoming: Sequence[str] = WHOLE) -> None:
         """Retire the subfolders `outgoing` of the target and move in `incoming` of the content."""
         own = _own_work[self.target.path]
-        own.write_ids |= self.content.write_ids()
+        own.write_ids.update(islice(self.content.write_ids(), 1))
         if not self.target.exists():
             self.content.rename(self.target)
             return

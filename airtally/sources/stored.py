@@ -274,7 +274,7 @@ class StoredTable:
         rewritten = [
             folder
             for folder, loses in folders.items()
-            if loses or len((self.location / folder).write_ids()) >= MAX_APPENDS
+            if loses or len(set((self.location / folder).write_ids())) >= MAX_APPENDS
         ]
         content = self.conformed(added)
         if rewritten:
