@@ -10,6 +10,7 @@ from airtally.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 ROWS_PER_BLOCK = 128
+SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def last_per_key(
@@ -44,8 +45,12 @@ def join_lookup(
 
     Adaptive execution broadcasts the lookup if it proves small, and otherwise splits the hot
     partitions of `facts`. It can only split them when both sides come straight from a shuffle,
-    which a lookup just aggregated on the join key does not. The rebalance restores that.
+    which a lookup just aggregated on the join key does not. The rebalance restores that. It also
+    has to be allowed to cost the next step a shuffle, which is set unless the session has chosen.
     """
+    conf = facts.sparkSession.conf
+    if conf.get(SPLIT_HOT_JOINS, None) is None:
+        conf.set(SPLIT_HOT_JOINS, "true")
     return facts.join(lookup.hint("rebalance"), on, how)
 
 

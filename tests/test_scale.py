@@ -28,6 +28,7 @@ def test_a_hot_join_key_is_split_even_against_a_fresh_aggregate(spark, lopsided)
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, small_limits):
+        spark.conf.unset(relational.SPLIT_HOT_JOINS)
         joined = join_lookup(lopsided, lopsided.groupBy("key").count(), "key", "left")
         assert "skew=true" in final_plan(joined)
 
