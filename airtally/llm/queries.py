@@ -94,7 +94,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens of related text."""
-    return pack_documents(read_corpus(spark, data_dir, "documents"))
+    return pack_documents(read_corpus(spark, data_dir, "documents")).drop("ids")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """The pieces of `docs`, each with the CRC-32 of its ids as little-endian 32-bit integers."""
+    """The pieces of `docs` with their `ids`, of 16 bits, and the CRC-32 of those at 32 bits."""
 
     @F.arrow_udf("long")
     def ids_crc32(pieces: pa.Array) -> pa.Array:
@@ -172,6 +172,7 @@ def pack_documents(docs: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 
