@@ -1,6 +1,6 @@
 """BPE encoding and decoding of a corpus, with the ids that the `tokenizers` library gives.
 
-A task takes its partition in blocks of up to 32 MB. It reduces a block to its distinct words,
+A task takes its partition in blocks of up to 8 MB. It reduces a block to its distinct words,
 merges all of them together through one `PairIndex`, and spells the texts out from the results.
 Nothing is shuffled. Ids are stored the way training shards hold them: packed, as little-endian
 unsigned integers of `id_bytes` bytes.
@@ -25,7 +25,7 @@ from airtally.llm.joins import text_or_empty
 from airtally.llm.pair_index import PairIndex
 from airtally.llm.vocabulary import Vocabulary
 
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 8 * 2**20
 SLICE_BYTES = 2**20
 CHUNKS_AT_ONCE = 4_096
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])

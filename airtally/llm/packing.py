@@ -119,7 +119,7 @@ class RetrievalPacker:
     shard_tokens: int = 2**20
 
     def pack(self, encoded: DataFrame) -> DataFrame:
-        """One row per piece of a document, with its packed `ids`.
+        """One row per piece of a document, with its `ids` as little-endian 32-bit integers.
 
         A piece is the `length` tokens from `start` of the `doc_tokens` of `doc_id`, and lies at
         `offset` in the sequence `sequence_id`. Sequence ids are unique but not consecutive.
@@ -181,7 +181,7 @@ class RetrievalPacker:
         lengths = np.diff(offsets) + 1
         order = self._retrieval_order(InvertedIndex(bm25, ids, offsets), lengths.tolist())
 
-        end = np.array([self.end_id], ids.dtype)
+        end = np.array([self.end_id], "<u4")
         stream = np.concatenate([x for d in order for x in (ids[offsets[d] : offsets[d + 1]], end)])
         begins = offsets_of(lengths[order])
         cuts = np.union1d(begins, np.arange(0, len(stream), self.window))

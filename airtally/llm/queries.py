@@ -6,10 +6,7 @@ themselves, call the operators.
 """
 
 import logging
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,20 +152,14 @@ def pseudonym_key(spark: SparkSession) -> str:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """The pieces of `docs` with their `ids`, of 16 bits, and the CRC-32 of those at 32 bits."""
-
-    @F.arrow_udf("long")
-    def ids_crc32(pieces: pa.Array) -> pa.Array:
-        widened = (np.frombuffer(ids, "<u2").astype("<u4") for ids in pieces.to_pylist())
-        return pa.array(map(zlib.crc32, widened), pa.int64())
-
+    """The pieces of `docs` in sequences of 2,048 tokens, with their `ids` and their CRC-32."""
     vocabulary = Vocabulary(tokenizer_file("word_bpe_49k.json"))
     packer = RetrievalPacker(vocabulary.size, END_OF_DOCUMENT, id_bytes=2)
     return packer.pack(bpe.encode(docs, vocabulary, id_bytes=2)).select(
         "doc_id",
         "start",
         "length",
-        ids_crc32("ids").alias("ids_crc32"),
+        F.crc32("ids").alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         "offset",
