@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.times import utc_date
+from airtally.operators.relational import total
 from airtally.operators.series import covering_weight
 from airtally.workspace import materialize
 
 # Stands for the logarithm of zero: any sum that includes it has an exponential of exactly zero.
 _LOG_OF_ZERO = -1000.0
+_SPAN = ("first", "stop", "weight")
 
 
 def archive_lifetimes(snapshots: DataFrame) -> DataFrame:
@@ -49,16 +51,16 @@ def survival_curve(lifetimes: DataFrame) -> DataFrame:
     An archive is at risk after its entry and up to its exit. So one that was found late says
     nothing about its early days, and one that is still online says nothing about later ones.
     """
-    lifetimes, exit_age, age = materialize(lifetimes), F.col("exit"), F.col("slot")
-    losses = lifetimes.where("vanished").groupBy(exit_age.alias("slot"))
-    watched = lifetimes.select(F.col("entry") + 1, exit_age + 1, "archives")
-    risks = materialize(
-        covering_weight(
-            watched.toDF("first", "stop", "weight"), losses.agg(F.sum("archives").alias("vanished"))
-        ).withColumnRenamed("weight", "at_risk")
-    )
-    step = F.coalesce(F.log1p(-F.col("vanished") / F.col("at_risk")), F.lit(_LOG_OF_ZERO))
-    steps = risks.select(age, risks.select(F.max(age) + 1).scalar(), step)
-    return covering_weight(steps.toDF("first", "stop", "weight"), risks).select(
+    lifetimes, age, vanished = materialize(lifetimes), F.col("slot"), F.col("vanished")
+    first, stop = F.col("entry") + 1, F.col("exit") + 1
+    # The grid needs every age at which the number at risk changes, not only those of losses.
+    ages = lifetimes.withColumn("slot", F.explode(F.array_distinct(F.array(first, "exit", stop))))
+    lost = total(F.when(vanished & (age == F.col("exit")), F.col("archives"))).alias("vanished")
+    watched = lifetimes.select(first, stop, "archives").toDF(*_SPAN)
+    at_risk = covering_weight(watched, ages.groupBy(age).agg(lost)).where(vanished > 0)
+    losses = materialize(at_risk.withColumnRenamed("weight", "at_risk"))
+    step = F.coalesce(F.log1p(-vanished / F.col("at_risk")), F.lit(_LOG_OF_ZERO))
+    steps = losses.select(age, losses.select(F.max(age) + 1).scalar(), step).toDF(*_SPAN)
+    return covering_weight(steps, losses).select(
         age.cast("int").alias("age_days"), "at_risk", "vanished", F.exp("weight").alias("survival")
     )

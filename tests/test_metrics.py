@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.operators import archives, collection, curation, discovery, profiles, series
+from airtally.operators import archives, collection, curation, discovery, profiles, series, survival
 from airtally.operators.columns import parse_durations
-from tests.rows import HOUR, at, day, ended, frame, video
+from tests.rows import DAY, HOUR, at, day, ended, frame, video
 from tests.support import assert_same_rows, rows_of
 
 
@@ -141,3 +141,12 @@ def test_lookup_batches_are_in_numeric_order(spark):
     batches = collection.batch_ids(broadcasters, size=3)
     expected = [(0, 3, "id=8&id=9&id=10"), (1, 2, "id=11&id=12")]
     assert rows_of(batches, "batch_no", "id_count", "users_query") == expected
+
+
+def test_survival_allows_for_late_entry_gaps_and_archives_still_online(spark):
+    seen_on = {1: [0], 2: [0, 4], 3: [1], 4: [6]}
+    created = {4: 5 * DAY}
+    snapshots = [video(id, on, created.get(id, 0)) for id, days in seen_on.items() for on in days]
+    lifetimes = survival.archive_lifetimes(frame(spark, "video_snapshots", snapshots))
+    curve = rows_of(survival.survival_curve(lifetimes))
+    assert curve == [(1, 2, 1, pytest.approx(0.5)), (4, 2, 1, pytest.approx(0.25)), (6, 1, 1, 0)]
