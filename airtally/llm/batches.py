@@ -8,9 +8,23 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """`df`, with its session set to send Python a few megabytes at a time, unless it has chosen.
+
+    A batch of texts exists several times over, outside the JVM's heap and in the Python worker, so
+    Spark's default of 64 MB takes more memory than executors usually have to spare.
+    """
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return df
+
 
 def unpack(column: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a string or binary column without nulls. Values are not copied."""

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.batches import Batches, offsets_of, pack, slices, spell, unpack
+from airtally.llm.batches import Batches, in_small_batches, offsets_of, pack, slices, spell, unpack
 from airtally.llm.joins import text_or_empty
 from airtally.llm.pair_index import PairIndex
 from airtally.llm.vocabulary import Vocabulary
@@ -50,7 +50,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int = 4) -> DataFr
                 for part, ids in zip(parts, encoded, strict=True):
                     yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
 
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
+    texts = in_small_batches(docs).select("doc_id", text_or_empty().alias("text"))
     encoded = texts.mapInArrow(encode_partition, f"doc_id {texts.dtypes[0][1]}, ids binary")
     return encoded.withColumn("n_tokens", (F.length("ids") / id_bytes).cast("long"))
 
@@ -73,7 +73,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, id_bytes: int = 4) -> Dat
             texts.append(pa.array([raw.decode(errors="replace") for raw in spelled], pa.string()))
         return pa.concat_arrays(texts)
 
-    return encoded.withColumn("text", decoded(F.coalesce("ids", F.lit(b""))))
+    return in_small_batches(encoded).withColumn("text", decoded(F.coalesce("ids", F.lit(b""))))
 
 
 def encode_block(

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.batches import Batches, offsets_of, slices
+from airtally.llm.batches import Batches, in_small_batches, offsets_of, slices
 from airtally.llm.joins import text_or_empty
 from airtally.llm.page_outline import (
     BOX_TAGS,
@@ -71,7 +71,8 @@ class MainTextExtractor:
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add, or replace, the column `text`: the main blocks of `html`, parted by empty lines."""
-        return pages.withColumn("text", F.arrow_udf(self._extract, "string")(text_or_empty("html")))
+        main_text = F.arrow_udf(self._extract, "string")(text_or_empty("html"))
+        return in_small_batches(pages).withColumn("text", main_text)
 
     def main_texts(self, pages: list[str]) -> list[str]:
         outlines = [Outline(html) for html in pages]

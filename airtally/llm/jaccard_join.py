@@ -28,7 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from airtally.llm.batches import Batches, offsets_of, pack, slices, sorted_set, unpack, whole_groups
+from airtally.llm.batches import (
+    Batches,
+    in_small_batches,
+    offsets_of,
+    pack,
+    slices,
+    sorted_set,
+    unpack,
+    whole_groups,
+)
 from airtally.llm.joins import id_set, text_or_empty
 from airtally.llm.links import SUMMARY, Items, lowest_connected, summarise
 from airtally.llm.tiles import deal_into_tiles, tile_pairs
@@ -90,7 +99,7 @@ class JaccardJoin:
         """Per `doc_id`: `class_id`, the smallest id that links lead to, `n_links` and `kept`."""
         texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty().alias("text"))
         signed = "id long, fingerprint binary, size long, signature array<long>"
-        items = Items(texts.mapInArrow(self._sign, signed))
+        items = Items(in_small_batches(texts).mapInArrow(self._sign, signed))
         summaries = self._verified(self._survivors(items.nodes), texts)
         return items.components(summaries).select(
             F.col("id").alias("doc_id"),

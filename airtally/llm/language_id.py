@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.batches import Batches, offsets_of, pack, sorted_set, unpack
+from airtally.llm.batches import Batches, in_small_batches, offsets_of, pack, sorted_set, unpack
 from airtally.operators.relational import top_per_group
 from airtally.workspace import materialize
 
@@ -90,12 +90,14 @@ class LanguageModel:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, the columns `lang_pred` and `score`. Only `text` is looked at."""
         found = self.predict(F.col("text"))
-        return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
+        columns = {"lang_pred": found["lang_pred"], "score": found["score"]}
+        return in_small_batches(docs).withColumns(columns)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows, unchanged, whose text is in some language with at least `min_score`."""
         found = self.predict(F.col("text"))
-        return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+        identified = (found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score)
+        return in_small_batches(docs).where(identified)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         names = pa.array([*self.languages, UNDETERMINED])

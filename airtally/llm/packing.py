@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.batches import Batches, offsets_of, pack, ranges, slices, unpack
+from airtally.llm.batches import Batches, in_small_batches, offsets_of, pack, ranges, slices, unpack
 from airtally.workspace import materialize
 
 K1, B = 1.2, 0.75
@@ -124,7 +124,8 @@ class RetrievalPacker:
         A piece is the `length` tokens from `start` of the `doc_tokens` of `doc_id`, and lies at
         `offset` in the sequence `sequence_id`. Sequence ids are unique but not consecutive.
         """
-        docs = materialize(encoded.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids")))
+        ids = F.coalesce("ids", F.lit(b"")).alias("ids")
+        docs = materialize(in_small_batches(encoded).select("doc_id", ids))
         bm25 = self._statistics(docs)
 
         def pack_shard(shard: pa.Table) -> pa.Table:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from airtally.llm.batches import Batches
+from airtally.llm.batches import Batches, in_small_batches
 from airtally.llm.joins import Suspects, join_salted, salts_in_use, text_or_empty
 from airtally.llm.seekable_zstd import SeekableReader, SeekableWriter
 from airtally.llm.warc_records import from_bytes, to_bytes
@@ -207,4 +207,4 @@ def _map_rows(df: DataFrame, function: Callable[[Rows], Rows], schema: pa.Schema
         if held:
             yield pa.RecordBatch.from_pylist(held, schema)
 
-    return df.mapInArrow(on_batches, from_arrow_schema(schema))
+    return in_small_batches(df).mapInArrow(on_batches, from_arrow_schema(schema))
