@@ -15,6 +15,7 @@ Rows are scored one by one, so null ids and repeated rows pass through, and an e
 empty result.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ SLOT_BITS = 22
 CHARACTERS_AT_ONCE = 2**18
 TEXTS_AT_ONCE = 32
 FITTING_TASKS = 12
+DRAWS = 2**52
+SAMPLE = "draw double, lang string, slots binary"
 MIXER = np.uint32(0x9E3779B1)
 
 
@@ -118,10 +121,10 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class LanguageTrainer:
-    """Fits a model on at most `sample_size` labelled texts, `landmarks` of which span the solution.
+    """Fits a model on about `sample_size` labelled texts, `landmarks` of which span the solution.
 
-    Both are shared equally among the languages, at least one each, and drawn by a hash of the id.
-    They bound what is collected and what tasks receive, whatever the size of the corpus.
+    Both are shared equally among the languages and drawn by a hash of the id.
+    Only the landmarks and sums of their size are collected, whatever the size of the corpus.
     """
 
     sample_size: int = 12_000
@@ -131,12 +134,11 @@ class LanguageTrainer:
 
     def fit(self, labelled: DataFrame) -> LanguageModel:
         """Learn `lang` from `text`. Rows with a null language or no letter teach nothing."""
-        labelled = labelled.where(F.isnotnull("lang")).select(
-            F.xxhash64("doc_id").alias("draw"), "lang", "text"
-        )
-        kinds = max(labelled.select("lang").distinct().count(), 1)
-        sample = self._sample(labelled, max(self.sample_size // kinds, 1))
-        chosen = top_per_group(sample, ["lang"], ["draw", "slots"], max(self.landmarks // kinds, 1))
+        draw = F.pmod(F.xxhash64("doc_id"), DRAWS) / DRAWS
+        labelled = labelled.where(F.isnotnull("lang")).select(draw.alias("draw"), "lang", "text")
+        sizes = dict(labelled.groupBy("lang").count().collect())
+        sample, each = self._sample(labelled, sizes), max(self.landmarks // max(len(sizes), 1), 1)
+        chosen = top_per_group(sample, ["lang"], ["draw", "slots"], each)
         landmarks = sorted(chosen.select("lang", "slots").collect())
         languages = sorted({row["lang"] for row in landmarks})
         spectra = [np.frombuffer(row["slots"], np.uint32) for row in landmarks]
@@ -154,8 +156,8 @@ class LanguageTrainer:
             languages, NgramMatrix(slots, weights.astype(np.float32)), self.longest_ngram
         )
 
-    def _sample(self, labelled: DataFrame, per_language: int) -> DataFrame:
-        """The spectra of each language's first texts by `draw`. No other text is shuffled."""
+    def _sample(self, labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
+        """The spectra of the texts whose `draw`, from 0 to 1, is within their language's rate."""
 
         def to_spectra(batches: Batches) -> Batches:
             for batch in batches:
@@ -163,14 +165,11 @@ class LanguageTrainer:
                     labels = batch[rows].drop_columns("text")
                     yield labels.append_column("slots", pack(slots, offsets))
 
-        drawn = top_per_group(labelled.drop("text"), ["lang"], ["draw"], per_language)
-        limits = drawn.groupBy("lang").agg(F.max("draw")).collect()
-        limit = F.create_map(*(F.lit(value) for row in limits for value in row))
-        within = labelled.where(F.col("draw") <= limit.cast("map<string,long>")[F.col("lang")])
-        spectra = within.mapInArrow(to_spectra, "draw long, lang string, slots binary")
-        usable = spectra.where(F.length("slots") > 0)
-        sample = top_per_group(usable, ["lang"], ["draw", "slots"], per_language)
-        return materialize(sample.repartition(FITTING_TASKS))
+        rates = {lang: self.sample_size / len(sizes) / size for lang, size in sizes.items()}
+        rate = F.from_json(F.lit(json.dumps(rates)), "map<string,double>")[F.col("lang")]
+        drawn = labelled.where(F.col("draw") < rate).repartition(FITTING_TASKS)
+        spectra = in_small_batches(drawn).mapInArrow(to_spectra, SAMPLE)
+        return materialize(spectra.where(F.length("slots") > 0))
 
     def _solve(self, sample, languages, presence: NgramMatrix, places) -> np.ndarray:
         """The landmarks' coefficients. Tasks sum `K.T @ [K, targets]` over their texts."""
