@@ -48,7 +48,7 @@ VALUES_PER_BAND = 4
 CHANCE_MATCH = 2.0**-16
 BANDS_PER_LOOK = 4
 # A node weighs its shingles plus this, which bounds both the bytes and the pairs of a tile.
-NODE_WEIGHT = 1_000
+NODE_WEIGHT = 2_500
 SHINGLES_AT_ONCE = 1_024
 WORDS_AT_ONCE = 2**20
 BYTES_AT_ONCE = 4 * 2**20
