@@ -12,7 +12,7 @@ costs a single matrix product. Nothing is shuffled.
 A text that is null or has no letter is `und` with score 0, and so is every text if there was
 nothing to learn from. Long texts are read whole. Ties go to the first language in code point order.
 Rows are scored one by one, so null ids and repeated rows pass through, and an empty table gives an
-empty result.
+empty result. Columns other than `doc_id`, `text` and `lang` play no part and stay as they are.
 """
 
 import json
@@ -73,9 +73,39 @@ class NgramMatrix:
             presence = np.zeros((len(sizes), columns[-1] + 1), np.float32)
             row_starts = np.arange(len(sizes)) * presence.shape[1]
             presence.put(row_starts.repeat(sizes) + columns[rows], 1)
-            shared = presence[:, :-1] @ self.rows.compress(in_use[:-1], axis=0).astype(np.float32)
+            shared = presence[:, :-1] @ self.dense_rows(np.flatnonzero(in_use[:-1]))
             yield shared / np.sqrt(np.maximum(sizes, 1))[:, None]
 
+    def dense_rows(self, numbers: np.ndarray) -> np.ndarray:
+        return self.rows.take(numbers, axis=0)
+
+
+class Landmarks(NgramMatrix):
+    """Which landmarks have each n-gram, at one bit each: at most half a megabyte per landmark."""
+
+    def __init__(self, spectra: list[np.ndarray]):
+        slots = sorted_set(np.concatenate([np.empty(0, np.uint32), *spectra]))
+        super().__init__(slots, np.zeros((len(slots), len(spectra) // 8 + 1), np.uint8))
+        self._places = [slots.searchsorted(own) for own in spectra]
+        self.norms = np.sqrt([len(own) for own in spectra])
+        for column, rows in enumerate(self._places):
+            self.rows[rows, column // 8] |= 0x80 >> column % 8
+
+    def dense_rows(self, numbers: np.ndarray) -> np.ndarray:
+        bits = np.unpackbits(super().dense_rows(numbers), axis=1, count=len(self.norms))
+        return bits.astype(np.float32)
+
+    def kernel_among(self) -> np.ndarray:
+        shared = np.array([self.dense_rows(rows).sum(axis=0) for rows in self._places])
+        return shared / np.outer(self.norms, self.norms)
+
+    def folded_into(self, coefficients: np.ndarray) -> NgramMatrix:
+        """The matrix whose products are the kernel with the landmarks times `coefficients`."""
+        weights = np.zeros((len(self.slots), coefficients.shape[1]))
+        for rows, scaled in zip(self._places, coefficients / self.norms[:, None]):
+            weights[rows] += scaled
+        return NgramMatrix(self.slots, weights.astype(np.float32))
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -123,8 +153,8 @@ class LanguageModel:
 class LanguageTrainer:
     """Fits a model on about `sample_size` labelled texts, `landmarks` of which span the solution.
 
-    Both are shared equally among the languages and drawn by a hash of the id.
-    Only the landmarks and sums of their size are collected, whatever the size of the corpus.
+    Both are shared equally among the languages and drawn by a hash of the id. Only the landmarks
+    and a few landmark-by-landmark matrices are collected, whatever the size of the corpus.
     """
 
     sample_size: int = 12_000
@@ -139,22 +169,11 @@ class LanguageTrainer:
         sizes = dict(labelled.groupBy("lang").count().collect())
         sample, each = self._sample(labelled, sizes), max(self.landmarks // max(len(sizes), 1), 1)
         chosen = top_per_group(sample, ["lang"], ["draw", "slots"], each)
-        landmarks = sorted(chosen.select("lang", "slots").collect())
-        languages = sorted({row["lang"] for row in landmarks})
-        spectra = [np.frombuffer(row["slots"], np.uint32) for row in landmarks]
-
-        slots = sorted_set(np.concatenate([np.empty(0, np.uint32), *spectra]))
-        places = [slots.searchsorted(own) for own in spectra]
-        presence = NgramMatrix(slots, np.zeros((len(slots), len(spectra)), bool))
-        for column, rows in enumerate(places):
-            presence.rows[rows, column] = True
-        weights = np.zeros((len(slots), len(languages)))
-        if languages:
-            for rows, coefficients in zip(places, self._solve(sample, languages, presence, places)):
-                weights[rows] += coefficients / np.sqrt(len(rows))
-        return LanguageModel(
-            languages, NgramMatrix(slots, weights.astype(np.float32)), self.longest_ngram
-        )
+        rows = sorted(chosen.select("lang", "slots").collect())
+        languages = sorted({row["lang"] for row in rows})
+        landmarks = Landmarks([np.frombuffer(row["slots"], np.uint32) for row in rows])
+        coefficients = self._solve(sample, languages, landmarks) if rows else np.zeros((0, 0))
+        return LanguageModel(languages, landmarks.folded_into(coefficients), self.longest_ngram)
 
     def _sample(self, labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
         """The spectra of the texts whose `draw`, from 0 to 1, is within their language's rate."""
@@ -171,25 +190,24 @@ class LanguageTrainer:
         spectra = in_small_batches(drawn).mapInArrow(to_spectra, SAMPLE)
         return materialize(spectra.where(F.length("slots") > 0))
 
-    def _solve(self, sample, languages, presence: NgramMatrix, places) -> np.ndarray:
+    def _solve(self, sample: DataFrame, languages: list[str], landmarks: Landmarks) -> np.ndarray:
         """The landmarks' coefficients. Tasks sum `K.T @ [K, targets]` over their texts."""
-        count, norms = len(places), np.sqrt([len(rows) for rows in places])
+        count = len(landmarks.norms)
 
         def moments(batches: Batches) -> Batches:
             total = np.zeros((count, count + len(languages)))
             for batch in batches:
                 parts = [batch[i : i + TEXTS_AT_ONCE] for i in range(0, len(batch), TEXTS_AT_ONCE)]
-                products = presence.products(unpack(part["slots"], np.uint32) for part in parts)
+                products = landmarks.products(unpack(part["slots"], np.uint32) for part in parts)
                 for part, product in zip(parts, products):
-                    kernel = product / norms
+                    kernel = product / landmarks.norms
                     targets = np.equal.outer(part["lang"].to_pylist(), languages)
                     total += kernel.T @ np.hstack([kernel, targets])
             yield pa.record_batch({"moments": [total.tobytes()]})
 
         parts = sample.mapInArrow(moments, "moments binary").collect()
         total = sum(np.frombuffer(part["moments"]) for part in parts).reshape(count, -1)
-        shared = np.array([presence.rows[rows].sum(axis=0) for rows in places])
-        system = total[:, :count] + self.ridge * shared / np.outer(norms, norms)
+        system = total[:, :count] + self.ridge * landmarks.kernel_among()
         return np.linalg.lstsq(system, total[:, count:], rcond=1e-12)[0]
 
 

@@ -1,4 +1,5 @@
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -79,3 +80,11 @@ def test_with_nothing_to_learn_from_nothing_is_identified(documents):
     model = LanguageTrainer().fit(documents())
     assert model.identify(documents()).collect() == []
     assert rows_of(model.identify(documents((1, "text"))), "lang_pred", "score") == [("und", 0)]
+
+
+def test_a_tie_goes_to_the_first_language_and_is_not_kept(documents, labelled):
+    model = LanguageTrainer(landmarks=30).fit(labelled)
+    blind = replace(model, weights=NgramMatrix(model.weights.slots, 0 * model.weights.rows))
+    docs = documents((1, "text"))
+    assert rows_of(blind.identify(docs), "lang_pred", "score") == [("aa", 0)]
+    assert blind.keep_identified(docs).isEmpty()
