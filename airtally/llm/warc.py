@@ -150,11 +150,13 @@ class WarcArchive:
         index = self.index()
         originals = (
             index.where(F.isnotnull("refers_to"))
-            .groupBy("refers_to")
+            .groupBy(F.col("refers_to").alias("target"))
             .agg(salts_in_use("record_id"))
-            .join(index["record_id", "page_id"].toDF("refers_to", "original_page_id"), "refers_to")
+            .join(index["record_id", "page_id"].toDF("target", "original_page_id"), "target")
         )
-        return join_salted(records, originals, ["refers_to"], "record_id", "left")
+        # Most records revisit nothing. A key of their own that matches none keeps them spread.
+        keyed = records.withColumn("target", F.coalesce("refers_to", F.reverse("record_id")))
+        return join_salted(keyed, originals, ["target"], "record_id", "left").drop("target")
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
