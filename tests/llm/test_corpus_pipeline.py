@@ -38,3 +38,20 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, documents, tmp
 def test_an_empty_corpus_goes_through(spark, documents, tmp_path):
     documents().write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("exact_dedup", [None, 1, 3]),
+        ("near_dedup", [None, 1, 2, 3, 3]),
+        ("pii", [None, 1, 2, 3, 3, 4]),
+        ("packing", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, documents, name, kept):
+    rows = [(None, "no id"), (1, None), (2, ""), *[(3, "the same", "aa")] * 2, (4, "the same")]
+    docs = with_clashing_columns(documents(*rows))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert [id for (id,) in rows_of(result, "doc_id")] == kept
