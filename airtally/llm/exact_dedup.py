@@ -1,7 +1,8 @@
 """Exact duplicates: group by a 128-bit content hash, then compare the bytes inside each group.
 
-Only hashes are shuffled for the whole corpus. Texts move only if their hash occurs twice, and each
-task reduces them to one per distinct content before they are grouped.
+Only hashes are grouped for the whole corpus. Texts are compared only if their hash occurs twice,
+and each task reduces them to one per distinct content before they are grouped. Picking those texts
+costs one shuffle of the corpus if there are too many for `joins.id_set` to broadcast their ids.
 
 A null text counts as empty, and all empty texts are equal. Texts of any length are compared whole.
 Repeated rows are copies like any others, and a null id loses every tie. An empty table gives an

@@ -160,7 +160,7 @@ class WarcArchive:
 
 
 def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """What to write for each page. Only a payload that occurs twice is shuffled, once per task."""
+    """What to write for each page. Only a payload that occurs twice is grouped, once per task."""
     payload = text_or_empty("html").cast("binary").alias("payload")
     captures = pages.select(F.col("page_id").cast("long"), "url", payload)
     hashes = materialize(captures.select("page_id", F.xxhash64("payload").alias("hash")))

@@ -8,7 +8,7 @@ from airtally.llm.queries_sql import EXACT_DUPLICATE_GROUPS
 from tests.llm.samples import prose, with_clashing_columns
 from tests.support import rows_of
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+OUTCOME = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
@@ -26,7 +26,7 @@ def test_texts_whose_hashes_collide_are_told_apart(documents, monkeypatch, broad
     docs = documents(*((id, f"text {id % 300}") for id in range(400)))
     dedup = ExactDedup(hash_bytes=1)
     expected = [(id, id % 300, 1 + (id % 300 < 100), id < 300) for id in range(400)]
-    assert rows_of(dedup.groups(docs), *VERDICT) == expected
+    assert rows_of(dedup.groups(docs), *OUTCOME) == expected
     assert rows_of(dedup.drop_copies(docs), "doc_id") == [(id,) for id in range(300)]
 
 
@@ -40,7 +40,7 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(documents):
         )
     )
     dedup = queries.white_space_dedup()
-    assert rows_of(dedup.groups(docs), *VERDICT) == [
+    assert rows_of(dedup.groups(docs), *OUTCOME) == [
         *[(None, None, 1, True), (None, 5, 4, False)],
         *[(1, 3, 3, False), (2, 3, 3, False), (3, 3, 3, True), (4, 4, 1, True)],
         *[(5, 5, 4, True), (5, 5, 4, True), (6, 5, 4, False)],
