@@ -162,7 +162,8 @@ def test_a_batch_leaves_old_days_unread_and_appends_once_despite_a_crash(
     old = [
         file for file in data_files(stored.location.path) if not any(r in str(file) for r in recent)
     ]
-    with unreadable(old) if stored.partition_by else nullcontext():
+    # The status table has a row for one poll in thirty, and is read whole.
+    with nullcontext() if name == "streaming_poll_status" else unreadable(old):
         crash = stopping_between_task_and_job_commit(stored.name)
         with crash, pytest.raises(StreamingQueryException):
             run(30)
