@@ -32,6 +32,7 @@ from airtally.workspace import materialize
 K1, B = 1.2, 0.75
 COMMON_SHARE = 1 / 16
 BYTES_AT_ONCE = 2**19
+SHARDS_PER_TASK = 128
 PIECE = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 
 
@@ -174,7 +175,11 @@ class RetrievalPacker:
             topic = topics(ids)
             return pa.array((starts[topic] + draw.to_numpy() % sizes[topic]) // self.shard_tokens)
 
-        return docs.withColumn("shard", shard("ids", F.xxhash64("doc_id", "ids")))
+        # Shards are of one size, so dealing them in turn is more even than hashing them.
+        needed = int(starts[-1]) // (self.shard_tokens * SHARDS_PER_TASK)
+        tasks = max(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        routed = docs.withColumn("shard", shard("ids", F.xxhash64("doc_id", "ids")).cast("int"))
+        return routed.repartitionById(tasks, "shard")
 
     def _pack_shard(self, shard: pa.Table, bm25: Bm25) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
