@@ -77,6 +77,7 @@ def append_new_file_days(spark: SparkSession, data_dir: str, output_dir: str) ->
     """
     ended, file_day = read_table(spark, data_dir, "ended_streams"), F.col("file_day")
     table, identity = daily_stream_table(spark, output_dir), ["cohort", "id", ENDED_AT]
+    table.take_over()
     landed = day_digests(ended, "file_day", identity)
     if landed and not table.exists():
         append_daily(ended.where(file_day < max(landed)), output_dir, "backlog")

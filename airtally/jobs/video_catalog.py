@@ -63,6 +63,8 @@ def update_video_catalog(spark: SparkSession, data_dir: str, output_dir: str) ->
     elif not folded or changed & folded.keys():
         table.overwrite(_best(offers.read()))
     elif changed:
+        # If this run stops, the next has to assume that these days are partly in the table.
+        ledger.write(folded | dict.fromkeys(changed, "begun"))
         table.merge(_best(offers.read().where(on_changed_days)), greater_in(_PRECEDENCE))
     ledger.write(folded | landed)
     return _export(table)

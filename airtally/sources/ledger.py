@@ -38,6 +38,8 @@ class Ledger:
     source: str
 
     def read(self) -> dict[str, str]:
+        """For the table's writer only."""
+        self.table.take_over()
         file = self.table.location / f"_ledger-{self.source}"
         try:
             return json.loads(file.read_text()) if file.exists() else {}

@@ -93,7 +93,7 @@ class StoredTable:
 
     def partitions(self) -> dict[str, int]:
         """For the table's writer: all partition folders, with the time that each last changed."""
-        self._begin()
+        self.take_over()
         return self.location.partition_folders(len(self.partition_by))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -124,7 +124,7 @@ class StoredTable:
 
         If `check_key` finds a key twice among `rows`, the table stays as it was.
         """
-        self._begin()
+        self.take_over()
         if self.stamp():
             self.set_stamp("")
         if where is None:
@@ -134,7 +134,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, where: Column, check_key: bool = False) -> None:
         """Put `rows` in place of the partitions `where`, within which they must lie."""
-        self._begin()
+        self.take_over()
         self._commit(rows, self.partitions_of(self.read().where(where)), check_key)
 
     def replace_where(
@@ -146,7 +146,7 @@ class StoredTable:
         row has to go from it. If the `partitions` that `scope` can reach are given, only they are
         read, so the cost does not grow with the table.
         """
-        self._begin()
+        self.take_over()
         if not self.location.exists():
             self._commit(rows)
             return
@@ -179,7 +179,7 @@ class StoredTable:
         they differ. If the `partitions` that may hold the keys are given, only they are searched.
         Returns the key of each row with its `action`: 'inserted', 'updated' or 'kept'.
         """
-        self._begin()
+        self.take_over()
         rows, key = self.conformed(rows), list(self.key)
         if not self.location.exists():
             self._commit(rows)
@@ -213,7 +213,7 @@ class StoredTable:
 
         For a table with one partition column. Returns the values that were added.
         """
-        self._begin()
+        self.take_over()
         (column,) = self.partition_by
         present = set(self.location.names())
         missing = [value for value in values if self.partition_folder([value]) not in present]
@@ -239,8 +239,12 @@ class StoredTable:
         elif old.path != new.path:
             old.rename(new)
 
-    def _begin(self) -> None:
-        """Refuse to write into someone else's table, and finish what a stopped run left."""
+    def take_over(self) -> None:
+        """Refuse to write into someone else's table, and finish what a stopped run left.
+
+        Every change begins with this. It moves files, so a job that computes its change from the
+        table has to call it before it reads.
+        """
         if self.partition_by:
             expected = ("_", ".", f"{self.partition_by[0]}=")
             if not all(name.startswith(expected) for name in self.location.names()):
@@ -332,7 +336,7 @@ class VersionedTable(StoredTable):
 
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, one per key and of a new version, all or none."""
-        self._begin()
+        self.take_over()
         added, key = materialize(self.conformed(rows)), list(self.key)
         moves = added.withColumn("_goes", F.lit(False))
         self._change(moves, lambda old: old.join(added, key, "left_anti"), added)

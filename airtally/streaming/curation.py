@@ -95,6 +95,7 @@ def register_broadcasters(
     table = registry_table(sightings.sparkSession, output_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        table.take_over()
         news = materialize(_per_broadcaster(batch))
         stored = table.read(partitions_reached(table, news, table.defaults["bucket"]))
         parts = union_by_name(news, stored.join(news, "user_id", "left_semi"))

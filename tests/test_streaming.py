@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airtally.config import Rules
 from airtally.sources.inputs import follow_table
+from airtally.sources.staging import Swap
 from airtally.sources.stored import StoredTable
 from airtally.sources.tables import curated_stream_table, ending_table
 from airtally.streaming import collector, curation, monitoring, sessions, watermarked
@@ -200,6 +201,17 @@ def test_the_registry_loses_nothing_when_the_clock_is_set_back(catch_up, tmp_pat
     assert rows_of(table.read(), "user_id", "streams") == [(1, 2)]
 
 
+def test_the_registry_finishes_an_append_that_was_stopped_and_counts_it_once(catch_up):
+    def register(*ids: int) -> StoredTable:
+        rows = [sighting(id, 0, user_id=1) for id in ids]
+        return catch_up(curation.register_broadcasters, curation.registry_table, sightings=rows)
+
+    register(1)
+    with stopping_at(Swap, "finish"), pytest.raises(StreamingQueryException):
+        register(2)
+    assert rows_of(register().read(), "user_id", "streams") == [(1, 2)]
+
+
 def quiet_polls(*numbers: int) -> list[dict]:
     return [stream_page(number, body()) for number in numbers]
 
