@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.batches import Batches, in_small_batches, offsets_of, pack, sorted_set, unpack
-from airtally.operators.relational import top_per_group
+from airtally.operators.relational import last_per_key, top_per_group
 from airtally.workspace import materialize
 
 UNDETERMINED = "und"
@@ -153,8 +153,9 @@ class LanguageModel:
 class LanguageTrainer:
     """Fits a model on about `sample_size` labelled texts, `landmarks` of which span the solution.
 
-    Both are shared equally among the languages and drawn by a hash of the id. Only the landmarks
-    and a few landmark-by-landmark matrices are collected, whatever the size of the corpus.
+    Both are shared equally among the languages and drawn by a hash of the id, or of the text where
+    the id is null. Rows that share a draw count once per language. Only the landmarks and a few
+    landmark-by-landmark matrices are collected, whatever the size of the corpus.
     """
 
     sample_size: int = 12_000
@@ -164,10 +165,8 @@ class LanguageTrainer:
 
     def fit(self, labelled: DataFrame) -> LanguageModel:
         """Learn `lang` from `text`. Rows with a null language or no letter teach nothing."""
-        draw = F.pmod(F.xxhash64("doc_id"), DRAWS) / DRAWS
-        labelled = labelled.where(F.isnotnull("lang")).select(draw.alias("draw"), "lang", "text")
-        sizes = dict(labelled.groupBy("lang").count().collect())
-        sample, each = self._sample(labelled, sizes), max(self.landmarks // max(len(sizes), 1), 1)
+        sample = self.sample(labelled)
+        each = max(self.landmarks // max(sample.select("lang").distinct().count(), 1), 1)
         chosen = top_per_group(sample, ["lang"], ["draw", "slots"], each)
         rows = sorted(chosen.select("lang", "slots").collect())
         languages = sorted({row["lang"] for row in rows})
@@ -175,7 +174,7 @@ class LanguageTrainer:
         coefficients = self._solve(sample, languages, landmarks) if rows else np.zeros((0, 0))
         return LanguageModel(languages, landmarks.folded_into(coefficients), self.longest_ngram)
 
-    def _sample(self, labelled: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    def sample(self, labelled: DataFrame) -> DataFrame:
         """The spectra of the texts whose `draw`, from 0 to 1, is within their language's rate."""
 
         def to_spectra(batches: Batches) -> Batches:
@@ -184,10 +183,14 @@ class LanguageTrainer:
                     labels = batch[rows].drop_columns("text")
                     yield labels.append_column("slots", pack(slots, offsets))
 
+        identity = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
+        draw = F.pmod(identity, DRAWS) / DRAWS
+        labelled = labelled.where(F.isnotnull("lang")).select(draw.alias("draw"), "lang", "text")
+        sizes = dict(labelled.groupBy("lang").count().collect())
         rates = {lang: self.sample_size / len(sizes) / size for lang, size in sizes.items()}
         rate = F.from_json(F.lit(json.dumps(rates)), "map<string,double>")[F.col("lang")]
-        drawn = labelled.where(F.col("draw") < rate).repartition(FITTING_TASKS)
-        spectra = in_small_batches(drawn).mapInArrow(to_spectra, SAMPLE)
+        drawn = last_per_key(labelled.where(F.col("draw") < rate), ["draw", "lang"], ["text"])
+        spectra = in_small_batches(drawn).repartition(FITTING_TASKS).mapInArrow(to_spectra, SAMPLE)
         return materialize(spectra.where(F.length("slots") > 0))
 
     def _solve(self, sample: DataFrame, languages: list[str], landmarks: Landmarks) -> np.ndarray:

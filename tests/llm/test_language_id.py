@@ -76,6 +76,13 @@ def test_odd_rows_have_their_results(documents, labelled):
     assert rows_of(kept, "doc_id", "score") == [(id, "theirs") for id in (None, 4, 4, 5)]
 
 
+@pytest.mark.parametrize("hot_id", [None, *range(3)])
+def test_the_sample_stays_bounded_when_many_rows_share_an_id(documents, hot_id):
+    rows = [(id, prose(id, 8), "aa") for id in range(10, 310)]
+    rows += [(hot_id, prose(id, 8), "aa") for id in range(1_000, 1_300)]
+    assert 100 < LanguageTrainer(sample_size=300).sample(documents(*rows)).count() < 360
+
+
 def test_with_nothing_to_learn_from_nothing_is_identified(documents):
     model = LanguageTrainer().fit(documents())
     assert model.identify(documents()).collect() == []
