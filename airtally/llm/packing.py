@@ -11,9 +11,10 @@ exact, cover all documents, and are no larger than the vocabulary.
    best first. The one that overflows is cut, and its rest is the seed of the next window. So only
    a shard's last sequence has any padding.
 
-Every input row is packed, repeated rows and null ids too. A null or empty text leaves just the
-end token, and a long document runs over several sequences. Ties go to the smaller id. An empty
-table gives an empty result, and columns other than `doc_id` and `ids` play no part.
+Every input row is packed, repeated rows and null ids too; repeats of one row that would overfill a
+shard are spread like any other documents. A null or empty text leaves just the end token, and a
+long document runs over several sequences. Ties go to the smaller id. An empty table gives an empty
+result, and columns other than `doc_id` and `ids` play no part.
 """
 
 from collections.abc import Iterator
@@ -27,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.batches import Batches, in_small_batches, offsets_of, pack, ranges, slices, unpack
+from airtally.llm.joins import id_set
 from airtally.workspace import materialize
 
 K1, B = 1.2, 0.75
@@ -126,7 +128,8 @@ class RetrievalPacker:
         `offset` in the sequence `sequence_id`. Sequence ids are unique but not consecutive.
         """
         ids = F.coalesce("ids", F.lit(b"")).alias("ids")
-        docs = materialize(in_small_batches(encoded).select("doc_id", ids))
+        row = F.monotonically_increasing_id().alias("row")
+        docs = materialize(in_small_batches(encoded).select("doc_id", ids, row))
         bm25 = self._statistics(docs)
 
         def pack_shard(shard: pa.Table) -> pa.Table:
@@ -178,8 +181,22 @@ class RetrievalPacker:
         # Shards are of one size, so dealing them in turn is more even than hashing them.
         needed = int(starts[-1]) // (self.shard_tokens * SHARDS_PER_TASK)
         tasks = max(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        routed = docs.withColumn("shard", shard("ids", F.xxhash64("doc_id", "ids")).cast("int"))
-        return routed.repartitionById(tasks, "shard")
+        number = shard("ids", "draw").cast("int").alias("shard")
+        return self._with_draw(docs).select("doc_id", "ids", number).repartitionById(tasks, "shard")
+
+    def _with_draw(self, docs: DataFrame) -> DataFrame:
+        """Add the `draw` that picks one of a topic's shards for each document.
+
+        It is a hash of the row, so that the input's partitioning does not matter. Only equal rows
+        that outweigh a shard together are told apart by their stored `row` numbers.
+        """
+        docs = docs.withColumn("draw", F.xxhash64("doc_id", "ids"))
+        tokens = F.sum(F.length("ids") / self.id_bytes + 1)
+        overfills = ((F.count("*") > 1) & (tokens > self.shard_tokens)).alias("overfills")
+        hot = docs.groupBy(F.col("draw").alias("hot")).agg(overfills).where("overfills")
+        marked = docs.join(id_set(hot.select("hot")), F.col("draw") == F.col("hot"), "left")
+        own_draw = F.when(F.isnull("hot"), F.col("draw")).otherwise(F.xxhash64("row"))
+        return marked.withColumn("draw", own_draw)
 
     def _pack_shard(self, shard: pa.Table, bm25: Bm25) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])

@@ -22,9 +22,8 @@ def assert_packs(pieces: list, texts: list[tuple]) -> list[int]:
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
         assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4")) and piece.length > 0
-        assert piece.doc_tokens == len(
-            ids[piece.doc_id]
-        ) and piece.offset == filled[piece.sequence_id]
+        assert piece.doc_tokens == len(ids[piece.doc_id])
+        assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
         covered.update((piece.doc_id, piece.start + place) for place in range(piece.length))
     assert covered == Counter((id, place) for id, _ in texts for place in range(len(ids[id])))
@@ -75,6 +74,15 @@ def test_a_hot_group_of_copies_is_spread_over_shards_whatever_the_partitioning(s
     assert rows_of(packer.pack(encoded.repartition(3)), "sequence_id", "offset", "doc_id") == pieces
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_one_row_that_repeats_beyond_a_shard_is_spread_too(spark, doc_id):
+    encoded = spark.createDataFrame([(doc_id, packed([5, 6, 7]))] * 2_000, ENCODED)
+    packer = RetrievalPacker(10, end_id=1, window=16, shard_tokens=1_000)
+    loads = Counter(number >> 32 for (number,) in rows_of(packer.pack(encoded), "sequence_id"))
+    assert loads.total() == 2_000
+    assert len(loads) == 8 and max(loads.values()) < 320
+
+
 @pytest.mark.parametrize("common_share", [0, 0.6, 1])
 def test_the_index_gives_the_scores_of_the_formula(monkeypatch, common_share):
     monkeypatch.setattr(packing, "COMMON_SHARE", common_share)
