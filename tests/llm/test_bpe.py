@@ -76,9 +76,8 @@ def test_cut_characters_and_unknown_ids_decode_as_in_the_library(spark, vocabula
     library = library_tokenizer(BYTE_LEVEL)
     ids = [*library.encode("a🙂").ids[:-1], 2**32 - 1, 50_256]
     encoded = spark.createDataFrame([(None,), (np.array(ids, "<u4").tobytes(),)], "ids binary")
-    assert rows_of(
-        bpe.decode(encoded, vocabulary), "text"
-    ) == [("",), (library.decode(ids, False),)]
+    decoded = bpe.decode(encoded, vocabulary)
+    assert rows_of(decoded, "text") == [("",), (library.decode(ids, False),)]
 
 
 def test_an_empty_table_stays_empty(documents, vocabulary):

@@ -68,9 +68,8 @@ def test_each_value_changes_within_its_format_and_nothing_else_does(pseudonyms):
 
 
 def test_pseudonyms_pass_the_checks_that_their_values_passed(pseudonyms):
-    assert [
-        luhn(pseudonyms[card].text) for card in PERSONAL["card"]
-    ] == list(map(luhn, PERSONAL["card"]))
+    for card in PERSONAL["card"]:
+        assert luhn(pseudonyms[card].text) == luhn(card)
     for iban in (pseudonyms[value].text.replace(" ", "") for value in PERSONAL["iban"]):
         assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
 
