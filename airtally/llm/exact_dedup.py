@@ -3,6 +3,8 @@
 Only hashes are grouped for the whole corpus. Texts are compared only if their hash occurs twice,
 and each task reduces them to one per distinct content before they are grouped. Picking those texts
 costs one shuffle of the corpus if there are too many for `joins.id_set` to broadcast their ids.
+Once the bytes show that a hash stands for one content, its rows find their group by the hash alone.
+Only after a collision are rows joined by their texts.
 
 A null text counts as empty, and all empty texts are equal. Texts of any length are compared whole.
 Repeated rows are copies like any others, and a null id loses every tie. An empty table gives an
@@ -53,21 +55,32 @@ class ExactDedup:
         """
         hashes = self._hashes(docs)
         suspects = Suspects(hashes, "doc_id", "hash")
-        unique = suspects.cleared(hashes).withColumns(
-            {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
-        )
-        alike = materialize(self._with_hash(suspects.among(docs), self._place.alias("place")))
+        alike = self._with_hash(suspects.among(docs), self._place.alias("place"))
         equal = alike.groupBy("hash", "content").agg(
-            F.min("place")["doc_id"].alias("keep_id"),
-            F.count("*").alias("group_size"),
+            F.struct(
+                F.min("place")["doc_id"].alias("keep_id"), F.count("*").alias("group_size")
+            ).alias("group"),
             salts_in_use("doc_id"),
         )
-        compared = join_salted(alike, equal, ["hash", "content"], "doc_id")
-        return unique.unionByName(compared.select(unique.columns)).select(
+        by_hash = materialize(
+            equal.groupBy("hash").agg(
+                (F.count("*") > 1).alias("collides"),
+                F.min("group").alias("group"),
+                F.bit_or("salts").alias("salts"),
+            )
+        )
+        rows = join_salted(hashes, by_hash, ["hash"], "doc_id", "left")
+        rows = rows.where("collides IS NOT TRUE").select("doc_id", "group", "sha256")
+        collisions = by_hash.where("collides").select("hash")
+        if not collisions.isEmpty():
+            collided = equal.join(collisions, "hash", "left_semi")
+            by_content = join_salted(alike, collided, ["hash", "content"], "doc_id")
+            rows = rows.unionByName(by_content.select(rows.columns))
+        alone = F.struct(F.col("doc_id").alias("keep_id"), F.lit(1).alias("group_size"))
+        return rows.withColumn("group", F.coalesce("group", alone)).select(
             "doc_id",
-            "keep_id",
-            "group_size",
-            F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            "group.*",
+            F.col("doc_id").eqNullSafe(F.col("group.keep_id")).alias("kept"),
             F.lower(F.hex("sha256")).alias("content_sha256"),
         )
 

@@ -6,7 +6,7 @@ from airtally.llm import joins, queries
 from airtally.llm.exact_dedup import ExactDedup
 from airtally.llm.queries_sql import EXACT_DUPLICATE_GROUPS
 from tests.llm.samples import prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 OUTCOME = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -30,6 +30,15 @@ def test_texts_whose_hashes_collide_are_told_apart(documents, monkeypatch, broad
     assert rows_of(dedup.drop_copies(docs), "doc_id") == [(id,) for id in range(300)]
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_the_copies_of_a_hot_text_find_their_group_without_their_texts(documents):
+    docs = documents(*((id, f"text {id if id % 3 else 0}") for id in range(300)))
+    groups = ExactDedup().groups(docs)
+    expected = [(id, id, 1, True) if id % 3 else (id, 0, 100, id == 0) for id in range(300)]
+    assert rows_of(groups, *OUTCOME) == expected
+    assert "content#" not in final_plan(groups)
+
+
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(documents):
     long = prose(1, 100_000)
     docs = with_clashing_columns(
