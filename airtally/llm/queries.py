@@ -50,8 +50,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, and how many are live or copied examples.
 
-    A document stands for a repository, and its source for the owner. The span of an assignment is
-    that of its value. `base_sha256` digests the spans that do not depend on ownership.
+    A document stands for a repository, and its source for the owner. The span of an assignment
+    covers name and value. `base_sha256` digests the spans that do not depend on ownership.
     """
     docs = read_corpus(spark, data_dir, "documents")
     report = report_by_document(docs, find_secrets(docs, F.col("source"), F.col("doc_id")))
