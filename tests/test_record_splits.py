@@ -64,6 +64,7 @@ def test_small_splits_are_read_with_the_settings_of_the_session(spark, records_d
         "export_videos_csv",
         "distinct_video_states",
         "duplicate_counts",
+        "dedup_videos",
     ],
 )
 def test_snapshots_are_reduced_in_small_splits(spark, records_dir, name):
