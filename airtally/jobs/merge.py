@@ -41,8 +41,9 @@ def upsert_videos(
 
     A snapshot that holds none of a video's details, such as its url, leaves the stored ones.
     """
-    snapshots = read_snapshots(spark, data_dir)
-    landed = day_digests(snapshots, "snapshot_date", ["id", "fetched_at"])
+    # Digests first: a file that lands in between is then folded in twice rather than never.
+    landed = day_digests(read_snapshots(spark, data_dir), "snapshot_date", ["id", "fetched_at"])
+    snapshots = read_snapshots(spark, data_dir, bounded=True)
     table = curated_video_table(spark, output_dir)
     ledger = Ledger(table, "snapshots")
     folded = ledger.read()

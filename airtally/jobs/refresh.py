@@ -46,7 +46,7 @@ def refresh_curated_tables(spark: SparkSession, data_dir: str, output_dir: str)
     check_schemas(spark, data_dir, *inputs, "video_snapshots")
     stamp = fingerprint(spark, data_dir, *inputs, "video_snapshots")
     ended, accounts, channels = (read_table(spark, data_dir, name) for name in inputs)
-    snapshots = read_snapshots(spark, data_dir)
+    snapshots = read_snapshots(spark, data_dir, bounded=True)
 
     streams = _rebuilt(
         tables.curated_stream_table(spark, output_dir), stamp, lambda: curation.dedup_streams(ended)
