@@ -25,7 +25,7 @@ def export_streams(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
 
 def export_videos(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Export each video's most viewed state, in order of creation, and read it back."""
-    videos = dedup_videos(read_snapshots(spark, data_dir), FULL_VIDEO.names)
+    videos = dedup_videos(read_snapshots(spark, data_dir, bounded=True), FULL_VIDEO.names)
     return _export(videos.orderBy("created_at", "id"), FULL_VIDEO, f"{output_dir}/csv/videos")
 
 
