@@ -62,7 +62,8 @@ def dedup_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_video_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct states of each video, with the first and last day that showed them."""
-    return curation.distinct_rows(read_table(spark, data_dir, "video_snapshots")).drop("copies")
+    snapshots = read_table(spark, data_dir, "video_snapshots", bounded=True)
+    return curation.distinct_rows(snapshots).drop("copies")
 
 
 def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:

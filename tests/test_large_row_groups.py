@@ -89,6 +89,7 @@ def test_a_table_that_is_split_by_day_keeps_its_days(spark, row_groups_dir, monk
         ("refresh_curated_tables", "view_count"),
         ("upsert_curated_videos", "view_count"),
         ("export_videos_csv", "view_count"),
+        ("distinct_video_states", "view_count"),
     ],
 )
 def test_row_groups_are_divided_before_they_are_reduced(spark, row_groups_dir, name, column):
