@@ -23,7 +23,7 @@ def recorded_streams(
 
 def known_videos(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """One row per video, with the `columns` of its most viewed state."""
-    return dedup_videos(read_table(spark, data_dir, "video_snapshots"), columns)
+    return dedup_videos(read_table(spark, data_dir, "video_snapshots", bounded=True), columns)
 
 
 def tagged_sightings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

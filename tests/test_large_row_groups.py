@@ -91,6 +91,7 @@ def test_a_table_that_is_split_by_day_keeps_its_days(spark, row_groups_dir, monk
         ("export_videos_csv", "view_count"),
         ("distinct_video_states", "view_count"),
         ("duplicate_counts", "id"),
+        ("dedup_videos", "view_count"),
     ],
 )
 def test_row_groups_are_divided_before_they_are_reduced(spark, row_groups_dir, name, column):
