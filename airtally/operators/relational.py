Shuffle the snapshots once in video_snapshot_changes

Symptom: video_snapshot_changes wrote and read 291 MB of shuffle for 0.05 GB of snapshots.
Evidence: Every title was shuffled twice: 127 MB by video and day to pick the last fetch, then 165 MB by video to compare the days.
Fix: One shuffle by video now serves both steps, and sends a video's days side by side so that they compress. Null and very frequent ids, found by a count of the id column, are reduced ahead so that they cannot fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 409 -> 338 s, shuffle 3.62 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.40 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 268 -> 75 MB; at 6 GB of input CPU 1500 -> 1163 s, shuffle 23.72 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.43 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 168 MB; with hot keys, at 1 GB of input CPU 432 -> 370 s, shuffle 3.61 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.40 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 75 MB.

@@ -1,6 +1,6 @@
 """General steps that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from airtally.workspace import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+HOT_KEY_ROWS = 2**13
+MAX_LISTED_KEYS = 1000
 ROWS_PER_BLOCK = 128
 SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -27,6 +29,21 @@ def last_per_key(
     return best.select(*(n if n in keys else f"_row.{n}" for n in df.columns), *aggregates)
 
 
+def reduce_hot_keys(df: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`df` with `step` applied to the rows whose `key` is null or has over `HOT_KEY_ROWS`.
+
+    An aggregate that shares its shuffle with a later step reduces nothing before that shuffle, so
+    a hot key would fill one task. This reduces such keys ahead, so `step` must be safe to repeat.
+    Finding them takes a count of that one column. If they are too many to list, all are reduced.
+    """
+    sizes = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    hot = sizes.where(F.col("count") > HOT_KEY_ROWS).take(MAX_LISTED_KEYS + 1)
+    if len(hot) > MAX_LISTED_KEYS:
+        return step(df).select(*df.columns)
+    ahead = F.col(key).isNull() | F.col(key).isin([row[key] for row in hot])
+    return df.where(~ahead).union(step(df.where(ahead)).select(*df.columns))
+
+
 def top_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

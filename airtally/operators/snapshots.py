@@ -8,7 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.operators.relational import keep_columns, last_per_key, top_per_group, total
+from airtally.operators.relational import (
+    keep_columns,
+    last_per_key,
+    reduce_hot_keys,
+    top_per_group,
+    total,
+)
 
 
 def daily_states(snapshots: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -17,6 +23,18 @@ def daily_states(snapshots: DataFrame, columns: Sequence[str] | None = None) ->
     return last_per_key(keep_columns(snapshots, [*key, "fetched_at"], columns), key, ["fetched_at"])
 
 
+def _states_by_video(snapshots: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`daily_states` by a shuffle and a sort that also serve a window over each video's days.
+
+    A video's days are sent side by side, where their repeated texts compress. Adaptive execution
+    would take that for few rows and merge partitions, unless their number is given.
+    """
+    fetched = keep_columns(snapshots, ["id", "snapshot_date", "fetched_at"], columns)
+    ordered = fetched.sortWithinPartitions("id", "snapshot_date")
+    partitions = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return daily_states(reduce_hot_keys(ordered, "id", daily_states).repartition(partitions, "id"))
+
+
 def views_by_broadcaster(videos: DataFrame) -> DataFrame:
     """Videos and their views per day and display name. Views are cumulative, so days never add."""
     return (
@@ -52,13 +70,13 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     day, calendar = F.col("day_no"), F.col("calendar")
     days = snapshots.select("snapshot_date").distinct()
     states = (
-        daily_states(snapshots, ["user_id", "title", "type", "duration"])
+        _states_by_video(snapshots, ["user_id", "title", "type", "duration"])
         .withColumn("calendar", days.select(F.sort_array(F.collect_list("snapshot_date"))).scalar())
         .withColumn("day_no", F.array_position(calendar, F.col("snapshot_date")).cast("int") - 1)
         .withColumn("next_date", F.get(calendar, day + 1))
         .drop("calendar")
     )
-    history = Window.partitionBy("id").orderBy(day)
+    history = Window.partitionBy("id").orderBy("snapshot_date")
     content = F.struct("title", "type", "duration")
     was_there = F.lag(day).over(history).eqNullSafe(day - 1)
     stays = F.lead(day).over(history).eqNullSafe(day + 1)
