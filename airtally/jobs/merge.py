Shuffle streams once per write in merge_day_files_into_streams

Symptom: merge_day_files_into_streams wrote and read 207 MB of shuffle for 0.02 GB of input.
Evidence: Both writes shuffled whole rows by key and then again by folder: 44 and 43 MB to create the table, 41 and 52 MB to rewrite the weeks that changed.
Fix: The latest record is now picked, and replaced rows are dropped, in the shuffle that lays out the files. Folders get writing tasks by their row counts. Hot streams, and those whose records disagree on the start, are reduced ahead.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 435 -> 469 s, shuffle 2.13 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.56 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 77 MB; at 6 GB of input CPU 1338 -> 1191 s, shuffle 12.79 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 243 -> 243 MB; with hot keys, at 1 GB of input CPU 499 -> 430 s, shuffle 2.12 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.56 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 143 -> 77 MB.

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from airtally.jobs.imports import load_lookups, load_stream_records
 from airtally.operators.curation import VIDEO_PRECEDENCE, dedup_streams, dedup_videos
+from airtally.operators.relational import reduce_hot_keys
 from airtally.schemas import ENDED_AT, VIDEO_DETAILS
 from airtally.sources.day_files import RECORD_ORDER
 from airtally.sources.inputs import read_snapshots, read_table
 from airtally.sources.ledger import Ledger, day_digests, on_days
 from airtally.sources.lookup_pages import latest_accounts
-from airtally.sources.stored import StoredTable, greater_in
+from airtally.sources.stored import TASK, StoredTable, greater_in
 from airtally.sources.tables import account_table, curated_stream_table, curated_video_table
 
 
@@ -24,11 +25,23 @@ def _with_actions(table: StoredTable, actions: DataFrame, unmentioned: str) -> D
     return table.read().join(actions, list(table.key), "left").fillna({"action": unmentioned})
 
 
+def _create_streams(table: StoredTable, history: DataFrame) -> None:
+    """Store each stream's latest record, picked in the shuffle that lays out the table's files.
+
+    Records only meet there if they agree on their start, so other streams are reduced ahead.
+    """
+    records, start = table.conformed(history), F.col("started_at")
+    starts_differ = (F.min(start) != F.max(start)) | (F.count(start) != F.count("*"))
+    agreeing = reduce_hot_keys(records, "id", dedup_streams, also=starts_differ)
+    streams = dedup_streams(table.arrange(agreeing, sized_like=records), key=[*table.place, TASK])
+    table.overwrite(streams, arranged=True)
+
+
 def merge_day_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Merge newly arrived day files into the curated streams. Only a later end replaces a row."""
     table = curated_stream_table(spark, output_dir)
     if not table.exists():
-        table.overwrite(dedup_streams(read_table(spark, data_dir, "ended_streams")))
+        _create_streams(table, read_table(spark, data_dir, "ended_streams"))
     records = load_stream_records(spark, data_dir, output_dir)
     offers = dedup_streams(records, ties=RECORD_ORDER)
     return _with_actions(table, table.merge(offers, greater_in([ENDED_AT])), "kept")

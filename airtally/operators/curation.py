@@ -14,16 +14,20 @@ VIDEO_PRECEDENCE = ["view_count", "fetched_at"]
 
 
 def dedup_streams(
-    raw: DataFrame, columns: Sequence[str] | None = None, ties: Sequence[str] = ()
+    raw: DataFrame,
+    columns: Sequence[str] | None = None,
+    ties: Sequence[str] = (),
+    key: Sequence[str] = STREAM_KEY,
 ) -> DataFrame:
     """Per cohort and id, the record with the latest end, and in `source_rows` how many there were.
 
     This rejoins a stream that was declared ended too early. Equal ends go to the last by `ties`.
     Naming the `columns` that are needed keeps the others out of the scan and the shuffle.
+    The `key` may be widened by columns on which all records of a stream agree.
     """
     order = [ENDED_AT, *ties]
-    records = keep_columns(raw, [*STREAM_KEY, *order], columns)
-    return last_per_key(records, STREAM_KEY, order, source_rows=F.count("*"))
+    records = keep_columns(raw, [*key, *order], columns)
+    return last_per_key(records, key, order, source_rows=F.count("*"))
 
 
 def dedup_videos(

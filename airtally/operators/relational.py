@@ -29,15 +29,19 @@ def last_per_key(
     return best.select(*(n if n in keys else f"_row.{n}" for n in df.columns), *aggregates)
 
 
-def reduce_hot_keys(df: DataFrame, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduce_hot_keys(
+    df: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], also: Column | bool = False
+) -> DataFrame:
     """`df` with `step` applied to the rows whose `key` is null or has over `HOT_KEY_ROWS`.
 
     An aggregate that shares its shuffle with a later step reduces nothing before that shuffle, so
     a hot key would fill one task. This reduces such keys ahead, so `step` must be safe to repeat.
     Finding them takes a count of that one column. If they are too many to list, all are reduced.
+    Keys for which the aggregate `also` holds are treated like hot ones.
     """
-    sizes = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    hot = sizes.where(F.col("count") > HOT_KEY_ROWS).take(MAX_LISTED_KEYS + 1)
+    is_hot = (F.count("*") > HOT_KEY_ROWS) | also
+    judged = df.where(F.col(key).isNotNull()).groupBy(key).agg(is_hot.alias("_hot"))
+    hot = judged.where("_hot").take(MAX_LISTED_KEYS + 1)
     if len(hot) > MAX_LISTED_KEYS:
         return step(df).select(*df.columns)
     ahead = F.col(key).isNull() | F.col(key).isin([row[key] for row in hot])

@@ -11,11 +11,11 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.operators.relational import last_per_key
+from airtally.operators.relational import last_per_key, union_by_name
 from airtally.sources.files import Location
 from airtally.sources.staging import WHOLE, recover, staged, unfinished_swap
 from airtally.workspace import materialize
@@ -23,6 +23,13 @@ from airtally.workspace import materialize
 # A partition that holds the files of this many writes is rewritten rather than appended to.
 MAX_APPENDS = 64
 
+# The column that says which task writes an arranged row, and the rows that are worth another task.
+TASK = "_task"
+ROWS_PER_TASK = 2**15
+
+# Into more partitions than this, Spark shuffles by holding each task's rows in memory.
+_UNBUFFERED_PARTITIONS = 200
+
 _STAMP = "_stamp-"
 
 # How Spark spells partition values in folder names.
@@ -75,6 +82,11 @@ class StoredTable:
     def location(self) -> Location:
         return Location(self.spark, f"{self.folder}/{self.name}")
 
+    @property
+    def place(self) -> list[str]:
+        """The columns that say where a row is stored: in which folder, and after which others."""
+        return list(dict.fromkeys([*self.partition_by, *self.sort_by, *self.key]))
+
     def exists(self) -> bool:
         return self.location.exists() or unfinished_swap(self.location) is not None
 
@@ -117,18 +129,41 @@ class StoredTable:
         lacking = {name: value for name, value in self.defaults.items() if name not in rows.columns}
         return rows.withColumns(lacking).select(*self.schema.names).to(self.schema)
 
+    def arrange(self, rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """`rows` shuffled to the `TASK` that writes them. Grouping by that and `place` is free.
+
+        The partitions are laid end to end and cut into even shares, so a large one is spread over
+        several tasks and a small one makes few files. They are measured on `sized_like` if given.
+        """
+        folder, spans, total = F.to_json(self.partition_values()), {}, 0
+        sizes = (rows if sized_like is None else sized_like).groupBy(folder).count()
+        for name, size in sorted(sizes.collect()):
+            spans[name] = {"start": total, "size": size}
+            total += size
+        kind = "map<string,struct<start:bigint,size:bigint>>"
+        span = F.from_json(F.lit(json.dumps(spans)), kind)[folder]
+        position = span["start"] + F.pmod(F.xxhash64(*self.key), span["size"])
+        tasks = self._tasks_for(total)
+        task = (position / (total // tasks + 1)).cast("int")
+        return rows.withColumn(TASK, task).repartitionById(tasks, TASK)
+
     def overwrite(
-        self, rows: DataFrame, where: Column | None = None, check_key: bool = False
+        self,
+        rows: DataFrame,
+        where: Column | None = None,
+        check_key: bool = False,
+        arranged: bool = False,
     ) -> None:
         """Replace the whole table, or the partitions `where`, and clear its stamp.
 
-        If `check_key` finds a key twice among `rows`, the table stays as it was.
+        If `check_key` finds a key twice among `rows`, the table stays as it was. A whole table
+        that is `arranged` already is not shuffled again.
         """
         self.take_over()
         if self.stamp():
             self.set_stamp("")
         if where is None:
-            self._commit(rows, check_key=check_key)
+            self._commit(rows, check_key=check_key, arranged=arranged)
         else:
             self.replace_partitions(rows, where, check_key)
 
@@ -194,18 +229,20 @@ class StoredTable:
             .when(supersedes(new, old) if supersedes else new != old, "updated")
             .otherwise("kept")
         )
-        left_behind = F.struct(*(old[name].alias(name) for name in self.partition_by))
+        place = self.place if self.partition_by else []
+        left_behind = F.struct(*(name if name in key else old[name].alias(name) for name in place))
         decided = materialize(
             pairs.withColumns({"_from": left_behind, "action": action, "_row": combine(new, old)})
             .select("_row.*", "_from", "action")
         )
         changes = decided.where(F.col("action") != "kept")
-        origins = changes.where(F.col("action") == "updated").select("_from.*", F.lit(True))
-        self._change(
-            changes.select(*self.partition_by, F.lit(False).alias("_goes")).union(origins),
-            lambda old_rows: old_rows.join(changes, key, "left_anti"),
-            changes,
-        )
+        vacated = changes.where(F.col("action") == "updated").select("_from.*")
+        origins = vacated.select(*self.partition_by, F.lit(True))
+        moves = changes.select(*self.partition_by, F.lit(False).alias("_goes")).union(origins)
+        if self.partition_by:
+            self._change(moves, lambda old_rows: old_rows, changes, vacated)
+        else:
+            self._change(moves, lambda old_rows: old_rows.join(changes, key, "left_anti"), changes)
         return decided.select(*key, "action")
 
     def publish_once(self, rows: DataFrame, values: Sequence[str]) -> list[str]:
@@ -252,11 +289,15 @@ class StoredTable:
         recover(self.location)
 
     def _commit(
-        self, rows: DataFrame, outgoing: Sequence[str] = WHOLE, check_key: bool = False
+        self,
+        rows: DataFrame,
+        outgoing: Sequence[str] = WHOLE,
+        check_key: bool = False,
+        arranged: bool = False,
     ) -> None:
         """Put `rows` in place of the partition folders `outgoing`, or of the whole table."""
         with staged(self.location) as swap:
-            self._writer(rows).save(swap.content.path)
+            self._writer(rows, arranged).save(swap.content.path)
             if check_key:
                 self._check_key(self._load(swap.content))
             if tuple(outgoing) == WHOLE or not self.partition_by:
@@ -265,11 +306,16 @@ class StoredTable:
                 swap.commit(outgoing, swap.content.partition_folders(len(self.partition_by)))
 
     def _change(
-        self, moves: DataFrame, staying: Callable[[DataFrame], DataFrame], added: DataFrame
+        self,
+        moves: DataFrame,
+        staying: Callable[[DataFrame], DataFrame],
+        added: DataFrame,
+        vacated: DataFrame | None = None,
     ) -> None:
         """Add rows, and reduce to those `staying` the partitions from which a row `_goes`.
 
-        `moves` has the partition of each row that comes or goes. It is all one swap.
+        `moves` has the partition of each row that comes or goes. Stored rows whose `place` is
+        among the `vacated` do not stay either. It is all one swap.
         """
         touched = moves.groupBy(self.partition_values()).agg(F.bool_or("_goes")).collect()
         folders = {self.partition_folder(values): loses for values, loses in touched}
@@ -280,19 +326,38 @@ class StoredTable:
             for folder, loses in folders.items()
             if loses or len(set((self.location / folder).write_ids())) >= MAX_APPENDS
         ]
-        content = self.conformed(added)
+        content, arranged = self.conformed(added), bool(rewritten) and vacated is not None
         if rewritten:
             kept = staying(self.read(rewritten)).where(self._within(rewritten))
-            content = kept.unionByName(content)
+            content = self._renew(kept, vacated, content) if arranged else kept.unionByName(content)
         if tuple(rewritten) == WHOLE:
             self._commit(content if folders[""] else content.hint("rebalance"))
             return
         with staged(self.location) as swap:
-            self._writer(content).save(swap.content.path)
+            self._writer(content, arranged).save(swap.content.path)
             files = swap.content.part_files(len(self.partition_by))
             appended = [file for file in files if file.rpartition("/")[0] not in rewritten]
             swap.commit(rewritten, [*rewritten, *appended])
 
+    def _renew(self, stored: DataFrame, vacated: DataFrame, added: DataFrame) -> DataFrame:
+        """`stored` without the rows at the `vacated` places, and `added`, arranged for writing.
+
+        An anti join would shuffle all stored rows by key first, and then again for the write.
+        """
+        goes, new = vacated.withColumn("_goes", F.lit(True)), added.withColumn("_new", F.lit(True))
+        rows = self.arrange(union_by_name(stored, goes, new))
+        stays = F.count("_goes").over(Window.partitionBy(*self.place, TASK)) == 0
+        return rows.withColumn("_stays", stays).where("_new OR _stays")
+
+    def _tasks_for(self, rows: int) -> int:
+        """Stored and new rows share a task, so there may be two for each shuffle partition.
+
+        A session whose shuffles are unbuffered is not pushed over that limit.
+        """
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        most = 2 * partitions if partitions > _UNBUFFERED_PARTITIONS else _UNBUFFERED_PARTITIONS
+        return min(rows // ROWS_PER_TASK + 1, most)
+
     def _check_key(self, rows: DataFrame) -> None:
         repeated = rows.groupBy(*self.key).count().where(F.col("count") > 1).first()
         if repeated:
@@ -305,16 +370,20 @@ class StoredTable:
         reader = self.spark.read.schema(self.schema).option("basePath", location.path)
         return reader.parquet(*paths).to(self.schema)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Gather each partition in up to `salts` tasks, or in more if its size calls for it."""
+    def _writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
         rows = self.conformed(rows)
+        rows = rows.sortWithinPartitions(*self.place) if arranged else self._gather(rows)
+        return rows.write.format("parquet").partitionBy(*self.partition_by)
+
+    def _gather(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition in up to `salts` tasks, or in more if its size calls for it."""
         if self.partition_by:
             salted = rows.withColumn("_salt", F.pmod(F.hash(rows.columns[0]), self.salts))
             rows = salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
         if self.sort_by:
             order = [F.asc_nulls_last(name) for name in self.sort_by]
             rows = rows.sortWithinPartitions(*self.partition_by, *order)
-        return rows.write.format("parquet").partitionBy(*self.partition_by)
+        return rows
 
     def _within(self, folders: Sequence[str]) -> Column:
         """A filter for the rows of these partition folders, by which a scan skips all others."""
