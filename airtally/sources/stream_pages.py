Shuffle the items once in flatten_stream_pages

Symptom: flatten_stream_pages wrote and read 126 MB of shuffle for 0.02 GB of pages.
Evidence: The parsed items were shuffled twice: 61 MB by page to drop repeats, then 60 MB by fetch to learn whether it was complete.
Fix: A complete fetch is now expanded to its page numbers and joined by page, so the items stay where the first shuffle put them. That shuffle sends the pages of a slice side by side, where they compress better.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 381 -> 336 s, shuffle 1.31 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 1016 -> 918 s, shuffle 7.81 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 573 -> 573 MB; with hot keys, at 1 GB of input CPU 340 -> 341 s, shuffle 1.31 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -21,6 +21,8 @@ PAGE = [*FETCH, "page_no"]
 LISTING_ORDER = ["request_key", "attempt", "page_no", "item_no"]
 
 _OUTLINE = [*PAGE, "stretch", "fetched_at", "sound", "is_last", "listed"]
+# A page lists much the same streams in poll after poll, so pages sorted like this compress well.
+_PAGE_BY_SLICE = ["request_key", "page_no", "poll_seq", "attempt"]
 
 
 def parse_stream_pages(
@@ -58,7 +60,8 @@ def page_outlines(parsed: DataFrame) -> DataFrame:
 
 def judge_fetches(pages: DataFrame) -> DataFrame:
     """Per fetch of distinct `pages`: whether it is `complete`, and the items `listed` in it."""
-    fetches = api.summarize_fetches(pages, FETCH, F.sum("listed").alias("listed"))
+    bounds = F.min("page_no").alias("first_page"), F.max("page_no").alias("last_page")
+    fetches = api.summarize_fetches(pages, FETCH, F.sum("listed").alias("listed"), *bounds)
     return fetches.withColumn("complete", F.col("sound") & F.col("finished"))
 
 
@@ -75,6 +78,21 @@ def listings(parsed: DataFrame, fetches: DataFrame) -> DataFrame:
     return api.explode_items(pages, [*PAGE, polled_at], pick(STREAM, api.item_fields(parsed)))
 
 
+def _page_by_page(parsed: DataFrame, fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both with stretches of one page, so that joining them leaves distinct pages where they are.
+
+    The stretches of a huge fetch are spread over tasks before they are cut.
+    """
+    start = F.col("stretch") * api.PAGES_PER_STRETCH
+    end = start + api.PAGES_PER_STRETCH - 1
+    numbers = F.sequence(F.greatest(start, "first_page"), F.least(end, "last_page"))
+    spread = fetches.withColumn("stretch", F.explode("stretches")).repartition(*FETCH, "stretch")
+    return (
+        parsed.withColumn("stretch", F.col("page_no")),
+        spread.withColumn("stretches", numbers.cast("array<int>")),
+    )
+
+
 def flatten_stream_pages(
     pages: DataFrame,
     rules: Rules = Rules(),
@@ -85,5 +103,6 @@ def flatten_stream_pages(
 
     Repeated pages count once. `fetches` may be given if they have been judged already.
     """
-    parsed = api.distinct_pages(parse_stream_pages(pages, rules, columns, tagged_only=False), PAGE)
-    return listings(parsed, judge_fetches(parsed) if fetches is None else fetches)
+    landed = parse_stream_pages(pages, rules, columns, tagged_only=False)
+    parsed = api.distinct_pages(landed, _PAGE_BY_SLICE)
+    return listings(*_page_by_page(parsed, judge_fetches(parsed) if fetches is None else fetches))
